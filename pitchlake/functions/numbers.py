@@ -11,6 +11,11 @@ def finite_sql(name: str) -> str:
     return f"CASE WHEN abs(double({name})) < double('inf') THEN {name} END"
 
 
+def clamped_sql(value: str, lowest: float, highest: float) -> str:
+    """The value pulled into a range, so that one absurd measurement cannot upset a fit. Null stays null."""
+    return f"nvl2({value}, least(greatest({value}, {lowest}), {highest}), NULL)"
+
+
 def finite(name: str) -> Column:
     """The value, or null when it is NaN or infinite, so that aggregates skip it."""
     return F.expr(finite_sql(name))

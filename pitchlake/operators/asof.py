@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.sources.scratch import materialize
+from pitchlake.operators.partitioning import for_skewed_join
 
 
 def first_at_or_after(
@@ -48,4 +48,4 @@ def first_at_or_after(
         .groupBy(by, F.col("_time").alias(event_time))
         .agg(F.expr(f"min_by(_next, _next.{reading_time}) AS _match"))
     )
-    return events.join(materialize(answers), [by, event_time], "left").select(*events.columns, "_match.*")
+    return events.join(for_skewed_join(answers), [by, event_time], "left").select(*events.columns, "_match.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,9 +41,14 @@ def orphans(rows: DataFrame, parents: Mapping[str, DataFrame], match_on: Column
 
 def one_sided_keys(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     """The keys that only one of the named frames holds, with that name as ``found_in``."""
-    tagged = (rows.select(*keys, F.lit(name).alias("side")) for name, rows in sides.items())
-    found = reduce(DataFrame.union, tagged).groupBy(*keys).agg(F.expr("collect_set(side) AS sides"))
-    return found.filter("size(sides) = 1").select(*keys, F.expr("sides[0] AS found_in"))
+    tagged = (rows.select(*keys, F.lit(index).alias("side")) for index, rows in enumerate(sides.values()))
+    return (
+        reduce(DataFrame.union, tagged)
+        .groupBy(*keys)
+        .agg(F.min("side").alias("first_side"), F.max("side").alias("last_side"))
+        .filter("first_side = last_side")
+        .select(*keys, F.get(F.lit(list(sides)), "first_side").alias("found_in"))
+    )
 
 
 def violations(
@@ -85,9 +90,9 @@ def violations(
     )
 
 
-def enforce(checks: Iterable[DataFrame]) -> None:
-    """Run results of :func:`violations` as one Spark query and raise if they found anything."""
-    broken = reduce(DataFrame.union, checks).collect()
+def enforce(findings: DataFrame) -> None:
+    """Raise if :func:`violations` found anything. It gives at most one row per declared constraint."""
+    broken = findings.collect()
     if broken:
         raise ConstraintError(
             "; ".join(f"{table}: {count} rows break {rule} on {column}" for table, rule, column, count in broken)

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.operators.split_window import SplitWindow
-from pitchlake.sources.scratch import materialize
+from pitchlake.operators.numbering import number_rows
 
 
-def nulls_last(*columns: Column) -> list[Column]:
+def nulls_last(*names: str) -> list[Column]:
     """An order for :func:`first_per_key` in which null comes after every value."""
-    return [part for column in columns for part in (column.isNull(), column)]
+    return [part for name in names for part in (F.isnull(name), F.col(name))]
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -38,8 +37,7 @@ def with_next_ids(rows: DataFrame, stored: DataFrame, natural_key: Sequence[str]
     ``rows`` holds each natural key once. Ids follow the order of that key, so they do not depend on how
     the input is partitioned, and a retried task hands out the same ones.
     """
-    new = materialize(absent_from(rows, stored, natural_key))
-    numbered = SplitWindow.fit(new, [], natural_key).numbered(new, id_name)
+    numbered = number_rows(absent_from(rows, stored, natural_key), natural_key, id_name)
     largest = stored.agg(F.coalesce(F.max(id_name), F.lit(0))).scalar()
     return numbered.withColumn(id_name, F.col(id_name) + largest)
 
@@ -59,3 +57,16 @@ def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     names = [*target.columns, *(name for name in updated if name not in target.columns)]
     joined = target.join(changes, list(keys), "left")
     return joined.withColumns({name: value(name) for name in updated}).select(*names)
+
+
+def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], refreshed: Sequence[str]) -> DataFrame:
+    """Insert the incoming rows with a new key, and take only the ``refreshed`` columns from the others.
+
+    Both frames have the same columns and hold each key once.
+    """
+    values = [name for name in stored.columns if name not in keys]
+    old = stored.select(*keys, F.struct(*values).alias("_old"))
+    new = incoming.select(*keys, F.struct(*values).alias("_new"))
+    prefer_new, prefer_old = F.coalesce("_new", "_old"), F.coalesce("_old", "_new")
+    merged = ((prefer_new if name in refreshed else prefer_old)[name].alias(name) for name in values)
+    return old.join(new, list(keys), "full").select(*keys, *merged)

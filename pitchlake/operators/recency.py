@@ -1,11 +1,11 @@
-"""Summaries of each key's recent past: exponentially weighted means and trailing breakdowns."""
+"""Summaries of each key's past: running totals, exponentially weighted means and trailing breakdowns."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.operators.split_window import SplitWindow
@@ -60,21 +60,29 @@ def decayed_means(
     return history.filter("_clock IS NOT NULL").withColumns(means).select(*rows.columns)
 
 
+def earlier_totals(rows: DataFrame, key: str, day: str, amounts: Mapping[str, Column]) -> DataFrame:
+    """For each key and day that has rows, the sum of each amount over all earlier days, starting from 0.
+
+    The window sees one row per day, so the calendar bounds it for any key.
+    """
+    earlier = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    daily = rows.groupBy(key, day).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    return daily.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in amounts})
+
+
 def breakdown_of_last_periods(
-    totals: DataFrame, window: SplitWindow, category: str, periods: int
+    totals: DataFrame, key: str, order: Sequence[str], category: str, periods: int
 ) -> DataFrame:
     """For each key and period, add up its previous ``periods`` periods by category.
 
-    ``totals`` has one row per key, period (the window's order columns) and category, and its other columns
-    are summed. A row with a null category only shows that its period exists.
+    ``totals`` has one row per key, period (the ``order`` columns) and category, and its other columns are
+    summed. A row with a null category only shows that its period exists.
     """
-    period = [*window.keys, *window.order]
+    packed, window = SplitWindow.fit_stored(_packed(totals, [key, *order], category), [key], order)
     recent = window.look_back(
-        _packed(totals, period, category),
-        periods,
-        lambda history: {"_recent": F.collect_list("_parts").over(history.rowsBetween(-periods, -1))},
+        packed, periods, lambda history: {"_recent": F.collect_list("_parts").over(history.rowsBetween(-periods, -1))}
     )
-    return _unpacked(recent, period, category)
+    return _unpacked(recent, [key, *order], category)
 
 
 def breakdown_of_last_days(totals: DataFrame, key: str, day: str, category: str, days: int) -> DataFrame:

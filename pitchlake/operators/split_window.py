@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from pitchlake.sources.scratch import materialize, materialize_measured
+
 # Session setting: keys with fewer rows than this are never split.
 MIN_SEGMENT_ROWS = "spark.pitchlake.minSegmentRows"
 _DEFAULT_MIN_SEGMENT_ROWS = 20_000
@@ -32,7 +34,8 @@ _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 class SplitWindow:
     """The rows of each key in ascending ``order``, which must have no ties within a key.
 
-    Build one with :meth:`fit`. With no ``keys`` the window spans the whole table.
+    Build one with :meth:`fit` or :meth:`fit_stored`. ``cuts`` holds the cut points as JSON, in ascending
+    order, and ``split_values`` the values of the first key column that occur in them.
     """
 
     keys: tuple[str, ...]
@@ -44,18 +47,27 @@ class SplitWindow:
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SplitWindow:
         """Choose cut points so that no segment is much larger than an ordinary shuffle partition.
 
-        ``rows`` is scanned twice, so pass something cheap that has the key and order columns. It need
-        not be the frame that the window is later applied to.
+        ``rows`` is counted and then sampled, so pass something cheap that has the key and order columns.
+        It need not be the frame that the window is later applied to.
         """
-        keys, order = tuple(keys), tuple(order)
+        return cls._from_sample(rows, tuple(keys), tuple(order), rows.count())
+
+    @classmethod
+    def fit_stored(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, SplitWindow]:
+        """:meth:`fit` for rows that are costly to compute. Returns a stored copy of them and its window."""
+        stored, size = materialize_measured(rows, F.expr("count(*) AS total"))
+        return stored, cls._from_sample(stored, tuple(keys), tuple(order), size["total"])
+
+    @classmethod
+    def _from_sample(cls, rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], total: int) -> SplitWindow:
         settings = rows.sparkSession.conf
         partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         segments = min(2 * int(partitions or settings.get("spark.sql.shuffle.partitions")), _MAX_SEGMENTS)
-        total = rows.count()
         segment_rows = max(total / segments, int(settings.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS))))
         if total <= segment_rows:
             return cls(keys, order)
 
+        # The sample has about ``stride`` rows per segment, whatever the size of the table.
         stride = min(_SAMPLES_PER_SEGMENT, int(segment_rows))
         sample = (
             rows.select(*keys, *order)
@@ -65,13 +77,9 @@ class SplitWindow:
             .select(F.to_json(F.struct(*keys, *order)), *keys)
             .collect()
         )
-        cuts = [
-            row
-            for _, history in groupby(sample, key=lambda row: row[1:])
-            for row in list(history)[stride::stride]
-        ]
-        split_values = {row[1] for row in cuts} if keys else ()
-        return cls(keys, order, tuple(row[0] for row in cuts), tuple(split_values))
+        histories = (list(history) for _, history in groupby(sample, key=lambda row: row[1:]))
+        cuts = [row for history in histories for row in history[stride::stride]]
+        return cls(keys, order, tuple(row[0] for row in cuts), tuple({row[1] for row in cuts}))
 
     def look_back(
         self, rows: DataFrame, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
@@ -140,6 +148,10 @@ class SplitWindow:
         """Number each key's rows from 1, as a bigint."""
         return self.totals(rows, through={name: F.lit(1)})
 
+    def shared(self, rows: DataFrame) -> DataFrame:
+        """Prepare costly ``rows`` for this window. With split keys they are read twice, so they get stored."""
+        return materialize(rows) if self.cuts else rows
+
     def _segmented(self, rows: DataFrame) -> DataFrame:
         """Add the number of cut points at or below each row, found by binary search."""
         place = F.struct(*self.keys, *self.order)
@@ -155,8 +167,6 @@ class SplitWindow:
 
     def _of_split_keys(self, rows: DataFrame) -> DataFrame:
         """Skip keys that have nothing to lend, with a filter simple enough to reach the scan."""
-        if not self.keys:
-            return rows
         leading = F.col(self.keys[0])
         is_split = leading.isin(*self.split_values)
         return rows.filter(is_split | leading.isNull() if None in self.split_values else is_split)

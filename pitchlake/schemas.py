@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -35,13 +36,14 @@ class TableSpec:
         return rows.selectExpr(*(f"cast(`{name}` AS {kind}) `{name}`" for name, kind in self.columns.items()))
 
 
-def _columns(declaration: str) -> dict[str, str]:
+def columns(declaration: str) -> dict[str, str]:
+    """Names and types from text such as ``game_id bigint, game_date date``."""
     return dict(column.split() for column in declaration.split(","))
 
 
 CODE_LABELS = TableSpec(
     "code_labels",
-    _columns("label_id bigint, kind string, label string"),
+    columns("label_id bigint, kind string, label string"),
     key=("label_id",),
     natural_key=("kind", "label"),
 )
@@ -49,21 +51,21 @@ CODE_LABELS = TableSpec(
 # time_zone counts hours east of Pacific time: 0 Pacific, 1 Mountain, 2 Central, 3 Eastern.
 TEAMS = TableSpec(
     "teams",
-    _columns("team_id bigint, abbrev string, time_zone int"),
+    columns("team_id bigint, abbrev string, time_zone int"),
     key=("team_id",),
     natural_key=("abbrev",),
     required=("time_zone",),
 )
 
-PITCHERS = TableSpec("pitchers", _columns("pitcher_id bigint, name string, throws int"), key=("pitcher_id",))
+PITCHERS = TableSpec("pitchers", columns("pitcher_id bigint, name string, throws int"), key=("pitcher_id",))
 
 BATTERS = TableSpec(
-    "batters", _columns("batter_id bigint, batter_name string, source_list int"), key=("batter_id",)
+    "batters", columns("batter_id bigint, batter_name string, source_list int"), key=("batter_id",)
 )
 
 GAMES = TableSpec(
     "games",
-    _columns("game_id bigint, game_date date, home_team_id bigint, away_team_id bigint"),
+    columns("game_id bigint, game_date date, home_team_id bigint, away_team_id bigint"),
     key=("game_id",),
     required=("game_date", "home_team_id", "away_team_id"),
     foreign_keys={"home_team_id": TEAMS, "away_team_id": TEAMS},
@@ -82,7 +84,7 @@ LABEL_SOURCES = {
 
 PITCHES = TableSpec(
     "pitches",
-    _columns(
+    columns(
         """
         game_id bigint, at_bat_number int, pitch_number int, game_type_id bigint,
         pitcher bigint, batter bigint, inning_topbot int, outs_when_up int,
@@ -123,6 +125,25 @@ PITCHES = TableSpec(
     },
 )
 
+# The repaired fact names its players like their dimensions do. It drops a column that the feed never fills
+# and the game type, which belongs to the game.
+RENAMED_BY_REPAIR = {"pitcher": "pitcher_id", "batter": "batter_id"}
+DROPPED_BY_REPAIR = ("spin_dir", "game_type_id")
+
+
+def _after_repair(by_column: Mapping[str, Any]) -> dict[str, Any]:
+    kept = (name for name in by_column if name not in DROPPED_BY_REPAIR)
+    return {RENAMED_BY_REPAIR.get(name, name): by_column[name] for name in kept}
+
+
+REPAIRED_PITCHES = TableSpec(
+    PITCHES.name,
+    _after_repair(PITCHES.columns),
+    key=PITCH_KEY,
+    required=tuple(RENAMED_BY_REPAIR.get(name, name) for name in PITCHES.required),
+    foreign_keys=_after_repair(PITCHES.foreign_keys),
+)
+
 # The feed's category labels and the codes that the fact stores. Stored history gives popups the
 # code of line drives, so new rows do too.
 CATEGORY_CODES = {
@@ -161,19 +182,21 @@ RAW_PITCHES = TableSpec(
     "raw_pitches", dict.fromkeys((*STAGED_AS.values(), *_DIMENSION_FIELDS, *_UNFILLED_FIELDS), "string")
 )
 
-PLAYER_NAMES = TableSpec("player_names", _columns("player_id bigint, player_name string, list_no int"))
+PLAYER_NAMES = TableSpec("player_names", columns("player_id bigint, player_name string, list_no int"))
+
+NAME_STAGING = TableSpec("name_staging", columns("player_id bigint, player_name string"))
 
-GAME_DOCS = TableSpec("game_docs", _columns("game_id bigint, body string"), key=("game_id",))
+GAME_DOCS = TableSpec("game_docs", columns("game_id bigint, body string"), key=("game_id",))
 
 BALLPARKS = TableSpec(
     "ballparks",
-    _columns("abbrev string, venue string, team string, lat double, long double"),
+    columns("abbrev string, venue string, team string, lat double, long double"),
     key=("abbrev",),
 )
 
 STATIONS = TableSpec(
     "stations",
-    _columns(
+    columns(
         "station_id string, lat double, long double, hourly_start timestamp_ntz, hourly_end timestamp_ntz"
     ),
     key=("station_id",),
@@ -189,11 +212,11 @@ OBSERVATIONS = TableSpec(
     key=("station_id", "obs_time"),
 )
 
-ODDS_FILES = TableSpec("odds_files", _columns("file_name string, content string"), key=("file_name",))
+ODDS_FILES = TableSpec("odds_files", columns("file_name string, content string"), key=("file_name",))
 
 PLAYERS = TableSpec(
     "players",
-    _columns(
+    columns(
         """
         player_id bigint, name string, birthdate date, height int, weight int, birth_country string,
         birth_city string, position int, debut date, last_played date, active boolean,
@@ -205,7 +228,7 @@ PLAYERS = TableSpec(
 
 STADIUMS = TableSpec(
     "stadiums",
-    _columns(
+    columns(
         """
         stadium_id bigint, name string, address string, city string, state string, state_abbrev string,
         postal_code string, country string, latitude double, longitude double, azimuth double,
@@ -217,7 +240,7 @@ STADIUMS = TableSpec(
 
 STADIUM_SEASONS = TableSpec(
     "stadium_seasons",
-    _columns(
+    columns(
         """
         stadium_id bigint, season_year int, capacity int, turf_type string, roof_type string,
         dist_to_l int, dist_to_lc int, dist_to_c int, dist_to_rc int, dist_to_r int
@@ -228,14 +251,14 @@ STADIUM_SEASONS = TableSpec(
 
 STADIUM_KEYS = TableSpec(
     "stadium_keys",
-    _columns("stadium_key bigint, venue_id bigint, first_load int"),
+    columns("stadium_key bigint, venue_id bigint, first_load int"),
     key=("stadium_key",),
     natural_key=("venue_id",),
 )
 
 KEYED_STADIUM_SEASONS = TableSpec(
     "keyed_stadium_seasons",
-    _columns("stadium_key bigint, season_year int"),
+    columns("stadium_key bigint, season_year int"),
     key=("stadium_key", "season_year"),
     foreign_keys={"stadium_key": STADIUM_KEYS},
 )

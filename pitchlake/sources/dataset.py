@@ -27,6 +27,11 @@ class Dataset:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(spec.ddl).parquet(self.path(spec))
 
+    def stream(self, spec: TableSpec, **options: str) -> DataFrame:
+        """The table as a stream that delivers each of its files once, including those that arrive later."""
+        # A file stream refuses the path of a single file, but takes a glob that matches just that path.
+        return self.spark.readStream.schema(spec.ddl).options(**options).parquet(f"{self.folder}/{spec.name}[.]parquet")
+
     pitches = _table(schemas.PITCHES)
     raw_pitches = _table(schemas.RAW_PITCHES)
     games = _table(schemas.GAMES)

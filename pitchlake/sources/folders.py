@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,13 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def fingerprint(self) -> str:
+        """A short text that changes when files are added, removed or resized."""
+        contents = self._files.getContentSummary(self._root)
+        changed_at = self._files.getFileStatus(self._root).getModificationTime()
+        state = f"{self.uri} {contents.getFileCount()} {contents.getLength()} {changed_at}"
+        return hashlib.sha256(state.encode()).hexdigest()[:16]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from pitchlake.sources.dataset import Dataset
 from pitchlake.sources.folders import Folder
 from pitchlake.sources.scratch import materialize, scratch_path
 
+Check = Callable[[DataFrame], None]
+
 
 class Warehouse:
     """The latest published tables under ``root``, plus the changes made through this object.
@@ -59,26 +62,23 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self._tables[name]["schema"]).parquet(*self.folders(name))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as written. Table columns that they lack read as null."""
+    def append(self, name: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
+        """Add rows to a table and return them as written. Table columns that they lack read as null.
+
+        ``check`` sees the written rows before they become part of the table, and refuses them by raising.
+        """
         if name not in self:
-            return self.replace(name, rows)
-        folder = self._new_folder(name)
-        written = materialize(rows, folder)
+            return self.replace(name, rows, check)
+        folder, written = self._write(name, rows, check)
         self._tables[name]["folders"].append(folder)
         return written
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Give a table new rows and columns, which may derive from its old ones, and return them."""
-        folder = self._new_folder(name)
-        written = materialize(rows, folder)
+        folder, written = self._write(name, rows, check)
         self._tables[name] = {"schema": written.schema.toDDL(), "folders": [folder]}
         return written
 
-    def forget(self, name: str) -> None:
-        """Leave a table out of later versions. Its files stay."""
-        del self._tables[name]
-
     def publish(self) -> None:
         """Make every change visible to readers in one step."""
         self._save(f"{self.version + 1}.json")
@@ -106,8 +106,12 @@ class Warehouse:
                 step //= 2
         return version
 
-    def _new_folder(self, name: str) -> str:
-        return f"{self.root}/data/{name}/{uuid.uuid4().hex}"
+    def _write(self, name: str, rows: DataFrame, check: Check | None) -> tuple[str, DataFrame]:
+        folder = f"{self.root}/data/{name}/{uuid.uuid4().hex}"
+        written = materialize(rows, folder)
+        if check:
+            check(written)
+        return folder, written
 
     def _save(self, file_name: str) -> None:
         listing = {"tables": self._tables, "notes": self.notes}
