@@ -2,8 +2,7 @@
 
 Each takes the name of a string column (or any SQL expression) and gives null for text that is missing
 or does not have the expected form. Spark's own casts are looser: they accept ``1d``, ``Infinity`` or
-``2020-1-1``. The readers are SQL templates because the pitch fact applies more than a hundred of them at
-once, and parsing one string is far quicker than assembling it call by call.
+``2020-1-1``. The ``_sql`` variants return SQL text, for use inside larger expressions.
 """
 
 from __future__ import annotations
@@ -36,12 +35,15 @@ def number_sql(text: str) -> str:
 
 
 def whole_number_sql(text: str, kind: str = "int") -> str:
+    return f"CASE WHEN {text} RLIKE {_NUMBER} THEN {nearest_integer_sql(text, kind)} END"
+
+
+def nearest_integer_sql(number: str, kind: str) -> str:
+    """The integer nearest to text that is known to be a number, or null if it does not fit ``kind``."""
     # Decimals keep every digit of a 64-bit id. The size tests keep absurd exponents away from them.
-    size = f"abs(try_cast({text} AS double))"
-    return (
-        f"CASE WHEN {text} RLIKE {_NUMBER} THEN CASE WHEN {size} < 0.25 THEN cast(0 AS {kind}) "
-        f"WHEN {size} < 1e19 THEN try_cast(try_cast({text} AS decimal(20, 0)) AS {kind}) END END"
-    )
+    size = f"abs(try_cast({number} AS double))"
+    exact = f"try_cast(try_cast({number} AS decimal(20, 0)) AS {kind})"
+    return f"CASE WHEN {size} < 0.25 THEN cast(0 AS {kind}) WHEN {size} < 1e19 THEN {exact} END"
 
 
 def code_sql(text: str, codes: Mapping[str, int], default: int | None = None) -> str:

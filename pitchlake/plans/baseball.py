@@ -22,7 +22,7 @@ SEASON = "year(game_date) AS season"
 OCCUPIED_BASES = "nvl2(on_1b, 1, 0) + nvl2(on_2b, 2, 0) + nvl2(on_3b, 4, 0)"
 
 # A pitch's place in its game as one number. Picking by a number runs as a hash aggregate; a struct needs a sort.
-PITCH_ORDER = "shiftleft(bigint(at_bat_number), 32) + (pitch_number + 2147483648)"
+PITCH_ORDER = "shiftleft(bigint(at_bat_number), 32) | (pitch_number + 2147483648)"
 
 
 def at_first_pitch(*names: str) -> list[Column]:

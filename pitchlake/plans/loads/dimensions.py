@@ -75,7 +75,7 @@ def load_games(warehouse: Warehouse, staged: DataFrame) -> None:
 
 def label_dimensions_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Give newly staged labels an id, and return all labels with ``is_new``."""
-    return _run_load(Dataset(spark, data_dir), warehouse_dir, CODE_LABELS)
+    return _run_load(Dataset(spark, data_dir), warehouse_dir, CODE_LABELS).select("kind", "label", "label_id", "is_new")
 
 
 def team_dimension_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,15 +1,23 @@
-"""How a row of staged text reads as a row of the pitch fact, and what can be wrong with it."""
+"""How a row of staged text reads as a row of the pitch fact, and what can be wrong with it.
+
+The costlier readings are applied to arrays of columns. Spelled out for each column, they would compile
+into one method too large for the JVM to optimize, which makes the load several times slower.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.text import (
+    MISSING,
     code_sql,
     integer_sql,
     is_missing,
     missing_sql,
+    nearest_integer_sql,
     number_sql,
     read_date,
     whole_number_sql,
@@ -18,47 +26,87 @@ from pitchlake.schemas import CATEGORY_CODES, LABEL_SOURCES, PITCH_KEY, PITCHES,
 
 _LABEL_IDS = {f"{kind}_id": kind for kind in LABEL_SOURCES}
 _NUMERIC = [name for name in PITCHES.columns if name not in _LABEL_IDS and name not in CATEGORY_CODES]
+_DOUBLES = [name for name in _NUMERIC if PITCHES.columns[name] == "double"]
 # The feed always fills these and writes them as plain integers. Its other whole numbers may look like 12.0.
-_PLAIN_INTEGERS = (*PITCHES.not_null, "post_away_score")
+_INTEGERS = [name for name in _NUMERIC if name in (*PITCHES.not_null, "post_away_score")]
+_WHOLE_NUMBERS = [name for name in _NUMERIC if name not in _DOUBLES + _INTEGERS]
+_INTEGER_TYPES = ("int", "bigint")
 
 
 def with_pitch_key(staged: DataFrame) -> DataFrame:
-    """Add ``pitch_key``, a struct of the fact's key columns. A part that cannot be read is null."""
-    parts = ", ".join(f"{_reading(name)} AS {name}" for name in PITCH_KEY)
+    """Add ``pitch_key``, a struct of the fact's key columns.
+
+    A part that cannot be read is null. Inside a struct null equals null, so such keys still match in joins.
+    """
+    parts = ", ".join(f"{integer_sql(STAGED_AS[name], PITCHES.columns[name])} AS {name}" for name in PITCH_KEY)
     return staged.selectExpr("*", f"struct({parts}) AS pitch_key")
 
 
 def own_fault() -> Column:
     """Why a staged row cannot be loaded whatever the other rows hold, or null when it is sound."""
-    unreadable = ", ".join(f"NOT {missing_sql(STAGED_AS[name])} AND {_reading(name)} IS NULL" for name in _NUMERIC)
     incomplete = " OR ".join(
-        f"{_reading(name)} IS NULL" if name in CATEGORY_CODES else missing_sql(STAGED_AS[name])
+        f"{_code(name)} IS NULL" if name in CATEGORY_CODES else missing_sql(STAGED_AS[name])
         for name in PITCHES.not_null
     )
     no_game = read_date("game_date").isNull() | is_missing("home_team") | is_missing("away_team")
     return (
-        F.when(F.expr(f"array_contains(array({unreadable}), true)"), "unreadable")
+        F.when(F.expr(f"if({_all_ordinary()}, false, {_any_unreadable()})"), "unreadable")
         .when(F.expr(incomplete), "required")
         .when(no_game, "game")
     )
 
 
-def as_fact_rows(staged: DataFrame, code_labels: DataFrame) -> DataFrame:
-    """The fact's 70 typed columns. Missing values and categories without a code become null."""
-    rows = staged.selectExpr(
-        *(f"{_reading(name)} AS {name}" for name in PITCHES.columns if name not in _LABEL_IDS),
-        *(STAGED_AS[name] for name in _LABEL_IDS),
-    )
+def as_fact_rows(sound: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """The fact's 70 typed columns, from rows without a fault. Missing values and unknown categories are null."""
+    values = {name: _code(name) for name in CATEGORY_CODES}
+    for name in _DOUBLES + _INTEGERS:
+        values[name] = _unless_missing(STAGED_AS[name], f"try_cast({STAGED_AS[name]} AS {PITCHES.columns[name]})")
+    unpacked = []
+    for kind in _INTEGER_TYPES:
+        names = _of_type(_WHOLE_NUMBERS, kind)
+        values[f"_{kind}s"] = f"transform({_texts(names)}, x -> {_unless_missing('x', nearest_integer_sql('x', kind))})"
+        unpacked.extend(f"_{kind}s[{place}] AS {name}" for place, name in enumerate(names))
+
+    rows = sound.selectExpr(*(f"{sql} AS {name}" for name, sql in values.items()), *LABEL_SOURCES.values())
     for name, kind in _LABEL_IDS.items():
-        ids = code_labels.filter(code_labels.kind == kind).select("label", "label_id").toDF(STAGED_AS[name], name)
+        ids = code_labels.filter(f"kind = '{kind}'").selectExpr(f"label AS {STAGED_AS[name]}", f"label_id AS {name}")
         rows = rows.join(ids, STAGED_AS[name], "left")
-    return rows.selectExpr(*PITCHES.columns)
+    return rows.selectExpr("*", *unpacked).selectExpr(*PITCHES.columns)
+
+
+def _any_unreadable() -> str:
+    readings = [(_DOUBLES, number_sql("x"))]
+    for kind in _INTEGER_TYPES:
+        readings.append((_of_type(_INTEGERS, kind), integer_sql("x", kind)))
+        readings.append((_of_type(_WHOLE_NUMBERS, kind), whole_number_sql("x", kind)))
+    return " OR ".join(
+        f"exists({_texts(names)}, x -> NOT {missing_sql('x')} AND {value} IS NULL)" for names, value in readings
+    )
+
+
+def _all_ordinary() -> str:
+    """True when all numbers in the row are short and plain. Nearly every row is, and need not be parsed twice."""
+
+    def all_match(names: Sequence[str], pattern: str) -> str:
+        line = f"concat(array_join({_texts(names)}, ',', '{MISSING}'), ',')"
+        return rf"{line} RLIKE r'^(?:(?:{pattern}|{MISSING}),){{{len(names)}}}+\z'"
+
+    digits = r"-?+\d{1,9}+"
+    decimal = rf"{digits}(?:\.\d++)?+"
+    return f"{all_match(_INTEGERS, digits)} AND {all_match(_DOUBLES + _WHOLE_NUMBERS, decimal)}"
+
+
+def _of_type(names: Sequence[str], kind: str) -> list[str]:
+    return [name for name in names if PITCHES.columns[name] == kind]
+
+
+def _texts(names: Sequence[str]) -> str:
+    return f"array({', '.join(STAGED_AS[name] for name in names)})"
+
+
+def _code(name: str) -> str:
+    return code_sql(STAGED_AS[name], CATEGORY_CODES[name])
 
 
-def _reading(name: str) -> str:
-    text, kind = STAGED_AS[name], PITCHES.columns[name]
-    if name in CATEGORY_CODES:
-        return code_sql(text, CATEGORY_CODES[name])
-    if kind == "double":
-        return number_sql(text)
-    return integer_sql(text, kind) if name in _PLAIN_INTEGERS else whole_number_sql(text, kind)
+def _unless_missing(text: str, value: str) -> str:
+    return f"if({text} != '{MISSING}', {value}, NULL)"

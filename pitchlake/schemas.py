@@ -214,6 +214,21 @@ OBSERVATIONS = TableSpec(
 
 ODDS_FILES = TableSpec("odds_files", columns("file_name string, content string"), key=("file_name",))
 
+INPUT_TABLES = (
+    PITCHES,
+    RAW_PITCHES,
+    GAMES,
+    TEAMS,
+    PITCHERS,
+    CODE_LABELS,
+    PLAYER_NAMES,
+    GAME_DOCS,
+    BALLPARKS,
+    STATIONS,
+    OBSERVATIONS,
+    ODDS_FILES,
+)
+
 PLAYERS = TableSpec(
     "players",
     columns(
