@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.operators.markov import absorption_probabilities
-from pitchlake.operators.partitioning import for_skewed_join
 from pitchlake.operators.split_window import SplitWindow
-from pitchlake.plans.baseball import STRIKEOUTS, WALKS, at_last_pitch, with_labels
+from pitchlake.plans.baseball import STRIKEOUTS, WALKS, with_labels
 from pitchlake.schemas import AT_BAT_KEY
 from pitchlake.sources.dataset import Dataset
 
@@ -20,18 +19,21 @@ def count_moves(pitches: DataFrame, code_labels: DataFrame) -> DataFrame:
 
     An at-bat belongs wholly to the pitcher who finished it.
     """
+    # The bitwise complement reverses the order of the pitch numbers and, unlike a minus sign, cannot overflow.
     steps = pitches.selectExpr(
-        *AT_BAT_KEY, "~pitch_number AS latest_first", "struct(balls, strikes) AS state", "play_event_id"
+        *AT_BAT_KEY, "~pitch_number AS latest_first", "struct(balls, strikes) AS state", "pitcher", "play_event_id"
     )
-    linked = SplitWindow.fit(steps, AT_BAT_KEY, ["latest_first"]).look_back(
-        steps, 1, lambda backwards: {"next_state": F.lag("state").over(backwards)}
-    )
-    finishers = pitches.groupBy(*AT_BAT_KEY).agg(*at_last_pitch("pitcher"))
+    window = SplitWindow.fit(steps, AT_BAT_KEY, ["latest_first"])
+    linked = window.look_back(steps, 1, lambda backwards: {"next_state": F.lag("state").over(backwards)})
+    is_last = F.isnull("next_state")
+    # Only the last pitch adds anything to this total, which thereby hands its pitcher to the others.
+    owned = window.totals(linked, through={"pitcher": F.when(is_last, F.col("pitcher"))})
+
     event = F.col("event")
     ending = F.when(event.isin(*STRIKEOUTS), 0).when(event.isin(*WALKS), 1).otherwise(2)
     return (
-        with_labels(linked.join(for_skewed_join(finishers), list(AT_BAT_KEY)), code_labels, event="play_event_id")
-        .groupBy("pitcher", "state", "next_state", F.when(F.isnull("next_state"), ending).alias("ending"))
+        with_labels(owned, code_labels, event="play_event_id")
+        .groupBy("pitcher", "state", "next_state", F.when(is_last, ending).alias("ending"))
         .agg(F.expr("count(*) AS moves"))
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.models.holdout import split_by_date
-from pitchlake.sources.scratch import scratch_path
+from pitchlake.sources.scratch import materialize, scratch_path
 
 # No prediction claims to be surer than this, so one surprise cannot dominate a log loss.
 _MIN_PROBABILITY = 1e-6
@@ -35,9 +35,10 @@ class ChanceModel:
         prior = examples.sparkSession.range(2, numPartitions=1).select(
             F.col("id").cast("double").alias("label"), F.array_repeat(F.lit(0.0), len(self.features)).alias("inputs")
         )
-        training = examples.selectExpr(f"double({self.label}) AS label", f"{self._inputs} AS inputs").union(prior)
-        learner = LogisticRegression(regParam=self.penalty, tol=1e-5)
-        learner.fit(training.withColumn("features", array_to_vector("inputs"))).save(model_dir)
+        training = examples.selectExpr(f"double({self.label}) AS label", f"{self._inputs} AS inputs")
+        # The learner plans its input several times over, so it gets a stored copy.
+        vectors = materialize(training).union(prior).withColumn("features", array_to_vector("inputs"))
+        LogisticRegression(regParam=self.penalty, tol=1e-5).fit(vectors).save(model_dir)
 
     def score(self, rows: DataFrame, model_dir: str) -> DataFrame:
         """Add ``probability`` as predicted by the model saved in ``model_dir``."""

@@ -39,15 +39,11 @@ _HALF_TRUST = 10
 _COUNT_KIND = "CASE WHEN balls > strikes THEN 'behind' WHEN strikes = 2 THEN 'put_away' ELSE 'even' END"
 
 
-def pitch_situations(pitches: DataFrame, at_bats: SplitWindow) -> DataFrame:
-    """Each pitch with what was known before it: the kind of count and the at-bat's last known type."""
-    sequenced = at_bats.look_back(pitches, 1, lambda at_bat: {"previous": F.lag("pitch_type_id").over(at_bat)})
-    return sequenced.selectExpr(
-        *PITCH_KEY,
-        "pitch_type_id",
-        "pitcher",
-        "nvl(string(previous), 'none') AS previous_type",
-        f"{_COUNT_KIND} AS count_kind",
+def pitch_situations(pitches: DataFrame) -> DataFrame:
+    """Each typed pitch with what was known before it: the kind of count and the at-bat's last known type."""
+    typed = pitches.filter(IS_TYPED).selectExpr(*PITCH_KEY, "pitch_type_id", "pitcher", f"{_COUNT_KIND} AS count_kind")
+    return SplitWindow.fit(typed, AT_BAT_KEY, ["pitch_number"]).look_back(
+        typed, 1, lambda at_bat: {"previous_type": F.lag(F.expr("string(pitch_type_id)"), 1, "none").over(at_bat)}
     )
 
 
@@ -82,13 +78,10 @@ def next_pitch_type_model(
 ) -> DataFrame:
     """Predict the type of each later pitch from its pitcher, the count and the pitch before it."""
     data = Dataset(spark, data_dir)
-    typed = data.pitches.filter(IS_TYPED).select(*PITCH_KEY, "pitch_type_id", "pitcher", "balls", "strikes")
-    at_bats = SplitWindow.fit(typed, AT_BAT_KEY, ["pitch_number"])
-    training, later = split_by_date(with_game_date(typed, data.games), train_before)
-
+    training, later = split_by_date(with_game_date(pitch_situations(data.pitches), data.games), train_before)
     model = Warehouse(spark, model_dir)
-    fit(pitch_situations(training, at_bats), model)
-    scored = score(pitch_situations(later, at_bats), Warehouse(spark, model.root))
+    fit(training, model)
+    scored = score(later, Warehouse(spark, model.root))
     return scored.select(*PITCH_KEY, "pitch_type_id", "predicted_type_id")
 
 

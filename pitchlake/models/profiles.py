@@ -28,37 +28,43 @@ _VECTORS = "word_vectors"
 
 
 def pitch_words(data: Dataset) -> DataFrame:
-    """The pitches of stored games with their players, ``game_date`` and ``word``."""
+    """Each pitch with its players and its ``word``."""
     labelled = with_labels(data.pitches, data.code_labels, kind="pitch_type_id", result="play_description_id")
     word = f"pmod(hash(kind, result, zone BETWEEN 1 AND 9), {_WORD_SLOTS}) AS word"
-    return with_game_date(labelled.selectExpr(*PITCH_KEY, "pitcher", "batter", word), data.games)
+    return labelled.selectExpr(*PITCH_KEY, "pitcher", "batter", word)
 
 
-def fit(words: DataFrame, at_bats: SplitWindow, dimensions: int, model: Warehouse) -> None:
+def word_pairs(words: DataFrame) -> DataFrame:
+    """The pitches that follow another in their at-bat, with the ``previous`` word."""
+    at_bats = SplitWindow.fit(words, AT_BAT_KEY, ["pitch_number"])
+    linked = at_bats.look_back(words, 1, lambda at_bat: {"previous": F.lag("word").over(at_bat)})
+    return linked.filter("previous IS NOT NULL")
+
+
+def fit(pairs: DataFrame, dimensions: int, model: Warehouse) -> None:
     """Count which words follow which, and publish a vector per word as a new version of the model."""
-    pairs = at_bats.look_back(words, 1, lambda at_bat: {"previous": F.lag("word").over(at_bat)})
     together = np.zeros((_WORD_SLOTS, _WORD_SLOTS))
-    for previous, word, count in pairs.filter("previous IS NOT NULL").groupBy("previous", "word").count().collect():
+    for previous, word, count in pairs.groupBy("previous", "word").count().collect():
         together[previous, word] = count
 
     names = [f"profile_{number}" for number in range(1, dimensions + 1)]
     vectors = pd.DataFrame(_word_vectors(together + together.T, dimensions), columns=names)
-    model.replace(_VECTORS, words.sparkSession.createDataFrame(vectors.reset_index(names="word")).coalesce(1))
+    model.replace(_VECTORS, pairs.sparkSession.createDataFrame(vectors.reset_index(names="word")).coalesce(1))
     model.publish()
 
 
-def score(words: DataFrame, model: Warehouse, decay: float) -> DataFrame:
+def score(words: DataFrame, games: DataFrame, model: Warehouse, decay: float) -> DataFrame:
     """Each player's profile going into each of their games, where a game counts ``decay`` times the next."""
     vectors = model.read(_VECTORS)
     traits = vectors.columns[1:]
-    player, game = ["player_role", "player_id"], ["game_date", "game_id"]
+    player = ["player_role", "player_id"]
     per_game = (
         words.join(F.broadcast(vectors), "word")
-        .selectExpr("stack(2, 'batter', batter, 'pitcher', pitcher) AS (player_role, player_id)", *game, *traits)
-        .groupBy(*player, *game)
+        .selectExpr("stack(2, 'batter', batter, 'pitcher', pitcher) AS (player_role, player_id)", "game_id", *traits)
+        .groupBy(*player, "game_id")
         .agg(F.expr("count(*) AS pitches"), F.lit(1).alias("games"), *(F.sum(name).alias(name) for name in traits))
     )
-    per_game, careers = SplitWindow.fit_stored(per_game, player, game)
+    per_game, careers = SplitWindow.fit_stored(with_game_date(per_game, games), player, ["game_date", "game_id"])
     profiles = decayed_means(per_game, careers, traits, weight="pitches", steps="games", decay=decay)
     return profiles.select(*player, "game_id", "game_date", *traits).fillna(0.0, traits)
 
@@ -79,10 +85,10 @@ def learned_player_profiles(
     """
     data = Dataset(spark, data_dir)
     words = pitch_words(data)
-    training, _ = split_by_date(words, train_before)
+    training, _ = split_by_date(with_game_date(word_pairs(words), data.games), train_before)
     model = Warehouse(spark, model_dir)
-    fit(training, SplitWindow.fit(data.pitches, AT_BAT_KEY, ["pitch_number"]), dimensions, model)
-    return score(words, Warehouse(spark, model.root), decay)
+    fit(training, dimensions, model)
+    return score(words, data.games, Warehouse(spark, model.root), decay)
 
 
 def _word_vectors(together: np.ndarray, dimensions: int) -> np.ndarray:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.functions.text import quoted
 from pitchlake.operators.profiling import count_per_column, value_counts
 from pitchlake.schemas import TableSpec
 
@@ -58,41 +59,40 @@ def violations(
     stored: DataFrame | None = None,
     parents: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """One row per broken constraint: ``table_name``, ``rule``, ``column_name`` and ``row_count``.
+    """One row per constraint: ``table_name``, ``rule``, ``column_name`` and the ``row_count`` that breaks it.
 
     Keys must be unique within ``rows`` and must not clash with ``stored``, whose own faults are not
     counted. Foreign keys are checked against those tables that ``parents`` holds, by table name.
     """
     nulls = count_per_column(rows, spec.not_null, row_count=lambda name: f"{name} IS NULL")
-    findings = [("not_null", nulls)]
+    findings = [nulls.selectExpr("'not_null' AS rule", "column_name", "row_count")]
+    declared = []
     for keys in filter(None, (spec.key, spec.natural_key)):
-        values = rows.select(*keys)
+        values = rows.selectExpr(*keys)
         if stored is not None:
-            values = values.union(stored.select(*keys).join(values, list(keys), "left_semi"))
-        findings.append(("unique", repeated_keys(values, keys).withColumn("column_name", F.lit(", ".join(keys)))))
-    parent_keys = {
-        column: parents[parent.name].select(*parent.key)
-        for column, parent in spec.foreign_keys.items()
-        if parent.name in (parents or {})
-    }
-    if parent_keys:
-        findings.append(("foreign_key", orphans(rows, parent_keys)))
-
-    labelled = (
-        found.selectExpr(f"'{spec.name}' AS table_name", f"'{rule}' AS rule", "column_name", "row_count")
-        for rule, found in findings
-    )
+            values = values.union(stored.selectExpr(*keys).join(values, list(keys), "left_semi"))
+        label = ("'unique'", quoted(", ".join(keys)))
+        findings.append(repeated_keys(values, keys).selectExpr(*label, "row_count"))
+        declared.append(label)
+
+    known = {column: parent for column, parent in spec.foreign_keys.items() if parent.name in (parents or {})}
+    if known:
+        parent_keys = {column: parents[parent.name].selectExpr(*parent.key) for column, parent in known.items()}
+        findings.append(orphans(rows, parent_keys).selectExpr("'foreign_key'", "column_name", "row_count"))
+        declared.extend(("'foreign_key'", quoted(column)) for column in known)
+
+    # A key that nothing breaks has no finding, so each starts from a count of zero.
+    findings.append(rows.sparkSession.sql(f"VALUES {', '.join(f'({rule}, {name}, 0L)' for rule, name in declared)}"))
     return (
-        reduce(DataFrame.union, labelled)
-        .filter("row_count > 0")
-        .groupBy("table_name", "rule", "column_name")
+        reduce(DataFrame.union, findings)
+        .groupBy(F.expr(f"{quoted(spec.name)} AS table_name"), "rule", "column_name")
         .agg(F.expr("sum(row_count) AS row_count"))
     )
 
 
 def enforce(findings: DataFrame) -> None:
-    """Raise if :func:`violations` found anything. It gives at most one row per declared constraint."""
-    broken = findings.collect()
+    """Raise if :func:`violations` found any row that breaks a constraint."""
+    broken = findings.filter("row_count > 0").collect()
     if broken:
         raise ConstraintError(
             "; ".join(f"{table}: {count} rows break {rule} on {column}" for table, rule, column, count in broken)

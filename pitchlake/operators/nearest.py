@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.geo import EARTH_RADIUS_KM, great_circle, unit_vector
 from pitchlake.functions.numbers import all_finite
+from pitchlake.operators.partitioning import spread_by
 from pitchlake.sources.scratch import materialize_measured
 
 _AXES = ("x", "y", "z")
@@ -54,7 +55,7 @@ def nearest_k(
 
     octants = ", ".join(f"struct({x}L, {y}L, {z}L)" for x, y, z in product((0, 1), repeat=3))
     frontier = (
-        points.filter(all_finite("lat", "long"))
+        spread_by(points.filter(all_finite("lat", "long")), point_id)
         .selectExpr(point_id, "lat AS point_lat", "long AS point_long")
         .withColumns(dict(zip(_AXES, unit_vector("point_lat", "point_long"))))
         .selectExpr("*", f"inline(array({octants})) AS ({', '.join(_CELL)})")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 def for_skewed_join(lookup: DataFrame) -> DataFrame:
@@ -15,9 +15,19 @@ def for_skewed_join(lookup: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan with fewer splits than cores among all cores, before costly work on each row.
+    """Share a scan that would leave most cores idle among all of them, before costly work on each row.
 
     Large tables already have enough splits and are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle on ``keys`` into a fixed number of tasks, for rows that cost far more than their bytes suggest.
+
+    Adaptive execution goes by bytes alone and would merge those tasks.
+    """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)

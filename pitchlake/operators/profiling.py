@@ -21,19 +21,13 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def count_per_column(rows: DataFrame, columns: Sequence[str], **tests: Callable[[str], str]) -> DataFrame:
-    """One row per ``column_name``, even for an empty table, with a count for each named test.
+    """One row per ``column_name``, even for an empty table, with a count per named test and ``table_rows``.
 
     A test turns the name of a column into a SQL condition.
     """
-    counts = rows.selectExpr(
-        *(
-            f"count_if({test(f'`{column}`')}) AS {name}_{index}"
-            for index, column in enumerate(columns)
-            for name, test in tests.items()
-        )
-    )
-    records = (
-        f"struct({quoted(column)} AS column_name, {', '.join(f'{name}_{index} AS {name}' for name in tests)})"
-        for index, column in enumerate(columns)
-    )
-    return counts.selectExpr(f"inline(array({', '.join(records)}))")
+
+    def record(column: str) -> str:
+        counts = ", ".join(f"count(if({test(f'`{column}`')}, 1, NULL)) AS {name}" for name, test in tests.items())
+        return f"struct({quoted(column)} AS column_name, {counts}, count(*) AS table_rows)"
+
+    return rows.selectExpr(f"array({', '.join(map(record, columns))}) AS records").selectExpr("inline(records)")

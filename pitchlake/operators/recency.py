@@ -70,37 +70,35 @@ def earlier_totals(rows: DataFrame, key: str, day: str, amounts: Mapping[str, Co
     return daily.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in amounts})
 
 
-def breakdown_of_last_periods(
-    totals: DataFrame, key: str, order: Sequence[str], category: str, periods: int
-) -> DataFrame:
-    """For each key and period, add up its previous ``periods`` periods by category.
+def pack_categories(totals: DataFrame, period: Sequence[str], category: str) -> DataFrame:
+    """Fold one row per period and category into one per period, as the breakdowns below take it.
 
-    ``totals`` has one row per key, period (the ``order`` columns) and category, and its other columns are
-    summed. A row with a null category only shows that its period exists.
+    The other columns are amounts to add up. A row with a null category only shows that its period exists.
     """
-    packed, window = SplitWindow.fit_stored(_packed(totals, [key, *order], category), [key], order)
+    amounts = [name for name in totals.columns if name not in (*period, category)]
+    part = F.when(F.isnotnull(category), F.struct(category, *amounts))
+    return totals.groupBy(*period).agg(F.collect_list(part).alias("_parts"))
+
+
+def breakdown_of_last_periods(packed: DataFrame, key: str, order: Sequence[str], periods: int) -> DataFrame:
+    """For each key and period, the amounts of its previous ``periods`` periods in ``order``, by category."""
+    packed, window = SplitWindow.fit_stored(packed, [key], order)
     recent = window.look_back(
         packed, periods, lambda history: {"_recent": F.collect_list("_parts").over(history.rowsBetween(-periods, -1))}
     )
-    return _unpacked(recent, [key, *order], category)
+    return _unpacked(recent, [key, *order])
 
 
-def breakdown_of_last_days(totals: DataFrame, key: str, day: str, category: str, days: int) -> DataFrame:
-    """Like :func:`breakdown_of_last_periods`, over the dates 1 to ``days`` days before each ``day``.
+def breakdown_of_last_days(packed: DataFrame, key: str, day: str, days: int) -> DataFrame:
+    """For each key and day, the amounts of the dates 1 to ``days`` days earlier, by category.
 
     The window sees one row per day, so the calendar bounds it even for the hottest key.
     """
     earlier = Window.partitionBy(key).orderBy(F.unix_date(day)).rangeBetween(-days, -1)
-    recent = _packed(totals, [key, day], category).withColumn("_recent", F.collect_list("_parts").over(earlier))
-    return _unpacked(recent, [key, day], category)
-
-
-def _packed(totals: DataFrame, period: Sequence[str], category: str) -> DataFrame:
-    part = F.struct(*(name for name in totals.columns if name not in period))
-    return totals.groupBy(*period).agg(F.collect_list(F.when(F.isnotnull(category), part)).alias("_parts"))
+    return _unpacked(packed.withColumn("_recent", F.collect_list("_parts").over(earlier)), [key, day])
 
 
-def _unpacked(recent: DataFrame, period: Sequence[str], category: str) -> DataFrame:
+def _unpacked(recent: DataFrame, period: Sequence[str]) -> DataFrame:
     parts = recent.select(*period, F.inline(F.flatten("_recent")))
-    amounts = [name for name in parts.columns if name not in (*period, category)]
+    category, *amounts = parts.columns[len(period) :]
     return parts.groupBy(*period, category).agg(*(F.expr(f"sum({name}) AS {name}") for name in amounts))

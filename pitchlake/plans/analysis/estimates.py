@@ -1,4 +1,4 @@
-"""Profiles from mergeable sketches, whose shuffles stay small however many pitches there are."""
+"""Approximate profiles. Tasks pass on small mergeable sketches in place of the distinct values."""
 
 from __future__ import annotations
 

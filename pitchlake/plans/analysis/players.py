@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.numbers import all_finite, finite
+from pitchlake.operators.split_window import SplitWindow
 from pitchlake.plans.baseball import (
     HITS,
     HOME_RUN,
+    IS_IN_PLAY,
     IS_TYPED,
     SEASON,
     STRIKEOUTS,
     WALKS,
     WHIFFS,
+    at_last_pitch,
     with_game_date,
     with_labels,
 )
+from pitchlake.schemas import AT_BAT_KEY
 from pitchlake.sources.dataset import Dataset
+from pitchlake.sources.scratch import materialize
 
 _COUNTED_EVENTS = {"hits": HITS, "home_runs": (HOME_RUN,), "walks": WALKS, "strikeouts": STRIKEOUTS}
 
@@ -56,3 +61,44 @@ def pitcher_arsenal(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("count(*) AS pitch_count"), *(value.alias(name) for name, value in profile.items()))
         .select("pitcher_id", "pitch_type_id", "pitch_count", usage_share.alias("usage_share"), *profile)
     )
+
+
+def batter_results_by_speed(spark: SparkSession, data_dir: str, *, margin: float = 1.5) -> DataFrame:
+    """How each batter does against slow, usual and fast pitches of each type, such as slow curveballs.
+
+    A pitch is slow or fast when it is at least ``margin`` mph off its type's mean speed in that season.
+    """
+    data = Dataset(spark, data_dir)
+    measured = data.pitches.filter(IS_TYPED).filter(all_finite("release_speed"))
+    pitches = measured.join(data.games.selectExpr("game_id", SEASON), "game_id")
+    usual = pitches.groupBy("season", "pitch_type_id").agg(F.expr("avg(release_speed) AS usual_speed"))
+    # Six decimals keep a pitch that lies exactly on the margin from depending on the order of a sum.
+    excess = F.expr("round(release_speed - usual_speed, 6)")
+    band = F.when(excess <= -margin, "slow").when(excess >= margin, "fast").otherwise("usual")
+    compared = pitches.join(materialize(usual), ["season", "pitch_type_id"])
+    return (
+        with_labels(compared, data.code_labels, description="play_description_id", event="play_event_id")
+        .groupBy(F.expr("batter AS batter_id"), "pitch_type_id", band.alias("speed_band"))
+        .agg(
+            F.expr("count(*) AS pitch_count"),
+            F.count_if(F.col("description").isin(*WHIFFS)).alias("whiffs"),
+            F.expr(f"count_if({IS_IN_PLAY}) AS balls_in_play"),
+            F.expr(f"count_if(event = '{HOME_RUN}') AS home_runs"),
+        )
+    )
+
+
+def repeat_matchup_effect(spark: SparkSession, data_dir: str, *, meetings: int = 3) -> DataFrame:
+    """Batters' weighted on-base average the first, second and later times that they face a pitcher in a game.
+
+    A rising figure is the case for changing pitchers early. The last row also holds all later meetings.
+    """
+    pitches = Dataset(spark, data_dir).pitches
+    at_bats = pitches.groupBy(*AT_BAT_KEY).agg(*at_last_pitch("pitcher", "batter", "woba_value", "woba_denom"))
+    window = SplitWindow.fit(pitches, ["game_id", "pitcher", "batter"], ["at_bat_number"])
+    return (
+        window.numbered(at_bats, "meeting")
+        .filter(all_finite("woba_value") & (F.col("woba_denom") == 1))
+        .groupBy(F.least("meeting", F.lit(meetings)).cast("int").alias("meeting"))
+        .agg(F.expr("count(*) AS plays"), F.expr("avg(woba_value) AS woba"))
+    )

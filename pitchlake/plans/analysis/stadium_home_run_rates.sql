@@ -7,7 +7,9 @@ WITH venues AS (
     WHERE season_year IS NOT NULL
 ),
 counts AS (
-    SELECT stadium_id, season_year, dist_to_c, count(*) AS balls_in_play, count(*) FILTER (event = 'home_run') AS home_runs
+    SELECT
+        stadium_id, season_year, dist_to_c,
+        count(*) AS balls_in_play, count(*) FILTER (event = 'home_run') AS home_runs
     FROM venues
     JOIN (${labelled_pitches}) USING (game_id)
     WHERE pitch_outcome_type = 2

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.numbers import all_finite
-from pitchlake.plans.baseball import SEASON, game_types, with_game_date, with_labels
-from pitchlake.schemas import AT_BAT_KEY
+from pitchlake.plans.baseball import SEASON, game_types, with_labels
+from pitchlake.schemas import AT_BAT_KEY, GAMES
 from pitchlake.sources.dataset import Dataset
 
 REGULAR_SEASON = "R"
@@ -55,9 +55,12 @@ def season_game_counts(
 ) -> DataFrame:
     """Regular-season games per year beside the number in a full season, to show which years have holes."""
     data = Dataset(spark, data_dir)
-    typed_games = with_labels(game_types(data.pitches), data.code_labels, game_type="game_type_id")
+    games = data.as_stored(GAMES)
+    if "game_type_id" not in games.columns:
+        games = games.join(game_types(data.pitches), "game_id")
     return (
-        with_game_date(typed_games.filter(F.col("game_type") == game_type), data.games)
+        with_labels(games, data.code_labels, game_type="game_type_id")
+        .filter(F.col("game_type") == game_type)
         .groupBy(F.expr(SEASON))
         .agg(F.expr("count(*) AS game_count"), F.lit(expected_games).cast("bigint").alias("expected_games"))
         .withColumn("shortfall", F.expr("expected_games - game_count"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.functions.text import MISSING, integer_sql, is_missing, missing_sql, read_integer, row_digest
+from pitchlake.functions.text import MISSING, is_missing, read_integer, row_digest
 from pitchlake.operators.constraints import orphans
 from pitchlake.operators.profiling import count_per_column, value_counts
 from pitchlake.plans.loads.staged import with_pitch_key
@@ -47,7 +47,7 @@ def staging_required_missing(spark: SparkSession, data_dir: str) -> DataFrame:
         null_count=lambda name: f"{name} IS NULL",
         nan_count=lambda name: f"{name} = '{MISSING}'",
     )
-    return counts.withColumn("passed", F.expr("null_count + nan_count = 0"))
+    return counts.selectExpr("column_name", "null_count", "nan_count", "null_count + nan_count = 0 AS passed")
 
 
 def staging_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +55,11 @@ def staging_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = count_per_column(
         Dataset(spark, data_dir).raw_pitches,
         list(RAW_PITCHES.columns),
-        present_count=lambda name: f"NOT {missing_sql(name)}",
-        missing_count=missing_sql,
+        present_count=lambda name: f"{name} != '{MISSING}'",
+    )
+    return counts.selectExpr(
+        "column_name", "present_count", "table_rows - present_count AS missing_count", "present_count = 0 AS is_empty"
     )
-    return counts.withColumn("is_empty", F.expr("present_count = 0"))
 
 
 def staging_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def staging_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
         for entity, (id_column, attributes) in _ENTITIES.items()
         for name in attributes
     )
-    ids = {id_column: F.expr(integer_sql(id_column, "bigint")) for id_column, _ in _ENTITIES.values()}
+    ids = {id_column: read_integer(id_column, "bigint") for id_column, _ in _ENTITIES.values()}
     return (
         Dataset(spark, data_dir)
         .raw_pitches.withColumns(ids)

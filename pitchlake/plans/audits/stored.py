@@ -1,17 +1,31 @@
-"""Audits of the stored pitch fact."""
+"""Audits of the stored fact and dimensions."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.operators.constraints import violations
 from pitchlake.operators.partitioning import for_skewed_join
 from pitchlake.plans.baseball import IS_TYPED, at_last_pitch
 from pitchlake.plans.loads.batters import latest_names
-from pitchlake.schemas import AT_BAT_KEY, PITCH_KEY
+from pitchlake.schemas import AT_BAT_KEY, PITCH_KEY, WAREHOUSE_TABLES
 from pitchlake.sources.dataset import Dataset
 
 
+def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key, not-null and foreign-key constraint of the warehouse, with the number of rows that break it.
+
+    The loads check only the rows that they add. This also covers the history that the warehouse inherited.
+    """
+    data = Dataset(spark, data_dir)
+    tables = {spec.name: data.read(spec) for spec in WAREHOUSE_TABLES}
+    findings = (violations(tables[spec.name], spec, parents=tables) for spec in WAREHOUSE_TABLES)
+    return reduce(DataFrame.union, findings).withColumn("passed", F.expr("row_count = 0"))
+
+
 def unnamed_player_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed pitches whose stored pitcher has no name, or whose batter the name lists leave without one."""
     data = Dataset(spark, data_dir)

@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchlake.functions.numbers import finite
-from pitchlake.operators.recency import breakdown_of_last_days, breakdown_of_last_periods, decayed_means
+from pitchlake.operators.recency import (
+    breakdown_of_last_days,
+    breakdown_of_last_periods,
+    decayed_means,
+    pack_categories,
+)
 from pitchlake.operators.split_window import SplitWindow
 from pitchlake.plans.baseball import HITS, HOME_RUN, IS_IN_PLAY, IS_TYPED, with_game_date, with_labels
 from pitchlake.schemas import AT_BAT_KEY, PITCH_KEY
@@ -79,9 +84,8 @@ def batter_hot_zones(spark: SparkSession, data_dir: str, *, games: int = 5) -> D
             F.count_if(in_play & F.col("event").isin(*HITS)).alias("hits"),
         )
     )
-    recent = breakdown_of_last_periods(
-        with_game_date(per_game, data.games), "batter_id", ["game_date", "game_id"], "zone", games
-    )
+    appearances = with_game_date(pack_categories(per_game, ["batter_id", "game_id"], "zone"), data.games)
+    recent = breakdown_of_last_periods(appearances, "batter_id", ["game_date", "game_id"], games)
     return recent.selectExpr(*per_game.columns, "try_divide(hits, balls_in_play) AS hit_rate")
 
 
@@ -92,24 +96,28 @@ def matchup_form_by_pitch_type(spark: SparkSession, data_dir: str, *, days: int
     not the product of the two players' histories.
     """
     data = Dataset(spark, data_dir)
-    pitches = with_game_date(data.pitches, data.games).withColumnsRenamed(
-        {"pitcher": "pitcher_id", "batter": "batter_id"}
-    )
-    thrown = (
-        pitches.withColumn("speed", finite("release_speed"))
-        .groupBy("pitcher_id", "game_date", "pitch_type_id")
-        .agg(F.expr("count(*) AS pitcher_pitches"), F.expr("count(speed) AS measured"), F.expr("sum(speed) AS speed"))
+    pitches = data.pitches.withColumnsRenamed({"pitcher": "pitcher_id", "batter": "batter_id"})
+
+    def recent_form(rows: DataFrame, player: str, *amounts: str) -> DataFrame:
+        daily = with_game_date(rows, data.games).groupBy(player, "game_date", "pitch_type_id")
+        packed = pack_categories(daily.agg(*map(F.expr, amounts)), [player, "game_date"], "pitch_type_id")
+        return breakdown_of_last_days(packed, player, "game_date", days)
+
+    pitcher_form = recent_form(
+        pitches.withColumn("speed", finite("release_speed")),
+        "pitcher_id",
+        "count(*) AS pitcher_pitches",
+        "count(speed) AS measured",
+        "sum(speed) AS speed",
     )
-    faced = (
-        with_labels(pitches, data.code_labels, event="play_event_id")
-        .groupBy("batter_id", "game_date", "pitch_type_id")
-        .agg(F.expr("count(*) AS faced"), F.expr(f"count_if(event = '{HOME_RUN}') AS home_runs"))
+    batter_form = recent_form(
+        with_labels(pitches, data.code_labels, event="play_event_id"),
+        "batter_id",
+        "count(*) AS faced",
+        f"count_if(event = '{HOME_RUN}') AS home_runs",
     )
-    pitcher_form = breakdown_of_last_days(thrown, "pitcher_id", "game_date", "pitch_type_id", days)
-    batter_form = breakdown_of_last_days(faced, "batter_id", "game_date", "pitch_type_id", days)
     return (
-        pitches.select("game_id", "game_date", "pitcher_id", "batter_id")
-        .distinct()
+        with_game_date(pitches.select("game_id", "pitcher_id", "batter_id").distinct(), data.games)
         .join(pitcher_form, ["pitcher_id", "game_date"])
         .join(batter_form, ["batter_id", "game_date", "pitch_type_id"], "left")
         .selectExpr(

@@ -21,7 +21,7 @@ def player_birthday_and_hometown(spark: SparkSession, data_dir: str) -> DataFram
     parsed = documents.game_data(spread(data.game_docs), documents.PLAYERS, documents.VENUE)
     rosters = parsed.selectExpr("game_id", "players", "lower(trim(venue.location.city)) AS city")
     players = (
-        documents.roster_entries(rosters, "id string, birthDate string, birthCity string")
+        documents.roster_entries(rosters, "birthDate", "birthCity")
         .withColumn("born", read_date("player.birthDate"))
         .selectExpr("game_id", "player_id", "born", "lower(trim(player.birthCity)) = city AS is_hometown")
     )

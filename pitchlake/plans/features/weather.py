@@ -51,11 +51,12 @@ def morning_weather(data: Dataset) -> DataFrame:
 
 
 def weather_at_start(data: Dataset) -> DataFrame:
-    """Every game with its ``start_time``, its field's ``azimuth`` and the first reading from the start on."""
-    reported = documents.game_data(data.game_docs, documents.START_TIME, documents.VENUE).select(
+    """Every game with the first reading from its start on, and its document's start, azimuth and ``temp_f``."""
+    reported = documents.game_data(data.game_docs, documents.START_TIME, documents.VENUE, documents.WEATHER).select(
         "game_id",
         read_utc_instant("datetime.dateTime").alias("start_time"),
         read_number("venue.location.azimuthAngle").alias("azimuth"),
+        read_integer("weather.temp").alias("temp_f"),
     )
     games = materialize(game_stations(data).join(reported, "game_id", "left"))
     readings = clean_readings(data.observations)
@@ -98,3 +99,22 @@ def game_reported_weather(spark: SparkSession, data_dir: str) -> DataFrame:
         "game_id", "weather.condition", read_integer("weather.temp").alias("temp_f"), "weather.wind"
     )
     return data.games.select("game_id").join(reported, "game_id", "left")
+
+
+def station_temperature_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each chosen station's temperature at first pitch lies from the one reported at the game.
+
+    Both measures are in Celsius, and a positive difference means that the station reads warmer. A large one
+    points to a roof, a wrong ballpark position or a station in another climate.
+    """
+    return (
+        weather_at_start(Dataset(spark, data_dir))
+        .selectExpr("station_id", "temp - (temp_f - 32D) / 1.8 AS difference")
+        .filter(all_finite("difference"))
+        .groupBy("station_id")
+        .agg(
+            F.expr("count(*) AS games"),
+            F.expr("avg(difference) AS mean_difference"),
+            F.expr("avg(abs(difference)) AS mean_distance"),
+        )
+    )

@@ -44,7 +44,7 @@ def batter_dimension_load(spark: SparkSession, data_dir: str, *, warehouse_dir:
     The number of batters left unnamed is logged and kept in the warehouse notes.
     """
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse(spark, warehouse_dir).start_from(data, PITCHES)
+    warehouse = data.open_warehouse(warehouse_dir, PITCHES)
     batters = batters_of(warehouse.read(PITCHES.name))
     named = update_from(batters, latest_names(data.player_names).toDF(*BATTERS.columns), BATTERS.key)
 

@@ -7,7 +7,6 @@ are handed out in the order of the natural key, so a load can be repeated and al
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchlake.functions.text import is_missing, present, read_code, read_date, read_integer
 from pitchlake.operators.keyed import absent_from, first_per_key, nulls_last, upsert, with_next_ids
@@ -104,7 +103,7 @@ def _run_load(data: Dataset, warehouse_dir: str | None, *specs: TableSpec) -> Da
         PITCHERS.name: load_pitchers,
         GAMES.name: load_games,
     }
-    warehouse = Warehouse(data.spark, warehouse_dir).start_from(data, *specs)
+    warehouse = data.open_warehouse(warehouse_dir, *specs)
     result = specs[-1]
     known = warehouse.read(result.name).selectExpr(*result.key, "false AS is_new")
     for spec in specs:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.operators.partitioning import for_skewed_join
+from pitchlake.operators.partitioning import for_skewed_join, spread
 from pitchlake.plans.loads.batters import add_batters
 from pitchlake.plans.loads.checked import insert
 from pitchlake.plans.loads.dimensions import load_labels
@@ -39,25 +39,26 @@ def screen(staged: DataFrame, fact: DataFrame) -> Screening:
     Most rows are sound and alone with their key. A pass over the key columns finds the rest, and only
     those suspects are compared column by column. Copies are counted within each task before any shuffle.
     """
-    keyed = with_pitch_key(staged)
-    contested = materialize(_contested_keys(keyed, fact))
-    suspects = materialize(
+    contested = materialize(_contested_keys(staged, fact))
+    keyed = with_pitch_key(spread(staged))
+    # Grouping by the text alone, and not by the key, leaves Spark free to split a hot key in the join.
+    distinct_suspects = (
         keyed.withColumn("fault", own_fault())
         .join(contested, "pitch_key", "left")
         .filter("fault IS NOT NULL OR is_stored IS NOT NULL")
-        .selectExpr("* EXCEPT (fault, is_stored)", "nvl(fault, if(is_stored, 'stored', NULL)) AS reason")
-        .groupBy("pitch_key", *RAW_PITCHES.columns, "reason")
+        .groupBy(*RAW_PITCHES.columns, F.expr("nvl(fault, if(is_stored, 'stored', NULL)) AS reason"))
         .agg(F.expr("count(*) AS copies"))
     )
+    suspects = materialize(with_pitch_key(distinct_suspects))
     claims = suspects.filter("reason IS NULL").groupBy("pitch_key").agg(F.expr("count(*) AS claims"))
-    judged = (
+    decided = (
         suspects.join(for_skewed_join(claims.filter("claims > 1")), "pitch_key", "left")
         .withColumn("reason", F.expr("nvl(reason, nvl2(claims, 'conflict', NULL))"))
         .drop("pitch_key", "claims")
     )
     unsuspected = keyed.join(suspects.select("pitch_key"), "pitch_key", "left_anti").drop("pitch_key")
-    cleared = judged.filter("reason IS NULL").drop("reason", "copies")
-    return Screening(accepted=unsuspected.unionByName(cleared), rejected=judged.filter("reason IS NOT NULL"))
+    cleared = decided.filter("reason IS NULL").drop("reason", "copies")
+    return Screening(accepted=unsuspected.unionByName(cleared), rejected=decided.filter("reason IS NOT NULL"))
 
 
 def load_pitches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def pitch_fact_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
     New labels, the new rows and the quarantine are published together. A second load adds nothing.
     """
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse(spark, warehouse_dir).start_from(data, CODE_LABELS, PITCHES)
+    warehouse = data.open_warehouse(warehouse_dir, CODE_LABELS, PITCHES)
     load_labels(warehouse, data.raw_pitches)
     added = load_pitches(warehouse, data.raw_pitches)
     warehouse.publish()
@@ -98,15 +99,15 @@ def pitch_load_rejects(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     Nothing is added to the fact, so this is also the dry run of a load.
     """
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse(spark, warehouse_dir).start_from(data, PITCHES)
+    warehouse = data.open_warehouse(warehouse_dir, PITCHES)
     rejected = warehouse.replace(QUARANTINE, screen(data.raw_pitches, warehouse.read(PITCHES.name)).rejected)
     warehouse.publish()
     return rejected.select("game_pk", "at_bat_number", "pitch_number", "reason", "copies")
 
 
-def _contested_keys(keyed: DataFrame, fact: DataFrame) -> DataFrame:
+def _contested_keys(staged: DataFrame, fact: DataFrame) -> DataFrame:
     """The staged keys that are repeated or already stored, with ``is_stored``."""
-    staged_keys = keyed.selectExpr("pitch_key.*", "false AS is_stored")
+    staged_keys = with_pitch_key(staged).selectExpr("pitch_key.*", "false AS is_stored")
     # A load is usually tiny beside the fact, whose other games then never reach the shuffle.
     stored_keys = fact.selectExpr(*PITCH_KEY, "true AS is_stored").join(
         for_skewed_join(staged_keys.select("game_id").distinct()), "game_id", "left_semi"

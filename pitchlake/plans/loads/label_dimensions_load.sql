@@ -6,5 +6,9 @@ WITH staged(kind, label) AS (
 )
 SELECT kind, label, label_id, false AS is_new FROM code_labels
 UNION ALL
-SELECT kind, label, (SELECT coalesce(max(label_id), 0) FROM code_labels) + row_number() OVER (ORDER BY kind, label), true
+SELECT
+    kind,
+    label,
+    (SELECT coalesce(max(label_id), 0) FROM code_labels) + row_number() OVER (ORDER BY kind, label),
+    true
 FROM (SELECT * FROM staged WHERE label <> 'NaN' EXCEPT SELECT kind, label FROM code_labels)

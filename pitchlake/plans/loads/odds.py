@@ -19,9 +19,9 @@ ODDS_HEADINGS = {
 }
 
 
-def read_odds(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the odds files in ``folder``. A value that is absent or unreadable is null."""
-    text = select_by_header(read_files(spark, folder, f"*{ODDS_SUFFIX}"), ODDS_HEADINGS)
+def odds_records(files: DataFrame) -> DataFrame:
+    """One row per record of the CSV files among ``files``. A value that is absent or unreadable is null."""
+    text = select_by_header(files.filter(files.file_name.endswith(ODDS_SUFFIX)), ODDS_HEADINGS)
     numbers = {name: read_number(name) for name in ODDS_HEADINGS if name != "game_date"}
     return text.withColumns({**numbers, "game_date": read_date("game_date")})
 
@@ -35,4 +35,4 @@ def odds_table(spark: SparkSession, data_dir: str, *, odds_dir: str | None = Non
     if odds_dir is None:
         odds_dir = scratch_path(spark, "odds")
         unpack_files(Dataset(spark, data_dir).odds_files, odds_dir)
-    return read_odds(spark, odds_dir)
+    return odds_records(read_files(spark, odds_dir, f"*{ODDS_SUFFIX}"))

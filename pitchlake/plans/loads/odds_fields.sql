@@ -22,7 +22,9 @@ numbered AS (
     WINDOW earlier AS (PARTITION BY file_name ORDER BY piece_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 fields AS (
-    SELECT file_name, line_no, field_id, regexp_replace(string_agg(piece, '' ORDER BY piece_no), '(,|\r?\n)$', '') AS raw
+    SELECT
+        file_name, line_no, field_id,
+        regexp_replace(string_agg(piece, '' ORDER BY piece_no), '(,|\r?\n)$', '') AS raw
     FROM numbered
     GROUP BY file_name, line_no, field_id
     QUALIFY raw <> '' OR count(*) OVER (PARTITION BY file_name, line_no) > 1

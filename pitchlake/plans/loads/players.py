@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.text import read_boolean, read_code, read_date, read_height, read_integer, read_number
+from pitchlake.operators.keyed import first_per_key
 from pitchlake.plans.loads.sightings import load_first_sightings
 from pitchlake.schemas import PLAYERS
 from pitchlake.sources import documents
@@ -17,8 +18,9 @@ _THROWING_HANDS = {"Right": 0, "Left": 1}
 _BOTH_OR_UNKNOWN = 2
 
 
-def player_sightings(rosters: DataFrame) -> DataFrame:
-    """The player table's columns for each game and player on its roster."""
+def first_players(rosters: DataFrame) -> DataFrame:
+    """Each player as the game with the lowest id lists them. Only that one entry is parsed in full."""
+    first = first_per_key(documents.roster_entries(rosters).drop("player"), PLAYERS.key, ["game_id"])
     values = {
         "name": F.col("player.nameFirstLast"),
         "birthdate": read_date("player.birthDate"),
@@ -35,7 +37,7 @@ def player_sightings(rosters: DataFrame) -> DataFrame:
         "sz_top": read_number("player.strikeZoneTop"),
         "sz_bot": read_number("player.strikeZoneBottom"),
     }
-    return documents.roster_entries(rosters).withColumns(values).drop("player")
+    return PLAYERS.conform(first.withColumn("player", F.from_json("entry", documents.PLAYER)).withColumns(values))
 
 
 def player_dimension_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
@@ -43,4 +45,4 @@ def player_dimension_load(spark: SparkSession, data_dir: str, *, warehouse_dir:
 
     Height is in inches. Roles without a position number, such as pinch runner, have a null position.
     """
-    return load_first_sightings(Dataset(spark, data_dir), warehouse_dir, PLAYERS, documents.PLAYERS, player_sightings)
+    return load_first_sightings(Dataset(spark, data_dir), warehouse_dir, PLAYERS, documents.PLAYERS, first_players)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +16,23 @@ from pitchlake.plans.loads.batters import add_batters, batters_of
 from pitchlake.plans.loads.dimensions import load_games, load_labels, load_pitchers, load_teams
 from pitchlake.plans.loads.fact import load_pitches
 from pitchlake.plans.loads.repairs import is_repaired, repair_fact, with_game_types, with_validity
-from pitchlake.schemas import BATTERS, CODE_LABELS, GAMES, LABEL_SOURCES, PITCHERS, PITCHES, RAW_PITCHES, TEAMS
+from pitchlake.schemas import (
+    BATTERS,
+    CODE_LABELS,
+    GAMES,
+    LABEL_SOURCES,
+    PITCHERS,
+    PITCHES,
+    RAW_PITCHES,
+    TEAMS,
+    WAREHOUSE_TABLES,
+)
 from pitchlake.sources.dataset import Dataset
 from pitchlake.sources.folders import Folder
 from pitchlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_INHERITED = (CODE_LABELS, TEAMS, PITCHERS, GAMES, PITCHES)
 _REPORTED = {"team": TEAMS, "pitcher": PITCHERS, "game": GAMES, "pitch": PITCHES, "batter": BATTERS}
 
 
@@ -34,7 +46,7 @@ def refresh(data: Dataset, warehouse_dir: str, *, stop_after: str | None = None)
     stages = {"dimensions": _load_dimensions, "fact": _load_fact, "repair": lambda tables, _: repair_fact(tables)}
     if stop_after not in (None, *stages):
         raise ValueError(f"stop_after must be one of {', '.join(stages)}")
-    warehouse = Warehouse(data.spark, warehouse_dir).start_from(data, *_INHERITED)
+    warehouse = data.open_warehouse(warehouse_dir, *WAREHOUSE_TABLES)
     staging_state = Folder(data.spark, data.path(RAW_PITCHES)).fingerprint()
     staged = data.raw_pitches
 
@@ -57,7 +69,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     everyday path, and not one that first runs on the night it is needed.
     """
     data = Dataset(spark, data_dir)
-    before = Warehouse(spark, warehouse_dir).start_from(data, *_INHERITED)
+    before = data.open_warehouse(warehouse_dir, *WAREHOUSE_TABLES)
     refresh(data, before.root, stop_after="dimensions")
     refresh(data, before.root)
     return growth_report(before, Warehouse(spark, before.root))
@@ -84,8 +96,20 @@ def growth_report(before: Warehouse, after: Warehouse) -> DataFrame:
 
 
 def _load_dimensions(warehouse: Warehouse, staged: DataFrame) -> None:
-    for load in (load_labels, load_teams, load_pitchers, load_games):
-        load(warehouse, staged)
+    """No dimension fills a cluster on its own, so those that do not depend on each other load side by side."""
+
+    def load_in_order(*loads: Callable[[Warehouse, DataFrame], None]) -> None:
+        for load in loads:
+            load(warehouse, staged)
+
+    chains = [(load_labels,), (load_teams, load_games), (load_pitchers,), (_start_batters,)]
+    with ThreadPoolExecutor(len(chains)) as pool:
+        running = [pool.submit(inheritable_thread_target(warehouse.spark)(load_in_order), *chain) for chain in chains]
+    for chain in running:
+        chain.result()
+
+
+def _start_batters(warehouse: Warehouse, _: DataFrame) -> None:
     if BATTERS.name not in warehouse:
         add_batters(warehouse.start_empty(BATTERS), warehouse.read(PITCHES.name))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchlake.functions.numbers import nan_to_null
 from pitchlake.operators.constraints import ConstraintError
 from pitchlake.operators.keyed import absent_from, update_from
+from pitchlake.operators.partitioning import spread
 from pitchlake.plans.baseball import game_types, game_validity, with_labels
 from pitchlake.plans.loads.receipts import fact_receipt
 from pitchlake.schemas import CODE_LABELS, DROPPED_BY_REPAIR, GAMES, PITCHES, RENAMED_BY_REPAIR, REPAIRED_PITCHES
@@ -42,7 +43,7 @@ def repair_fact(warehouse: Warehouse) -> None:
             raise ConstraintError(f"the repair turned {before} pitches into {after}")
 
     if not is_repaired(fact):
-        warehouse.replace(PITCHES.name, repaired(fact), check=check_row_count)
+        warehouse.replace(PITCHES.name, repaired(spread(fact)), check=check_row_count)
 
 
 def with_validity(games: DataFrame, pitches: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def pitch_fact_repair(spark: SparkSession, data_dir: str, *, warehouse_dir: str
 
     The game type is one of the dropped columns, so move it to the games first if it is wanted.
     """
-    warehouse = Warehouse(spark, warehouse_dir).start_from(Dataset(spark, data_dir), PITCHES)
+    warehouse = Dataset(spark, data_dir).open_warehouse(warehouse_dir, PITCHES)
     repair_fact(warehouse)
     warehouse.publish()
     return fact_receipt(warehouse.read(PITCHES.name), *RENAMED_BY_REPAIR.values(), *_HOLDING_NAN)
@@ -71,7 +72,7 @@ def pitch_fact_repair(spark: SparkSession, data_dir: str, *, warehouse_dir: str
 
 def flag_valid_games(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Mark as valid the games that have pitches and a type for each, so that models can skip the others."""
-    warehouse = Warehouse(spark, warehouse_dir).start_from(Dataset(spark, data_dir), GAMES, PITCHES)
+    warehouse = Dataset(spark, data_dir).open_warehouse(warehouse_dir, GAMES, PITCHES)
     games = warehouse.replace(GAMES.name, with_validity(warehouse.read(GAMES.name), warehouse.read(PITCHES.name)))
     warehouse.publish()
     return games
@@ -82,7 +83,7 @@ def game_type_backfill(spark: SparkSession, data_dir: str, *, warehouse_dir: str
 
     A type id without a label is reported and kept, since the pitches have held it all along.
     """
-    warehouse = Warehouse(spark, warehouse_dir).start_from(Dataset(spark, data_dir), GAMES, PITCHES, CODE_LABELS)
+    warehouse = Dataset(spark, data_dir).open_warehouse(warehouse_dir, GAMES, PITCHES, CODE_LABELS)
     games, fact = warehouse.read(GAMES.name), warehouse.read(PITCHES.name)
     if not is_repaired(fact):
         games = warehouse.replace(GAMES.name, with_game_types(games, fact))

@@ -43,7 +43,7 @@ typed AS (
     FROM cells
     GROUP BY row_id
 ),
-judged AS (
+faulted AS (
     SELECT
         r.*, integers, doubles,
         CASE
@@ -63,5 +63,5 @@ judged AS (
 SELECT
     *,
     coalesce(fault, if(count_if(fault IS NULL) OVER same_key > 1, 'conflict', NULL)) AS reason
-FROM judged
+FROM faulted
 WINDOW same_key AS (PARTITION BY game_id, at_bat_no, pitch_no)

@@ -6,8 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pitchlake.operators.keyed import absent_from, first_per_key
-from pitchlake.operators.partitioning import spread
+from pitchlake.operators.keyed import absent_from
 from pitchlake.plans.loads.checked import insert
 from pitchlake.schemas import GAMES, TableSpec
 from pitchlake.sources.dataset import Dataset
@@ -21,7 +20,7 @@ INVALID_DOCUMENTS = "invalid_documents"
 def read_section(warehouse: Warehouse, data: Dataset, section: str) -> DataFrame:
     """``game_id`` and one section of each stored game's document. Invalid ones go to their own table."""
     games = warehouse.read(GAMES.name) if GAMES.name in warehouse else data.games
-    parsed = parse_documents(spread(data.game_docs), section).selectExpr(
+    parsed = parse_documents(data.game_docs, section).selectExpr(
         "game_id", "game_data", "is_json", "if(is_json, NULL, body) AS body"
     )
     parsed = materialize(parsed.join(games.select("game_id"), "game_id"))
@@ -30,14 +29,18 @@ def read_section(warehouse: Warehouse, data: Dataset, section: str) -> DataFrame
 
 
 def load_first_sightings(
-    data: Dataset, warehouse_dir: str | None, spec: TableSpec, section: str, sightings: Callable[[DataFrame], DataFrame]
+    data: Dataset,
+    warehouse_dir: str | None,
+    spec: TableSpec,
+    section: str,
+    first_sightings: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Insert, for each key that is not stored yet, its sighting in the game with the lowest id.
+    """Insert the rows that ``first_sightings`` finds in a section, unless their key is stored. Returns the table.
 
-    A row comes wholly from one document; later ones neither fill its gaps nor change it. Returns the table.
+    A row comes wholly from one document; later ones neither fill its gaps nor change it.
     """
     warehouse = Warehouse(data.spark, warehouse_dir).start_empty(spec)
-    first = first_per_key(sightings(read_section(warehouse, data, section)), spec.key, ["game_id"])
+    first = first_sightings(read_section(warehouse, data, section))
     insert(warehouse, spec, absent_from(first, warehouse.read(spec.name), spec.key))
     warehouse.publish()
     return warehouse.read(spec.name)

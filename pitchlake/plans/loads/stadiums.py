@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.text import read_boolean, read_integer, read_number
-from pitchlake.operators.keyed import absent_from, with_next_ids
+from pitchlake.operators.keyed import absent_from, first_per_key, with_next_ids
 from pitchlake.plans.loads.checked import insert
 from pitchlake.plans.loads.sightings import load_first_sightings, read_section
 from pitchlake.schemas import KEYED_STADIUM_SEASONS, STADIUM_KEYS, STADIUM_SEASONS, STADIUMS
@@ -15,8 +15,8 @@ from pitchlake.sources.documents import VENUE
 from pitchlake.sources.warehouse import Warehouse
 
 
-def stadium_sightings(venues: DataFrame) -> DataFrame:
-    """The stadium table's columns for each game whose venue has an id."""
+def first_stadiums(venues: DataFrame) -> DataFrame:
+    """Each venue that has an id, as the game with the lowest id describes it."""
     values = {
         "stadium_id": read_integer("venue.id", "bigint"),
         "name": F.col("venue.name"),
@@ -34,7 +34,8 @@ def stadium_sightings(venues: DataFrame) -> DataFrame:
         "tz": F.col("venue.timeZone.tz"),
         "active": read_boolean("venue.active"),
     }
-    return venues.withColumns(values).drop("venue").dropna(subset=STADIUMS.key)
+    sightings = venues.withColumns(values).drop("venue").dropna(subset=STADIUMS.key)
+    return first_per_key(sightings, STADIUMS.key, ["game_id"])
 
 
 def season_sightings(venues: DataFrame) -> DataFrame:
@@ -54,6 +55,11 @@ def season_sightings(venues: DataFrame) -> DataFrame:
     return venues.withColumns(values).drop("venue").dropna(subset=STADIUM_SEASONS.key)
 
 
+def first_seasons(venues: DataFrame) -> DataFrame:
+    """Each venue's measurements per season, as that season's game with the lowest id gives them."""
+    return first_per_key(season_sightings(venues), STADIUM_SEASONS.key, ["game_id"])
+
+
 def load_keyed_seasons(warehouse: Warehouse, seasons: DataFrame) -> None:
     """Publish one load of ``venue_id`` and ``season_year`` rows: keys for new venues, then their seasons."""
     warehouse.start_empty(STADIUM_KEYS, KEYED_STADIUM_SEASONS)
@@ -71,12 +77,12 @@ def load_keyed_seasons(warehouse: Warehouse, seasons: DataFrame) -> None:
 
 def stadium_dimension_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Add every venue once, with its address, position, orientation and time zone, and return the table."""
-    return load_first_sightings(Dataset(spark, data_dir), warehouse_dir, STADIUMS, VENUE, stadium_sightings)
+    return load_first_sightings(Dataset(spark, data_dir), warehouse_dir, STADIUMS, VENUE, first_stadiums)
 
 
 def stadium_season_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Record capacity, surface, roof and fence distances per stadium and season, since parks get rebuilt."""
-    return load_first_sightings(Dataset(spark, data_dir), warehouse_dir, STADIUM_SEASONS, VENUE, season_sightings)
+    return load_first_sightings(Dataset(spark, data_dir), warehouse_dir, STADIUM_SEASONS, VENUE, first_seasons)
 
 
 def stadium_surrogate_keys(

@@ -125,6 +125,8 @@ PITCHES = TableSpec(
     },
 )
 
+WAREHOUSE_TABLES = (CODE_LABELS, TEAMS, PITCHERS, GAMES, PITCHES)
+
 # The repaired fact names its players like their dimensions do. It drops a column that the feed never fills
 # and the game type, which belongs to the game.
 RENAMED_BY_REPAIR = {"pitcher": "pitcher_id", "batter": "batter_id"}
@@ -214,21 +216,6 @@ OBSERVATIONS = TableSpec(
 
 ODDS_FILES = TableSpec("odds_files", columns("file_name string, content string"), key=("file_name",))
 
-INPUT_TABLES = (
-    PITCHES,
-    RAW_PITCHES,
-    GAMES,
-    TEAMS,
-    PITCHERS,
-    CODE_LABELS,
-    PLAYER_NAMES,
-    GAME_DOCS,
-    BALLPARKS,
-    STATIONS,
-    OBSERVATIONS,
-    ODDS_FILES,
-)
-
 PLAYERS = TableSpec(
     "players",
     columns(

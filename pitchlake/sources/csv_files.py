@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.operators.partitioning import for_skewed_join
+from pitchlake.operators.partitioning import spread_by
 from pitchlake.schemas import TableSpec
 
 _DIALECT = {
@@ -46,11 +46,11 @@ def write_daily_csv(rows: DataFrame, folder: str, max_rows_per_file: int = MAX_R
     ``max_rows_per_file`` rows is shared among several tasks, each of which writes a headed file.
     """
     files_per_day = rows.groupBy("day").agg(F.ceil(F.count("*") / max_rows_per_file).alias("_files"))
+    # One row per calendar day is small enough to broadcast.
+    sized = rows.withColumn("_origin", F.spark_partition_id()).join(F.broadcast(files_per_day), "day")
     (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .join(for_skewed_join(files_per_day), "day")
-        .repartition(_writers(rows.sparkSession), "day", F.expr("_origin % _files"))
-        .select(*rows.columns)
+        spread_by(sized, "day", F.expr("_origin % _files"))
+        .drop("_origin", "_files")
         .write.options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic")
         .partitionBy("day")
         .csv(folder, mode="overwrite")
@@ -60,8 +60,3 @@ def write_daily_csv(rows: DataFrame, folder: str, max_rows_per_file: int = MAX_R
 def read_daily_csv(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """The rows that :func:`write_daily_csv` wrote, with their ``day``. Filters on it skip whole folders."""
     return spark.read.schema(f"{spec.ddl}, day date").options(**READ_OPTIONS).csv(folder)
-
-
-def _writers(spark: SparkSession) -> int:
-    """A fixed task count: opening files costs more than their bytes suggest, so tasks must not be merged."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

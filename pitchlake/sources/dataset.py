@@ -1,13 +1,19 @@
-"""The input tables: one Parquet file or folder called ``<table>.parquet`` each."""
+"""The tables that jobs read: one Parquet file or folder called ``<table>.parquet`` each.
+
+The same folder may also hold a warehouse. Its published tables then take the place of the files, so that
+audits, features and models see what the loads have added.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake import schemas
-from pitchlake.schemas import TableSpec
+from pitchlake.schemas import RENAMED_BY_REPAIR, TableSpec
+from pitchlake.sources.warehouse import Warehouse
 
 
 def _table(spec: TableSpec) -> property:
@@ -16,7 +22,7 @@ def _table(spec: TableSpec) -> property:
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables under ``folder``, read with their declared schemas."""
+    """The tables under ``folder``. All reads through one object see the same version of a warehouse."""
 
     spark: SparkSession
     folder: str
@@ -24,8 +30,26 @@ class Dataset:
     def path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}.parquet"
 
+    def as_stored(self, spec: TableSpec) -> DataFrame:
+        """The table with whatever columns the loads have added, dropped or renamed."""
+        schema, folders = self._location(spec)
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.ddl).parquet(self.path(spec))
+        """The table with exactly its declared columns. Those that a repair has dropped are null."""
+        rows = self.as_stored(spec)
+        if spec.name not in self._published:
+            return rows
+        rows = rows.withColumnsRenamed({new: old for old, new in RENAMED_BY_REPAIR.items() if old in spec.columns})
+        dropped = (f"NULL AS {name}" for name in spec.columns if name not in rows.columns)
+        return spec.conform(rows.selectExpr("*", *dropped))
+
+    def open_warehouse(self, root: str | None, *specs: TableSpec) -> Warehouse:
+        """The warehouse at ``root``. Those of the given tables that it lacks start from the ones here."""
+        warehouse = Warehouse(self.spark, root)
+        for spec in specs:
+            warehouse.adopt(spec.name, *self._location(spec))
+        return warehouse
 
     def stream(self, spec: TableSpec, **options: str) -> DataFrame:
         """The table as a stream that delivers each of its files once, including those that arrive later."""
@@ -44,3 +68,12 @@ class Dataset:
     stations = _table(schemas.STATIONS)
     observations = _table(schemas.OBSERVATIONS)
     odds_files = _table(schemas.ODDS_FILES)
+
+    @cached_property
+    def _published(self) -> Warehouse:
+        return Warehouse(self.spark, self.folder)
+
+    def _location(self, spec: TableSpec) -> tuple[str, list[str]]:
+        if spec.name in self._published:
+            return self._published.schema(spec.name), self._published.folders(spec.name)
+        return spec.ddl, [self.path(spec)]

@@ -28,7 +28,7 @@ VENUE = """
 """
 # Roster entries stay JSON text until they are wanted, so one malformed entry cannot void the others.
 PLAYERS = "players map<string, string>"
-PLAYER_FIELDS = """
+PLAYER = """
     id string, nameFirstLast string, birthDate string, birthCity string, birthCountry string,
     height string, weight string, mlbDebutDate string, lastPlayedDate string, active string,
     primaryPosition struct<code string>, batSide struct<code string>, pitchHand struct<description string>,
@@ -60,21 +60,23 @@ def game_data(docs: DataFrame, *sections: str) -> DataFrame:
     return parse_documents(docs, *sections).select("game_id", "game_data.*")
 
 
-def roster_entries(documents: DataFrame, fields: str = PLAYER_FIELDS) -> DataFrame:
-    """Replace the ``players`` section by one row per ``player_id``, with that entry's fields as ``player``.
+def roster_entries(documents: DataFrame, *fields: str) -> DataFrame:
+    """Replace the ``players`` section by one row per ``player_id``.
 
-    Entries without an id are skipped, and of an id listed twice the one with the lower key is kept. All of
-    this happens within the document's own row, so it needs no shuffle.
+    ``player`` is a struct of the named text fields, and ``entry`` the whole entry as JSON. Entries without
+    an id are skipped, and of an id listed twice the one with the lower key is kept. All of this happens
+    within the document's own row, so it needs no shuffle.
     """
     others = [name for name in documents.columns if name != "players"]
-    parse = f"e -> struct(e.key AS key, from_json(e.value, '{fields}') AS player)"
-    identify = f"e -> struct({integer_sql('e.player.id', 'bigint')} AS player_id, e.key AS key, e.player AS player)"
+    schema = ", ".join(f"{name} string" for name in ("id", *fields))
+    parse = f"e -> struct(e.key AS key, e.value AS entry, from_json(e.value, '{schema}') AS player)"
+    identify = f"e -> struct({integer_sql('e.player.id', 'bigint')} AS player_id, e AS listed)"
     is_first = "(e, i) -> e.player_id IS NOT NULL AND NOT e.player_id <=> get(entries, i - 1).player_id"
     entries = F.expr(f"sort_array(transform(transform(map_entries(players), {parse}), {identify}))")
     return (
         documents.select(*others, entries.alias("entries"))
         .selectExpr(*others, f"inline(filter(entries, {is_first}))")
-        .drop("key")
+        .select(*others, "player_id", "listed.player", "listed.entry")
     )
 
 

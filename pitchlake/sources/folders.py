@@ -12,8 +12,8 @@ class Folder:
     """A folder, reached through Hadoop's file system API. For metadata only; rows go through Spark."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
-        given = self._path_of(path)
+        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_of(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(given)
         self.uri: str = self._root.toString()

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.schemas import TableSpec
-from pitchlake.sources.dataset import Dataset
 from pitchlake.sources.folders import Folder
 from pitchlake.sources.scratch import materialize, scratch_path
 
@@ -43,24 +42,25 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def start_from(self, data: Dataset, *specs: TableSpec) -> Warehouse:
-        """Let tables that are not here yet begin with the rows in ``data``, without copying them."""
-        for spec in specs:
-            folders = [Folder(self.spark, data.path(spec)).uri]
-            self._tables.setdefault(spec.name, {"schema": spec.ddl, "folders": folders})
-        return self
+    def adopt(self, name: str, schema: str, folders: Sequence[str]) -> None:
+        """Let a table that is not here yet begin with the Parquet in ``folders``, without copying it."""
+        if name not in self:
+            self._tables[name] = {"schema": schema, "folders": [Folder(self.spark, path).uri for path in folders]}
 
     def start_empty(self, *specs: TableSpec) -> Warehouse:
         """Declare the tables that are not here yet."""
         for spec in specs:
-            self._tables.setdefault(spec.name, {"schema": spec.ddl, "folders": []})
+            self.adopt(spec.name, spec.ddl, [])
         return self
 
+    def schema(self, name: str) -> str:
+        return self._tables[name]["schema"]
+
     def folders(self, name: str) -> list[str]:
-        return list(self._tables[name]["folders"]) if name in self else []
+        return list(self._tables[name]["folders"])
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self._tables[name]["schema"]).parquet(*self.folders(name))
+        return self.spark.read.schema(self.schema(name)).parquet(*self.folders(name))
 
     def append(self, name: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Add rows to a table and return them as written. Table columns that they lack read as null.

@@ -24,7 +24,7 @@ def listed_players(docs: DataFrame) -> DataFrame:
     """Each player's name and weight in the game with the lowest id, and how many documents list them."""
     rosters = documents.game_data(docs, documents.PLAYERS)
     return (
-        documents.roster_entries(rosters, "id string, nameFirstLast string, weight string")
+        documents.roster_entries(rosters, "nameFirstLast", "weight")
         .groupBy("player_id")
         .agg(
             F.expr("min(game_id) AS first_game_id"),

@@ -70,7 +70,7 @@ class StreamRunner:
 
     def _replay(self, history: DataFrame, sink: Sink) -> None:
         spark = _stream_session(self.data.spark)
-        # State is never coalesced, so a short history should not pay for more state stores than it has splits.
+        # State partitions are never merged, so a short history should not pay for more than it has splits.
         partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), history.rdd.getNumPartitions())
         spark.conf.set("spark.sql.shuffle.partitions", max(partitions, 1))
 

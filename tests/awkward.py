@@ -76,7 +76,10 @@ def _pitches(chance: random.Random, game_ids: list[int]) -> list[dict]:
     rows = [pitch(1, 0, 1, play_event_id=555), pitch(2, 2**31 - 1, 2**31 - 1), pitch(2, -(2**31), -(2**31))]
     for game_id in game_ids:
         for at_bat in chance.sample(range(1, 10), chance.randint(1, 6)):
-            usual = {"pitcher": chance.choice([10, 10, 11, 12, _BIG]), "batter": chance.choice([20, 20, 21, 22, 23, 10])}
+            usual = {
+                "pitcher": chance.choice([10, 10, 11, 12, _BIG]),
+                "batter": chance.choice([20, 20, 21, 22, 23, 10]),
+            }
             numbers = chance.choice([[1], [1, 2], [1, 2, 3], [1, 2, 3, 4], [1, 2, 4], [2, 3], [0, 1, 2], [-1, 2]])
             runners = dict.fromkeys(chance.sample(["on_1b", "on_2b", "on_3b"], chance.choice([0, 1, 3, 3])), 30)
             for number in numbers:
@@ -115,9 +118,10 @@ def _pitches(chance: random.Random, game_ids: list[int]) -> list[dict]:
 
 
 def _staged() -> list[dict]:
-    numbers = ["1e-05", " 5. ", ".5", "+1E2", "-0", "1d", "0x10", "Infinity", "nan", "1e999", "1,2", "\t1", "1\n", "٣", ""]
+    numbers = ["1e-05", " 5. ", ".5", "+1E2", "-0"]
+    near_numbers = ["1d", "0x10", "Infinity", "nan", "1e999", "1,2", "\t1", "1\n", "٣", ""]
     damage = [
-        *({"release_speed": text} for text in numbers),
+        *({"release_speed": text} for text in numbers + near_numbers),
         *({"zone": text} for text in ["2.5", "-2.5", "0.49", "1e1", "1e-999999", "2147483647.4", "2147483647.5"]),
         *({"on_1b": text} for text in [f"{_BIG}", f"{_BIG}.0", f"{2**63}", "1e30", "x"]),
         *({"balls": text} for text in [" +03 ", "1.0", "2147483648", None, "NaN"]),

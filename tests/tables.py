@@ -9,8 +9,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from pitchlake.schemas import INPUT_TABLES, PITCHES, RAW_PITCHES, TableSpec
-
+from pitchlake import schemas
+from pitchlake.schemas import PITCHES, RAW_PITCHES, TableSpec
+
+INPUT_TABLES = (
+    *schemas.WAREHOUSE_TABLES,
+    RAW_PITCHES,
+    schemas.PLAYER_NAMES,
+    schemas.GAME_DOCS,
+    schemas.BALLPARKS,
+    schemas.STATIONS,
+    schemas.OBSERVATIONS,
+    schemas.ODDS_FILES,
+)
 _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),

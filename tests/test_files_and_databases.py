@@ -12,7 +12,6 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pitchlake import schemas
 from pitchlake.plans.loads.backfill import backfill_days, backfill_manifest
 from pitchlake.plans.loads.exchange import ballpark_csv_load
 from pitchlake.plans.loads.odds import odds_table
@@ -27,7 +26,8 @@ from tests.tables import staged_pitch, tuples
 
 def _tricky_rows(count: int) -> list[list[str]]:
     chance = random.Random(4)
-    return [["".join(chance.choices('a ,"\n\r\\#é\t', k=chance.randint(0, 4))) for _ in "abc"] for _ in range(count)]
+    letters = 'aa  ,,""\n\n\r\\#é\t\0\x1a\x85\u2028\ufeff'
+    return [["".join(chance.choices(letters, k=chance.randint(0, 4))) for _ in "abc"] for _ in range(count)]
 
 
 def _land(path: Path, *rows: dict, columns=tuple(RAW_PITCHES.columns)) -> None:
@@ -67,9 +67,9 @@ def test_odds_and_ballparks_load_from_a_users_own_files(spark, awkward_dir, tmp_
     assert tuples(odds) == [(135.0, None, None, date(2021, 4, 1))]
 
     parks = tmp_path / "parks.csv"
-    parks.write_text("abbrev,venue,team,lat,long\nOWL,The Nest,Owls,1.5,2\n")
-    assert tuples(ballpark_csv_load(spark, awkward_dir, csv_path=str(parks))) == [(1, "OWL", "The Nest", "Owls", 1.5, 2)]
-    parks.write_text("abbrev,venue,team,long,lat\nOWL,The Nest,Owls,1.5,2\n")
+    parks.write_text("abbrev,venue,team,lat,long\nOWL,Nest,Owls,1.5,2\n")
+    assert tuples(ballpark_csv_load(spark, awkward_dir, csv_path=str(parks))) == [(1, "OWL", "Nest", "Owls", 1.5, 2)]
+    parks.write_text("abbrev,venue,team,long,lat\nOWL,Nest,Owls,1.5,2\n")
     with pytest.raises(Exception, match="header does not conform"):
         ballpark_csv_load(spark, awkward_dir, csv_path=str(parks)).collect()
 

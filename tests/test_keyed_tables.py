@@ -47,7 +47,8 @@ def test_every_kind_of_violation_is_counted(spark):
         stored=spark.createDataFrame(stored, GAMES.ddl),
         parents={"teams": spark.createDataFrame([(1, "OWL", 0), (2, "ELK", 0)], TEAMS.ddl)},
     )
-    assert tuples(found, "rule", "column_name", "row_count") == [
+    assert found.count() == 7
+    assert tuples(found.filter("row_count > 0"), "rule", "column_name", "row_count") == [
         ("foreign_key", "home_team_id", 1),
         ("not_null", "away_team_id", 1),
         ("unique", "game_id", 4),

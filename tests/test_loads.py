@@ -7,7 +7,9 @@ from math import nan
 import pytest
 
 from pitchlake import schemas
+from pitchlake.plans.analysis.totals import season_game_counts
 from pitchlake.plans.features.game_table import game_feature_table
+from pitchlake.plans.features.sequences import pitcher_pitch_order
 from pitchlake.plans.features.weather import game_weather
 from pitchlake.plans.loads import batters, dimensions, fact, players, refresh, repairs, stadiums
 from pitchlake.sources.dataset import Dataset
@@ -109,6 +111,12 @@ def test_later_refreshes_append_without_rewriting_the_fact(spark, small_dir, roo
     assert added() == {}
 
 
+def test_jobs_see_a_warehouse_that_is_kept_in_their_data_folder(spark, small_dir):
+    refresh.refresh(Dataset(spark, small_dir), small_dir)
+    assert tuples(pitcher_pitch_order(spark, small_dir), "pitcher_id", "game_id") == [(10, 1), (10, 3)]
+    assert tuples(season_game_counts(spark, small_dir), "season", "game_count") == [(2020, 1), (2021, 1)]
+
+
 def test_a_repair_that_loses_rows_leaves_the_old_version(spark, small_dir, root, monkeypatch):
     repairs.flag_valid_games(spark, small_dir, warehouse_dir=root)
     monkeypatch.setattr(repairs, "repaired", lambda pitches: pitches.limit(0))
@@ -125,11 +133,12 @@ def test_repairing_twice_changes_nothing_and_game_types_must_move_first(spark, s
 
 
 def test_invalid_documents_are_set_aside_with_their_body(spark, tmp_path, root):
-    # The second document is cut off on purpose.
-    docs = records(schemas.GAME_DOCS, (1, '{"gameData": {"venue": {"id": 7}}}'), (2, '{"gameData": {"venue": {"id": 8}'))
+    # Both documents are made up for the test.
+    whole, cut_off = '{"gameData": {"venue": {"id": 7}}}', '{"gameData": {"venue": {"id": 8}'
+    docs = records(schemas.GAME_DOCS, (1, whole), (2, cut_off))
     data_dir = write_tables(tmp_path, games=[game(1, "2020-08-01"), game(2, "2020-08-02")], game_docs=docs)
     assert tuples(stadiums.stadium_dimension_load(spark, data_dir, warehouse_dir=root), "stadium_id") == [(7,)]
-    assert tuples(Warehouse(spark, root).read("invalid_documents")) == [(2, docs[1]["body"])]
+    assert tuples(Warehouse(spark, root).read("invalid_documents")) == [(2, cut_off)]
 
 
 def test_unnamed_batters_are_reported(spark, awkward_dir, root, caplog):

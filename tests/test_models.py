@@ -20,7 +20,9 @@ _KEY = ", ".join(PITCH_KEY)
 
 # For each model, its examples: whether each is for training, its key and, last, the truth.
 EXAMPLES = {
-    next_pitch.next_pitch_type_model: f"SELECT is_training, {_KEY}, pitch_type_id FROM {_DATED} WHERE pitch_type_id NOTNULL",
+    next_pitch.next_pitch_type_model: f"""
+        SELECT is_training, {_KEY}, pitch_type_id FROM {_DATED} WHERE pitch_type_id IS NOT NULL
+    """,
     imputation.pitch_type_imputation: f"""
         SELECT is_training AND pitch_type_id IS NOT NULL AS is_training, {_KEY}, pitch_type_id FROM {_DATED}
         WHERE isfinite(COLUMNS(['release_speed', 'release_pos_x', 'pfx_x', 'pfx_z']))

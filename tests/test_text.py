@@ -6,6 +6,7 @@ from datetime import date, datetime
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchlake.functions import text
 
@@ -13,7 +14,7 @@ CASES = {
     "integer": (text.read_integer, {"7": 7, " -07 ": -7, "+3": 3}, ["7.0", "2147483648", "\t7", "7\n", "٧", "- 7"]),
     "number": (text.read_number, {"93.4": 93.4, "1e-05": 1e-5, " .5": 0.5}, ["1d", "Infinity", "1e999", "0x1p3", "."]),
     "whole": (
-        partial(text.read_whole_number, kind="bigint"),
+        lambda name: F.expr(text.whole_number_sql(name, "bigint")),
         {"12.0": 12, "2.5": 3, "-2.5": -3, "0.49999999999999999999": 0, "9007199254740993.0": 2**53 + 1, "1e-99999": 0},
         ["9223372036854775807.5", "1e99999"],
     ),
