@@ -11,6 +11,8 @@ from pitchlake.schemas import TableSpec
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is the NUL character, which would then be swallowed before a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
