@@ -76,5 +76,5 @@ def pitch_type_imputation(
 
     model = Warehouse(spark, model_dir)
     fit(flights.filter(is_training), model)
-    scored = score(flights.filter(~is_training), Warehouse(spark, model.root))
+    scored = score(flights.filter(~is_training), model.reopened())
     return scored.select(*PITCH_KEY, "pitch_type_id", "predicted_type_id")

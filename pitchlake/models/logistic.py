@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.models.holdout import split_by_date
-from pitchlake.sources.scratch import materialize, scratch_path
+from pitchlake.sources.scratch import materialize
+from pitchlake.sources.warehouse import Warehouse
 
 # No prediction claims to be surer than this, so one surprise cannot dominate a log loss.
 _MIN_PROBABILITY = 1e-6
@@ -29,8 +30,8 @@ class ChanceModel:
     features: Mapping[str, str]
     penalty: float = 0.0
 
-    def fit(self, examples: DataFrame, model_dir: str) -> None:
-        """Fit on the examples and save the model in the new folder ``model_dir``."""
+    def fit(self, examples: DataFrame, model: Warehouse) -> None:
+        """Fit on the examples and publish the result as a new version of the model."""
         # One typical case of each outcome is a weak prior that keeps the fit defined without enough data.
         prior = examples.sparkSession.range(2, numPartitions=1).select(
             F.col("id").cast("double").alias("label"), F.array_repeat(F.lit(0.0), len(self.features)).alias("inputs")
@@ -38,22 +39,28 @@ class ChanceModel:
         training = examples.selectExpr(f"double({self.label}) AS label", f"{self._inputs} AS inputs")
         # The learner plans its input several times over, so it gets a stored copy.
         vectors = materialize(training).union(prior).withColumn("features", array_to_vector("inputs"))
-        LogisticRegression(regParam=self.penalty, tol=1e-5).fit(vectors).save(model_dir)
+        path = model.new_folder(self.label)
+        LogisticRegression(regParam=self.penalty, tol=1e-5).fit(vectors).save(path)
+        model.notes[self.label] = {"path": path, "inputs": self._inputs}
+        model.publish()
 
-    def score(self, rows: DataFrame, model_dir: str) -> DataFrame:
-        """Add ``probability`` as predicted by the model saved in ``model_dir``."""
-        model = LogisticRegressionModel.load(model_dir).setProbabilityCol("chances")
-        scored = model.transform(rows.withColumn("features", array_to_vector(F.expr(self._inputs))))
+    def score(self, rows: DataFrame, model: Warehouse) -> DataFrame:
+        """Add ``probability`` as the stored model predicts it."""
+        stored = model.notes[self.label]
+        if stored["inputs"] != self._inputs:
+            raise ValueError(f"the model in {model.root} was fitted on other features")
+        regression = LogisticRegressionModel.load(stored["path"]).setProbabilityCol("chances")
+        scored = regression.transform(rows.withColumn("features", array_to_vector(F.expr(self._inputs))))
         chance = vector_to_array("chances")[1]
         bounded = F.least(F.greatest(chance, F.lit(_MIN_PROBABILITY)), F.lit(1 - _MIN_PROBABILITY))
         return scored.select(*rows.columns, bounded.alias("probability"))
 
     def backtest(self, examples: DataFrame, train_before: date, model_dir: str | None) -> DataFrame:
         """Fit on the games before the date and score the later ones."""
-        model_dir = model_dir or scratch_path(examples.sparkSession, f"{self.label}-model")
         training, later = split_by_date(examples, train_before)
-        self.fit(training, model_dir)
-        return self.score(later, model_dir)
+        model = Warehouse(examples.sparkSession, model_dir)
+        self.fit(training, model)
+        return self.score(later, model.reopened())
 
     @property
     def _inputs(self) -> str:

@@ -81,7 +81,7 @@ def next_pitch_type_model(
     training, later = split_by_date(with_game_date(pitch_situations(data.pitches), data.games), train_before)
     model = Warehouse(spark, model_dir)
     fit(training, model)
-    scored = score(later, Warehouse(spark, model.root))
+    scored = score(later, model.reopened())
     return scored.select(*PITCH_KEY, "pitch_type_id", "predicted_type_id")
 
 

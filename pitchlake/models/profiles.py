@@ -88,7 +88,7 @@ def learned_player_profiles(
     training, _ = split_by_date(with_game_date(word_pairs(words), data.games), train_before)
     model = Warehouse(spark, model_dir)
     fit(training, dimensions, model)
-    return score(words, data.games, Warehouse(spark, model.root), decay)
+    return score(words, data.games, model.reopened(), decay)
 
 
 def _word_vectors(together: np.ndarray, dimensions: int) -> np.ndarray:

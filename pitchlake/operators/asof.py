@@ -16,10 +16,11 @@ def first_at_or_after(
     """Give each event the earliest reading of its series from its own time to ``within`` later, inclusive.
 
     The whole reading is taken, nulls included, and events without one get nulls. Times are timestamps
-    without zone. Readings of one series and instant are taken to be copies. ``events`` is read twice.
+    without zone. Readings of one series and instant are taken to be copies.
 
     Events and readings are never paired up. Their distinct instants are merged in slices of time as long
     as ``within``, so one sorted pass answers all events and a busy series spreads over many tasks.
+    ``events`` is read more than once, so it should be cheap or stored.
     """
     seconds = within.total_seconds()
     slice_sql = f"floor(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', _time) / {seconds * 1e6})"
@@ -32,9 +33,11 @@ def first_at_or_after(
         .selectExpr("*", f"explode(array({slice_sql}, {slice_sql} + 1)) AS _slice")
     )
     candidates = (
-        readings.dropDuplicates([by, reading_time])
-        .select(by, F.col(reading_time).alias("_time"), F.struct(*values).alias("_reading"))
+        readings.selectExpr("*", f"{reading_time} AS _time")
         .selectExpr("*", f"{slice_sql} AS _slice")
+        .join(for_skewed_join(questions.select(by, "_slice").distinct()), [by, "_slice"], "left_semi")
+        .dropDuplicates([by, "_time"])
+        .select(by, "_time", "_slice", F.struct(*values).alias("_reading"))
     )
     backwards = (
         Window.partitionBy(by, "_slice")

@@ -41,7 +41,7 @@ def team_ballpark_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first thing wrong with each game's document, or ``ok``, to tell which must be fetched again."""
     data = Dataset(spark, data_dir)
-    parsed = documents.parse_documents(data.game_docs, documents.VENUE, documents.PLAYERS)
+    parsed = documents.parse_rosters(data.game_docs, "id string", documents.VENUE)
     findings = parsed.selectExpr("game_id", f"if(body IS NOT NULL, {_DOCUMENT_STATUS}, NULL) AS finding")
     return (
         data.games.selectExpr("game_id", "true AS is_stored")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.functions.text import read_date
-from pitchlake.operators.partitioning import spread
 from pitchlake.plans.baseball import with_game_date
 from pitchlake.sources import documents
 from pitchlake.sources.dataset import Dataset
@@ -18,10 +17,12 @@ def player_birthday_and_hometown(spark: SparkSession, data_dir: str) -> DataFram
     spaces. Someone born on 29 February has a birthday only in leap years.
     """
     data = Dataset(spark, data_dir)
-    parsed = documents.game_data(spread(data.game_docs), documents.PLAYERS, documents.VENUE)
-    rosters = parsed.selectExpr("game_id", "players", "lower(trim(venue.location.city)) AS city")
+    fields = "id string, birthDate string, birthCity string"
+    rosters = documents.parse_rosters(data.game_docs, fields, documents.VENUE).selectExpr(
+        "game_id", "game_data.players", "lower(trim(game_data.venue.location.city)) AS city"
+    )
     players = (
-        documents.roster_entries(rosters, "birthDate", "birthCity")
+        documents.roster_entries(rosters)
         .withColumn("born", read_date("player.birthDate"))
         .selectExpr("game_id", "player_id", "born", "lower(trim(player.birthCity)) = city AS is_hometown")
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.text import read_boolean, read_code, read_date, read_height, read_integer, read_number
 from pitchlake.operators.keyed import first_per_key
-from pitchlake.plans.loads.sightings import load_first_sightings
-from pitchlake.schemas import PLAYERS
+from pitchlake.operators.partitioning import spread
+from pitchlake.plans.loads.sightings import publish_first_sightings, sift_documents
+from pitchlake.schemas import GAMES, PLAYERS
 from pitchlake.sources import documents
 from pitchlake.sources.dataset import Dataset
 
@@ -19,8 +20,8 @@ _BOTH_OR_UNKNOWN = 2
 
 
 def first_players(rosters: DataFrame) -> DataFrame:
-    """Each player as the game with the lowest id lists them. Only that one entry is parsed in full."""
-    first = first_per_key(documents.roster_entries(rosters).drop("player"), PLAYERS.key, ["game_id"])
+    """Each player as the game with the lowest id lists them. Only that one entry is typed."""
+    first = first_per_key(documents.roster_entries(rosters), PLAYERS.key, ["game_id"])
     values = {
         "name": F.col("player.nameFirstLast"),
         "birthdate": read_date("player.birthDate"),
@@ -37,7 +38,7 @@ def first_players(rosters: DataFrame) -> DataFrame:
         "sz_top": read_number("player.strikeZoneTop"),
         "sz_bot": read_number("player.strikeZoneBottom"),
     }
-    return PLAYERS.conform(first.withColumn("player", F.from_json("entry", documents.PLAYER)).withColumns(values))
+    return PLAYERS.conform(first.withColumns(values))
 
 
 def player_dimension_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
@@ -45,4 +46,7 @@ def player_dimension_load(spark: SparkSession, data_dir: str, *, warehouse_dir:
 
     Height is in inches. Roles without a position number, such as pinch runner, have a null position.
     """
-    return load_first_sightings(Dataset(spark, data_dir), warehouse_dir, PLAYERS, documents.PLAYERS, first_players)
+    data = Dataset(spark, data_dir)
+    warehouse = data.open_warehouse(warehouse_dir, GAMES)
+    rosters = sift_documents(warehouse, documents.parse_rosters(spread(data.game_docs), documents.PLAYER))
+    return publish_first_sightings(warehouse, PLAYERS, first_players(rosters))

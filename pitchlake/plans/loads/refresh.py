@@ -21,6 +21,7 @@ from pitchlake.schemas import (
     CODE_LABELS,
     GAMES,
     LABEL_SOURCES,
+    LOADED_PITCHES,
     PITCHERS,
     PITCHES,
     RAW_PITCHES,
@@ -36,7 +37,9 @@ log = logging.getLogger(__name__)
 _REPORTED = {"team": TEAMS, "pitcher": PITCHERS, "game": GAMES, "pitch": PITCHES, "batter": BATTERS}
 
 
-def refresh(data: Dataset, warehouse_dir: str, *, stop_after: str | None = None) -> None:
+def refresh(
+    data: Dataset, warehouse_dir: str, *, from_load_run: int | None = None, stop_after: str | None = None
+) -> None:
     """Load ``data``'s staged pitches into the warehouse, which starts from ``data``'s tables if it is new.
 
     The stages are ``dimensions``, ``fact`` and ``repair``. Each checks the rows that it adds and then saves
@@ -49,9 +52,11 @@ def refresh(data: Dataset, warehouse_dir: str, *, stop_after: str | None = None)
     warehouse = data.open_warehouse(warehouse_dir, *WAREHOUSE_TABLES)
     staging_state = Folder(data.spark, data.path(RAW_PITCHES)).fingerprint()
     staged = data.raw_pitches
+    if from_load_run is not None:
+        staged = data.read(LOADED_PITCHES).filter(F.col("load_run") >= from_load_run).drop("load_run")
 
     for name, run_stage in stages.items():
-        draft = f"{name}-{staging_state}"
+        draft = f"{name}-{staging_state}-{from_load_run}"
         if warehouse.resume_draft(draft):
             log.info("stage %s was finished by an earlier run", name)
         else:
@@ -62,17 +67,22 @@ def refresh(data: Dataset, warehouse_dir: str, *, stop_after: str | None = None)
     warehouse.publish()
 
 
-def warehouse_refresh(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def warehouse_refresh(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, from_load_run: int | None = None
+) -> DataFrame:
     """Run the whole load and return each table's rows before, added and after.
 
+    With ``from_load_run`` only the rows that the folder loader staged in that run or later are read, so that
+    a night's load does not go through the whole history again.
+
     The load stops after the dimensions and then resumes from their saved draft. Recovery is thereby the
     everyday path, and not one that first runs on the night it is needed.
     """
     data = Dataset(spark, data_dir)
     before = data.open_warehouse(warehouse_dir, *WAREHOUSE_TABLES)
-    refresh(data, before.root, stop_after="dimensions")
-    refresh(data, before.root)
-    return growth_report(before, Warehouse(spark, before.root))
+    refresh(data, before.root, from_load_run=from_load_run, stop_after="dimensions")
+    refresh(data, before.root, from_load_run=from_load_run)
+    return growth_report(before, before.reopened())
 
 
 def growth_report(before: Warehouse, after: Warehouse) -> DataFrame:
@@ -125,8 +135,9 @@ def _load_fact(warehouse: Warehouse, staged: DataFrame) -> None:
 
 
 def _row_names(warehouse: Warehouse) -> DataFrame:
-    """For every stored row, the name that the report counts it under. No column of the fact is read for it."""
+    """For every stored row, the name that the report counts it under."""
     tables = {name: warehouse.read(spec.name) for name, spec in _REPORTED.items() if spec.name in warehouse}
     tables.setdefault("batter", batters_of(tables["pitch"]))
     names = (rows.select(F.lit(name)) for name, rows in tables.items())
-    return reduce(DataFrame.union, names, warehouse.read(CODE_LABELS.name).select("kind"))
+    kinds = warehouse.read(CODE_LABELS.name).select("kind").filter(F.col("kind").isin(*LABEL_SOURCES))
+    return reduce(DataFrame.union, names, kinds)

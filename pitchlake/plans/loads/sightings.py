@@ -1,46 +1,32 @@
-"""What the loads from game documents share: parse once, set bad documents aside, keep first sightings."""
+"""What the loads from game documents share: setting bad documents aside and keeping first sightings."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from pitchlake.operators.keyed import absent_from
 from pitchlake.plans.loads.checked import insert
 from pitchlake.schemas import GAMES, TableSpec
-from pitchlake.sources.dataset import Dataset
-from pitchlake.sources.documents import parse_documents
 from pitchlake.sources.scratch import materialize
 from pitchlake.sources.warehouse import Warehouse
 
 INVALID_DOCUMENTS = "invalid_documents"
 
 
-def read_section(warehouse: Warehouse, data: Dataset, section: str) -> DataFrame:
-    """``game_id`` and one section of each stored game's document. Invalid ones go to their own table."""
-    games = warehouse.read(GAMES.name) if GAMES.name in warehouse else data.games
-    parsed = parse_documents(data.game_docs, section).selectExpr(
-        "game_id", "game_data", "is_json", "if(is_json, NULL, body) AS body"
-    )
-    parsed = materialize(parsed.join(games.select("game_id"), "game_id"))
-    warehouse.replace(INVALID_DOCUMENTS, parsed.filter("NOT is_json").select("game_id", "body"))
-    return parsed.select("game_id", "game_data.*")
+def sift_documents(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
+    """``game_id`` and the parsed sections of each stored game. Invalid documents go, whole, to their own table."""
+    slim = parsed.selectExpr("game_id", "game_data", "is_json", "if(is_json, NULL, body) AS body")
+    known = materialize(slim.join(warehouse.read(GAMES.name).select("game_id"), "game_id"))
+    warehouse.replace(INVALID_DOCUMENTS, known.filter("NOT is_json").select("game_id", "body"))
+    return known.select("game_id", "game_data.*")
 
 
-def load_first_sightings(
-    data: Dataset,
-    warehouse_dir: str | None,
-    spec: TableSpec,
-    section: str,
-    first_sightings: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Insert the rows that ``first_sightings`` finds in a section, unless their key is stored. Returns the table.
+def publish_first_sightings(warehouse: Warehouse, spec: TableSpec, sightings: DataFrame) -> DataFrame:
+    """Insert the rows whose key is not stored yet, publish, and return the table.
 
     A row comes wholly from one document; later ones neither fill its gaps nor change it.
     """
-    warehouse = Warehouse(data.spark, warehouse_dir).start_empty(spec)
-    first = first_sightings(read_section(warehouse, data, section))
-    insert(warehouse, spec, absent_from(first, warehouse.read(spec.name), spec.key))
+    stored = warehouse.start_empty(spec).read(spec.name)
+    insert(warehouse, spec, absent_from(sightings, stored, spec.key))
     warehouse.publish()
     return warehouse.read(spec.name)

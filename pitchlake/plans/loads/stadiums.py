@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from pitchlake.functions.text import read_boolean, read_integer, read_number
 from pitchlake.operators.keyed import absent_from, first_per_key, with_next_ids
 from pitchlake.plans.loads.checked import insert
-from pitchlake.plans.loads.sightings import load_first_sightings, read_section
-from pitchlake.schemas import KEYED_STADIUM_SEASONS, STADIUM_KEYS, STADIUM_SEASONS, STADIUMS
+from pitchlake.plans.loads.sightings import publish_first_sightings, sift_documents
+from pitchlake.schemas import GAMES, KEYED_STADIUM_SEASONS, STADIUM_KEYS, STADIUM_SEASONS, STADIUMS
 from pitchlake.sources.dataset import Dataset
-from pitchlake.sources.documents import VENUE
+from pitchlake.sources.documents import VENUE, parse_documents
 from pitchlake.sources.warehouse import Warehouse
 
 
-def first_stadiums(venues: DataFrame) -> DataFrame:
-    """Each venue that has an id, as the game with the lowest id describes it."""
+def stadium_sightings(venues: DataFrame) -> DataFrame:
+    """The stadium table's columns for each game whose venue has an id."""
     values = {
         "stadium_id": read_integer("venue.id", "bigint"),
         "name": F.col("venue.name"),
@@ -34,8 +34,7 @@ def first_stadiums(venues: DataFrame) -> DataFrame:
         "tz": F.col("venue.timeZone.tz"),
         "active": read_boolean("venue.active"),
     }
-    sightings = venues.withColumns(values).drop("venue").dropna(subset=STADIUMS.key)
-    return first_per_key(sightings, STADIUMS.key, ["game_id"])
+    return venues.withColumns(values).drop("venue").dropna(subset=STADIUMS.key)
 
 
 def season_sightings(venues: DataFrame) -> DataFrame:
@@ -55,11 +54,6 @@ def season_sightings(venues: DataFrame) -> DataFrame:
     return venues.withColumns(values).drop("venue").dropna(subset=STADIUM_SEASONS.key)
 
 
-def first_seasons(venues: DataFrame) -> DataFrame:
-    """Each venue's measurements per season, as that season's game with the lowest id gives them."""
-    return first_per_key(season_sightings(venues), STADIUM_SEASONS.key, ["game_id"])
-
-
 def load_keyed_seasons(warehouse: Warehouse, seasons: DataFrame) -> None:
     """Publish one load of ``venue_id`` and ``season_year`` rows: keys for new venues, then their seasons."""
     warehouse.start_empty(STADIUM_KEYS, KEYED_STADIUM_SEASONS)
@@ -77,12 +71,16 @@ def load_keyed_seasons(warehouse: Warehouse, seasons: DataFrame) -> None:
 
 def stadium_dimension_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Add every venue once, with its address, position, orientation and time zone, and return the table."""
-    return load_first_sightings(Dataset(spark, data_dir), warehouse_dir, STADIUMS, VENUE, first_stadiums)
+    warehouse, venues = _open_with_venues(Dataset(spark, data_dir), warehouse_dir)
+    first = first_per_key(stadium_sightings(venues), STADIUMS.key, ["game_id"])
+    return publish_first_sightings(warehouse, STADIUMS, first)
 
 
 def stadium_season_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Record capacity, surface, roof and fence distances per stadium and season, since parks get rebuilt."""
-    return load_first_sightings(Dataset(spark, data_dir), warehouse_dir, STADIUM_SEASONS, VENUE, first_seasons)
+    warehouse, venues = _open_with_venues(Dataset(spark, data_dir), warehouse_dir)
+    first = first_per_key(season_sightings(venues), STADIUM_SEASONS.key, ["game_id"])
+    return publish_first_sightings(warehouse, STADIUM_SEASONS, first)
 
 
 def stadium_surrogate_keys(
@@ -92,9 +90,8 @@ def stadium_surrogate_keys(
 
     History is loaded first and the seasons from ``recent_from`` after it, so old stadiums get the low keys.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    sightings = season_sightings(read_section(warehouse, Dataset(spark, data_dir), VENUE))
-    seasons = sightings.selectExpr("stadium_id AS venue_id", "season_year")
+    warehouse, venues = _open_with_venues(Dataset(spark, data_dir), warehouse_dir)
+    seasons = season_sightings(venues).selectExpr("stadium_id AS venue_id", "season_year")
     load_keyed_seasons(warehouse, seasons.filter(seasons.season_year < recent_from))
     load_keyed_seasons(warehouse, seasons.filter(seasons.season_year >= recent_from))
     return (
@@ -104,6 +101,11 @@ def stadium_surrogate_keys(
     )
 
 
+def _open_with_venues(data: Dataset, warehouse_dir: str | None) -> tuple[Warehouse, DataFrame]:
+    warehouse = data.open_warehouse(warehouse_dir, GAMES)
+    return warehouse, sift_documents(warehouse, parse_documents(data.game_docs, VENUE))
+
+
 def _measurement(key: str, or_else: str | None = None) -> Column:
     """An integer of the field. Some parks use another key; it is read only if the usual one is absent."""
     chosen = f"if(map_contains_key(venue.fieldInfo, '{key}'), '{key}', '{or_else}')" if or_else else f"'{key}'"

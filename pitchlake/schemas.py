@@ -184,6 +184,9 @@ RAW_PITCHES = TableSpec(
     "raw_pitches", dict.fromkeys((*STAGED_AS.values(), *_DIMENSION_FIELDS, *_UNFILLED_FIELDS), "string")
 )
 
+# Staging as the folder loader fills it: each row also says which run appended it.
+LOADED_PITCHES = TableSpec(RAW_PITCHES.name, {**RAW_PITCHES.columns, "load_run": "int"})
+
 PLAYER_NAMES = TableSpec("player_names", columns("player_id bigint, player_name string, list_no int"))
 
 NAME_STAGING = TableSpec("name_staging", columns("player_id bigint, player_name string"))

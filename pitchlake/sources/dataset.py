@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake import schemas
 from pitchlake.schemas import RENAMED_BY_REPAIR, TableSpec
+from pitchlake.sources.folders import Folder
 from pitchlake.sources.warehouse import Warehouse
 
 
@@ -53,8 +54,11 @@ class Dataset:
 
     def stream(self, spec: TableSpec, **options: str) -> DataFrame:
         """The table as a stream that delivers each of its files once, including those that arrive later."""
-        # A file stream refuses the path of a single file, but takes a glob that matches just that path.
-        return self.spark.readStream.schema(spec.ddl).options(**options).parquet(f"{self.folder}/{spec.name}[.]parquet")
+        path = self.path(spec)
+        if not Folder(self.spark, path).is_folder():
+            # A file stream refuses the path of a single file, but takes a glob that matches just that path.
+            path = f"{self.folder}/{spec.name}[.]parquet"
+        return self.spark.readStream.schema(spec.ddl).options(**options).parquet(path)
 
     pitches = _table(schemas.PITCHES)
     raw_pitches = _table(schemas.RAW_PITCHES)

@@ -26,8 +26,6 @@ VENUE = """
         fieldInfo map<string, string>
     >
 """
-# Roster entries stay JSON text until they are wanted, so one malformed entry cannot void the others.
-PLAYERS = "players map<string, string>"
 PLAYER = """
     id string, nameFirstLast string, birthDate string, birthCity string, birthCountry string,
     height string, weight string, mlbDebutDate string, lastPlayedDate string, active string,
@@ -60,23 +58,29 @@ def game_data(docs: DataFrame, *sections: str) -> DataFrame:
     return parse_documents(docs, *sections).select("game_id", "game_data.*")
 
 
-def roster_entries(documents: DataFrame, *fields: str) -> DataFrame:
-    """Replace the ``players`` section by one row per ``player_id``.
+def parse_rosters(docs: DataFrame, player_fields: str, *sections: str) -> DataFrame:
+    """:func:`parse_documents` with the section ``players``: a map whose values have the declared fields."""
+    parsed = parse_documents(docs, f"players map<string, struct<{player_fields}>>", *sections)
+    # One entry that is no object makes Spark give up on the whole map. Such rosters are read entry by entry.
+    entries = F.from_json(F.get_json_object("body", "$.gameData.players"), "map<string, string>")
+    one_by_one = F.transform_values(entries, lambda _, entry: F.from_json(entry, player_fields))
+    players = F.coalesce("game_data.players", one_by_one)
+    return parsed.withColumn("game_data", F.col("game_data").withField("players", players))
 
-    ``player`` is a struct of the named text fields, and ``entry`` the whole entry as JSON. Entries without
-    an id are skipped, and of an id listed twice the one with the lower key is kept. All of this happens
-    within the document's own row, so it needs no shuffle.
+
+def roster_entries(rosters: DataFrame) -> DataFrame:
+    """Replace the column ``players`` by one row per ``player_id``, with its entry as ``player``.
+
+    Entries without an id are skipped, and of an id listed twice the one with the lower key is kept. All of
+    this happens within the document's own row, so it needs no shuffle.
     """
-    others = [name for name in documents.columns if name != "players"]
-    schema = ", ".join(f"{name} string" for name in ("id", *fields))
-    parse = f"e -> struct(e.key AS key, e.value AS entry, from_json(e.value, '{schema}') AS player)"
-    identify = f"e -> struct({integer_sql('e.player.id', 'bigint')} AS player_id, e AS listed)"
+    others = [name for name in rosters.columns if name != "players"]
+    identify = f"e -> struct({integer_sql('e.value.id', 'bigint')} AS player_id, e.key AS key, e.value AS player)"
     is_first = "(e, i) -> e.player_id IS NOT NULL AND NOT e.player_id <=> get(entries, i - 1).player_id"
-    entries = F.expr(f"sort_array(transform(transform(map_entries(players), {parse}), {identify}))")
     return (
-        documents.select(*others, entries.alias("entries"))
+        rosters.selectExpr(*others, f"sort_array(transform(map_entries(players), {identify})) AS entries")
         .selectExpr(*others, f"inline(filter(entries, {is_first}))")
-        .select(*others, "player_id", "listed.player", "listed.entry")
+        .drop("key")
     )
 
 

@@ -28,6 +28,10 @@ class Folder:
         self._files.deleteOnExit(child)
         return child.toString()
 
+    def is_folder(self) -> bool:
+        """False when the path turns out to be a single file."""
+        return self._files.getFileStatus(self._root).isDirectory()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

@@ -70,9 +70,9 @@ def select_by_header(files: DataFrame, headings: Mapping[str, str]) -> DataFrame
     column or the record ends before it.
     """
     places = {name: F.nullif(F.array_position("header", heading), F.lit(0)) for name, heading in headings.items()}
-    records = with_records(files).withColumns(places).select(*headings, F.explode_outer("records").alias("record"))
-    fields = records.filter("record IS NOT NULL").withColumn("fields", _fields(F.col("record")))
-    values = fields.select(*(F.try_element_at("fields", F.col(name).cast("int")).alias(name) for name in headings))
+    fields = F.explode(F.transform("records", _fields)).alias("fields")
+    records = with_records(files).withColumns(places).select(*headings, fields)
+    values = records.select(*(F.try_element_at("fields", F.col(name).cast("int")).alias(name) for name in headings))
     return values.select(*(_unquoted(F.col(name)).alias(name) for name in headings))
 
 

@@ -42,6 +42,10 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def reopened(self) -> Warehouse:
+        """The same warehouse as any other reader finds it now: what has been published, and nothing else."""
+        return Warehouse(self.spark, self.root)
+
     def adopt(self, name: str, schema: str, folders: Sequence[str]) -> None:
         """Let a table that is not here yet begin with the Parquet in ``folders``, without copying it."""
         if name not in self:
@@ -79,6 +83,16 @@ class Warehouse:
         self._tables[name] = {"schema": written.schema.toDDL(), "folders": [folder]}
         return written
 
+    def merge_last(self, name: str, count: int) -> None:
+        """Rewrite a table's last ``count`` appends as one, so that many small ones do not slow down readers."""
+        folders = self.folders(name)
+        merged, _ = self._write(name, self.spark.read.schema(self.schema(name)).parquet(*folders[-count:]), None)
+        self._tables[name]["folders"] = [*folders[:-count], merged]
+
+    def new_folder(self, name: str) -> str:
+        """An unused path for the files of a table, or of something that the notes will point to."""
+        return f"{self.root}/data/{name}/{uuid.uuid4().hex}"
+
     def publish(self) -> None:
         """Make every change visible to readers in one step."""
         self._save(f"{self.version + 1}.json")
@@ -107,7 +121,7 @@ class Warehouse:
         return version
 
     def _write(self, name: str, rows: DataFrame, check: Check | None) -> tuple[str, DataFrame]:
-        folder = f"{self.root}/data/{name}/{uuid.uuid4().hex}"
+        folder = self.new_folder(name)
         written = materialize(rows, folder)
         if check:
             check(written)

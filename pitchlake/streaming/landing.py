@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlake.functions.text import MISSING
-from pitchlake.schemas import RAW_PITCHES
+from pitchlake.schemas import LOADED_PITCHES, RAW_PITCHES
 from pitchlake.sources.csv_files import READ_OPTIONS
 from pitchlake.sources.dataset import Dataset
 from pitchlake.streaming.runner import BATCH_LIMIT, start
@@ -42,23 +42,20 @@ class FolderLoader:
         if self.archive_dir:
             options.update(cleanSource="archive", sourceArchiveDir=self.archive_dir)
         rows = self.spark.readStream.schema(RAW_PITCHES.ddl).options(**options).csv(self.landing_dir)
+        table = Dataset(self.spark, self.data_dir).path(LOADED_PITCHES)
         # The Parquet sink logs the files of each batch, and readers follow that log, so a replay adds nothing.
-        writer = rows.withColumn("load_run", F.lit(load_run)).writeStream.format("parquet").option("path", self._table)
+        writer = rows.withColumn("load_run", F.lit(load_run)).writeStream.format("parquet").option("path", table)
         return start(writer, self.checkpoint_dir, every)
 
     def staged(self) -> DataFrame:
         """The staging table, with the ``load_run`` that appended each row."""
-        return self.spark.read.schema(f"{RAW_PITCHES.ddl}, load_run int").parquet(self._table)
+        return Dataset(self.spark, self.data_dir).read(LOADED_PITCHES)
 
     def load_report(self) -> DataFrame:
         """How many rows each run appended for each ``game_date``, with the missing marker for no date."""
         dated = self.staged().select("load_run", "game_date").fillna(MISSING)
         return dated.groupBy("load_run", "game_date").agg(F.expr("count(*) AS row_count"))
 
-    @property
-    def _table(self) -> str:
-        return Dataset(self.spark, self.data_dir).path(RAW_PITCHES)
-
 
 def load_landing_folder(
     spark: SparkSession,

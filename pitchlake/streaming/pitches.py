@@ -9,7 +9,6 @@ from pitchlake.functions.text import present, read_date, read_integer, row_diges
 from pitchlake.plans.baseball import at_last_pitch, with_labels
 from pitchlake.plans.loads.receipts import staging_receipt
 from pitchlake.schemas import AT_BAT_KEY, PITCH_KEY, PITCHES, RAW_PITCHES, TableSpec, columns
-from pitchlake.sources.scratch import materialize
 from pitchlake.sources.warehouse import Warehouse
 from pitchlake.streaming.dedup import first_deliveries
 from pitchlake.streaming.runner import StreamRunner
@@ -40,6 +39,7 @@ WAITING_PITCHES = TableSpec(
 )
 
 _SCOREBOARD = ("inning", "post_home_score", "post_away_score")
+_BATCHES_PER_MERGE = 256
 
 
 def distinct_deliveries(staged: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def assemble_at_bats(warehouse: Warehouse, pitches: DataFrame, code_labels: Data
     """
     warehouse.start_empty(WAITING_PITCHES, COMPLETED_AT_BATS)
     arrived = with_labels(pitches.filter("pitch_number >= 1"), code_labels, pitch_type="pitch_type_id")
-    at_bats = materialize(
+    at_bats = (
         WAITING_PITCHES.conform(arrived)
         .unionByName(warehouse.read(WAITING_PITCHES.name))
         .groupBy(*AT_BAT_KEY)
@@ -97,6 +97,8 @@ def assemble_at_bats(warehouse: Warehouse, pitches: DataFrame, code_labels: Data
     warehouse.append(
         COMPLETED_AT_BATS.name, COMPLETED_AT_BATS.conform(with_labels(complete, code_labels, event="play_event_id"))
     )
+    if (warehouse.version + 1) % _BATCHES_PER_MERGE == 0:
+        warehouse.merge_last(COMPLETED_AT_BATS.name, _BATCHES_PER_MERGE)
 
 
 def stream_pitch_dedup(

@@ -22,9 +22,9 @@ CURRENT_NAMES = TableSpec("current_names", PLAYER_NAMES.columns, key=("player_id
 
 def listed_players(docs: DataFrame) -> DataFrame:
     """Each player's name and weight in the game with the lowest id, and how many documents list them."""
-    rosters = documents.game_data(docs, documents.PLAYERS)
+    rosters = documents.parse_rosters(docs, "id string, nameFirstLast string, weight string")
     return (
-        documents.roster_entries(rosters, "nameFirstLast", "weight")
+        documents.roster_entries(rosters.select("game_id", "game_data.players"))
         .groupBy("player_id")
         .agg(
             F.expr("min(game_id) AS first_game_id"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,6 +20,8 @@ Sink = Callable[[DataFrame], DataStreamWriter]
 BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
 
 _REPLAY_DELIVERIES = 3
+_ROWS_PER_STATE_PARTITION = 30_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Rows may come years late, so no watermark can expire state. It has to live on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -27,6 +29,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored keys for the progress report costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -70,14 +74,15 @@ class StreamRunner:
 
     def _replay(self, history: DataFrame, sink: Sink) -> None:
         spark = _stream_session(self.data.spark)
-        # State partitions are never merged, so a short history should not pay for more than it has splits.
-        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), history.rdd.getNumPartitions())
-        spark.conf.set("spark.sql.shuffle.partitions", max(partitions, 1))
-
         waiting, arrived = Folder(spark, f"{self.work_dir}/waiting"), Folder(spark, f"{self.work_dir}/arrived")
-        delivery = F.floor(F.rand(seed=0) * _REPLAY_DELIVERIES)
-        history.withColumn("delivery", delivery).write.parquet(waiting.uri, partitionBy="delivery")
+        size = Observation()
+        dealt = history.withColumn("delivery", F.floor(F.rand(seed=0) * _REPLAY_DELIVERIES))
+        dealt.observe(size, F.expr("count(*) AS total")).write.parquet(waiting.uri, partitionBy="delivery")
         arrived.create()
+
+        # State partitions are never merged, so a short history should not pay for more than it can fill.
+        needed = size.get["total"] // _ROWS_PER_STATE_PARTITION + 1
+        spark.conf.set(_PARTITIONS, min(needed, int(spark.conf.get(_PARTITIONS))))
         reader = spark.readStream.schema(history.schema).options(recursiveFileLookup="true", **BATCH_LIMIT)
         writer = sink(reader.parquet(arrived.uri))
         for name in (f"delivery={number}" for number in range(_REPLAY_DELIVERIES)):

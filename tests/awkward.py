@@ -194,11 +194,12 @@ def _documents(chance: random.Random, games: list[dict]) -> list[dict]:
             location=[some(city=["ÉVRY", ""], postalCode=["00123"], azimuthAngle=[0, 53.5, 270, None], elevation=[9])],
             fieldInfo=[some(turfType=["Grass", None], **distances)],
         )
+        roster = {f"{chance.choice('Zaé')}{slot}": player() for slot in range(6)}
         times = ["00:00:00Z", "11:59:59Z", "12:00:00Z", "13:00:00Z", "23:30:00Z", "25:00:00Z", "12:00Z"]
         return some(
             datetime=[{"dateTime": f"{day}T{time}"} for time in times],
             weather=[some(condition=["Sunny", ""], temp=["71", " -3 ", "70.5", "warm"], wind=["Calm"]), "none"],
-            players=[{f"{chance.choice('Zaé')}{slot}": player() for slot in range(6)} | {"bad": 5, "gone": None}],
+            players=[roster, {**roster, "gone": None}, {"bad": 5, **roster}],
             venue=[venue],
         )
 

@@ -74,6 +74,16 @@ def test_readers_see_changes_only_once_they_are_published(spark, tmp_path):
     assert tuples(Warehouse(spark, str(tmp_path)).read("numbers")) == [(0,), (1,)]
 
 
+def test_merging_the_last_appends_leaves_older_ones_in_place(spark):
+    warehouse = Warehouse(spark)
+    for number in range(3):
+        warehouse.append("numbers", spark.range(number, number + 1))
+    oldest = warehouse.folders("numbers")[0]
+    warehouse.merge_last("numbers", 2)
+    assert warehouse.folders("numbers")[:-1] == [oldest]
+    assert tuples(warehouse.read("numbers")) == [(0,), (1,), (2,)]
+
+
 def test_the_latest_version_is_found_however_many_there_are(spark, tmp_path):
     for version in range(12):
         warehouse = Warehouse(spark, str(tmp_path))

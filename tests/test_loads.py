@@ -117,6 +117,13 @@ def test_jobs_see_a_warehouse_that_is_kept_in_their_data_folder(spark, small_dir
     assert tuples(season_game_counts(spark, small_dir), "season", "game_count") == [(2020, 1), (2021, 1)]
 
 
+def test_a_refresh_can_leave_out_the_rows_of_earlier_loader_runs(spark, tmp_path, root):
+    data_dir = write_tables(tmp_path / "input")
+    append_rows(data_dir, schemas.LOADED_PITCHES, [staged_pitch(run, 1, 1, load_run=run) for run in (1, 2, 3)])
+    refresh.refresh(Dataset(spark, data_dir), root, from_load_run=2)
+    assert tuples(Warehouse(spark, root).read("pitches"), "game_id") == [(2,), (3,)]
+
+
 def test_a_repair_that_loses_rows_leaves_the_old_version(spark, small_dir, root, monkeypatch):
     repairs.flag_valid_games(spark, small_dir, warehouse_dir=root)
     monkeypatch.setattr(repairs, "repaired", lambda pitches: pitches.limit(0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pitchlake.models import imputation, next_pitch, outcomes, profiles, styles
 from pitchlake.schemas import PITCH_KEY
 from pitchlake.sources.dataset import Dataset
+from pitchlake.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.compare import sql_result
 from tests.tables import game, pitch, tuples, write_tables
@@ -134,7 +136,10 @@ def test_a_stored_model_scores_new_rows_without_refitting(spark, sample_dir, tmp
     model_dir = str(tmp_path / "model")
     first = outcomes.called_strike_model(spark, sample_dir, model_dir=model_dir)
     later = outcomes.taken_pitches(Dataset(spark, sample_dir)).filter("game_date >= '2021-01-01'")
-    assert tuples(outcomes.CALLED_STRIKE.score(later, model_dir), *first.columns) == tuples(first)
+    model = Warehouse(spark, model_dir)
+    assert tuples(outcomes.CALLED_STRIKE.score(later, model), *first.columns) == tuples(first)
+    with pytest.raises(ValueError, match="other features"):
+        replace(outcomes.CALLED_STRIKE, features={"balls": "balls"}).score(later, model)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
