@@ -1,8 +1,9 @@
+-- NaN is found by its text, because DuckDB concludes from Parquet's min and max that isnan is never true.
 WITH repaired AS (
     SELECT * EXCLUDE (spin_dir, game_type_id) REPLACE (
-        if(isnan(release_spin_rate), NULL, release_spin_rate) AS release_spin_rate,
-        if(isnan(release_extension), NULL, release_extension) AS release_extension,
-        if(isnan(spin_axis), NULL, spin_axis) AS spin_axis
+        if(release_spin_rate::VARCHAR LIKE '%nan', NULL, release_spin_rate) AS release_spin_rate,
+        if(release_extension::VARCHAR LIKE '%nan', NULL, release_extension) AS release_extension,
+        if(spin_axis::VARCHAR LIKE '%nan', NULL, spin_axis) AS spin_axis
     )
     FROM pitches
 ),
