@@ -1,8 +1,9 @@
 """Compact player profiles, learned from pitch sequences the way word vectors are learned from sentences.
 
-A pitch is a word made of its type, its result and whether it was in the zone. Words that appear among the
-same neighbours get similar vectors, from a factorization of their pointwise mutual information (Levy and
-Goldberg, 2014). A player's profile is the recency-weighted mean vector of the pitches thrown or faced.
+A pitch is a word made of its type, its result, whether it was in the zone and whether it went for a hit.
+Words that appear among the same neighbours get similar vectors, from a factorization of their pointwise
+mutual information (Levy and Goldberg, 2014). A player's profile is the recency-weighted mean vector of the
+pitches thrown or faced.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pitchlake.models.holdout import TRAIN_BEFORE, split_by_date
 from pitchlake.operators.recency import decayed_means
 from pitchlake.operators.split_window import SplitWindow
-from pitchlake.plans.baseball import with_game_date, with_labels
+from pitchlake.plans.baseball import HITS, with_game_date, with_labels
 from pitchlake.schemas import AT_BAT_KEY, PITCH_KEY
 from pitchlake.sources.dataset import Dataset
 from pitchlake.sources.warehouse import Warehouse
@@ -29,9 +30,11 @@ _VECTORS = "word_vectors"
 
 def pitch_words(data: Dataset) -> DataFrame:
     """Each pitch with its players and its ``word``."""
-    labelled = with_labels(data.pitches, data.code_labels, kind="pitch_type_id", result="play_description_id")
-    word = f"pmod(hash(kind, result, zone BETWEEN 1 AND 9), {_WORD_SLOTS}) AS word"
-    return labelled.selectExpr(*PITCH_KEY, "pitcher", "batter", word)
+    labelled = with_labels(
+        data.pitches, data.code_labels, kind="pitch_type_id", result="play_description_id", event="play_event_id"
+    )
+    word = F.hash("kind", "result", F.col("zone").between(1, 9), F.col("event").isin(*HITS).eqNullSafe(True))
+    return labelled.select(*PITCH_KEY, "pitcher", "batter", F.pmod(word, _WORD_SLOTS).alias("word"))
 
 
 def word_pairs(words: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ def first_at_or_after(
     candidates = (
         readings.selectExpr("*", f"{reading_time} AS _time")
         .selectExpr("*", f"{slice_sql} AS _slice")
-        .join(for_skewed_join(questions.select(by, "_slice").distinct()), [by, "_slice"], "left_semi")
-        .dropDuplicates([by, "_time"])
+        .dropDuplicates([by, "_slice", "_time"])
+        .join(questions, [by, "_slice"], "left_semi")
         .select(by, "_time", "_slice", F.struct(*values).alias("_reading"))
     )
     backwards = (

@@ -16,13 +16,20 @@ def absorption_probabilities(moves: DataFrame, chain: str, endings: int) -> Data
     ``chain``, ``state``, ``moves`` (out of the state) and the array ``chances``.
 
     The moves are already counted, so a chain's size follows its number of states and not its traffic.
+    States are bypassed one at a time (Grassmann, Taksar and Heyman, 1985). That never subtracts, so an
+    ending that cannot be reached gets exactly 0.
     """
 
     def solve(source, target, counts):
         states = source.max() + 1
         flow = np.zeros((states, states + endings))
         np.add.at(flow, (source, target), counts)
-        return list(np.linalg.solve(np.diag(flow.sum(axis=1)) - flow[:, :states], flow[:, states:]).clip(0, 1))
+        for state in range(states):
+            flow[state, state] = 0
+            flow[state] /= flow[state].sum()
+            flow += np.outer(flow[:, state], flow[state])
+            flow[:, state] = 0
+        return list(flow[:, states:] / flow.sum(axis=1, keepdims=True))
 
     @F.pandas_udf("array<array<double>>")
     def solve_each(sources: pd.Series, targets: pd.Series, counts: pd.Series) -> pd.Series:

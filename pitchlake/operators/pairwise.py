@@ -36,7 +36,7 @@ class PairLoss:
 
 
 def fit_ratings(
-    pairs: DataFrame, loss: PairLoss, penalty: float, *, tolerance: float = 1e-9, max_iterations: int = 500
+    pairs: DataFrame, loss: PairLoss, penalty: float, *, tolerance: float = 1e-10, max_iterations: int = 500
 ) -> DataFrame:
     """Return ``competitor`` and ``rating`` for everyone in the columns ``a`` and ``b`` of ``pairs``.
 

@@ -37,7 +37,8 @@ def screen(staged: DataFrame, fact: DataFrame) -> Screening:
     ``stored``, or because another sound row claims the same key (``conflict``). Exact copies count once.
 
     Most rows are sound and alone with their key. A pass over the key columns finds the rest, and only
-    those suspects are compared column by column. Copies are counted within each task before any shuffle.
+    those suspects are compared column by column. Keys are only ever aggregated or joined on, never windowed,
+    so a key with a flood of rows can be shared among tasks.
     """
     contested = materialize(_contested_keys(staged, fact))
     keyed = with_pitch_key(spread(staged))

@@ -69,7 +69,8 @@ def as_fact_rows(sound: DataFrame, code_labels: DataFrame) -> DataFrame:
 
     rows = sound.selectExpr(*(f"{sql} AS {name}" for name, sql in values.items()), *LABEL_SOURCES.values())
     for name, kind in _LABEL_IDS.items():
-        ids = code_labels.filter(f"kind = '{kind}'").selectExpr(f"label AS {STAGED_AS[name]}", f"label_id AS {name}")
+        labels = code_labels.filter(f"kind = '{kind}' AND label != '{MISSING}'")
+        ids = labels.selectExpr(f"label AS {STAGED_AS[name]}", f"label_id AS {name}")
         rows = rows.join(ids, STAGED_AS[name], "left")
     return rows.selectExpr("*", *unpacked).selectExpr(*PITCHES.columns)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split the partition of a hot join key even when the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few columns of a wide, well compressed table can be fifty times larger than the planner estimates.
+    # So only tiny tables are broadcast on an estimate, and others once a shuffle has measured them.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Recording the Python call site of every expression costs several JVM calls apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,3 +27,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create the session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("pitchlake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings for the length of the block, then leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pitchlake.schemas import TableSpec
+from pitchlake.session import changed_settings
 from pitchlake.sources.dataset import Dataset
 from pitchlake.sources.folders import Folder
 from pitchlake.sources.scratch import scratch_path
@@ -24,7 +25,7 @@ _ROWS_PER_STATE_PARTITION = 30_000
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Rows may come years late, so no watermark can expire state. It has to live on disk and not on the heap.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -69,11 +70,10 @@ class StreamRunner:
         if self.is_rehearsal:
             self._replay(self.data.read(spec).select(*columns), sink)
         else:
-            source = Dataset(_stream_session(self.data.spark), self.data.folder)
-            self._drain(sink(source.stream(spec, **BATCH_LIMIT).select(*columns)))
+            self._drain(sink(self.data.stream(spec, **BATCH_LIMIT).select(*columns)), {})
 
     def _replay(self, history: DataFrame, sink: Sink) -> None:
-        spark = _stream_session(self.data.spark)
+        spark = self.data.spark
         waiting, arrived = Folder(spark, f"{self.work_dir}/waiting"), Folder(spark, f"{self.work_dir}/arrived")
         size = Observation()
         dealt = history.withColumn("delivery", F.floor(F.rand(seed=0) * _REPLAY_DELIVERIES))
@@ -81,23 +81,18 @@ class StreamRunner:
         arrived.create()
 
         # State partitions are never merged, so a short history should not pay for more than it can fill.
-        needed = size.get["total"] // _ROWS_PER_STATE_PARTITION + 1
-        spark.conf.set(_PARTITIONS, min(needed, int(spark.conf.get(_PARTITIONS))))
+        partitions = min(size.get["total"] // _ROWS_PER_STATE_PARTITION + 1, int(spark.conf.get(_PARTITIONS)))
         reader = spark.readStream.schema(history.schema).options(recursiveFileLookup="true", **BATCH_LIMIT)
         writer = sink(reader.parquet(arrived.uri))
         for name in (f"delivery={number}" for number in range(_REPLAY_DELIVERIES)):
             if waiting.has(name):
                 waiting.move(name, arrived, name)
-            self._drain(writer)
-
-    def _drain(self, writer: DataStreamWriter) -> None:
-        start(writer, f"{self.work_dir}/checkpoint", self.every).awaitTermination()
-
-
-def _stream_session(spark: SparkSession) -> SparkSession:
-    """A session with the caller's settings on top of ours, so that the caller's own stays as it is."""
-    session = spark.newSession()
-    for name, value in {**_STATE_SETTINGS, **spark.conf.getAll}.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    return session
+            self._drain(writer, {_PARTITIONS: str(partitions)})
+
+    def _drain(self, writer: DataStreamWriter, settings: Mapping[str, str]) -> None:
+        spark = self.data.spark
+        state_settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        # A stream copies the session's settings when it starts, so they need to hold only for that moment.
+        with changed_settings(spark, {**state_settings, **settings}):
+            query = start(writer, f"{self.work_dir}/checkpoint", self.every)
+        query.awaitTermination()

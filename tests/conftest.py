@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from pitchlake.operators.split_window import MIN_SEGMENT_ROWS
-from pitchlake.session import build_session
+from pitchlake.session import build_session, changed_settings
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
@@ -32,20 +33,8 @@ def spark() -> SparkSession:
 @pytest.fixture
 def settings(spark) -> Iterator[Callable[[Mapping[str, object]], None]]:
     """Changes session settings for one test."""
-    before = spark.conf.getAll
-    changed = set()
-
-    def change(values: Mapping[str, object]) -> None:
-        changed.update(values)
-        for name, value in values.items():
-            spark.conf.set(name, str(value))
-
-    yield change
-    for name in changed:
-        if name in before:
-            spark.conf.set(name, before[name])
-        else:
-            spark.conf.unset(name)
+    with ExitStack() as undo:
+        yield lambda values: undo.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture

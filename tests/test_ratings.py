@@ -98,4 +98,4 @@ def test_count_chances_match_playing_the_chain_out(spark, request, split_small_k
 
     found = tuples(count_outcome_probabilities(spark, data_dir))
     assert [row[:4] for row in found] == sorted((*state, count) for state, count in departures.items())
-    np.testing.assert_allclose([row[4:] for row in found], [chances[row[:3]] for row in found], atol=1e-8)
+    np.testing.assert_allclose([row[4:] for row in found], [chances[row[:3]] for row in found], rtol=1e-8)

@@ -106,3 +106,4 @@ def test_following_a_single_file_leaves_the_callers_settings_alone(spark, sample
     followed = players.stream_name_upsert(spark, sample_dir, work_dir=str(tmp_path))
     assert tuples(followed) == tuples(players.stream_name_upsert(spark, sample_dir))
     assert spark.conf.getAll == before
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
