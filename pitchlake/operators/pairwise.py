@@ -41,7 +41,8 @@ def fit_ratings(
     """Return ``competitor`` and ``rating`` for everyone in the columns ``a`` and ``b`` of ``pairs``.
 
     ``pairs`` is scanned once per iteration, so it should be aggregated and stored. The fit has converged
-    when no rating would move by more than ``tolerance`` if it were refitted alone.
+    when no rating would move by more than ``tolerance`` if it were refitted alone, in units of the largest
+    rating once that exceeds 1.
     """
     per_competitor = [
         F.expr("max(rating) AS rating"),
@@ -51,7 +52,7 @@ def fit_ratings(
         F.expr(f"sum(response) + {penalty} * max(direction) AS response"),
     ]
     measures = [
-        F.expr("coalesce(max(abs(gradient / curvature)), 0D) AS error"),
+        F.expr("nvl(max(abs(gradient / curvature)) / greatest(max(abs(rating)), 1), 0) AS error"),
         F.expr("max(abs(direction)) AS longest"),
         F.expr("sum(direction * gradient) AS descent"),
         F.expr("sum(direction * response) AS bend"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 
 def for_skewed_join(lookup: DataFrame) -> DataFrame:
@@ -23,11 +23,9 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle on ``keys`` into a fixed number of tasks, for rows that cost far more than their bytes suggest.
+def spread_by(scan: DataFrame, key: str) -> DataFrame:
+    """Shuffle a scan on ``key`` into a fixed number of tasks, for rows that cost far more than their size suggests.
 
     Adaptive execution goes by bytes alone and would merge those tasks.
     """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
+    return scan.repartition(max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism), key)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.operators.partitioning import spread_by
 from pitchlake.schemas import TableSpec
 
 _DIALECT = {
@@ -50,8 +49,10 @@ def write_daily_csv(rows: DataFrame, folder: str, max_rows_per_file: int = MAX_R
     files_per_day = rows.groupBy("day").agg(F.ceil(F.count("*") / max_rows_per_file).alias("_files"))
     # One row per calendar day is small enough to broadcast.
     sized = rows.withColumn("_origin", F.spark_partition_id()).join(F.broadcast(files_per_day), "day")
+    # Opening a file costs more than its bytes suggest, so the task count is fixed and will not be merged down.
+    writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        spread_by(sized, "day", F.expr("_origin % _files"))
+        sized.repartition(writers, "day", F.expr("_origin % _files"))
         .drop("_origin", "_files")
         .write.options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic")
         .partitionBy("day")

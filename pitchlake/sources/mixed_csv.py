@@ -8,6 +8,7 @@ scan and no shuffle, however many layouts there are.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     """
     target = Folder(files.sparkSession, folder)
     target.create()
-    uri = target.uri.replace("s3a://", "s3://", 1)
+    uri = quote(target.uri.replace("s3a://", "s3://", 1), safe=":/@")
 
     def write(rows):
         from pyarrow.fs import FileSystem
@@ -82,5 +83,5 @@ def _fields(record: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, f'^"({_INSIDE_QUOTES})"', "$1")
+    inner = F.regexp_replace(field, f'^"({_INSIDE_QUOTES})"?', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
