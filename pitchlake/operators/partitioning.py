@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# Session setting: a key with no more rows than this never counts as hot.
+HOT_KEY_ROWS = "spark.pitchlake.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 20_000
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows that one task may take for a key before sharing them is worth the trouble."""
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
 def for_skewed_join(lookup: DataFrame) -> DataFrame:

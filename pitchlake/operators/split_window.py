@@ -17,11 +17,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from pitchlake.operators.partitioning import hot_key_rows
 from pitchlake.sources.scratch import materialize, materialize_measured
 
-# Session setting: keys with fewer rows than this are never split.
-MIN_SEGMENT_ROWS = "spark.pitchlake.minSegmentRows"
-_DEFAULT_MIN_SEGMENT_ROWS = 20_000
 _MAX_SEGMENTS = 16_384
 _SAMPLES_PER_SEGMENT = 16
 
@@ -63,7 +61,7 @@ class SplitWindow:
         settings = rows.sparkSession.conf
         partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         segments = min(2 * int(partitions or settings.get("spark.sql.shuffle.partitions")), _MAX_SEGMENTS)
-        segment_rows = max(total / segments, int(settings.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS))))
+        segment_rows = max(total / segments, hot_key_rows(rows.sparkSession))
         if total <= segment_rows:
             return cls(keys, order)
 

@@ -2,66 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitchlake.operators.partitioning import for_skewed_join, spread
 from pitchlake.plans.loads.batters import add_batters
 from pitchlake.plans.loads.checked import insert
 from pitchlake.plans.loads.dimensions import load_labels
 from pitchlake.plans.loads.receipts import fact_receipt
 from pitchlake.plans.loads.repairs import is_repaired, repaired
-from pitchlake.plans.loads.staged import as_fact_rows, own_fault, with_pitch_key
-from pitchlake.schemas import BATTERS, CODE_LABELS, LABEL_SOURCES, PITCH_KEY, PITCHES, RAW_PITCHES, REPAIRED_PITCHES
+from pitchlake.plans.loads.screening import screen
+from pitchlake.plans.loads.staged import as_fact_rows
+from pitchlake.schemas import BATTERS, CODE_LABELS, LABEL_SOURCES, PITCHES, REPAIRED_PITCHES
 from pitchlake.sources.dataset import Dataset
-from pitchlake.sources.scratch import materialize
 from pitchlake.sources.warehouse import Warehouse
 
 QUARANTINE = "rejected_pitches"
 
 
-@dataclass(frozen=True)
-class Screening:
-    """The distinct staged rows that may be loaded, and the others with their ``reason`` and ``copies``."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-
-
-def screen(staged: DataFrame, fact: DataFrame) -> Screening:
-    """Decide for every staged row whether it can enter the fact.
-
-    A row is rejected for its own fault (``unreadable``, ``required``, ``game``), because its key is
-    ``stored``, or because another sound row claims the same key (``conflict``). Exact copies count once.
-
-    Most rows are sound and alone with their key. A pass over the key columns finds the rest, and only
-    those suspects are compared column by column. Keys are only ever aggregated or joined on, never windowed,
-    so a key with a flood of rows can be shared among tasks.
-    """
-    contested = materialize(_contested_keys(staged, fact))
-    keyed = with_pitch_key(spread(staged))
-    # Grouping by the text alone, and not by the key, leaves Spark free to split a hot key in the join.
-    distinct_suspects = (
-        keyed.withColumn("fault", own_fault())
-        .join(contested, "pitch_key", "left")
-        .filter("fault IS NOT NULL OR is_stored IS NOT NULL")
-        .groupBy(*RAW_PITCHES.columns, F.expr("nvl(fault, if(is_stored, 'stored', NULL)) AS reason"))
-        .agg(F.expr("count(*) AS copies"))
-    )
-    suspects = materialize(with_pitch_key(distinct_suspects))
-    claims = suspects.filter("reason IS NULL").groupBy("pitch_key").agg(F.expr("count(*) AS claims"))
-    decided = (
-        suspects.join(for_skewed_join(claims.filter("claims > 1")), "pitch_key", "left")
-        .withColumn("reason", F.expr("nvl(reason, nvl2(claims, 'conflict', NULL))"))
-        .drop("pitch_key", "claims")
-    )
-    unsuspected = keyed.join(suspects.select("pitch_key"), "pitch_key", "left_anti").drop("pitch_key")
-    cleared = decided.filter("reason IS NULL").drop("reason", "copies")
-    return Screening(accepted=unsuspected.unionByName(cleared), rejected=decided.filter("reason IS NOT NULL"))
-
-
 def load_pitches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Append the acceptable staged rows to the fact, whose labels must be loaded first.
 
@@ -104,19 +60,3 @@ def pitch_load_rejects(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     rejected = warehouse.replace(QUARANTINE, screen(data.raw_pitches, warehouse.read(PITCHES.name)).rejected)
     warehouse.publish()
     return rejected.select("game_pk", "at_bat_number", "pitch_number", "reason", "copies")
-
-
-def _contested_keys(staged: DataFrame, fact: DataFrame) -> DataFrame:
-    """The staged keys that are repeated or already stored, with ``is_stored``."""
-    staged_keys = with_pitch_key(staged).selectExpr("pitch_key.*", "false AS is_stored")
-    # A load is usually tiny beside the fact, whose other games then never reach the shuffle.
-    stored_keys = fact.selectExpr(*PITCH_KEY, "true AS is_stored").join(
-        for_skewed_join(staged_keys.select("game_id").distinct()), "game_id", "left_semi"
-    )
-    return (
-        staged_keys.unionByName(stored_keys)
-        .groupBy(*PITCH_KEY)
-        .agg(F.expr("count(*) AS claims"), F.expr("any(is_stored) AS is_stored"))
-        .filter("claims > 1")
-        .select(F.struct(*PITCH_KEY).alias("pitch_key"), "is_stored")
-    )

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pitchlake.operators.split_window import MIN_SEGMENT_ROWS
+from pitchlake.operators.partitioning import HOT_KEY_ROWS
 from pitchlake.session import build_session, changed_settings
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
@@ -39,8 +39,8 @@ def settings(spark) -> Iterator[Callable[[Mapping[str, object]], None]]:
 
 @pytest.fixture
 def split_small_keys(settings) -> None:
-    """Makes windows split keys of a few rows, as they do the hot keys of a large table."""
-    settings({MIN_SEGMENT_ROWS: 2})
+    """Makes jobs treat keys of a few rows as they do the hot keys of a large table."""
+    settings({HOT_KEY_ROWS: 2})
 
 
 @pytest.fixture(scope="session")

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlake.operators.numbering import number_rows
+from pitchlake.operators.partitioning import HOT_KEY_ROWS
 from pitchlake.operators.recency import decayed_means, earlier_totals
-from pitchlake.operators.split_window import MIN_SEGMENT_ROWS, SplitWindow
+from pitchlake.operators.split_window import SplitWindow
 from tests.tables import tuples
 
 
@@ -44,7 +45,7 @@ def test_totals_are_those_of_a_plain_window(series, split_small_keys):
 
 
 def test_a_hot_key_is_shared_among_tasks_and_other_keys_stay_whole(spark, settings):
-    settings({MIN_SEGMENT_ROWS: 100, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    settings({HOT_KEY_ROWS: 100, "spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(30_000).selectExpr("if(id % 2 = 0, -1, id % 1001) AS key", "id AS step")
     window = SplitWindow.fit(rows, ["key"], ["step"])
     placed = window.numbered(rows, "place").withColumn("task", F.spark_partition_id()).collect()
@@ -64,7 +65,7 @@ def test_row_numbers_run_on_across_ranges(spark, settings):
 @pytest.mark.parametrize("segment_rows", [50, 10**6])
 @pytest.mark.parametrize("decay", [0.1, 0.98])
 def test_decayed_means_follow_the_recurrence_through_a_long_history(spark, settings, decay, segment_rows):
-    settings({MIN_SEGMENT_ROWS: segment_rows})
+    settings({HOT_KEY_ROWS: segment_rows})
     chance = random.Random(2)
     values = [None, *(chance.choice([None, chance.uniform(70, 100)]) for _ in range(3000))]
     expected, total, weight = [], 0.0, 0.0
