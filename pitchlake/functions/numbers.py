@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def finite_sql(name: str) -> str:
+    """:func:`finite` as SQL."""
     # Spark sorts NaN above infinity, so one comparison rules out both.
     return f"CASE WHEN abs(double({name})) < double('inf') THEN {name} END"
 

@@ -22,14 +22,17 @@ _HEIGHT = r"""^(\d+)\\*'(\d+)"?\z"""
 
 
 def missing_sql(text: str) -> str:
+    """:func:`is_missing` as SQL."""
     return f"({text} IS NULL OR {text} = '{MISSING}')"
 
 
 def integer_sql(text: str, kind: str = "int") -> str:
+    """:func:`read_integer` as SQL."""
     return f"CASE WHEN {text} RLIKE {_INTEGER} THEN try_cast({text} AS {kind}) END"
 
 
 def number_sql(text: str) -> str:
+    """:func:`read_number` as SQL."""
     value = f"try_cast({text} AS double)"
     return f"CASE WHEN {text} RLIKE {_NUMBER} AND abs({value}) < double('inf') THEN {value} END"
 
@@ -48,6 +51,7 @@ def nearest_integer_sql(number: str, kind: str) -> str:
 
 
 def code_sql(text: str, codes: Mapping[str, int], default: int | None = None) -> str:
+    """:func:`read_code` as SQL."""
     cases = " ".join(f"WHEN {quoted(label)} THEN {code}" for label, code in codes.items())
     return f"CASE {text} {cases} ELSE {'NULL' if default is None else default} END"
 

@@ -81,6 +81,7 @@ def _contenders(sites: DataFrame, site_id: str, k: int) -> DataFrame:
 
 
 def _cell_sql(bits: int | str) -> list[str]:
+    # The factor is just under a half, so that a coordinate of exactly 1 still falls into the last cell.
     return [f"floor(({axis} + 1) * 0.499D * shiftleft(1L, {bits})) AS cell_{axis}" for axis in _AXES]
 
 

@@ -40,6 +40,7 @@ def approx_season_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("count(*) AS pitches"), *(_sketch(*keys).alias(name) for name, keys in _DISTINCT_COUNTS.items()))
         .withColumn("season", F.expr("explode(array(string(season), 'all'))"))
     )
+    # The overall row is there even when no season is.
     return (
         seasons.unionByName(spark.sql("SELECT 'all' AS season, 0L AS pitches"), allowMissingColumns=True)
         .groupBy("season")

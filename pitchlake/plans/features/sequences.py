@@ -103,12 +103,12 @@ def grand_slam_aftermath(spark: SparkSession, data_dir: str, *, batters: int = 2
         lambda lineup: {"earlier": F.array(*(F.lag("slam", back + 1).over(lineup) for back in range(batters)))},
     )
     return (
-        followers.selectExpr("* EXCEPT (slam)", "posexplode(earlier) AS (between, slam)")
+        followers.selectExpr("* EXCEPT (slam)", "posexplode(earlier) AS (skipped, slam)")
         .filter("slam IS NOT NULL")
         .selectExpr(
             "game_id",
             "slam.at_bat_number AS slam_at_bat",
-            "between + 1 AS batters_after",
+            "skipped + 1 AS batters_after",
             "at_bat_number",
             "batter AS batter_id",
             "pitcher AS pitcher_id",

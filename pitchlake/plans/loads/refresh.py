@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -107,19 +106,20 @@ def growth_report(before: Warehouse, after: Warehouse) -> DataFrame:
 
 def _load_dimensions(warehouse: Warehouse, staged: DataFrame) -> None:
     """No dimension fills a cluster on its own, so those that do not depend on each other load side by side."""
+    loads = (load_labels, _load_teams_then_games, load_pitchers, _start_batters)
+    with ThreadPoolExecutor(len(loads)) as pool:
+        running = [pool.submit(inheritable_thread_target(warehouse.spark)(load), warehouse, staged) for load in loads]
+    for outcome in running:
+        outcome.result()
 
-    def load_in_order(*loads: Callable[[Warehouse, DataFrame], None]) -> None:
-        for load in loads:
-            load(warehouse, staged)
 
-    chains = [(load_labels,), (load_teams, load_games), (load_pitchers,), (_start_batters,)]
-    with ThreadPoolExecutor(len(chains)) as pool:
-        running = [pool.submit(inheritable_thread_target(warehouse.spark)(load_in_order), *chain) for chain in chains]
-    for chain in running:
-        chain.result()
+def _load_teams_then_games(warehouse: Warehouse, staged: DataFrame) -> None:
+    load_teams(warehouse, staged)
+    load_games(warehouse, staged)
 
 
 def _start_batters(warehouse: Warehouse, _: DataFrame) -> None:
+    """Give a new warehouse the batters of its inherited pitches. The fact load adds all later ones."""
     if BATTERS.name not in warehouse:
         add_batters(warehouse.start_empty(BATTERS), warehouse.read(PITCHES.name))
 

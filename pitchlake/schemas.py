@@ -25,10 +25,12 @@ class TableSpec:
 
     @property
     def ddl(self) -> str:
+        """The columns as a schema string."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
     @property
     def not_null(self) -> tuple[str, ...]:
+        """All columns that must have a value, keys included."""
         return self.key + self.natural_key + self.required
 
     def conform(self, rows: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ class Dataset:
     folder: str
 
     def path(self, spec: TableSpec) -> str:
+        """Where the table's own files are, whether or not a warehouse has taken it over."""
         return f"{self.folder}/{spec.name}.parquet"
 
     def as_stored(self, spec: TableSpec) -> DataFrame:

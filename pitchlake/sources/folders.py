@@ -19,6 +19,7 @@ class Folder:
         self.uri: str = self._root.toString()
 
     def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._root)
 
     def new_temporary_child(self, prefix: str) -> str:
@@ -33,6 +34,7 @@ class Folder:
         return self._files.getFileStatus(self._root).isDirectory()
 
     def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
         return self._files.exists(self._child(name))
 
     def fingerprint(self) -> str:
@@ -43,6 +45,7 @@ class Folder:
         return hashlib.sha256(state.encode()).hexdigest()[:16]
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -60,6 +63,7 @@ class Folder:
         self.move(unfinished, self, name)
 
     def move(self, name: str, target: Folder, new_name: str) -> None:
+        """Rename an entry into another folder of the same file system, without replacing anything there."""
         if target.has(new_name) or not self._files.rename(self._child(name), target._child(new_name)):
             raise FileExistsError(f"cannot create {target.uri}/{new_name}")
 

@@ -58,12 +58,15 @@ class Warehouse:
         return self
 
     def schema(self, name: str) -> str:
+        """The table's columns as DDL."""
         return self._tables[name]["schema"]
 
     def folders(self, name: str) -> list[str]:
+        """The folders that make up the table, oldest first."""
         return list(self._tables[name]["folders"])
 
     def read(self, name: str) -> DataFrame:
+        """The table as it is now. Later changes do not affect the returned frame."""
         return self.spark.read.schema(self.schema(name)).parquet(*self.folders(name))
 
     def append(self, name: str, rows: DataFrame, check: Check | None = None) -> DataFrame:

@@ -63,6 +63,7 @@ class StreamRunner:
 
     @property
     def output_dir(self) -> str:
+        """Where the job's sink should keep its table."""
         return f"{self.work_dir}/output"
 
     def run(self, spec: TableSpec, sink: Sink, columns: Sequence[str] = ("*",)) -> None:

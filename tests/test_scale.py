@@ -79,6 +79,7 @@ def test_a_hot_player_is_split_in_a_join_with_an_aggregate(spark, settings, tmp_
         {
             "spark.sql.shuffle.partitions": 32,
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
