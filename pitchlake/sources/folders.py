@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,15 @@ class Folder:
         self._files.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def short_lived_child(self, prefix: str) -> Iterator[str]:
+        """Make a folder with a fresh name that is removed when the block ends."""
+        child = self.new_temporary_child(prefix)
+        try:
+            yield child
+        finally:
+            self._files.delete(self._path_of(child), True)
+
     def is_folder(self) -> bool:
         """False when the path turns out to be a single file."""
         return self._files.getFileStatus(self._root).isDirectory()

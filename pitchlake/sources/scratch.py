@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from pitchlake.session import changed_settings
 from pitchlake.sources.folders import Folder
 
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -51,3 +56,27 @@ def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame,
     observation = Observation()
     stored = materialize(rows.observe(observation, *measures))
     return stored, observation.get
+
+
+def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """:func:`materialize`, then free at once the shuffle files that the written table has made needless."""
+    with changed_settings(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
+        return materialize(rows, path)
+
+
+class Workspace:
+    """The intermediate tables of one operator. See :func:`workspace`."""
+
+    def __init__(self, folder: str):
+        self._folder = folder
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """:func:`settle` the rows here."""
+        return settle(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A place for large tables that is removed when the block ends. Results must be settled outside of it."""
+    with Folder(spark, shared_root(spark)).short_lived_child("pitchlake") as folder:
+        yield Workspace(folder)
