@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from itertools import cycle
 
@@ -11,9 +12,20 @@ from pyspark.sql import functions as F
 from pitchlake.llm.corpus import read_table
 from pitchlake.llm.decontamination import Winnowing, find_contamination
 from pitchlake.llm.jaccard import Similarity, similarity_groups
+from pitchlake.llm.licenses import scan_licenses
+from pitchlake.llm.line_dedup import LineMatch, remove_repeated_lines
 from pitchlake.llm.mixing import Mix, Source, mix_sources
+from pitchlake.llm.pseudonyms import pseudonymize
 from pitchlake.llm.quality import measure_quality
 from pitchlake.llm.substring_dedup import remove_repeated_substrings
+from pitchlake.llm.suffix_tree import fit_suffix_tree
+from pitchlake.llm.toxicity import fit_toxicity
+
+# Session setting: the key of the pseudonyms. Spark hides settings with "secret" in their name from its logs.
+PSEUDONYM_KEY = "spark.pitchlake.pseudonymSecret"
+TRIAL_KEY = "public key for trial runs"
+
+_log = logging.getLogger(__name__)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str, *, window: int = 10, gram: int = 5) -> DataFrame:
@@ -31,6 +43,34 @@ def benchmark_overlap(spark: SparkSession, data_dir: str, *, window: int = 10, g
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str, *, threshold: float = 0.85) -> DataFrame:
+    """The licence that each document names or quotes at most length, if any, and all its other matches."""
+    best = F.get("matches", 0)
+    return scan_licenses(_documents(spark, data_dir), threshold=threshold).select(
+        "doc_id",
+        *(best[name].alias(name) for name in ("license", "category", "dice")),
+        F.size("matches").cast("long").alias("n_matches"),
+        "matches",
+    )
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its personal data replaced by pseudonyms of the same format, and how many there were."""
+    key = spark.conf.get(PSEUDONYM_KEY, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        _log.warning("%s is not set, so anyone can reverse these pseudonyms", PSEUDONYM_KEY)
+    rows = pseudonymize(_documents(spark, data_dir), key)
+    return rows.select("doc_id", "text", F.size("pseudonyms").cast("long").alias("n_replaced"), "pseudonyms")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a model that has not seen the labels of the held-out fifth."""
+    documents, held_out = _documents(spark, data_dir), _is_held_out(one_in=5)
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted, "margin")
+
+
 def source_mix(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
     """How many words the standard mix takes from each document, beside its source's size and target."""
     mix = standard_mix(_documents(spark, data_dir), seed)
@@ -39,6 +79,22 @@ def source_mix(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFram
     return documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability with and without context, learned from all but a held-out tenth."""
+    documents, held_out = _documents(spark, data_dir), _is_held_out(one_in=10)
+    tree = fit_suffix_tree(documents.where(~held_out))
+    return tree.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(tree.train_tokens).cast("long").alias("train_tokens"),
+        F.col("root_score").alias("base_score"),
+        "score",
+        "mean_depth",
+    )
+
+
 def near_duplicate_groups(
     spark: SparkSession, data_dir: str, *, shingle_words: int = 4, threshold: float = 0.85
 ) -> DataFrame:
@@ -62,6 +118,11 @@ def repeated_passages(spark: SparkSession, data_dir: str, *, length: int = 50) -
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str, *, max_edits: int = 2, min_length: int = 30) -> DataFrame:
+    """Each document without the lines that repeat an earlier line, exactly or within a few edits."""
+    return remove_repeated_lines(_documents(spark, data_dir), LineMatch(max_edits, min_length))
+
+
 def standard_mix(documents: DataFrame, seed: int = 0) -> Mix:
     """One and a half times the corpus, with sources weighing 5, 2 and 1 in turn and none read more than twice."""
 
@@ -75,5 +136,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def _is_held_out(one_in: int) -> Column:
+    """A fixed share of the ids. A row without an id is never learned from either."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % one_in == 0, F.lit(True))
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

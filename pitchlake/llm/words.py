@@ -53,23 +53,23 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """The hash of each word."""
-        return self.hash_bytes(self.starts, self.ends - self.starts)
-
-    def hash_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The hashes of words or parts of words, taken eight bytes at a time."""
-        eights = np.ndarray(len(self._spaced) - 7, "<u8", self._spaced, strides=(1,))
-        hashes = scramble((eights[starts] & _FIRST_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64) * _ODD)
+        """The hash of each word, taken eight bytes at a time."""
+        starts, lengths = self.starts, self.ends - self.starts
+        hashes = scramble(self.leading_bytes(starts, lengths) + lengths.view(np.uint64) * _ODD)
         longer = np.flatnonzero(lengths > 8)
         for offset in range(8, _LONG_WORD_BYTES, 8):
             left = lengths[longer] - offset
-            following = eights[starts[longer] + offset] & _FIRST_BYTES.take(left, mode="clip")
-            hashes[longer] = scramble(hashes[longer] ^ following)
+            hashes[longer] = scramble(hashes[longer] ^ self.leading_bytes(starts[longer] + offset, left))
             longer = longer[left > 8]
         for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self._spaced[starts[word] : starts[word] + lengths[word]])
+            hashes[word] = xxhash.xxh3_64_intdigest(self._spaced[starts[word] : self.ends[word]])
         return hashes
 
+    def leading_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The first eight bytes, or all if there are fewer, of each of these ranges as an integer."""
+        eights = np.ndarray(len(self._spaced) - 7, "<u8", self._spaced, strides=(1,))
+        return eights[starts] & _FIRST_BYTES.take(lengths, mode="clip")
+
     def grams(self, size: int) -> np.ndarray:
         """The hash of the ``size`` words from each word on. It has a meaning only where :meth:`fits` is true."""
         return gram_hashes(np.concatenate((self.hashes, np.zeros(size - 1, np.uint64))), size)
