@@ -3,28 +3,27 @@
 A pitch is a word made of its type, its result, whether it was in the zone and whether it went for a hit.
 Words that appear among the same neighbours get similar vectors, from a factorization of their pointwise
 mutual information (Levy and Goldberg, 2014). A player's profile is the recency-weighted mean vector of the
-pitches thrown or faced.
+pitches thrown or faced. Every distinct word has its own vector, and counts and vectors stay distributed tables.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.models.holdout import TRAIN_BEFORE, split_by_date
+from pitchlake.operators.eigenvectors import principal_coordinates
+from pitchlake.operators.partitioning import for_skewed_join
 from pitchlake.operators.recency import decayed_means
 from pitchlake.operators.split_window import SplitWindow
 from pitchlake.plans.baseball import HITS, with_game_date, with_labels
 from pitchlake.schemas import AT_BAT_KEY, PITCH_KEY
 from pitchlake.sources.dataset import Dataset
+from pitchlake.sources.scratch import materialize, materialize_measured
 from pitchlake.sources.warehouse import Warehouse
 
-# Words are hashed into this many slots. It bounds the matrix that is collected and the vectors broadcast.
-_WORD_SLOTS = 1024
 _VECTORS = "word_vectors"
 
 
@@ -33,8 +32,9 @@ def pitch_words(data: Dataset) -> DataFrame:
     labelled = with_labels(
         data.pitches, data.code_labels, kind="pitch_type_id", result="play_description_id", event="play_event_id"
     )
-    word = F.hash("kind", "result", F.col("zone").between(1, 9), F.col("event").isin(*HITS).eqNullSafe(True))
-    return labelled.select(*PITCH_KEY, "pitcher", "batter", F.pmod(word, _WORD_SLOTS).alias("word"))
+    is_hit = F.col("event").isin(*HITS).eqNullSafe(True)
+    word = F.struct("kind", "result", F.col("zone").between(1, 9).alias("in_zone"), is_hit.alias("is_hit"))
+    return labelled.select(*PITCH_KEY, "pitcher", "batter", word.alias("word"))
 
 
 def word_pairs(words: DataFrame) -> DataFrame:
@@ -45,24 +45,37 @@ def word_pairs(words: DataFrame) -> DataFrame:
 
 
 def fit(pairs: DataFrame, dimensions: int, model: Warehouse) -> None:
-    """Count which words follow which, and publish a vector per word as a new version of the model."""
-    together = np.zeros((_WORD_SLOTS, _WORD_SLOTS))
-    for previous, word, count in pairs.groupBy("previous", "word").count().collect():
-        together[previous, word] = count
-
-    names = [f"profile_{number}" for number in range(1, dimensions + 1)]
-    vectors = pd.DataFrame(_word_vectors(together + together.T, dimensions), columns=names)
-    model.replace(_VECTORS, pairs.sparkSession.createDataFrame(vectors.reset_index(names="word")).coalesce(1))
+    """Publish a vector per word: the principal components of its positive mutual information with the others.
+
+    Words weigh as much as they occur, so the average pitch lies at zero.
+    """
+    both_ways = pairs.selectExpr("stack(2, previous, word, word, previous) AS (row, column)")
+    together, size = materialize_measured(both_ways.groupBy("row", "column").count(), F.expr("sum(count) AS pairs"))
+    share = F.col("count") / (size["pairs"] or 1)
+    roots = for_skewed_join(together.groupBy("row").agg(F.sqrt(F.sum(share)).alias("root")))
+
+    expected_root = F.col("root") * F.col("other_root")
+    information = F.greatest(F.log(share / expected_root**2), F.lit(0))
+    entries = together.join(roots, "row").join(roots.toDF("column", "other_root"), "column")
+    entries = entries.select("row", "column", (information * expected_root).alias("value"), F.expr("root AS excluded"))
+
+    coordinates = principal_coordinates(materialize(entries), dimensions).join(roots, "row")
+    traits = (f"axis_{number} / root AS profile_{number}" for number in range(1, dimensions + 1))
+    model.replace(_VECTORS, coordinates.selectExpr("row AS word", *traits))
     model.publish()
 
 
 def score(words: DataFrame, games: DataFrame, model: Warehouse, decay: float) -> DataFrame:
-    """Each player's profile going into each of their games, where a game counts ``decay`` times the next."""
+    """Each player's profile going into each of their games, where a game counts ``decay`` times the next.
+
+    A word that the model has never seen counts as the average pitch.
+    """
     vectors = model.read(_VECTORS)
     traits = vectors.columns[1:]
     player = ["player_role", "player_id"]
     per_game = (
-        words.join(F.broadcast(vectors), "word")
+        words.join(vectors, "word", "left")
+        .fillna(0.0, traits)
         .selectExpr("stack(2, 'batter', batter, 'pitcher', pitcher) AS (player_role, player_id)", "game_id", *traits)
         .groupBy(*player, "game_id")
         .agg(F.expr("count(*) AS pitches"), F.lit(1).alias("games"), *(F.sum(name).alias(name) for name in traits))
@@ -92,23 +105,3 @@ def learned_player_profiles(
     model = Warehouse(spark, model_dir)
     fit(training, dimensions, model)
     return score(words, data.games, model.reopened(), decay)
-
-
-def _word_vectors(together: np.ndarray, dimensions: int) -> np.ndarray:
-    """The principal components of each word's positive mutual information with the other words.
-
-    Words weigh as much as they occur, so the average pitch lies at zero. So does a word that was never seen.
-    """
-    vectors = np.zeros((len(together), dimensions))
-    seen = together.any(axis=1)
-    if not seen.any():
-        return vectors
-    joint = together[np.ix_(seen, seen)] / together.sum()
-    share = joint.sum(axis=1)
-    information = np.log(np.maximum(joint / np.outer(share, share), 1)) * np.sqrt(share)
-    centered = information - share @ information
-    axes = np.linalg.svd(centered * np.sqrt(share)[:, None])[2][:dimensions]
-    # An axis has no natural sign. Fixing one keeps refits comparable.
-    axes *= np.sign(axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)])[:, None]
-    vectors[seen, : len(axes)] = centered @ axes.T
-    return vectors

@@ -178,3 +178,16 @@ def test_profiles_tell_what_a_pitcher_will_throw_in_later_seasons(spark, sample_
     weights = np.linalg.lstsq(inputs[early], outings.fastballs[early])[0]
     errors = outings.fastballs[~early] - inputs[~early] @ weights
     assert (errors**2).mean() <= 0.7 * outings.fastballs[~early].var()
+
+
+def test_every_word_of_a_large_vocabulary_gets_its_own_vector(spark):
+    random = np.random.default_rng(0)
+    previous = random.integers(1500, size=60_000)
+    following = 2 * random.integers(750, size=len(previous)) + previous % 2
+    model = Warehouse(spark)
+    profiles.fit(spark.createDataFrame(pd.DataFrame({"previous": previous, "word": following})), 3, model)
+
+    vectors = model.read("word_vectors").toPandas().set_index("word")
+    assert len(vectors.drop_duplicates()) == 1500
+    # Even and odd words never meet, which is the one thing to learn here.
+    assert abs(np.corrcoef(vectors.profile_1, vectors.index % 2)[0, 1]) > 0.99
