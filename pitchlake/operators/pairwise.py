@@ -4,16 +4,23 @@ The ratings minimize ``sum(loss(rating[a] - rating[b])) + penalty / 2 * sum(rati
 loss. The method is conjugate gradients with a diagonal preconditioner and Newton step lengths (Daniel,
 1967). An iteration is one Spark query that joins the ratings to the pairs, sums per competitor and writes
 the result; only a handful of totals come back from it.
+
+The pairs are shuffled once, into the cells of a grid with a row for each ``a`` and a column for each ``b``. After
+that a rating travels to the few cells that need it, and even a competitor in a third of all pairs is spread out.
 """
 
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.session import changed_settings
 from pitchlake.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -35,6 +42,40 @@ class PairLoss:
     max_move: float = float("inf")
 
 
+@dataclass(frozen=True)
+class PairGrid:
+    """Cached pairs that are partitioned by ``cell``. See :func:`pair_grid`."""
+
+    pairs: DataFrame
+    partitions: int
+
+    def with_ratings(self, state: DataFrame) -> DataFrame:
+        """Give both ends of each pair their values from rows of competitor, rating, direction and ``cells``."""
+        sent = state.withColumn("cells", F.explode("cells")).repartition(self.partitions, "cells").hint("shuffle_hash")
+        rated = self.pairs
+        for end in "ab":
+            rated = rated.join(sent.toDF(end, f"rating_{end}", f"direction_{end}", "cell"), ["cell", end])
+        return rated
+
+
+@contextmanager
+def pair_grid(pairs: DataFrame) -> Iterator[PairGrid]:
+    """The pairs in their cells, cached until the block ends. A lost executor's cells are computed again."""
+    spark = pairs.sparkSession
+    partitions = max(pairs.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    side = 2 * math.isqrt(partitions) + 1
+    cell = F.expr(f"pmod(xxhash64(a), {side}) * {side} + pmod(xxhash64(b), {side})")
+    # Without this, Spark would shuffle again for a join on the cell and a competitor.
+    with changed_settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        placed = pairs.withColumn("cell", cell).repartition(partitions, "cell").persist()
+        try:
+            # Only a filled cache tells the planner how it is partitioned.
+            placed.count()
+            yield PairGrid(placed, partitions)
+        finally:
+            placed.unpersist()
+
+
 def fit_ratings(
     pairs: DataFrame, loss: PairLoss, penalty: float, *, tolerance: float = 1e-10, max_iterations: int = 500
 ) -> DataFrame:
@@ -50,6 +91,7 @@ def fit_ratings(
         F.expr(f"sum(slope) + {penalty} * max(rating) AS gradient"),
         F.expr(f"sum(curvature) + {penalty} AS curvature"),
         F.expr(f"sum(response) + {penalty} * max(direction) AS response"),
+        F.expr("collect_set(cell) AS cells"),
     ]
     measures = [
         F.expr("nvl(max(abs(gradient / curvature)) / greatest(max(abs(rating)), 1), 0) AS error"),
@@ -59,18 +101,16 @@ def fit_ratings(
         F.expr("sum(response * gradient / curvature) AS overlap"),
         F.expr("sum(response * response / curvature) AS overlap_per_step"),
     ]
-    rated = pairs.selectExpr("*", *(f"0D AS {name}_{end}" for name in ("rating", "direction") for end in "ab"))
-    for iteration in range(max_iterations):
-        state, totals = materialize_measured(
-            _pair_ends(rated, loss).groupBy("competitor").agg(*per_competitor), *measures
-        )
-        if totals["error"] <= tolerance:
-            log.info("ratings converged after %d iterations", iteration)
-            return state.select("competitor", "rating")
-        moved = _advance(state, totals, loss.max_move)
-        rated = pairs
-        for end in "ab":
-            rated = rated.join(moved.toDF(end, f"rating_{end}", f"direction_{end}"), end)
+    with pair_grid(pairs) as grid:
+        rated = grid.pairs.selectExpr("*", *(f"0D AS {name}_{end}" for name in ("rating", "direction") for end in "ab"))
+        for iteration in range(max_iterations):
+            state, totals = materialize_measured(
+                _pair_ends(rated, loss).groupBy("competitor").agg(*per_competitor), *measures
+            )
+            if totals["error"] <= tolerance:
+                log.info("ratings converged after %d iterations", iteration)
+                return state.select("competitor", "rating")
+            rated = grid.with_ratings(_advance(state, totals, loss.max_move))
     raise NotConvergedError(f"ratings did not settle within {tolerance} in {max_iterations} iterations")
 
 
@@ -87,7 +127,7 @@ def _pair_ends(rated: DataFrame, loss: PairLoss) -> DataFrame:
     return (
         rated.selectExpr("*", "rating_a - rating_b AS margin")
         .selectExpr("*", f"{loss.slope} AS slope", f"{loss.curvature} AS curvature")
-        .selectExpr(f"inline(array({', '.join(ends)}))")
+        .selectExpr("cell", f"inline(array({', '.join(ends)}))")
     )
 
 
@@ -105,4 +145,5 @@ def _advance(state: DataFrame, totals: dict[str, float], max_move: float) -> Dat
         "competitor",
         f"rating + {step}D * direction",
         f"{momentum}D * direction - (gradient + {step}D * response) / curvature",
+        "cells",
     )
