@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.functions.text import read_integer
+from pitchlake.functions.text import read_code, read_integer
 from pitchlake.operators.keyed import first_per_key, update_from
 from pitchlake.plans.loads.checked import overwrite
 from pitchlake.plans.loads.dimensions import DEFAULT_TIME_ZONE
@@ -13,18 +13,24 @@ from pitchlake.schemas import GAMES, TEAMS
 from pitchlake.sources import documents
 from pitchlake.sources.dataset import Dataset
 
-# Hours from UTC during the season, which is played on daylight time.
-_PACIFIC_OFFSET, _EASTERN_OFFSET = -7, -4
+# The zones in the order of their codes: the first letter of their abbreviations and their standard hours from UTC.
+_ZONES = (("P", -8), ("M", -7), ("C", -6), ("E", -5))
+# An offset alone is ambiguous: -7 is Pacific daylight time and Mountain standard time. So is a name such as CST.
+_ZONE_CODES = {
+    f"{letter}{season}T {offset + shift}": code
+    for code, (letter, offset) in enumerate(_ZONES)
+    for season, shift in (("S", 0), ("D", 1))
+}
 
 
 def hosting_zones(games: DataFrame, game_docs: DataFrame) -> DataFrame:
     """Each host's most frequent ``time_zone``, the western one on a tie. Games abroad do not count."""
-    offsets = documents.game_data(game_docs, documents.VENUE).select(
-        "game_id", read_integer("venue.timeZone.offset").alias("utc_offset")
+    clocks = documents.game_data(game_docs, documents.VENUE).select(
+        "game_id", F.concat_ws(" ", "venue.timeZone.tz", read_integer("venue.timeZone.offset")).alias("clock")
     )
     hosted = (
-        games.join(offsets.filter(F.col("utc_offset").between(_PACIFIC_OFFSET, _EASTERN_OFFSET)), "game_id")
-        .groupBy(F.expr("home_team_id AS team_id"), (F.col("utc_offset") - _PACIFIC_OFFSET).alias("time_zone"))
+        games.join(clocks.select("game_id", read_code("clock", _ZONE_CODES).alias("time_zone")).dropna(), "game_id")
+        .groupBy(F.expr("home_team_id AS team_id"), "time_zone")
         .count()
     )
     return first_per_key(hosted, TEAMS.key, [-F.col("count"), "time_zone"]).drop("count")
