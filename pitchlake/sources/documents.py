@@ -46,8 +46,9 @@ def parse_documents(docs: DataFrame, *sections: str) -> DataFrame:
     # Behind a generator the body is parsed once, however many filters are later put on its fields.
     parsed = docs.select("*", F.inline(F.array(_parse_to_end(document))))
     # A misfit has either broken syntax or a section of another shape. Only those are read a second time.
-    sound_syntax = _parse_to_end() == F.expr("struct(true AS _reached_end, string(NULL) AS _misfit)")
-    is_json = F.when(F.isnull("_misfit"), F.col("_reached_end")).otherwise(sound_syntax)
+    is_json = F.when(F.isnull("_misfit"), F.col("_end")).otherwise(_end_if_sound()) == F.xxhash64("body")
+    # Text such as {},"more":1 parses inside the wrapper, but gives it a third key.
+    is_json &= F.size(F.json_object_keys(_wrapped())) == 2
     return parsed.withColumn("is_json", is_json.eqNullSafe(True)).selectExpr(
         *docs.columns, "is_json", "if(is_json, _document.gameData, NULL) AS game_data"
     )
@@ -84,7 +85,14 @@ def roster_entries(rosters: DataFrame) -> DataFrame:
     )
 
 
+def _wrapped() -> Column:
+    """Spark stops after the first JSON value. Reaching a marker that no body can forge shows that it read all."""
+    return F.concat(F.lit('{"_document":'), "body", F.lit(',"_end":'), F.xxhash64("body").cast("string"), F.lit("}"))
+
+
 def _parse_to_end(*fields: str) -> Column:
-    """Spark stops after the first JSON value. A marker behind the body shows that nothing else follows it."""
-    wrapped = F.concat(F.lit('{"_document":'), "body", F.lit(',"_reached_end":true}'))
-    return F.from_json(wrapped, ", ".join([*fields, "_reached_end boolean", "_misfit string"]), _STRICT)
+    return F.from_json(_wrapped(), ", ".join([*fields, "_end bigint", "_misfit string"]), _STRICT)
+
+
+def _end_if_sound() -> Column:
+    return F.transform(F.array(_parse_to_end()), lambda found: F.when(found["_misfit"].isNull(), found["_end"]))[0]

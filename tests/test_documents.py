@@ -35,7 +35,8 @@ def test_a_document_is_valid_exactly_when_a_strict_parser_says_so(spark):
         for dropped in (0, 1)
         for stray in ("", *'{}[],:"\\x0 \n')
     }
-    bodies = sorted(cut_off | altered)
+    endings = (',"k":1', ',"liveData":{}', ',"_document":{}', ',"_end":1}', " {}")
+    bodies = sorted(cut_off | altered | {_WHOLE + ending for ending in endings})
     docs = spark.createDataFrame(enumerate(bodies), "game_id bigint, body string")
     parsed = documents.parse_rosters(docs, documents.PLAYER, documents.WEATHER)
     found = tuples(parsed, "game_id", "is_json", "game_data.weather.condition")
