@@ -15,11 +15,10 @@ from pitchlake.sources.scratch import scratch_path
 
 
 def backfill_days(feed: DataFrame, folder: str, after: date, through: date) -> None:
-    """Write the feed's rows of each day in ``(after, through]``. Days without rows are skipped."""
+    """Write the feed's rows of each day in ``(after, through]``. A day without rows ends up without a file."""
     # ISO dates sort as text, so this comparison reaches the scan and skips the other days' row groups.
     in_range = (feed.game_date > after.isoformat()) & (feed.game_date <= through.isoformat())
-    dated = feed.filter(in_range).withColumn("day", read_date("game_date"))
-    write_daily_csv(dated.filter("day IS NOT NULL"), folder)
+    write_daily_csv(feed.filter(in_range).withColumn("day", read_date("game_date")), folder, after, through)
 
 
 def backfill_manifest(spark: SparkSession, folder: str, after: date, through: date) -> DataFrame:
@@ -41,14 +40,16 @@ def daily_backfill_to_csv(
     folder: str | None = None,
     after: date = date(2008, 3, 24),
     through: date = date(2023, 11, 25),
-    redo_last_year: bool = True,
+    redo_last_year: bool | None = None,
 ) -> DataFrame:
     """Write one headed CSV file per day that has pitches, and return a manifest of the whole range.
 
-    The feed keeps correcting its current season while a long backfill runs, so the days of the last year
-    are written once more at the end. Writing a day again replaces its file and touches no other day.
+    The feed keeps correcting its current season while a long backfill runs. ``redo_last_year`` writes the days
+    of the last year once more at the end, as a trial run does anyway. Writing a day again touches no other day.
     """
     data = Dataset(spark, data_dir)
+    if redo_last_year is None:
+        redo_last_year = folder is None
     folder = folder or scratch_path(spark, "daily")
     backfill_days(data.raw_pitches, folder, after, through)
     if redo_last_year:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections import Counter
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchlake.schemas import TableSpec
+from pitchlake.sources.folders import Folder
 
 _DIALECT = {
     "header": "true",
@@ -26,8 +30,8 @@ READ_OPTIONS = {
     "pathGlobFilter": "*.csv",
 }
 
-# About 2 GB of pitches. A file with quoted line breaks cannot be split, so one task has to read all of it.
-MAX_ROWS_PER_FILE = 5_000_000
+# Where the files of replaced days are kept. Spark's readers skip a folder whose name begins with an underscore.
+SUPERSEDED = "_superseded"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -40,26 +44,65 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.ddl).options(**READ_OPTIONS).csv(path)
 
 
-def write_daily_csv(rows: DataFrame, folder: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
-    """Write one file per value of the date column ``day``, under ``day=<date>/``.
+def read_csv_by_name(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """:func:`read_csv` for files whose common header has the declared columns in any order, and perhaps others."""
+    header = spark.read.options(**READ_OPTIONS).csv(path).columns
+    if lacking := [name for name in spec.columns if name not in header]:
+        raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
+    as_written = TableSpec(spec.name, {name: spec.columns.get(name, "string") for name in header})
+    return read_csv(spark, path, as_written).select(*spec.columns)
+
+
+def write_daily_csv(rows: DataFrame, folder: str, after: date, through: date) -> None:
+    """Replace the days in ``(after, through]`` by one file each under ``day=<date>/``, going by the column ``day``.
 
-    Days that have rows are replaced and all others are left alone. Only a day with more than
-    ``max_rows_per_file`` rows is shared among several tasks, each of which writes a headed file.
+    A day without rows ends up without a file. Whatever these days held before is kept under ``_superseded``.
+    A large day is rendered by many tasks, and its parts are then only copied, byte for byte, into one file.
     """
-    files_per_day = rows.groupBy("day").agg(F.ceil(F.count("*") / max_rows_per_file).alias("_files"))
-    # One row per calendar day is small enough to broadcast.
-    sized = rows.withColumn("_origin", F.spark_partition_id()).join(F.broadcast(files_per_day), "day")
-    # Opening a file costs more than its bytes suggest, so the task count is fixed and will not be merged down.
-    writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        sized.repartition(writers, "day", F.expr("_origin % _files"))
-        .drop("_origin", "_files")
-        .write.options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic")
-        .partitionBy("day")
-        .csv(folder, mode="overwrite")
-    )
+    spark, target = rows.sparkSession, Folder(rows.sparkSession, folder)
+    with target.short_lived_child("_unfinished") as unfinished:
+        fresh = Folder(spark, f"{unfinished}/days")
+        covered = rows.filter((rows.day > after) & (rows.day <= through)).hint("rebalance", "day")
+        covered.write.options(**WRITE_OPTIONS).partitionBy("day").csv(fresh.uri)
+        written = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(fresh.uri).inputFiles()
+        parts = Counter(path.split("/")[-2] for path in written)
+        _join_parts(spark, fresh, [day for day, count in parts.items() if count > 1])
+
+        archive = Folder(spark, f"{target.uri}/{SUPERSEDED}/{uuid.uuid4().hex}")
+        for day in target.names("day=*"):
+            if f"day={after}" < day <= f"day={through}":
+                archive.create()
+                target.move(day, archive, day)
+        for day in parts:
+            fresh.move(day if parts[day] == 1 else f"{day}.joined", target, day)
 
 
 def read_daily_csv(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """The rows that :func:`write_daily_csv` wrote, with their ``day``. Filters on it skip whole folders."""
     return spark.read.schema(f"{spec.ddl}, day date").options(**READ_OPTIONS).csv(folder)
+
+
+def _join_parts(spark: SparkSession, folder: Folder, days: list[str]) -> None:
+    """On the executors, copy the headed files of each of these days into one under ``<day>.joined/``."""
+    uri = folder.arrow_uri
+
+    def join(day):
+        from shutil import copyfileobj
+
+        from pyarrow.fs import FileSelector, FileSystem
+
+        file_system, path = FileSystem.from_uri(f"{uri}/{day.name}")
+        parts = sorted(entry.path for entry in file_system.get_file_info(FileSelector(path)))
+        file_system.create_dir(f"{path}.joined")
+        with file_system.open_output_stream(f"{path}.joined/{day.file_name}") as joined:
+            for number, part in enumerate(part for part in parts if part.endswith(".csv")):
+                with file_system.open_input_stream(part) as stream:
+                    while number and stream.read(1) not in (b"\n", b""):
+                        pass
+                    copyfileobj(stream, joined)
+
+    if not days:
+        return
+    file_name = f"part-{uuid.uuid4().hex}.csv"
+    tasks = spark.createDataFrame([(day, file_name) for day in days], "name string, file_name string")
+    tasks.repartition(len(days)).foreach(join)

@@ -6,8 +6,9 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -20,6 +21,11 @@ class Folder:
         self._root = self._files.makeQualified(given)
         self.uri: str = self._root.toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address by which a task reaches the folder through PyArrow."""
+        return quote(self.uri.replace("s3a://", "s3://", 1), safe=":/@")
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._root)
@@ -48,6 +54,10 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._child(name))
 
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the entries that match a glob, including those that Spark's readers hide."""
+        return sorted(status.getPath().getName() for status in self._files.globStatus(self._child(pattern)) or ())
+
     def fingerprint(self) -> str:
         """A short text that changes when files are added, removed or resized."""
         contents = self._files.getContentSummary(self._root)
@@ -80,3 +90,23 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_of(self._root, name)
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write rows of a trusted file name and its bytes into ``folder``, from the executors.
+
+    A retried task writes the same bytes to the same names.
+    """
+    target = Folder(files.sparkSession, folder)
+    target.create()
+    uri = target.arrow_uri
+
+    def write(rows):
+        from pyarrow.fs import FileSystem
+
+        file_system, path = FileSystem.from_uri(uri)
+        for name, content in rows:
+            with file_system.open_output_stream(f"{path}/{name}", compression=None) as stream:
+                stream.write(content)
+
+    files.foreachPartition(write)

@@ -7,13 +7,15 @@ scan and no shuffle, however many layouts there are.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.sources.folders import Folder
+from pitchlake.sources.folders import Folder, write_files
+
+log = logging.getLogger(__name__)
 
 # A field is an optional quoted part, then anything up to the next comma or line end.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -22,7 +24,12 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``file_name`` and ``content`` of the non-empty files in ``folder`` whose name matches the glob."""
+    """``file_name`` and ``content`` of the non-empty files in ``folder`` whose name matches the glob.
+
+    Spark cannot read a file whose name begins with ``_`` or ``.``, so such files are reported in the log.
+    """
+    if hidden := Folder(spark, folder).names(f"[_.]{pattern}"):
+        log.warning("%d files in %s are not read until they are renamed: %s", len(hidden), folder, hidden[:20])
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
     return files.selectExpr("_metadata.file_name", "value AS content")
 
@@ -31,22 +38,10 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     """Write an archive table of ``file_name`` and ``content`` into ``folder``, from the executors.
 
     Names are data, so they are not trusted as paths: each becomes a digest followed by the harmless
-    characters of its end. A retried task writes the same bytes to the same names.
+    characters of its end.
     """
-    target = Folder(files.sparkSession, folder)
-    target.create()
-    uri = quote(target.uri.replace("s3a://", "s3://", 1), safe=":/@")
-
-    def write(rows):
-        from pyarrow.fs import FileSystem
-
-        file_system, path = FileSystem.from_uri(uri)
-        for name, content in rows:
-            with file_system.open_output_stream(f"{path}/{name}", compression=None) as stream:
-                stream.write(content)
-
     safe_name = r"concat(sha2(file_name, 224), '-', regexp_replace(right(file_name, 100), r'[^\w.-]', '_'))"
-    files.selectExpr(safe_name, "binary(content)").foreachPartition(write)
+    write_files(files.selectExpr(safe_name, "binary(content)"), folder)
 
 
 def with_records(files: DataFrame) -> DataFrame:
