@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -37,6 +37,15 @@ class TableSpec:
         """Select the declared columns, in the declared order and with the declared types."""
         return rows.selectExpr(*(f"cast(`{name}` AS {kind}) `{name}`" for name, kind in self.columns.items()))
 
+    def only(self, names: Sequence[str]) -> TableSpec:
+        """The same table with just those of its columns that are named, and their constraints."""
+        return replace(
+            self,
+            columns={name: kind for name, kind in self.columns.items() if name in names},
+            required=tuple(name for name in self.required if name in names),
+            foreign_keys={name: parent for name, parent in self.foreign_keys.items() if name in names},
+        )
+
 
 def columns(declaration: str) -> dict[str, str]:
     """Names and types from text such as ``game_id bigint, game_date date``."""
@@ -73,6 +82,14 @@ GAMES = TableSpec(
     foreign_keys={"home_team_id": TEAMS, "away_team_id": TEAMS},
 )
 
+# The games with what they take from their pitches. A stored table may have both of these columns, one or neither.
+CLASSIFIED_GAMES = replace(
+    GAMES,
+    columns={**GAMES.columns, "game_type_id": "bigint", "is_valid": "boolean"},
+    required=(*GAMES.required, "is_valid"),
+    foreign_keys={**GAMES.foreign_keys, "game_type_id": CODE_LABELS},
+)
+
 AT_BAT_KEY = ("game_id", "at_bat_number")
 PITCH_KEY = (*AT_BAT_KEY, "pitch_number")
 
@@ -186,6 +203,8 @@ RAW_PITCHES = TableSpec(
     "raw_pitches", dict.fromkeys((*STAGED_AS.values(), *_DIMENSION_FIELDS, *_UNFILLED_FIELDS), "string")
 )
 
+NEXT_RAW_PITCHES = replace(RAW_PITCHES, name="raw_pitches_next")
+
 # Staging as the folder loader fills it: each row also says which run appended it.
 LOADED_PITCHES = TableSpec(RAW_PITCHES.name, {**RAW_PITCHES.columns, "load_run": "int"})
 
@@ -195,6 +214,8 @@ NAME_STAGING = TableSpec("name_staging", columns("player_id bigint, player_name
 
 GAME_DOCS = TableSpec("game_docs", columns("game_id bigint, body string"), key=("game_id",))
 
+LOADED_DOCS = replace(GAME_DOCS, columns={**GAME_DOCS.columns, "load_run": "int"})
+
 BALLPARKS = TableSpec(
     "ballparks",
     columns("abbrev string, venue string, team string, lat double, long double"),

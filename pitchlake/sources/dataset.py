@@ -1,21 +1,27 @@
 """The tables that jobs read: one Parquet file or folder called ``<table>.parquet`` each.
 
 The same folder may also hold a warehouse. Its published tables then take the place of the files, so that
-audits, features and models see what the loads have added.
+audits, features and models see what the loads have added. A table that a folder loader appends to has a small
+warehouse of its own under ``landed/``, so that the loader and the loads never write to the same one.
 """
 
 from __future__ import annotations
 
+import os
+import re
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlake import schemas
 from pitchlake.schemas import RENAMED_BY_REPAIR, TableSpec
 from pitchlake.sources.folders import Folder
 from pitchlake.sources.warehouse import Warehouse
 
+_LANDED_TABLES = {spec.name: spec for spec in (schemas.RAW_PITCHES, schemas.GAME_DOCS)}
+
 
 def _table(spec: TableSpec) -> property:
     return property(lambda self: self.read(spec), doc=f"A new scan of ``{spec.name}``.")
@@ -32,19 +38,39 @@ class Dataset:
         """Where the table's own files are, whether or not a warehouse has taken it over."""
         return f"{self.folder}/{spec.name}.parquet"
 
+    def has(self, spec: TableSpec) -> bool:
+        """Whether the table exists here, as files or in a warehouse."""
+        return bool(self._holder(spec) or self.own_files(spec))
+
     def as_stored(self, spec: TableSpec) -> DataFrame:
         """The table with whatever columns the loads have added, dropped or renamed."""
         schema, folders = self._location(spec)
         return self.spark.read.schema(schema).parquet(*folders)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The table with exactly its declared columns. Those that a repair has dropped are null."""
+        """The table with its declared columns. One that a repair has dropped is absent, so using it is an error."""
         rows = self.as_stored(spec)
-        if spec.name not in self._published:
+        if self._holder(spec) is None:
             return rows
         rows = rows.withColumnsRenamed({new: old for old, new in RENAMED_BY_REPAIR.items() if old in spec.columns})
-        dropped = (f"NULL AS {name}" for name in spec.columns if name not in rows.columns)
-        return spec.conform(rows.selectExpr("*", *dropped))
+        return spec.only(rows.columns).conform(rows)
+
+    def fingerprint(self, spec: TableSpec) -> str:
+        """A short text that changes when the table gets new files."""
+        return Folder(self.spark, self.arrivals(spec)[-1]).fingerprint()
+
+    def landed_root(self, spec: TableSpec) -> str:
+        """Where a folder loader publishes its appends to the table."""
+        return f"{self.folder}/landed/{spec.name}"
+
+    def own_files(self, spec: TableSpec) -> list[str]:
+        """The table's :meth:`path`, or nothing if it has never had files there."""
+        return [self.path(spec)] if Folder(self.spark, self.folder).has(f"{spec.name}.parquet") else []
+
+    def arrivals(self, spec: TableSpec) -> list[str]:
+        """The files and folders that between them hold each row of the table once, as it first came."""
+        holder = self._holder(spec)
+        return holder.arrivals(spec.name) if holder else [self.path(spec)]
 
     def open_warehouse(self, root: str | None, *specs: TableSpec) -> Warehouse:
         """The warehouse at ``root``. Those of the given tables that it lacks start from the ones here."""
@@ -54,12 +80,11 @@ class Dataset:
         return warehouse
 
     def stream(self, spec: TableSpec, **options: str) -> DataFrame:
-        """The table as a stream that delivers each of its files once, including those that arrive later."""
-        path = self.path(spec)
-        if not Folder(self.spark, path).is_folder():
-            # A file stream refuses the path of a single file, but takes a glob that matches just that path.
-            path = f"{self.folder}/{spec.name}[.]parquet"
-        return self.spark.readStream.schema(spec.ddl).options(**options).parquet(path)
+        """A stream that delivers each file of the table's :meth:`arrivals` once, also those that join them later."""
+        renamed = {old: new for old, new in RENAMED_BY_REPAIR.items() if spec is schemas.PITCHES}
+        both_layouts = ", ".join([spec.ddl, *(f"{new} {spec.columns[old]}" for old, new in renamed.items())])
+        rows = self.spark.readStream.schema(both_layouts).options(**options).parquet(_glob_of(self.arrivals(spec)))
+        return spec.conform(rows.withColumns({old: F.coalesce(old, new) for old, new in renamed.items()}))
 
     pitches = _table(schemas.PITCHES)
     raw_pitches = _table(schemas.RAW_PITCHES)
@@ -78,7 +103,22 @@ class Dataset:
     def _published(self) -> Warehouse:
         return Warehouse(self.spark, self.folder)
 
+    @cached_property
+    def _landed(self) -> dict[str, Warehouse]:
+        return {name: Warehouse(self.spark, self.landed_root(spec)) for name, spec in _LANDED_TABLES.items()}
+
+    def _holder(self, spec: TableSpec) -> Warehouse | None:
+        """The warehouse that has taken the table over, if any."""
+        warehouse = self._landed[spec.name] if spec.name in _LANDED_TABLES else self._published
+        return warehouse if spec.name in warehouse else None
+
     def _location(self, spec: TableSpec) -> tuple[str, list[str]]:
-        if spec.name in self._published:
-            return self._published.schema(spec.name), self._published.folders(spec.name)
-        return spec.ddl, [self.path(spec)]
+        holder = self._holder(spec)
+        return (holder.schema(spec.name), holder.folders(spec.name)) if holder else (spec.ddl, [self.path(spec)])
+
+
+def _glob_of(paths: list[str]) -> str:
+    """A file stream takes a single path, and not that of a file. It does take a glob that matches just these."""
+    escaped = [re.sub(r"([\\*?\[\]{},])", r"\\\1", path) for path in paths]
+    parent = os.path.commonprefix(escaped).rpartition("/")[0]
+    return f"{parent}/{{{','.join(path[len(parent) + 1 :] for path in escaped)}}}"

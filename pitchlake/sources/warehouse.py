@@ -49,7 +49,11 @@ class Warehouse:
     def adopt(self, name: str, schema: str, folders: Sequence[str]) -> None:
         """Let a table that is not here yet begin with the Parquet in ``folders``, without copying it."""
         if name not in self:
-            self._tables[name] = {"schema": schema, "folders": [Folder(self.spark, path).uri for path in folders]}
+            self.point_at(name, schema, folders)
+
+    def point_at(self, name: str, schema: str, folders: Sequence[str]) -> None:
+        """Make the Parquet in ``folders`` the whole of a table, without copying it."""
+        self._tables[name] = {"schema": schema, "folders": [Folder(self.spark, path).uri for path in folders]}
 
     def start_empty(self, *specs: TableSpec) -> Warehouse:
         """Declare the tables that are not here yet."""
@@ -65,6 +69,11 @@ class Warehouse:
         """The folders that make up the table, oldest first."""
         return list(self._tables[name]["folders"])
 
+    def arrivals(self, name: str) -> list[str]:
+        """The folders in which the table's rows first came, before any :meth:`rewrite`."""
+        folders = self.folders(name)
+        return [*self._tables[name].get("rewritten_from", folders[:1]), *folders[1:]]
+
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned frame."""
         return self.spark.read.schema(self.schema(name)).parquet(*self.folders(name))
@@ -86,6 +95,12 @@ class Warehouse:
         self._tables[name] = {"schema": written.schema.toDDL(), "folders": [folder]}
         return written
 
+    def rewrite(self, name: str, rows: DataFrame, check: Check | None = None) -> None:
+        """:meth:`replace` a table by another form of the same rows, which streams must not take for new ones."""
+        arrivals = self.arrivals(name)
+        self.replace(name, rows, check)
+        self._tables[name]["rewritten_from"] = arrivals
+
     def merge_last(self, name: str, count: int) -> None:
         """Rewrite a table's last ``count`` appends as one, so that many small ones do not slow down readers."""
         folders = self.folders(name)

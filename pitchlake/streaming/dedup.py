@@ -21,5 +21,7 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     def is_first_in_chunk(key: pd.Series) -> pd.Series:
         return ~key.duplicated()
 
-    thinned = stream.filter(is_first_in_chunk.asNondeterministic()(F.to_json(F.struct(*keys))))
+    is_digest = [dict(stream.dtypes)[name] for name in keys] == ["binary"]
+    key = F.col(keys[0]) if is_digest else F.to_json(F.struct(*keys))
+    thinned = stream.filter(is_first_in_chunk.asNondeterministic()(key))
     return thinned.dropDuplicates(list(keys))

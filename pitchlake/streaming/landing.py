@@ -1,23 +1,48 @@
-"""The folder loader: every CSV file of pitches that lands in a folder is appended to staging once."""
+"""The folder loaders: every file of pitches and every game document that lands is appended to its table once."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pitchlake.functions.text import MISSING
-from pitchlake.schemas import LOADED_PITCHES, RAW_PITCHES
+from pitchlake.functions.text import MISSING, read_integer
+from pitchlake.operators.keyed import absent_from, first_per_key
+from pitchlake.schemas import LOADED_DOCS, LOADED_PITCHES, RAW_PITCHES, TableSpec
 from pitchlake.sources.csv_files import READ_OPTIONS
 from pitchlake.sources.dataset import Dataset
-from pitchlake.streaming.runner import BATCH_LIMIT, start
+from pitchlake.sources.warehouse import Warehouse
+from pitchlake.streaming.runner import FILE_STREAM_OPTIONS, start
+from pitchlake.streaming.sinks import publish_batches
+
+log = logging.getLogger(__name__)
+
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ID_IN_PATH = r"regexp_extract(path, r'/([^/]*)\.json\z')"
+
+
+def append_to_table(rows: DataFrame, data_dir: str, spec: TableSpec) -> DataStreamWriter:
+    """A sink that adds a stream to a table of the data folder. The table's own files stay part of it, untouched.
+
+    A table with a key takes only the rows whose key is new.
+    """
+
+    def append(warehouse: Warehouse, batch: DataFrame) -> None:
+        warehouse.adopt(spec.name, spec.ddl, Dataset(batch.sparkSession, data_dir).own_files(spec))
+        if spec.key:
+            batch = absent_from(first_per_key(batch, spec.key, ["path"]), warehouse.read(spec.name), spec.key)
+        warehouse.append(spec.name, batch.select(*spec.columns))
+
+    return publish_batches(rows, Dataset(rows.sparkSession, data_dir).landed_root(spec), append)
 
 
 @dataclass(frozen=True)
 class FolderLoader:
-    """Loads ``landing_dir`` into the ``raw_pitches`` table of ``data_dir``, where the batch jobs read it.
+    """Loads ``landing_dir`` into the ``raw_pitches`` table of ``data_dir``, after the rows that it already has.
 
     Subfolders are watched too, so the output of a daily backfill can be loaded as it is. Files must be
     complete when they appear: write them under another name and rename them. With an ``archive_dir``
@@ -36,20 +61,16 @@ class FolderLoader:
         Empty files and files not named ``*.csv`` add nothing. A file with a wrong header or a broken record
         stops the stream before any row of its batch becomes visible; correct it in place and start again.
         """
-        options = {**READ_OPTIONS, **BATCH_LIMIT, "recursiveFileLookup": "true"}
-        # Spark would otherwise skip a file that is more than a week older than the newest one.
-        options["maxFileAge"] = "36500d"
+        options = {**READ_OPTIONS, **FILE_STREAM_OPTIONS}
         if self.archive_dir:
             options.update(cleanSource="archive", sourceArchiveDir=self.archive_dir)
         rows = self.spark.readStream.schema(RAW_PITCHES.ddl).options(**options).csv(self.landing_dir)
-        table = Dataset(self.spark, self.data_dir).path(LOADED_PITCHES)
-        # The Parquet sink logs the files of each batch, and readers follow that log, so a replay adds nothing.
-        writer = rows.withColumn("load_run", F.lit(load_run)).writeStream.format("parquet").option("path", table)
+        writer = append_to_table(rows.withColumn("load_run", F.lit(load_run)), self.data_dir, LOADED_PITCHES)
         return start(writer, self.checkpoint_dir, every)
 
     def staged(self) -> DataFrame:
-        """The staging table, with the ``load_run`` that appended each row."""
-        return Dataset(self.spark, self.data_dir).read(LOADED_PITCHES)
+        """The staging table, with the ``load_run`` that appended each row, or null for a row that was there before."""
+        return _loaded(Dataset(self.spark, self.data_dir), LOADED_PITCHES)
 
     def load_report(self) -> DataFrame:
         """How many rows each run appended for each ``game_date``, with the missing marker for no date."""
@@ -57,6 +78,42 @@ class FolderLoader:
         return dated.groupBy("load_run", "game_date").agg(F.expr("count(*) AS row_count"))
 
 
+@dataclass(frozen=True)
+class DocumentLoader:
+    """Loads the files ``<game id>.json`` of ``landing_dir`` into the ``game_docs`` table of ``data_dir``.
+
+    A file becomes one row with its bytes unchanged, valid JSON or not, and a game keeps its first document. Each
+    path is looked at once, so land a file that came empty in a new subfolder when it has been fetched again.
+    """
+
+    spark: SparkSession
+    landing_dir: str
+    data_dir: str
+    checkpoint_dir: str
+
+    def start(self, load_run: int = 1, every: str | None = None) -> StreamingQuery:
+        """Resume from the checkpoint and load the new files, tagging their rows with ``load_run``."""
+        reader = self.spark.readStream.format("binaryFile").schema(_WHOLE_FILE)
+        files = reader.options(**FILE_STREAM_OPTIONS, pathGlobFilter="*.json").load(self.landing_dir)
+        named = files.withColumn("game_id", read_integer(_ID_IN_PATH, "bigint")).filter("game_id IS NOT NULL")
+        rows = named.filter("length > 0").selectExpr("game_id", "string(content) AS body", "path")
+        writer = append_to_table(rows.withColumn("load_run", F.lit(load_run)), self.data_dir, LOADED_DOCS)
+        return start(writer, self.checkpoint_dir, every)
+
+    def stored(self) -> DataFrame:
+        """The document table, with the ``load_run`` that appended each row."""
+        return _loaded(Dataset(self.spark, self.data_dir), LOADED_DOCS)
+
+    def skipped(self) -> DataFrame:
+        """The ``path`` of each landed file that has given no document, with the ``reason``: ``name`` or ``empty``."""
+        # A scan passes over empty files, so the paths come from the listing behind it.
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.landing_dir)
+        files = self.spark.createDataFrame(pa.table({"path": pa.array(listed.inputFiles(), pa.string())}))
+        files = files.withColumn("game_id", read_integer(_ID_IN_PATH, "bigint"))
+        unloaded = absent_from(files, self.stored(), LOADED_DOCS.key)
+        return unloaded.selectExpr("path", "nvl2(game_id, 'empty', 'name') AS reason")
+
+
 def load_landing_folder(
     spark: SparkSession,
     data_dir: str,
@@ -71,3 +128,29 @@ def load_landing_folder(
     loader = FolderLoader(spark, landing_dir, data_dir, checkpoint_dir, archive_dir)
     loader.start(load_run, every).awaitTermination()
     return loader.load_report()
+
+
+def load_document_folder(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str,
+    checkpoint_dir: str,
+    load_run: int = 1,
+    every: str | None = None,
+) -> DataFrame:
+    """Append the new JSON files of a landing folder to the game documents, and return a receipt per stored document.
+
+    Files that are empty or not named after a game are reported in the log.
+    """
+    loader = DocumentLoader(spark, landing_dir, data_dir, checkpoint_dir)
+    loader.start(load_run, every).awaitTermination()
+    for reason, files, example in loader.skipped().groupBy("reason").agg(F.count("*"), F.min("path")).collect():
+        log.warning("%d files were skipped (%s), such as %s", files, reason, example)
+    return loader.stored().selectExpr(
+        "game_id", "load_run", "bigint(octet_length(body)) AS byte_count", "sha2(body, 256) AS body_sha256"
+    )
+
+
+def _loaded(data: Dataset, spec: TableSpec) -> DataFrame:
+    return data.read(spec) if data.has(spec) else data.spark.createDataFrame([], spec.ddl)

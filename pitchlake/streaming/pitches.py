@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from pitchlake.functions.text import present, read_date, read_integer, row_digest
 from pitchlake.plans.baseball import at_last_pitch, with_labels
 from pitchlake.plans.loads.receipts import staging_receipt
 from pitchlake.schemas import AT_BAT_KEY, PITCH_KEY, PITCHES, RAW_PITCHES, TableSpec, columns
+from pitchlake.sources.dataset import Dataset
 from pitchlake.sources.warehouse import Warehouse
 from pitchlake.streaming.dedup import first_deliveries
 from pitchlake.streaming.runner import StreamRunner
@@ -32,11 +34,6 @@ COMPLETED_AT_BATS = TableSpec(
     columns("game_id bigint, at_bat_number int, pitch_count int, pitch_types string, event string"),
     key=AT_BAT_KEY,
 )
-WAITING_PITCHES = TableSpec(
-    "waiting_pitches",
-    columns("game_id bigint, at_bat_number int, pitch_number int, pitch_type string, play_event_id bigint"),
-    key=PITCH_KEY,
-)
 
 _SCOREBOARD = ("inning", "post_home_score", "post_away_score")
 _BATCHES_PER_MERGE = 256
@@ -68,37 +65,33 @@ def game_states(pitches: DataFrame) -> DataFrame:
     )
 
 
-def assemble_at_bats(warehouse: Warehouse, pitches: DataFrame, code_labels: DataFrame) -> None:
-    """Put a batch of pitches with those still waiting, and append the at-bats that are now complete.
+def newly_completed_at_bats(pitches: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """A stream, for update mode, that gives each at-bat in the one batch that completes it.
 
-    An at-bat ends at its first pitch with an event, and is complete once every pitch up to that one is
-    there. Its pitches then stop waiting, so the state holds unfinished at-bats only.
+    An at-bat ends at its first pitch with an event, and is complete once every pitch up to that one is there. The
+    state is keyed by at-bat, so a batch reads and writes only those that it touches. Each pitch keeps the time of its
+    batch, which tells the batch that completed an at-bat from a later one that brings a repeat or a stray pitch.
     """
-    warehouse.start_empty(WAITING_PITCHES, COMPLETED_AT_BATS)
-    arrived = with_labels(pitches.filter("pitch_number >= 1"), code_labels, pitch_type="pitch_type_id")
-    at_bats = (
-        WAITING_PITCHES.conform(arrived)
-        .unionByName(warehouse.read(WAITING_PITCHES.name))
+    pitch = "struct(pitch_number, arrived, pitch_type, play_event_id)"
+    is_first_delivery = "(one, place) -> NOT one.pitch_number <=> get(deliveries, place - 1).pitch_number"
+    return (
+        with_labels(pitches.filter("pitch_number >= 1"), code_labels, pitch_type="pitch_type_id")
+        .withColumn("arrived", F.current_timestamp())
         .groupBy(*AT_BAT_KEY)
         .agg(
-            F.expr("sort_array(collect_set(struct(pitch_number, pitch_type, play_event_id))) AS pitches"),
+            F.expr(f"sort_array(collect_set({pitch})) AS deliveries"),
             F.expr("min(pitch_number) FILTER (WHERE play_event_id IS NOT NULL) AS ends_at"),
         )
-        .withColumn("is_complete", F.expr("try_element_at(pitches, ends_at).pitch_number = ends_at IS TRUE"))
-    )
-    waiting = at_bats.filter("NOT is_complete").selectExpr(*AT_BAT_KEY, "inline(pitches)")
-    complete = at_bats.filter("is_complete").selectExpr(
-        *AT_BAT_KEY,
-        "ends_at AS pitch_count",
-        "array_join(slice(pitches.pitch_type, 1, ends_at), '-', '?') AS pitch_types",
-        "try_element_at(pitches, ends_at).play_event_id AS play_event_id",
-    )
-    warehouse.replace(WAITING_PITCHES.name, waiting)
-    warehouse.append(
-        COMPLETED_AT_BATS.name, COMPLETED_AT_BATS.conform(with_labels(complete, code_labels, event="play_event_id"))
+        .withColumn("pitches", F.expr(f"slice(filter(deliveries, {is_first_delivery}), 1, ends_at)"))
+        .filter("try_element_at(pitches, ends_at).pitch_number = ends_at")
+        .filter("array_max(pitches.arrived) = array_max(deliveries.arrived)")
+        .selectExpr(
+            *AT_BAT_KEY,
+            "ends_at AS pitch_count",
+            "array_join(pitches.pitch_type, '-', '?') AS pitch_types",
+            "try_element_at(pitches, ends_at).play_event_id AS play_event_id",
+        )
     )
-    if (warehouse.version + 1) % _BATCHES_PER_MERGE == 0:
-        warehouse.merge_last(COMPLETED_AT_BATS.name, _BATCHES_PER_MERGE)
 
 
 def stream_pitch_dedup(
@@ -144,9 +137,15 @@ def stream_completed_at_bats(
     """
     runner = StreamRunner.of(spark, data_dir, work_dir, every)
 
-    def assemble(warehouse: Warehouse, batch: DataFrame) -> None:
-        assemble_at_bats(warehouse, batch, runner.data.code_labels)
+    def append(warehouse: Warehouse, at_bats: DataFrame) -> None:
+        labelled = with_labels(at_bats, Dataset(at_bats.sparkSession, data_dir).code_labels, event="play_event_id")
+        warehouse.append(COMPLETED_AT_BATS.name, COMPLETED_AT_BATS.conform(labelled))
+        if (warehouse.version + 1) % _BATCHES_PER_MERGE == 0:
+            warehouse.merge_last(COMPLETED_AT_BATS.name, _BATCHES_PER_MERGE)
+
+    def sink(pitches: DataFrame) -> DataStreamWriter:
+        completed = newly_completed_at_bats(pitches, Dataset(spark, data_dir).code_labels)
+        return publish_batches(completed, runner.output_dir, append).outputMode("update")
 
-    needed = [*PITCH_KEY, "pitch_type_id", "play_event_id"]
-    runner.run(PITCHES, lambda pitches: publish_batches(pitches, runner.output_dir, assemble), needed)
+    runner.run(PITCHES, sink, [*PITCH_KEY, "pitch_type_id", "play_event_id"])
     return Warehouse(spark, runner.output_dir).start_empty(COMPLETED_AT_BATS).read(COMPLETED_AT_BATS.name)

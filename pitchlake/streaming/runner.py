@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -17,12 +17,16 @@ from pitchlake.sources.scratch import scratch_path
 
 Sink = Callable[[DataFrame], DataStreamWriter]
 
-# A backlog is worked off in batches of this size, so a failure never costs more than one of them.
-BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
+FILE_STREAM_OPTIONS = {
+    # A backlog is worked off in batches of this size, so a failure never costs more than one of them.
+    "maxBytesPerTrigger": str(64 * 2**30),
+    # Spark would otherwise skip a file that is more than a week older than the newest one.
+    "maxFileAge": "36500d",
+    "recursiveFileLookup": "true",
+}
 
 _REPLAY_DELIVERIES = 3
-_ROWS_PER_STATE_PARTITION = 30_000
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_SECONDS_BETWEEN_LOOKS = 5
 
 # Rows may come years late, so no watermark can expire state. It has to live on disk and not on the heap.
 _STATE_DEFAULTS = {
@@ -71,29 +75,36 @@ class StreamRunner:
         if self.is_rehearsal:
             self._replay(self.data.read(spec).select(*columns), sink)
         else:
-            self._drain(sink(self.data.stream(spec, **BATCH_LIMIT).select(*columns)), {})
+            self._follow(spec, lambda rows: sink(rows.select(*columns)))
+
+    def _follow(self, spec: TableSpec, sink: Sink) -> None:
+        """A stream watches the folders that the table had at its start, so it resumes when a load publishes more."""
+        while True:
+            data = replace(self.data)
+            query = self._start(sink(data.stream(spec, **FILE_STREAM_OPTIONS)))
+            while not self.every or replace(data).arrivals(spec) == data.arrivals(spec):
+                if query.awaitTermination(_SECONDS_BETWEEN_LOOKS):
+                    return
+            query.processAllAvailable()
+            query.stop()
 
     def _replay(self, history: DataFrame, sink: Sink) -> None:
         spark = self.data.spark
         waiting, arrived = Folder(spark, f"{self.work_dir}/waiting"), Folder(spark, f"{self.work_dir}/arrived")
-        size = Observation()
         dealt = history.withColumn("delivery", F.floor(F.rand(seed=0) * _REPLAY_DELIVERIES))
-        dealt.observe(size, F.expr("count(*) AS total")).write.parquet(waiting.uri, partitionBy="delivery")
+        dealt.write.parquet(waiting.uri, partitionBy="delivery")
         arrived.create()
 
-        # State partitions are never merged, so a short history should not pay for more than it can fill.
-        partitions = min(size.get["total"] // _ROWS_PER_STATE_PARTITION + 1, int(spark.conf.get(_PARTITIONS)))
-        reader = spark.readStream.schema(history.schema).options(recursiveFileLookup="true", **BATCH_LIMIT)
+        reader = spark.readStream.schema(history.schema).options(**FILE_STREAM_OPTIONS)
         writer = sink(reader.parquet(arrived.uri))
         for name in (f"delivery={number}" for number in range(_REPLAY_DELIVERIES)):
             if waiting.has(name):
                 waiting.move(name, arrived, name)
-            self._drain(writer, {_PARTITIONS: str(partitions)})
+            self._start(writer).awaitTermination()
 
-    def _drain(self, writer: DataStreamWriter, settings: Mapping[str, str]) -> None:
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         spark = self.data.spark
         state_settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
         # A stream copies the session's settings when it starts, so they need to hold only for that moment.
-        with changed_settings(spark, {**state_settings, **settings}):
-            query = start(writer, f"{self.work_dir}/checkpoint", self.every)
-        query.awaitTermination()
+        with changed_settings(spark, state_settings):
+            return start(writer, f"{self.work_dir}/checkpoint", self.every)

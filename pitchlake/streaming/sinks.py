@@ -19,17 +19,19 @@ def publish_batches(stream: DataFrame, root: str, apply: Callable[[Warehouse, Da
     """Call ``apply`` for each batch and publish its changes together with the batch's number.
 
     Spark replays the last batch if it stopped before recording it as done. The published number shows
-    that the tables already have it.
+    that the tables already have it. Each checkpoint counts its batches under its own stream id.
     """
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         warehouse = Warehouse(batch.sparkSession, root)
-        if batch_no <= warehouse.notes.get("last_batch", -1):
+        last_batches = warehouse.notes.setdefault("last_batches", {})
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if batch_no <= last_batches.get(stream_id, -1):
             # The stream's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         apply(warehouse, batch)
-        warehouse.notes["last_batch"] = batch_no
+        last_batches[stream_id] = batch_no
         warehouse.publish()
 
     return stream.writeStream.foreachBatch(on_batch)

@@ -7,9 +7,11 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from pitchlake import schemas
 from pitchlake.plans.loads.batters import latest_names
+from pitchlake.sources.dataset import Dataset
 from pitchlake.sources.warehouse import Warehouse
 from pitchlake.streaming import pitches, players, weather
 from pitchlake.streaming.runner import StreamRunner
@@ -50,7 +52,7 @@ def test_a_late_untyped_pitch_invalidates_a_game_and_leaves_its_score(deliver):
     assert tuples(deliver(pitches.stream_game_state, schemas.PITCHES, first), *shown) == [(2, False, 4)]
 
 
-def test_an_at_bat_waits_across_restarts_and_is_appended_once(spark, deliver, tmp_path):
+def test_an_at_bat_waits_across_restarts_and_is_appended_once(deliver, tmp_path):
     write_tables(tmp_path, code_labels=records(schemas.CODE_LABELS, (6, "pitch_type", "FF"), (7, "play_event", "walk")))
 
     def arrive(*rows) -> list[tuple]:
@@ -60,8 +62,8 @@ def test_an_at_bat_waits_across_restarts_and_is_appended_once(spark, deliver, tm
     assert arrive(pitch(1, 1, 2, pitch_type_id=6)) == [(1, 1, 3, "FF-FF-?", "walk")]
     _forget_last_commit(tmp_path / "work")
     assert arrive(pitch(1, 2, 1)) == [(1, 1, 3, "FF-FF-?", "walk")]
-    waiting = Warehouse(spark, str(tmp_path / "work" / "output")).read(pitches.WAITING_PITCHES.name)
-    assert tuples(waiting, *schemas.PITCH_KEY) == [(1, 2, 1)]
+    repeat, stray, last = pitch(1, 1, 2, pitch_type_id=6), pitch(1, 1, 4), pitch(1, 2, 2, play_event_id=8)
+    assert arrive(repeat, stray, last) == [(1, 1, 3, "FF-FF-?", "walk"), (1, 2, 2, "?-?", None)]
 
 
 def test_a_replayed_document_is_not_counted_twice_and_an_earlier_game_wins(deliver, tmp_path):
@@ -107,3 +109,20 @@ def test_following_a_single_file_leaves_the_callers_settings_alone(spark, sample
     assert tuples(followed) == tuples(players.stream_name_upsert(spark, sample_dir))
     assert spark.conf.getAll == before
     assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+
+
+def test_a_running_stream_takes_up_what_a_load_publishes(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", pitches=[pitch(1, 1, 1)])
+    runner, seen = StreamRunner.of(spark, data_dir, str(tmp_path / "work"), every="1 second"), []
+
+    def on_batch(batch, _):
+        seen.extend(row.game_id for row in batch.collect())
+        if seen != [1]:
+            raise RuntimeError("seen enough")
+        warehouse = Dataset(spark, data_dir).open_warehouse(data_dir, schemas.PITCHES)
+        warehouse.append("pitches", spark.createDataFrame([pitch(2, 1, 1)], schemas.PITCHES.ddl))
+        warehouse.publish()
+
+    with pytest.raises(StreamingQueryException, match="seen enough"):
+        runner.run(schemas.PITCHES, lambda rows: rows.writeStream.foreachBatch(on_batch), ["game_id"])
+    assert seen == [1, 2]
