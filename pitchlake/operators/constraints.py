@@ -62,7 +62,8 @@ def violations(
     """One row per constraint: ``table_name``, ``rule``, ``column_name`` and the ``row_count`` that breaks it.
 
     Keys must be unique within ``rows`` and must not clash with ``stored``, whose own faults are not
-    counted. Foreign keys are checked against those tables that ``parents`` holds, by table name.
+    counted. Foreign keys are checked against ``parents``, by table name. One whose parent is not there cannot be
+    checked and has a null ``row_count``.
     """
     nulls = count_per_column(rows, spec.not_null, row_count=lambda name: f"{name} IS NULL")
     findings = [nulls.selectExpr("'not_null' AS rule", "column_name", "row_count")]
@@ -73,16 +74,16 @@ def violations(
             values = values.union(stored.selectExpr(*keys).join(values, list(keys), "left_semi"))
         label = ("'unique'", quoted(", ".join(keys)))
         findings.append(repeated_keys(values, keys).selectExpr(*label, "row_count"))
-        declared.append(label)
+        declared.append((*label, "0L"))
 
     known = {column: parent for column, parent in spec.foreign_keys.items() if parent.name in (parents or {})}
     if known:
         parent_keys = {column: parents[parent.name].selectExpr(*parent.key) for column, parent in known.items()}
         findings.append(orphans(rows, parent_keys).selectExpr("'foreign_key'", "column_name", "row_count"))
-        declared.extend(("'foreign_key'", quoted(column)) for column in known)
+    declared.extend(("'foreign_key'", quoted(name), "0L" if name in known else "NULL") for name in spec.foreign_keys)
 
     # A key that nothing breaks has no finding, so each starts from a count of zero.
-    findings.append(rows.sparkSession.sql(f"VALUES {', '.join(f'({rule}, {name}, 0L)' for rule, name in declared)}"))
+    findings.append(rows.sparkSession.sql("VALUES " + ", ".join(f"({', '.join(row)})" for row in declared)))
     return (
         reduce(DataFrame.union, findings)
         .groupBy(F.expr(f"{quoted(spec.name)} AS table_name"), "rule", "column_name")

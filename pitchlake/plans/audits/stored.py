@@ -11,18 +11,30 @@ from pitchlake.operators.constraints import violations
 from pitchlake.operators.partitioning import for_skewed_join
 from pitchlake.plans.baseball import IS_TYPED, at_last_pitch
 from pitchlake.plans.loads.batters import latest_names
-from pitchlake.schemas import AT_BAT_KEY, PITCH_KEY, WAREHOUSE_TABLES
+from pitchlake.plans.loads.repairs import is_repaired
+from pitchlake.schemas import (
+    AT_BAT_KEY,
+    BATTERS,
+    CLASSIFIED_GAMES,
+    PITCH_KEY,
+    PITCHES,
+    REPAIRED_PITCHES,
+    WAREHOUSE_TABLES,
+)
 from pitchlake.sources.dataset import Dataset
 
 
 def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key, not-null and foreign-key constraint of the warehouse, with the number of rows that break it.
 
-    The loads check only the rows that they add. This also covers the history that the warehouse inherited.
+    The loads check only the rows that they add. This also covers the history that the warehouse inherited, in the
+    layout in which it is stored. Until there is a batter table, the key that points at it has no count and no verdict.
     """
     data = Dataset(spark, data_dir)
-    tables = {spec.name: data.read(spec) for spec in WAREHOUSE_TABLES}
-    findings = (violations(tables[spec.name], spec, parents=tables) for spec in WAREHOUSE_TABLES)
+    tables = {spec.name: data.as_stored(spec) for spec in (*WAREHOUSE_TABLES, BATTERS) if data.has(spec)}
+    fact = REPAIRED_PITCHES if is_repaired(tables[PITCHES.name]) else PITCHES
+    specs = {spec.name: spec for spec in (*WAREHOUSE_TABLES, BATTERS, CLASSIFIED_GAMES, fact)}
+    findings = (violations(rows, specs[name].only(rows.columns), parents=tables) for name, rows in tables.items())
     return reduce(DataFrame.union, findings).withColumn("passed", F.expr("row_count = 0"))
 
 

@@ -41,4 +41,5 @@ FROM (
     SELECT table_name, 'not_null' AS rule, column_name, row_count FROM nulls NATURAL JOIN required
     UNION ALL SELECT table_name, 'unique', column_name, sum(if(n > 1, n, 0))::BIGINT FROM copies GROUP BY ALL
     UNION ALL SELECT table_name, 'foreign_key', column_name, count(*) FILTER (is_orphan) FROM links GROUP BY ALL
+    UNION ALL SELECT 'pitches', 'foreign_key', 'batter', NULL
 )

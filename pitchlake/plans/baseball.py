@@ -74,6 +74,8 @@ def with_own_runs(sides: DataFrame) -> DataFrame:
 
 def game_types(pitches: DataFrame) -> DataFrame:
     """Each game's ``game_type_id``. Pitches sometimes disagree, so the first that has one decides."""
+    if "game_type_id" not in pitches.columns:
+        raise ValueError("the fact was repaired before its game types were moved; only earlier versions have them")
     return pitches.filter("game_type_id IS NOT NULL").groupBy("game_id").agg(*at_first_pitch("game_type_id"))
 
 

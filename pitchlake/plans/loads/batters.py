@@ -13,6 +13,7 @@ from pitchlake.plans.loads.checked import insert
 from pitchlake.plans.loads.repairs import repaired
 from pitchlake.schemas import BATTERS, NAME_STAGING, PITCHES
 from pitchlake.sources.dataset import Dataset
+from pitchlake.sources.folders import Folder
 from pitchlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -66,10 +67,13 @@ def name_list_reload(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
     """Load the name lists into one staging table, each replacing the last, and return what it ends up with.
 
     Every list is published as its own version, so a reader never sees two lists mixed or the table empty.
+    The lists are read once and written side by side, and loading one then only points the table at its folder.
     """
     names = Dataset(spark, data_dir).player_names
     warehouse = Warehouse(spark, warehouse_dir).start_empty(NAME_STAGING)
-    for (list_no,) in sorted(names.select("list_no").distinct().collect()):
-        warehouse.replace(NAME_STAGING.name, NAME_STAGING.conform(names.filter(names.list_no == list_no)))
+    lists = Folder(spark, warehouse.new_folder(NAME_STAGING.name))
+    names.hint("rebalance", "list_no").write.parquet(lists.uri, partitionBy="list_no")
+    for name in sorted(lists.names("list_no=*"), key=lambda name: int(name.removeprefix("list_no="))):
+        warehouse.point_at(NAME_STAGING.name, NAME_STAGING.ddl, [f"{lists.uri}/{name}"])
         warehouse.publish()
     return warehouse.read(NAME_STAGING.name)

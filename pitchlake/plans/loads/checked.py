@@ -6,16 +6,19 @@ and what is checked is exactly what will be read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from pitchlake.operators.constraints import enforce, violations
 from pitchlake.schemas import TableSpec
 from pitchlake.sources.warehouse import Warehouse
 
 
-def insert(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Append all of the rows and return them, or raise ``ConstraintError`` and append none."""
-    stored = warehouse.read(spec.name)
+def insert(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, *, near: Column | None = None) -> DataFrame:
+    """Append all of the rows and return them, or raise ``ConstraintError`` and append none.
+
+    ``near`` is a filter on the key that all new rows pass. Only such stored rows are searched for clashes.
+    """
+    stored = warehouse.read(spec.name) if near is None else warehouse.read(spec.name).filter(near)
     return warehouse.append(spec.name, spec.conform(rows), check=lambda new: _check(warehouse, spec, new, stored))
 
 

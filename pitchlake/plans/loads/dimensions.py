@@ -7,12 +7,13 @@ are handed out in the order of the natural key, so a load can be repeated and al
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlake.functions.text import is_missing, present, read_code, read_date, read_integer
 from pitchlake.operators.keyed import absent_from, first_per_key, nulls_last, upsert, with_next_ids
 from pitchlake.plans.loads.checked import insert, overwrite
 from pitchlake.plans.loads.staged import with_pitch_key
-from pitchlake.schemas import CODE_LABELS, GAMES, LABEL_SOURCES, PITCH_KEY, PITCHERS, TEAMS, TableSpec
+from pitchlake.schemas import CLASSIFIED_GAMES, CODE_LABELS, GAMES, LABEL_SOURCES, PITCH_KEY, PITCHERS, TEAMS, TableSpec
 from pitchlake.sources.dataset import Dataset
 from pitchlake.sources.warehouse import Warehouse
 
@@ -69,7 +70,9 @@ def load_games(warehouse: Warehouse, staged: DataFrame) -> None:
     teams = warehouse.read(TEAMS.name).select("abbrev", "team_id")
     for side in ("home_team", "away_team"):
         games = games.join(teams.toDF(side, f"{side}_id"), side, "left")
-    insert(warehouse, GAMES, games)
+    # Until its pitches are loaded, a game has no type and is not valid.
+    games = games.withColumns({"game_type_id": F.lit(None), "is_valid": F.lit(False)})
+    insert(warehouse, CLASSIFIED_GAMES.only(warehouse.read(GAMES.name).columns), games)
 
 
 def label_dimensions_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
@@ -109,4 +112,5 @@ def _run_load(data: Dataset, warehouse_dir: str | None, *specs: TableSpec) -> Da
     for spec in specs:
         loaders[spec.name](warehouse, data.raw_pitches)
     warehouse.publish()
-    return warehouse.read(result.name).join(known, list(result.key), "left").fillna(True, "is_new")
+    marked = warehouse.read(result.name).join(known, list(result.key), "left").fillna(True, "is_new")
+    return marked.select(*result.columns, "is_new")

@@ -3,37 +3,71 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitchlake.functions.text import row_digest
 from pitchlake.plans.loads.batters import add_batters
 from pitchlake.plans.loads.checked import insert
 from pitchlake.plans.loads.dimensions import load_labels
 from pitchlake.plans.loads.receipts import fact_receipt
-from pitchlake.plans.loads.repairs import is_repaired, repaired
+from pitchlake.plans.loads.repairs import check_game_types, classify_games, is_repaired, repaired
 from pitchlake.plans.loads.screening import screen
 from pitchlake.plans.loads.staged import as_fact_rows
-from pitchlake.schemas import BATTERS, CODE_LABELS, LABEL_SOURCES, PITCHES, REPAIRED_PITCHES
+from pitchlake.schemas import BATTERS, CODE_LABELS, GAMES, LABEL_SOURCES, PITCHES, RAW_PITCHES, REPAIRED_PITCHES
 from pitchlake.sources.dataset import Dataset
 from pitchlake.sources.warehouse import Warehouse
 
 QUARANTINE = "rejected_pitches"
+# The warehouse note that lists the deliveries whose pitches have been loaded.
+LOADED_DELIVERIES = "loaded_deliveries"
 
+_MAX_BROADCAST_LABEL_BYTES = 8 << 20
 
-def load_pitches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Append the acceptable staged rows to the fact, whose labels must be loaded first.
 
-    The quarantine table gets the rejects of this load; those of earlier loads stay in earlier versions.
+def load_pitches(warehouse: Warehouse, staged: DataFrame, delivery: str) -> DataFrame:
+    """Append the acceptable staged rows to the fact, whose labels must be loaded first, and quarantine the others.
+
+    What the warehouse derives from the fact is kept right: its batters, and its games' types and validity.
+    ``delivery`` names the staged rows, so that loading them again does not quarantine them as already stored.
     Returns the new rows with all 70 columns. A fact that has been repaired stores them in its own layout.
     """
     fact = warehouse.read(PITCHES.name)
     screening = screen(staged, fact)
-    warehouse.replace(QUARANTINE, screening.rejected)
-    typed = as_fact_rows(screening.accepted, warehouse.read(CODE_LABELS.name))
+    if delivery not in warehouse.notes.setdefault(LOADED_DELIVERIES, []):
+        quarantine(warehouse, screening.rejected)
+        warehouse.notes[LOADED_DELIVERIES].append(delivery)
+
+    added = as_fact_rows(screening.accepted, labels_for_lookup(warehouse.read(CODE_LABELS.name)))
     if BATTERS.name in warehouse:
-        add_batters(warehouse, typed)
-    if not is_repaired(fact):
-        return insert(warehouse, PITCHES, typed)
-    insert(warehouse, REPAIRED_PITCHES, repaired(typed))
-    return typed
+        add_batters(warehouse, added)
+    if is_repaired(fact):
+        insert(warehouse, REPAIRED_PITCHES, repaired(added), near=screening.touched_games)
+        check_game_types(warehouse, added)
+    else:
+        added = insert(warehouse, PITCHES, added, near=screening.touched_games)
+
+    derived = warehouse.read(GAMES.name).columns if GAMES.name in warehouse else ()
+    classify_games(
+        warehouse,
+        types_from=added if "game_type_id" in derived else None,
+        validity_from=warehouse.read(PITCHES.name).filter(screening.touched_games) if "is_valid" in derived else None,
+    )
+    return added
+
+
+def labels_for_lookup(code_labels: DataFrame) -> DataFrame:
+    """The labels, marked for broadcast if they are small, since each of four joins would shuffle the wide rows."""
+    size = code_labels.agg(F.expr("nvl(sum(octet_length(label) + 64), 0)")).first()[0]
+    return F.broadcast(code_labels) if size <= _MAX_BROADCAST_LABEL_BYTES else code_labels
+
+
+def quarantine(warehouse: Warehouse, rejected: DataFrame) -> None:
+    """Add rejected rows to those of earlier loads, unless they are there already with the same reason."""
+    if QUARANTINE in warehouse:
+        digest = row_digest([*RAW_PITCHES.columns, "reason"]).alias("digest")
+        known = warehouse.read(QUARANTINE).select(digest)
+        rejected = rejected.select("*", digest).join(known, "digest", "left_anti").drop("digest")
+    warehouse.append(QUARANTINE, rejected)
 
 
 def pitch_fact_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
@@ -44,7 +78,7 @@ def pitch_fact_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
     data = Dataset(spark, data_dir)
     warehouse = data.open_warehouse(warehouse_dir, CODE_LABELS, PITCHES)
     load_labels(warehouse, data.raw_pitches)
-    added = load_pitches(warehouse, data.raw_pitches)
+    added = load_pitches(warehouse, data.raw_pitches, data.fingerprint(RAW_PITCHES))
     warehouse.publish()
     label_ids = (f"{kind}_id" for kind in LABEL_SOURCES)
     return fact_receipt(added, "pitcher", "batter", *label_ids, "release_speed", "plate_x", "release_spin_rate")
@@ -53,10 +87,12 @@ def pitch_fact_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
 def pitch_load_rejects(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine, whole, the staged rows that a load would refuse, and return their keys and reasons.
 
-    Nothing is added to the fact, so this is also the dry run of a load.
+    Nothing is added to the fact, so this is also the dry run of a load. Earlier rejects stay in quarantine.
     """
     data = Dataset(spark, data_dir)
     warehouse = data.open_warehouse(warehouse_dir, PITCHES)
-    rejected = warehouse.replace(QUARANTINE, screen(data.raw_pitches, warehouse.read(PITCHES.name)).rejected)
+    rejected = screen(data.raw_pitches, warehouse.read(PITCHES.name)).rejected
+    if data.fingerprint(RAW_PITCHES) not in warehouse.notes.get(LOADED_DELIVERIES, ()):
+        quarantine(warehouse, rejected)
     warehouse.publish()
     return rejected.select("game_pk", "at_bat_number", "pitch_number", "reason", "copies")

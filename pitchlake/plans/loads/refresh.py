@@ -4,28 +4,30 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.operators.partitioning import for_skewed_join
 from pitchlake.plans.loads.batters import add_batters, batters_of
 from pitchlake.plans.loads.dimensions import load_games, load_labels, load_pitchers, load_teams
-from pitchlake.plans.loads.fact import load_pitches
-from pitchlake.plans.loads.repairs import is_repaired, repair_fact, with_game_types, with_validity
+from pitchlake.plans.loads.fact import LOADED_DELIVERIES, load_pitches
+from pitchlake.plans.loads.repairs import classify_games, is_repaired, repair_fact
 from pitchlake.schemas import (
     BATTERS,
     CODE_LABELS,
     GAMES,
     LABEL_SOURCES,
     LOADED_PITCHES,
+    NEXT_RAW_PITCHES,
     PITCHERS,
     PITCHES,
     RAW_PITCHES,
     TEAMS,
     WAREHOUSE_TABLES,
+    TableSpec,
 )
 from pitchlake.sources.dataset import Dataset
 from pitchlake.sources.folders import Folder
@@ -37,29 +39,38 @@ _REPORTED = {"team": TEAMS, "pitcher": PITCHERS, "game": GAMES, "pitch": PITCHES
 
 
 def refresh(
-    data: Dataset, warehouse_dir: str, *, from_load_run: int | None = None, stop_after: str | None = None
+    data: Dataset,
+    warehouse_dir: str,
+    *,
+    staging: TableSpec = RAW_PITCHES,
+    from_load_run: int | None = None,
+    stop_after: str | None = None,
 ) -> None:
-    """Load ``data``'s staged pitches into the warehouse, which starts from ``data``'s tables if it is new.
+    """Load ``data``'s table ``staging`` into the warehouse, which starts from ``data``'s tables if it is new.
 
     The stages are ``dimensions``, ``fact`` and ``repair``. Each checks the rows that it adds and then saves
     a draft, and readers see nothing until all have passed. After a failure or a ``stop_after``, the next
     call carries on from the last draft, provided that staging is still the same.
     """
-    stages = {"dimensions": _load_dimensions, "fact": _load_fact, "repair": lambda tables, _: repair_fact(tables)}
+    staged, delivery = data.read(staging), data.fingerprint(staging)
+    if from_load_run is not None:
+        runs = data.read(replace(LOADED_PITCHES, name=staging.name))
+        staged, delivery = runs.filter(runs.load_run >= from_load_run).drop("load_run"), f"{delivery}-{from_load_run}"
+    warehouse = data.open_warehouse(warehouse_dir, *WAREHOUSE_TABLES)
+    stages = {
+        "dimensions": lambda: _load_dimensions(warehouse, staged),
+        "fact": lambda: _load_fact(warehouse, staged, delivery),
+        "repair": lambda: repair_fact(warehouse),
+    }
     if stop_after not in (None, *stages):
         raise ValueError(f"stop_after must be one of {', '.join(stages)}")
-    warehouse = data.open_warehouse(warehouse_dir, *WAREHOUSE_TABLES)
-    staging_state = Folder(data.spark, data.path(RAW_PITCHES)).fingerprint()
-    staged = data.raw_pitches
-    if from_load_run is not None:
-        staged = data.read(LOADED_PITCHES).filter(F.col("load_run") >= from_load_run).drop("load_run")
 
     for name, run_stage in stages.items():
-        draft = f"{name}-{staging_state}-{from_load_run}"
+        draft = f"{name}-{delivery}"
         if warehouse.resume_draft(draft):
             log.info("stage %s was finished by an earlier run", name)
         else:
-            run_stage(warehouse, staged)
+            run_stage()
             warehouse.save_draft(draft)
         if name == stop_after:
             return
@@ -84,6 +95,47 @@ def warehouse_refresh(
     return growth_report(before, before.reopened())
 
 
+def warehouse_incremental_refresh(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the next delivery into the repaired warehouse, and return what it did to each game.
+
+    The delivery is the table ``raw_pitches_next``. The one before it is loaded first unless the warehouse has it.
+    Stored ids, pitches and game types never change, but late pitches can make a game valid or invalid.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = data.open_warehouse(warehouse_dir, PITCHES)
+    has_first_delivery = data.fingerprint(RAW_PITCHES) in warehouse.notes.get(LOADED_DELIVERIES, ())
+    if not (has_first_delivery and is_repaired(warehouse.read(PITCHES.name))):
+        refresh(data, warehouse.root)
+    before = warehouse.reopened()
+    refresh(data, warehouse.root, staging=NEXT_RAW_PITCHES)
+    return game_report(before, warehouse.reopened())
+
+
+def game_report(before: Warehouse, after: Warehouse) -> DataFrame:
+    """Each game after a load into a repaired warehouse, with its earlier validity and control totals of its pitches."""
+    earlier = before.folders(PITCHES.name)
+    appended = (folder for folder in after.folders(PITCHES.name) if folder not in earlier)
+    added = after.spark.read.schema(after.schema(PITCHES.name)).parquet(*appended)
+    totals = {
+        "pitch_count": "count(*)",
+        "pitches_added": "count(is_added)",
+        "label_id_sum": "sum(nvl(pitch_type_id, 0) + nvl(play_event_id, 0) + nvl(play_description_id, 0))",
+    }
+    per_game = (
+        before.read(PITCHES.name)
+        .unionByName(added.withColumn("is_added", F.lit(True)), allowMissingColumns=True)
+        .groupBy("game_id")
+        .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
+    )
+    return (
+        after.read(GAMES.name)
+        .join(before.read(GAMES.name).selectExpr("game_id", "is_valid AS was_valid"), "game_id", "left")
+        .join(per_game, "game_id", "left")
+        .select(*GAMES.columns, "game_type_id", "was_valid", "is_valid", *totals)
+        .fillna(0, list(totals))
+    )
+
+
 def growth_report(before: Warehouse, after: Warehouse) -> DataFrame:
     """The row counts of two versions of a warehouse, with each kind of label as a table of its own."""
     every_name = F.explode(F.lit([*LABEL_SOURCES, *_REPORTED]))
@@ -124,14 +176,16 @@ def _start_batters(warehouse: Warehouse, _: DataFrame) -> None:
         add_batters(warehouse.start_empty(BATTERS), warehouse.read(PITCHES.name))
 
 
-def _load_fact(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Append the pitches, then bring the type and validity of their games up to date."""
-    added = load_pitches(warehouse, staged)
-    games, fact = warehouse.read(GAMES.name), warehouse.read(PITCHES.name)
-    games = with_game_types(games, added if is_repaired(fact) else fact)
-    if is_repaired(fact) and "is_valid" in games.columns:
-        fact = fact.join(for_skewed_join(added.select("game_id").distinct()), "game_id", "left_semi")
-    warehouse.replace(GAMES.name, with_validity(games, fact))
+def _load_fact(warehouse: Warehouse, staged: DataFrame, delivery: str) -> None:
+    """Append the pitches. Games that have no type or validity yet then get theirs from the whole fact, once."""
+    added = load_pitches(warehouse, staged, delivery)
+    derived, fact = warehouse.read(GAMES.name).columns, warehouse.read(PITCHES.name)
+    typed_pitches = added if is_repaired(fact) else fact
+    classify_games(
+        warehouse,
+        types_from=None if "game_type_id" in derived else typed_pitches,
+        validity_from=None if "is_valid" in derived else fact,
+    )
 
 
 def _row_names(warehouse: Warehouse) -> DataFrame:

@@ -7,12 +7,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.functions.numbers import nan_to_null
-from pitchlake.operators.constraints import ConstraintError
+from pitchlake.operators.constraints import ConstraintError, enforce, violations
 from pitchlake.operators.keyed import absent_from, update_from
-from pitchlake.operators.partitioning import spread
 from pitchlake.plans.baseball import game_types, game_validity, with_labels
 from pitchlake.plans.loads.receipts import fact_receipt
-from pitchlake.schemas import CODE_LABELS, DROPPED_BY_REPAIR, GAMES, PITCHES, RENAMED_BY_REPAIR, REPAIRED_PITCHES
+from pitchlake.schemas import (
+    CLASSIFIED_GAMES,
+    CODE_LABELS,
+    DROPPED_BY_REPAIR,
+    GAMES,
+    PITCH_KEY,
+    PITCHES,
+    RENAMED_BY_REPAIR,
+    REPAIRED_PITCHES,
+)
 from pitchlake.sources.dataset import Dataset
 from pitchlake.sources.warehouse import Warehouse
 
@@ -34,7 +42,7 @@ def repaired(pitches: DataFrame) -> DataFrame:
 
 
 def repair_fact(warehouse: Warehouse) -> None:
-    """Rewrite the fact in the repaired layout, unless it has it already."""
+    """Rewrite the fact in the repaired layout, unless it has it already. Each file gets its own range of games."""
     fact = warehouse.read(PITCHES.name)
 
     def check_row_count(written: DataFrame) -> None:
@@ -43,7 +51,7 @@ def repair_fact(warehouse: Warehouse) -> None:
             raise ConstraintError(f"the repair turned {before} pitches into {after}")
 
     if not is_repaired(fact):
-        warehouse.replace(PITCHES.name, repaired(spread(fact)), check=check_row_count)
+        warehouse.rewrite(PITCHES.name, repaired(fact).orderBy(*PITCH_KEY), check=check_row_count)
 
 
 def with_validity(games: DataFrame, pitches: DataFrame) -> DataFrame:
@@ -59,6 +67,26 @@ def with_game_types(games: DataFrame, pitches: DataFrame) -> DataFrame:
     return update_from(games, types, GAMES.key)
 
 
+def classify_games(
+    warehouse: Warehouse, *, types_from: DataFrame | None = None, validity_from: DataFrame | None = None
+) -> None:
+    """Update the stored games by :func:`with_game_types` and :func:`with_validity`, where given pitches for them."""
+    if types_from is None and validity_from is None:
+        return
+    games = warehouse.read(GAMES.name)
+    if types_from is not None:
+        games = with_game_types(games, types_from)
+    if validity_from is not None:
+        games = with_validity(games, validity_from)
+    warehouse.replace(GAMES.name, games)
+
+
+def check_game_types(warehouse: Warehouse, pitches: DataFrame) -> None:
+    """Raise unless every type that these pitches would give a game is a stored label."""
+    spec, labels = CLASSIFIED_GAMES.only(["game_id", "game_type_id"]), warehouse.read(CODE_LABELS.name)
+    enforce(violations(game_types(pitches), spec, parents={CODE_LABELS.name: labels}))
+
+
 def pitch_fact_repair(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Null the NaN measures, drop two columns and rename the players. Returns a receipt per stored row.
 
@@ -73,9 +101,9 @@ def pitch_fact_repair(spark: SparkSession, data_dir: str, *, warehouse_dir: str
 def flag_valid_games(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Mark as valid the games that have pitches and a type for each, so that models can skip the others."""
     warehouse = Dataset(spark, data_dir).open_warehouse(warehouse_dir, GAMES, PITCHES)
-    games = warehouse.replace(GAMES.name, with_validity(warehouse.read(GAMES.name), warehouse.read(PITCHES.name)))
+    classify_games(warehouse, validity_from=warehouse.read(PITCHES.name))
     warehouse.publish()
-    return games
+    return warehouse.read(GAMES.name).select(*GAMES.columns, "is_valid")
 
 
 def game_type_backfill(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
@@ -84,14 +112,12 @@ def game_type_backfill(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     A type id without a label is reported and kept, since the pitches have held it all along.
     """
     warehouse = Dataset(spark, data_dir).open_warehouse(warehouse_dir, GAMES, PITCHES, CODE_LABELS)
-    games, fact = warehouse.read(GAMES.name), warehouse.read(PITCHES.name)
-    if not is_repaired(fact):
-        games = warehouse.replace(GAMES.name, with_game_types(games, fact))
-    elif "game_type_id" not in games.columns:
-        raise ValueError("the fact was repaired before its game types were moved; only earlier versions have them")
+    fact = warehouse.read(PITCHES.name)
+    if not is_repaired(fact) or "game_type_id" not in warehouse.read(GAMES.name).columns:
+        classify_games(warehouse, types_from=fact)
 
-    labelled = with_labels(games, warehouse.read(CODE_LABELS.name), game_type="game_type_id")
+    labelled = with_labels(warehouse.read(GAMES.name), warehouse.read(CODE_LABELS.name), game_type="game_type_id")
     if unlabelled := labelled.filter("game_type_id IS NOT NULL AND game_type IS NULL").count():
         log.warning("%d games have a game type without a label", unlabelled)
     warehouse.publish()
-    return labelled.select(*games.columns, "game_type")
+    return labelled.select(*GAMES.columns, "game_type_id", "game_type")

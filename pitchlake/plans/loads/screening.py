@@ -1,84 +1,92 @@
 """Deciding which staged rows may enter the pitch fact.
 
-Most rows are sound and alone with their key. A pass over the key columns finds the keys that are not, and
-only those rows and the faulty ones, the suspects, are compared column by column.
+Each wide row crosses one shuffle, which brings it to the other rows of its key and to that key in the fact. A first
+pass over the key columns finds which games the load touches, and the keys with too many rows for one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.operators.partitioning import for_skewed_join, hot_key_rows, spread
+from pitchlake.operators.partitioning import hot_key_rows
 from pitchlake.plans.loads.staged import own_fault, with_pitch_key
 from pitchlake.schemas import PITCH_KEY, RAW_PITCHES
-from pitchlake.sources.scratch import materialize, materialize_measured
+from pitchlake.sources.scratch import materialize
 
-# A key is flooded only if it has more than one in this many contested rows, so there cannot be more such keys.
+# A key is flooded only if it has more than one in this many staged rows, so there cannot be more such keys.
 _MAX_FLOODED_KEYS = 10_000
+# The touched games are described by ranges within blocks of this many ids, or by one range if they are spread wider.
+_GAMES_PER_RANGE = 4096
+_MAX_RANGES = 32
 
 
 @dataclass(frozen=True)
 class Screening:
-    """The distinct staged rows that may be loaded, and the others with their ``reason`` and ``copies``."""
+    """The distinct staged rows that may be loaded, and the others with their ``reason`` and ``copies``.
+
+    ``touched_games`` is a filter on ``game_id`` that all staged games pass. The fact's files are sorted by game, so
+    with it Parquet skips the rest of the history unread.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
+    touched_games: Column
 
 
 def screen(staged: DataFrame, fact: DataFrame) -> Screening:
-    """Sort the staged rows into those that can be appended to ``fact`` and those that cannot.
-
-    A row is rejected for its own fault (``unreadable``, ``required``, ``game``), because its key is
-    ``stored``, or because another sound row claims the same key (``conflict``). Exact copies count once.
-    """
-    contested, flooded = _contested_keys(staged, fact)
-    keyed = with_pitch_key(spread(staged))
-    # The rows of a flooded key meet it where they were read, so their copies are counted before any shuffle.
-    others = keyed if flooded is None else keyed.join(flooded, "pitch_key", "left_anti")
-    marked = others.join(contested, "pitch_key", "left")
-    if flooded is not None:
-        marked = marked.unionByName(keyed.join(flooded, "pitch_key"))
-    suspects = materialize(_distinct_suspects(marked))
-
-    claims = suspects.filter("reason IS NULL").groupBy("pitch_key").agg(F.expr("count(*) AS claims"))
-    decided = (
-        suspects.join(for_skewed_join(claims.filter("claims > 1")), "pitch_key", "left")
-        .withColumn("reason", F.expr("nvl(reason, nvl2(claims, 'conflict', NULL))"))
-        .drop("pitch_key", "claims")
-    )
-    unsuspected = others.join(suspects.select("pitch_key"), "pitch_key", "left_anti").drop("pitch_key")
-    cleared = decided.filter("reason IS NULL").drop("reason", "copies")
-    return Screening(accepted=unsuspected.unionByName(cleared), rejected=decided.filter("reason IS NOT NULL"))
+    """Sort the staged rows into those that can be appended to ``fact`` and those that cannot."""
+    touched_games, flooded = _survey(with_pitch_key(staged).groupBy("pitch_key").count())
+    decided = materialize(with_reasons(staged, fact.filter(touched_games), flooded))
+    accepted = decided.filter("reason IS NULL").drop("reason", "copies")
+    return Screening(accepted, decided.filter("reason IS NOT NULL"), touched_games)
 
 
-def _contested_keys(staged: DataFrame, fact: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The staged keys that are repeated or stored, with ``is_stored``, and the flooded ones, if there are any."""
-    staged_keys = with_pitch_key(staged).selectExpr("pitch_key.*", "false AS is_stored")
-    # A load is usually tiny beside the fact, whose other games then never reach the shuffle.
-    stored_keys = fact.selectExpr(*PITCH_KEY, "true AS is_stored").join(
-        for_skewed_join(staged_keys.select("game_id").distinct()), "game_id", "left_semi"
-    )
-    contested, claims = materialize_measured(
-        staged_keys.unionByName(stored_keys)
-        .groupBy(*PITCH_KEY)
-        .agg(F.expr("count(*) AS claims"), F.expr("any(is_stored) AS is_stored"))
-        .filter("claims > 1")
-        .select(F.struct(*PITCH_KEY).alias("pitch_key"), "is_stored", "claims"),
-        F.expr("nvl(sum(claims), 0) AS total"),
-        F.expr("nvl(max(claims), 0) AS most"),
-    )
-    flood = max(claims["total"] / _MAX_FLOODED_KEYS, hot_key_rows(staged.sparkSession))
-    return contested, F.broadcast(contested.filter(contested.claims > flood)) if claims["most"] > flood else None
+def with_reasons(staged: DataFrame, fact: DataFrame, flooded: DataFrame | None = None) -> DataFrame:
+    """Each distinct staged row with the ``reason`` to reject it, if there is one, and its number of ``copies``.
 
+    A row is rejected for its own fault (``unreadable``, ``required``, ``game``), because its key is
+    ``stored``, or because another sound row claims the same key (``conflict``).
+    """
+    keyed = with_pitch_key(staged)
+    stored = fact.select(F.struct(*PITCH_KEY).alias("pitch_key")).distinct().withColumn("is_stored", F.lit(True))
+    claims = F.expr("count_if(fault IS NULL)")
 
-def _distinct_suspects(marked: DataFrame) -> DataFrame:
-    """Each distinct row with a fault or a contested key, with its ``copies`` and any ``reason`` known so far."""
-    return with_pitch_key(
-        marked.withColumn("fault", own_fault())
-        .filter("is_stored IS NOT NULL OR fault IS NOT NULL")
-        .groupBy(*RAW_PITCHES.columns, F.expr("nvl(fault, if(is_stored, 'stored', NULL)) AS reason"))
-        .agg(F.expr("count(*) AS copies"))
+    usual = keyed if flooded is None else keyed.join(F.broadcast(flooded), "pitch_key", "left_anti")
+    rows = _distinct_rows(usual.repartition("pitch_key")).join(stored, "pitch_key", "left")
+    rows = rows.withColumn("claims", claims.over(Window.partitionBy("pitch_key")))
+    if flooded is not None:
+        # These rows are counted where they were read and then spread by all their columns. Their few keys come to them.
+        flood = materialize(_distinct_rows(keyed.join(F.broadcast(flooded), "pitch_key", "left_semi")))
+        keys = flood.groupBy("pitch_key").agg(claims.alias("claims")).join(stored, "pitch_key", "left")
+        rows = rows.unionByName(flood.join(F.broadcast(keys), "pitch_key"))
+    reason = "nvl(fault, CASE WHEN is_stored THEN 'stored' WHEN claims > 1 THEN 'conflict' END) AS reason"
+    return rows.selectExpr(*RAW_PITCHES.columns, reason, "copies")
+
+
+def _distinct_rows(keyed: DataFrame) -> DataFrame:
+    return keyed.groupBy(*keyed.columns).agg(F.expr("count(*) AS copies")).withColumn("fault", own_fault())
+
+
+def _survey(rows_per_key: DataFrame) -> tuple[Column, DataFrame | None]:
+    """A filter for the games of these keys, and the flooded keys if there are any."""
+    summaries = (
+        rows_per_key.selectExpr("pitch_key.game_id", "count", f"pitch_key.game_id DIV {_GAMES_PER_RANGE} AS block")
+        .rollup("block")
+        .agg(F.grouping("block").alias("is_total"), F.min("game_id"), F.max("game_id"), F.max("count"), F.sum("count"))
+        .orderBy(F.desc("is_total"))
+        .drop("block", "is_total")
+        .take(_MAX_RANGES + 2)
     )
+    if not summaries:
+        return F.lit(False), None
+    total, *blocks = summaries
+    ranges = blocks if len(blocks) <= _MAX_RANGES else [total]
+    tests = [f"game_id BETWEEN {first} AND {last}" for first, last, *_ in ranges if first is not None]
+
+    *_, most_rows, all_rows = total
+    flood = max(all_rows / _MAX_FLOODED_KEYS, hot_key_rows(rows_per_key.sparkSession))
+    flooded = materialize(rows_per_key.filter(F.col("count") > flood)) if most_rows > flood else None
+    return F.expr(" OR ".join(tests) or "false"), flooded

@@ -42,6 +42,12 @@ def awkward_tables() -> dict[str, list[dict]]:
         "pitchers": records(schemas.PITCHERS, (10, None, 1), (11, "NaN", None), (12, "", 0), (99, "Idle, Ivo", 0)),
         "pitches": _pitches(chance, [row["game_id"] for row in games[4:]] + [777_777]),
         "raw_pitches": _staged(),
+        "raw_pitches_next": [
+            *_staged()[::3],
+            staged_pitch(-5, 1, 1, pitch_type="", events="balk"),
+            staged_pitch(903, 99, 1, pitch_type="NaN", game_type="S"),
+            staged_pitch(5005, 1, 1, home_team="NEW", game_type="NaN"),
+        ],
         "player_names": _names(),
         "game_docs": _documents(chance, games),
         "ballparks": _ballparks(),
@@ -264,6 +270,7 @@ def _odds_files() -> list[dict]:
         ("marked.csv", f'\ufeff\n{header}\r\nNL,NaN,,TBD\r\n,,,\r\n""\r\n1,2,3,2021-02-30,extra\r\n4'),
         ("shuffled.csv", shuffled),
         ("spaced.csv", "Home Team Odds ,game date\n1,2021-04-01\n"),
+        ("named.csv", f'{header},Home Team,Away Team\n-150,130,7,2008-04-01,Yaks,Emus\n50,100,,2008-04-01,Yaks,"Emus"'),
         ("header.csv", header),
         ("empty.csv", ""),
         ("blank.csv", "\ufeff\r\n\n"),

@@ -45,12 +45,12 @@ def split_small_keys(settings) -> None:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +61,9 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

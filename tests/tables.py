@@ -15,6 +15,7 @@ from pitchlake.schemas import PITCHES, RAW_PITCHES, TableSpec
 INPUT_TABLES = (
     *schemas.WAREHOUSE_TABLES,
     RAW_PITCHES,
+    schemas.NEXT_RAW_PITCHES,
     schemas.PLAYER_NAMES,
     schemas.GAME_DOCS,
     schemas.BALLPARKS,

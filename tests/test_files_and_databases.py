@@ -8,6 +8,7 @@ import os
 import random
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,13 +16,17 @@ from pyspark.errors import StreamingQueryException
 from pitchlake.plans.loads.backfill import backfill_days, backfill_manifest
 from pitchlake.plans.loads.exchange import ballpark_csv_load
 from pitchlake.plans.loads.odds import odds_table
+from pitchlake.plans.loads.refresh import warehouse_refresh
 from pitchlake.schemas import RAW_PITCHES, TableSpec
+from pitchlake.sources import csv_files
 from pitchlake.sources.csv_files import read_csv, read_daily_csv, write_csv, write_daily_csv
 from pitchlake.sources.dataset import Dataset
 from pitchlake.sources.jdbc import Database
 from pitchlake.sources.mixed_csv import select_by_header
-from pitchlake.streaming.landing import FolderLoader, load_landing_folder
-from tests.tables import staged_pitch, tuples
+from pitchlake.sources.warehouse import Warehouse
+from pitchlake.streaming.landing import FolderLoader, load_document_folder, load_landing_folder
+from pitchlake.streaming.pitches import stream_game_state
+from tests.tables import staged_pitch, tuples, write_tables
 
 
 def _tricky_rows(count: int) -> list[list[str]]:
@@ -60,18 +65,22 @@ def test_mixed_layouts_parse_like_the_standard_library(spark, quoting):
     assert tuples(select_by_header(files, {"last": "c", "first": "a"})) == expected
 
 
-def test_odds_and_ballparks_load_from_a_users_own_files(spark, awkward_dir, tmp_path):
+def test_odds_and_ballparks_load_from_a_users_own_files(spark, awkward_dir, tmp_path, caplog):
     (tmp_path / "odds").mkdir()
     (tmp_path / "odds" / "april (2).csv").write_text("Game Date,Home Team Odds\n2021-04-01,+135\n")
+    (tmp_path / "odds" / "_may.csv").write_text("Game Date\n2021-05-01\n")
     odds = odds_table(spark, awkward_dir, odds_dir=str(tmp_path / "odds"))
     assert tuples(odds) == [(135.0, None, None, date(2021, 4, 1))]
+    assert "not read until they are renamed: ['_may.csv']" in caplog.text
 
     parks = tmp_path / "parks.csv"
     parks.write_text("abbrev,venue,team,lat,long\nOWL,Nest,Owls,1.5,2\n")
     assert tuples(ballpark_csv_load(spark, awkward_dir, csv_path=str(parks))) == [(1, "OWL", "Nest", "Owls", 1.5, 2)]
-    parks.write_text("abbrev,venue,team,long,lat\nOWL,Nest,Owls,1.5,2\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        ballpark_csv_load(spark, awkward_dir, csv_path=str(parks)).collect()
+    parks.write_text("venue,team,note,abbrev,long,lat\nNest,Owls,,OWL,2,1.5\n")
+    assert tuples(ballpark_csv_load(spark, awkward_dir, csv_path=str(parks))) == [(1, "OWL", "Nest", "Owls", 1.5, 2)]
+    parks.write_text("abbrev,venue,team,lat\nOWL,Nest,Owls,1.5\n")
+    with pytest.raises(ValueError, match="lacks the columns long"):
+        ballpark_csv_load(spark, awkward_dir, csv_path=str(parks))
 
 
 def test_backfill_rerun_replaces_its_own_days_and_feeds_the_folder_loader(spark, tmp_path):
@@ -93,14 +102,55 @@ def test_backfill_rerun_replaces_its_own_days_and_feeds_the_folder_loader(spark,
     assert tuples(Dataset(spark, tables).raw_pitches) == tuples(feed(2, 2, 4))
 
 
-def test_only_an_oversized_day_is_shared_among_files(spark, tmp_path):
-    rows = spark.range(0, 1000, numPartitions=8).selectExpr("id", "make_date(2021, 4, if(id % 100 = 0, 1, 2)) AS day")
-    write_daily_csv(rows, str(tmp_path), max_rows_per_file=200)
-    assert len(list(tmp_path.glob("day=2021-04-01/*.csv"))) == 1
-    assert len(list(tmp_path.glob("day=2021-04-02/*.csv"))) > 1
+def test_a_covered_day_that_has_lost_its_rows_loses_its_file(spark, tmp_path):
+    after, through = date(2021, 4, 1), date(2021, 4, 3)
+    for day in ("2021-04-02", "2021-04-03"):
+        feed = spark.createDataFrame([staged_pitch(1, 1, 1, game_date=day)], RAW_PITCHES.ddl)
+        backfill_days(feed, str(tmp_path), after, through)
+    manifest = backfill_manifest(spark, str(tmp_path), after, through)
+    assert tuples(manifest) == [(date(2021, 4, 2), 0, False), (through, 1, True)]
+    assert len(list(tmp_path.glob("_superseded/*/day=2021-04-02/*.csv"))) == 1
+
+
+def test_a_day_that_many_tasks_render_is_still_one_file(spark, settings, tmp_path, monkeypatch):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    monkeypatch.setattr(csv_files, "_join_parts", joining := Mock(wraps=csv_files._join_parts))
+    rows = spark.range(0, 9000, numPartitions=8).selectExpr("id", "make_date(2021, 4, if(id = 0, 1, 2)) AS day")
+    write_daily_csv(rows, str(tmp_path), date(2021, 3, 31), date(2021, 4, 2))
+
+    assert joining.call_args.args[2] == ["day=2021-04-02"]
+    assert sorted(path.parent.name for path in tmp_path.rglob("*.csv")) == ["day=2021-04-01", "day=2021-04-02"]
     assert tuples(read_daily_csv(spark, str(tmp_path), TableSpec("ids", {"id": "bigint"}))) == tuples(rows)
 
 
+def test_two_nights_of_loading_keep_the_rows_that_staging_began_with(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", raw_pitches=[staged_pitch(1, 1, 1), staged_pitch(1, 1, 2)])
+    folders = {"landing_dir": str(tmp_path / "landing"), "checkpoint_dir": str(tmp_path / "progress")}
+    for night, from_load_run in ((2, None), (3, 3)):
+        _land(tmp_path / "landing" / f"{night}.csv", staged_pitch(night, 1, 1), staged_pitch(night, 1, 2, zone="high"))
+        load_landing_folder(spark, data_dir, load_run=night, **folders)
+        warehouse_refresh(spark, data_dir, warehouse_dir=data_dir, from_load_run=from_load_run)
+        followed = stream_game_state(spark, data_dir, work_dir=str(tmp_path / "states"))
+        assert tuples(followed, "game_id", "pitch_count") == [(1, 2), (2, 1), (3, 1)][:night]
+
+    assert [game for (game,) in tuples(Dataset(spark, data_dir).raw_pitches, "game_pk")] == list("112233")
+    rejected = Warehouse(spark, data_dir).read("rejected_pitches")
+    assert tuples(rejected, "game_pk", "reason") == [("2", "unreadable"), ("3", "unreadable")]
+
+
+def test_documents_load_byte_for_byte_once_and_skipped_files_are_reported(spark, tmp_path, caplog):
+    data_dir = write_tables(tmp_path / "tables", game_docs=[{"game_id": 1, "body": "{}"}])
+    landing, broken = tmp_path / "landing", '\ufeff {"é":\r\n'
+    landing.mkdir()
+    for name, body in {"1.json": "[]", "2.json": broken, "3.json": "", "four.json": "{}", "5.txt": "{}"}.items():
+        (landing / name).write_bytes(body.encode())
+    for checkpoint in ("progress", "progress after the first was lost"):
+        load_document_folder(spark, data_dir, landing_dir=str(landing), checkpoint_dir=str(tmp_path / checkpoint))
+
+    assert tuples(Dataset(spark, data_dir).game_docs) == [(1, "{}"), (2, broken)]
+    assert "1 files were skipped (empty)" in caplog.text and "2 files were skipped (name)" in caplog.text
+
+
 def test_a_replayed_batch_adds_nothing_and_an_old_file_still_loads(loader):
     landing = Path(loader.landing_dir)
     _land(landing / "new.csv", staged_pitch(1, 1, 1), staged_pitch(1, 1, 1))
@@ -116,6 +166,7 @@ def test_a_replayed_batch_adds_nothing_and_an_old_file_still_loads(loader):
     loader.start(2).awaitTermination()
     loader.start(3).awaitTermination()
     assert tuples(loader.load_report()) == [(1, "2021-04-01", 2), (2, "2009-05-05", 1)]
+    assert [path.name for path in Path(loader.archive_dir).rglob("new.csv")] == ["new.csv"]
 
 
 @pytest.mark.parametrize(

@@ -8,6 +8,7 @@ import pytest
 
 from pitchlake import schemas
 from pitchlake.plans.analysis.totals import season_game_counts
+from pitchlake.plans.audits.stored import warehouse_constraint_audit
 from pitchlake.plans.features.game_table import game_feature_table
 from pitchlake.plans.features.sequences import pitcher_pitch_order
 from pitchlake.plans.features.weather import game_weather
@@ -139,6 +140,65 @@ def test_repairing_twice_changes_nothing_and_game_types_must_move_first(spark, s
         repairs.game_type_backfill(spark, small_dir, warehouse_dir=root)
 
 
+def test_a_job_that_needs_a_dropped_column_says_so(spark, small_dir):
+    repairs.pitch_fact_repair(spark, small_dir, warehouse_dir=small_dir)
+    with pytest.raises(ValueError, match="before its game types were moved"):
+        season_game_counts(spark, small_dir)
+
+
+def test_single_loads_keep_the_games_of_a_repaired_warehouse_right(spark, small_dir, root):
+    refresh.refresh(Dataset(spark, small_dir), root)
+    late_rows = [staged_pitch(1, 1, 2, pitch_type="NaN", game_type="S"), staged_pitch(4, 1, 1, game_type="S")]
+    append_rows(small_dir, schemas.RAW_PITCHES, late_rows)
+
+    games = dimensions.game_dimension_load(spark, small_dir, warehouse_dir=root)
+    assert games.columns == [*schemas.GAMES.columns, "is_new"]
+    fact.pitch_fact_load(spark, small_dir, warehouse_dir=root)
+    stored = tuples(Warehouse(spark, root).read("games"), "game_id", "game_type_id", "is_valid")
+    assert stored == [(1, 5, False), (2, None, False), (3, 5, True), (4, 8, True)]
+    assert Warehouse(spark, root).read(fact.QUARANTINE).filter("reason = 'unreadable'").count() == 1
+    assert repairs.flag_valid_games(spark, small_dir, warehouse_dir=root).columns[4:] == ["is_valid"]
+    assert repairs.game_type_backfill(spark, small_dir, warehouse_dir=root).columns[4:] == ["game_type_id", "game_type"]
+
+
+def test_a_next_delivery_can_be_repeated_and_keeps_all_rejects_once(spark, small_dir, root):
+    corrected, conflicting = staged_pitch(3, 1, 2, pitch_type="NaN"), [staged_pitch(4, 1, 1, zone=z) for z in "12"]
+    append_rows(small_dir, schemas.NEXT_RAW_PITCHES, [corrected, *conflicting, staged_pitch(2, 1, 1, game_type="S")])
+    shown = ("game_id", "game_type_id", "was_valid", "is_valid", "pitch_count", "pitches_added", "label_id_sum")
+
+    assert tuples(refresh.warehouse_incremental_refresh(spark, small_dir, warehouse_dir=root), *shown) == [
+        (1, 5, True, True, 1, 0, 6),
+        (2, 8, False, True, 1, 1, 13),
+        (3, 5, True, False, 2, 1, 20),
+        (4, None, None, False, 0, 0, 0),
+    ]
+    again = refresh.warehouse_incremental_refresh(spark, small_dir, warehouse_dir=root)
+    assert again.filter("pitches_added > 0 OR was_valid != is_valid").isEmpty()
+    rejected = tuples(Warehouse(spark, root).read(fact.QUARANTINE), "game_pk", "reason")
+    assert rejected == [("3", "unreadable"), ("4", "conflict"), ("4", "conflict")]
+
+
+def test_the_audit_finds_orphan_batters_and_game_types_in_a_repaired_warehouse(spark, small_dir):
+    warehouse = Dataset(spark, small_dir).open_warehouse(small_dir, schemas.GAMES, schemas.PITCHES)
+    warehouse.start_empty(schemas.BATTERS).replace("games", warehouse.read("games").selectExpr("*", "99L game_type_id"))
+    repairs.repair_fact(warehouse)
+    warehouse.publish()
+
+    audit = warehouse_constraint_audit(spark, small_dir).filter("passed IS NOT TRUE OR column_name = 'game_type_id'")
+    assert tuples(audit, "table_name", "column_name", "row_count") == [
+        ("games", "game_type_id", 2),
+        ("pitches", "batter_id", 1),
+    ]
+
+
+def test_name_lists_are_read_once_and_each_is_a_version(spark, tmp_path, root):
+    names = records(schemas.PLAYER_NAMES, (1, "a", 10), (2, "b", 9), (3, "c", -1), (4, "d", 10))
+    stored = batters.name_list_reload(spark, write_tables(tmp_path / "input", player_names=names), warehouse_dir=root)
+    assert tuples(stored) == [(1, "a"), (4, "d")]
+    assert Warehouse(spark, root).version == 3
+    assert len(list((tmp_path / "warehouse" / "data" / "name_staging").iterdir())) == 1
+
+
 def test_invalid_documents_are_set_aside_with_their_body(spark, tmp_path, root):
     # Both documents are made up for the test.
     whole, cut_off = '{"gameData": {"venue": {"id": 7}}}', '{"gameData": {"venue": {"id": 8}'
