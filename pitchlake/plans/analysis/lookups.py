@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.plans.baseball import with_labels
-from pitchlake.schemas import AT_BAT_KEY, PITCH_KEY
+from pitchlake.operators.numbering import number_rows
+from pitchlake.plans.baseball import IS_TYPED, with_labels
+from pitchlake.schemas import AT_BAT_KEY, GAMES, PITCH_KEY
 from pitchlake.sources.dataset import Dataset
 from pitchlake.sources.scratch import materialize_measured
 
+_GAME_ORDER = ("game_date", "game_id")
+
+
+def rows_with(rows: DataFrame, **values: object) -> DataFrame:
+    """The rows that have all these values. Each comparison reaches the scan, which skips the other row groups."""
+    return reduce(lambda found, name: found.filter(F.col(name) == values[name]), values, rows)
+
 
 def pitch_preview(spark: SparkSession, data_dir: str, *, rows: int = 100) -> DataFrame:
     """The first pitches of the fact in key order, so that a preview looks the same every time."""
@@ -23,12 +34,44 @@ def pitch_situation_lookup(
     spark: SparkSession, data_dir: str, *, inning: int = 9, outs: int = 2, balls: int = 3, strikes: int = 2
 ) -> DataFrame:
     """All pitches thrown in one situation, by default a full count with two outs in the ninth."""
-    pitches = Dataset(spark, data_dir).pitches
-    for name, value in {"inning": inning, "outs_when_up": outs, "balls": balls, "strikes": strikes}.items():
-        pitches = pitches.filter(F.col(name) == value)
+    situation = {"inning": inning, "outs_when_up": outs, "balls": balls, "strikes": strikes}
+    pitches = rows_with(Dataset(spark, data_dir).pitches, **situation)
     return pitches.select(*PITCH_KEY, "inning_topbot", "pitcher", "batter", "pitch_type_id", "play_event_id")
 
 
+def pitcher_series(spark: SparkSession, data_dir: str, *, pitcher: int) -> DataFrame:
+    """One pitcher's typed pitches with all their columns, by game id, at-bat and pitch."""
+    return rows_with(Dataset(spark, data_dir).pitches.filter(IS_TYPED), pitcher=pitcher).orderBy(*PITCH_KEY)
+
+
+def at_bat_pitches(spark: SparkSession, data_dir: str, *, game_id: int, at_bat_number: int) -> DataFrame:
+    """One at-bat's pitches with all their columns, in the order thrown."""
+    return rows_with(Dataset(spark, data_dir).pitches, game_id=game_id, at_bat_number=at_bat_number).orderBy(*PITCH_KEY)
+
+
+def team_home_games(spark: SparkSession, data_dir: str, *, home_team_id: int) -> DataFrame:
+    """One team's home games with all their columns, by date."""
+    return rows_with(Dataset(spark, data_dir).as_stored(GAMES), home_team_id=home_team_id).orderBy(*_GAME_ORDER)
+
+
+def warehouse_key_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three lookups by key together, each for its largest answer: the busiest pitcher, at-bat and host."""
+    data = Dataset(spark, data_dir)
+    lookups = {
+        "pitcher": (pitcher_series, data.pitches.filter(IS_TYPED), ["pitcher"], PITCH_KEY),
+        "at_bat": (at_bat_pitches, data.pitches, AT_BAT_KEY, PITCH_KEY),
+        "home_games": (team_home_games, data.games, ["home_team_id"], _GAME_ORDER),
+    }
+    shown = ("at_bat_number", "pitch_number", "pitcher", "batter", "pitch_type_id", "play_event_id", "release_speed")
+    answers = []
+    for name, (lookup, searched, key, order) in lookups.items():
+        found = lookup(spark, data_dir, **_most_frequent(searched, key))
+        found = found.select(*(column for column in found.columns if column in (*order, *shown)))
+        answers.append(number_rows(found, order, "position").drop("game_date").withColumn("lookup", F.lit(name)))
+    stacked = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), answers)
+    return stacked.join(data.games, "game_id", "left").select("lookup", "position", *GAMES.columns, *shown)
+
+
 def rare_outcome_at_bats(spark: SparkSession, data_dir: str, *, one_in: int = 100) -> DataFrame:
     """Every pitch of the at-bats with an outcome rarer than one in ``one_in``, with labels and game context.
 
@@ -53,3 +96,9 @@ def rare_outcome_at_bats(spark: SparkSession, data_dir: str, *, one_in: int = 10
     return pitches.join(data.games.join(hosts, "home_team_id", "left"), "game_id", "left").select(
         *PITCH_KEY, "pitch_type", "description", "event", "game_date", "home_team"
     )
+
+
+def _most_frequent(rows: DataFrame, key: Sequence[str]) -> dict[str, object]:
+    """The key with the most rows, the lowest on a tie. Without rows its values are null, which match nothing."""
+    best = rows.groupBy(*key).count().orderBy(F.desc("count"), *key).first()
+    return {name: best and best[name] for name in key}

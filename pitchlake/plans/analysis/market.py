@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.plans.baseball import SEASON, final_scores
 from pitchlake.plans.loads.odds import odds_records
 from pitchlake.sources.dataset import Dataset
+from pitchlake.sources.scratch import materialize_measured
+
+log = logging.getLogger(__name__)
+
+_FIXTURE = ["game_date", "home_team", "away_team"]
+# The chances that the money lines imply. A line is the win on a stake of 100 or, if negative, the stake that wins 100.
+_CHANCES = [
+    f"if(abs({line}) >= 100, greatest(-{line}, 100) / (abs({line}) + 100), NULL) AS {side}"
+    for side, line in (("home", "home_team_odds"), ("away", "away_team_odds"))
+]
 
 
 def market_home_edge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, the home win chance that the money lines imply beside the rate at which hosts really won.
 
     The two sides of a line add up to more than certainty. That excess is the ``bookmaker_margin``, and it is
-    taken out of both in proportion. The odds have no game key, so seasons are as close as the two can be matched.
+    taken out of both in proportion. Every dated line counts, whether or not it names its teams.
     """
     data = Dataset(spark, data_dir)
-    # A money line is the win on a stake of 100 or, if negative, the stake that wins 100.
-    chances = (
-        f"if({side}_team_odds < 0, -{side}_team_odds, 100) / (abs({side}_team_odds) + 100) AS {side}"
-        for side in ("home", "away")
-    )
     expected = (
         odds_records(data.odds_files)
         .filter("abs(home_team_odds) >= 100 AND abs(away_team_odds) >= 100 AND game_date IS NOT NULL")
-        .selectExpr(SEASON, *chances)
+        .selectExpr(SEASON, *_CHANCES)
         .groupBy("season")
         .agg(
             F.expr("count(*) AS lines"),
@@ -39,3 +46,44 @@ def market_home_edge(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("count(*) AS games"), F.expr("avg(int(home_score > away_score)) AS home_win_rate"))
     )
     return expected.join(observed, "season", "full").fillna(0, ["lines", "games"])
+
+
+def game_closing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's home win chance and closing total, from the odds records with its date and its teams' full names.
+
+    Equal records count once. One that fits both games of a doubleheader is counted as ambiguous and not used. The
+    log says how many records could not be placed, and why.
+    """
+    data = Dataset(spark, data_dir)
+    names = data.teams.join(data.ballparks.filter("team != ''"), "abbrev").select("team_id", "team")
+    games = data.games
+    for side in ("home_team", "away_team"):
+        games = games.join(names.toDF(f"{side}_id", side), f"{side}_id", "left")
+
+    quoted = (
+        odds_records(data.odds_files, home_team="Home Team", away_team="Away Team")
+        .distinct()
+        .selectExpr(*_FIXTURE, "total_at_close", *_CHANCES)
+        .groupBy(*_FIXTURE)
+        .agg(
+            F.expr("count(*) AS records"),
+            F.expr("avg(home / (home + away)) AS chance"),
+            F.expr("avg(total_at_close) AS total"),
+        )
+    )
+    is_named = "(home_team != '' AND away_team != '') IS TRUE"
+    lines, unplaced = materialize_measured(
+        quoted.join(games.groupBy(*_FIXTURE).agg(F.expr("count(*) AS games")), _FIXTURE, "left"),
+        F.expr(f"nvl(sum(if({is_named}, 0, records)), 0) AS unnamed"),
+        F.expr(f"nvl(sum(if({is_named} AND games IS NULL, records, 0)), 0) AS unmatched"),
+        F.expr("nvl(sum(if(games > 1, records, 0)), 0) AS ambiguous"),
+    )
+    if any(unplaced.values()):
+        log.warning("%(unnamed)d odds lack team names, %(unmatched)d fit no game, %(ambiguous)d fit several", unplaced)
+    return games.join(lines, _FIXTURE, "left").selectExpr(
+        "game_id",
+        "if(games = 1, records, 0) AS matched_records",
+        "if(games > 1, records, 0) AS ambiguous_records",
+        "if(games = 1, chance, NULL) AS home_win_chance",
+        "if(games = 1, total, NULL) AS closing_total",
+    )

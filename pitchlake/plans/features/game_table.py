@@ -31,8 +31,13 @@ def game_feature_table(spark: SparkSession, data_dir: str, *, table_dir: str | N
 
     A rerun replaces the seasons that its input has games for and leaves the others as they are.
     """
-    table_dir = table_dir or scratch_path(spark, "game-features")
-    features = game_features(Dataset(spark, data_dir))
+    return store_by_season(game_features(Dataset(spark, data_dir)), table_dir)
+
+
+def store_by_season(features: DataFrame, table_dir: str | None) -> DataFrame:
+    """Replace the seasons that ``features`` has rows for, and return the whole stored table."""
+    spark = features.sparkSession
+    table_dir = table_dir or scratch_path(spark, "features")
     # Rebalancing gives a small season one file and shares a large one among tasks.
     writer = features.hint("rebalance", "season").write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(table_dir, mode="overwrite", partitionBy="season")

@@ -27,8 +27,7 @@ READING = ("obs_time", *WEATHER_MEASURES)
 
 def game_stations(data: Dataset) -> DataFrame:
     """``game_id``, ``game_date`` and the ``station_id`` chosen for the host, or null, for every game."""
-    hosts = choose_stations(data).selectExpr("team_id AS home_team_id", "station_id")
-    return data.games.join(hosts, "home_team_id", "left").select("game_id", *STATION_DAY)
+    return _with_stations(data.games, choose_stations(data))
 
 
 def first_morning_readings(observations: DataFrame) -> DataFrame:
@@ -46,8 +45,10 @@ def first_morning_readings(observations: DataFrame) -> DataFrame:
 
 def morning_weather(data: Dataset) -> DataFrame:
     """Every game with the first reading of its day. Gaps in that reading are not filled from later ones."""
-    readings = for_skewed_join(first_morning_readings(data.observations))
-    return game_stations(data).join(readings, STATION_DAY, "left").select("game_id", "station_id", *READING)
+    chosen = choose_stations(data)
+    games = _with_stations(data.games, chosen)
+    readings = for_skewed_join(first_morning_readings(data.observations.join(chosen, "station_id", "left_semi")))
+    return games.join(readings, STATION_DAY, "left").select("game_id", "station_id", *READING)
 
 
 def weather_at_start(data: Dataset) -> DataFrame:
@@ -118,3 +119,8 @@ def station_temperature_agreement(spark: SparkSession, data_dir: str) -> DataFra
             F.expr("avg(abs(difference)) AS mean_distance"),
         )
     )
+
+
+def _with_stations(games: DataFrame, chosen: DataFrame) -> DataFrame:
+    hosts = chosen.selectExpr("team_id AS home_team_id", "station_id")
+    return games.join(hosts, "home_team_id", "left").select("game_id", *STATION_DAY)

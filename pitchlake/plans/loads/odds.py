@@ -19,9 +19,12 @@ ODDS_HEADINGS = {
 }
 
 
-def odds_records(files: DataFrame) -> DataFrame:
-    """One row per record of the CSV files among ``files``. A value that is absent or unreadable is null."""
-    text = select_by_header(files.filter(files.file_name.endswith(ODDS_SUFFIX)), ODDS_HEADINGS)
+def odds_records(files: DataFrame, **text_headings: str) -> DataFrame:
+    """One row per record of the CSV files among ``files``. A value that is absent or unreadable is null.
+
+    ``text_headings`` names further columns, which stay text.
+    """
+    text = select_by_header(files.filter(files.file_name.endswith(ODDS_SUFFIX)), ODDS_HEADINGS | text_headings)
     numbers = {name: read_number(name) for name in ODDS_HEADINGS if name != "game_date"}
     return text.withColumns({**numbers, "game_date": read_date("game_date")})
 

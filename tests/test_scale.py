@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 
-from pitchlake.plans.analysis.lookups import pitch_situation_lookup
+from pitchlake.operators.pairwise import pair_grid
+from pitchlake.plans.analysis.lookups import at_bat_pitches, pitch_situation_lookup, pitcher_series, team_home_games
 from pitchlake.plans.analysis.totals import outcome_frequencies
 from pitchlake.plans.audits.stored import unnamed_player_pitches
 from pitchlake.plans.baseball import final_scores
 from pitchlake.plans.features.schedule import team_rest_and_travel
 from pitchlake.plans.features.stations import nearest_stations, station_observation_extract
+from pitchlake.plans.features.weather import morning_weather
+from pitchlake.plans.loads.fact import labels_for_lookup
 from pitchlake.plans.loads.odds import odds_table
+from pitchlake.plans.loads.screening import screen, with_reasons
 from pitchlake.plans.loads.stadiums import season_sightings
 from pitchlake.plans.loads.staged import as_fact_rows
+from pitchlake.schemas import PITCHES
 from pitchlake.sources import documents
 from pitchlake.sources.dataset import Dataset
-from pitchlake.sources.scratch import materialize, shared_root
-from tests.tables import pitch, write_tables
+from pitchlake.sources.scratch import materialize, shared_root, workspace
+from tests.tables import append_rows, pitch, staged_pitch, write_tables
 
 
 @pytest.fixture
@@ -38,6 +44,15 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def no_broadcasts(settings) -> None:
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1})
+
+
+def _shuffles_of(plan: str, column: str) -> int:
+    return len(re.findall(rf"^\(\d+\) Exchange\nInput .*\b{column}#", plan, re.MULTILINE))
+
+
 def _count(plan: str, operator: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
@@ -48,6 +63,40 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan_of):
     assert "ReadSchema: struct<play_event_id:bigint>" in plan_of(outcome_frequencies(spark, sample_dir))
 
 
+def test_lookups_push_their_keys_to_the_scan(spark, sample_dir, plan_of):
+    assert "EqualTo(pitcher,7)" in plan_of(pitcher_series(spark, sample_dir, pitcher=7))
+    assert "EqualTo(at_bat_number,2)" in plan_of(at_bat_pitches(spark, sample_dir, game_id=1, at_bat_number=2))
+    assert "EqualTo(home_team_id,3)" in plan_of(team_home_games(spark, sample_dir, home_team_id=3))
+
+
+def test_staged_rows_cross_one_shuffle_on_their_way_into_the_fact(data, no_broadcasts, plan_of):
+    accepted = with_reasons(data.raw_pitches, data.pitches).filter("reason IS NULL")
+    assert _shuffles_of(plan_of(as_fact_rows(accepted, labels_for_lookup(data.code_labels))), "plate_x") == 1
+
+
+def test_a_load_reads_only_the_part_of_the_fact_that_it_touches(spark, tmp_path):
+    data = Dataset(spark, write_tables(tmp_path, raw_pitches=[staged_pitch(game, 2, 1) for game in (10_000, 90_000)]))
+    for game in range(10_000, 100_000, 10_000):
+        append_rows(tmp_path, PITCHES, [pitch(game, 1, number) for number in range(50)])
+    touched = data.pitches.filter(screen(data.raw_pitches, data.pitches).touched_games)
+    touched.collect()
+    scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100
+
+
+def test_ratings_travel_to_their_pairs(spark, no_broadcasts, plan_of):
+    pairs = spark.range(100).selectExpr("id % 7 AS a", "id AS b", "id AS plays")
+    state = spark.range(100).selectExpr("id", "id / 2 AS rating", "id / 3 AS direction", "array(id) AS cells")
+    with pair_grid(pairs) as grid:
+        to_fill_the_cache = _shuffles_of(plan_of(grid.pairs.limit(1)), "plays")
+        assert _shuffles_of(plan_of(grid.with_ratings(state)), "plays") == to_fill_the_cache
+
+
+def test_only_the_chosen_stations_mornings_are_aggregated(data):
+    plan = morning_weather(data)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan.partition("min_by")[2]
+
+
 def test_rest_and_travel_take_one_shuffle_and_one_window(spark, sample_dir, plan_of):
     plan = plan_of(team_rest_and_travel(spark, sample_dir))
     assert (_count(plan, "Exchange"), _count(plan, "Window")) == (1, 1)
@@ -96,6 +145,13 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert shared_root(spark).removeprefix("file:") in path
 
 
+def test_a_workspace_takes_its_tables_with_it(spark):
+    with workspace(spark) as work:
+        (uri,) = work.store(spark.range(1, numPartitions=1)).inputFiles()
+        assert Path(uri.removeprefix("file:")).exists()
+    assert not Path(uri.removeprefix("file:")).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
