@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -24,19 +24,19 @@ _READERS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs. Their docstrings are the help texts."""
-    parser = argparse.ArgumentParser(prog="pitchlake", description="Run one job of the baseball warehouse.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for the given jobs, by default those of the warehouse. Their docstrings are the help texts."""
+    parser = argparse.ArgumentParser(prog="pitchlake", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, and write or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("pitchlake").setLevel(logging.INFO)

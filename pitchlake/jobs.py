@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,11 +20,15 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming, models):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name))
-            jobs.update({name: member for name, member in members.items() if _is_job(member, found.name)})
+            jobs.update(jobs_in(importlib.import_module(found.name)))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines, by name."""
+    return {name: member for name, member in vars(module).items() if _is_job(member, module.__name__)}
+
+
 def _is_job(member: object, module_name: str) -> bool:
     return (
         inspect.isfunction(member)
