@@ -13,20 +13,22 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from pitchlake.llm.arrays import as_lists, bounds_of, scramble, sums_between
+from pitchlake.llm.arrays import as_lists, bounds_of, distinct, scramble, sums_between
 from pitchlake.llm.blocks import Block, Blocks, occurrences
 from pitchlake.llm.corpus import describe_texts, identified
 from pitchlake.llm.edit_distance import within_edits
-from pitchlake.operators.partitioning import for_skewed_join
+from pitchlake.llm.words import gram_hashes
+from pitchlake.operators.partitioning import for_skewed_join, hot_key_rows
 from pitchlake.sources.scratch import Workspace, settle, workspace
 
 _BLANK = " \t\v\f\r"
 _FIRST_ROUND_PARTNERS = 8
 _PARTNER_GROWTH = 32
+_GRAM_LENGTH = 5
 
 
 @dataclass(frozen=True)
@@ -164,14 +166,15 @@ def _near_repeats(lines: DataFrame, match: LineMatch, work: Workspace) -> DataFr
 
     long_lines = lines.where(F.length("text") >= match.min_length)
     keyed = work.store(describe_texts(long_lines, describe, "segments array<long>, probes array<long>, parity long"))
-    index = keyed.selectExpr("explode(segments) AS key", "line AS other", "parity AS other_parity")
-    buckets = for_skewed_join(index.groupBy("key").agg(F.min("other").alias("earliest"), F.count("*").alias("size")))
-    probes = keyed.selectExpr("explode(probes) AS key", "line", "parity").join(buckets.hint("shuffle_hash"), "key")
-    probes = work.store(probes.where("earliest < line").drop("earliest"))
-
-    probed = for_skewed_join(probes.select("key", "size").distinct())
-    index = work.store(index.join(probed, "key").withColumn("turn", F.pmod(F.xxhash64("other"), "size")).drop("size"))
-    largest = probes.agg(F.max("size")).first()[0] or 0
+    index, probes = (keyed.selectExpr(f"explode({keys}) AS key", "line", "parity") for keys in ("segments", "probes"))
+    probes, largest = _with_earlier_lines(probes, index, work)
+    if largest > hot_key_rows(lines.sparkSession):
+        probes, index = _split_crowds(probes, index, lines, match.max_edits, work)
+        probes, largest = _with_earlier_lines(probes, index, work)
+
+    index = index.join(for_skewed_join(probes.select("key", "size").distinct()), "key")
+    turn = "pmod(xxhash64(line), size) AS turn"
+    index = work.store(index.selectExpr("key", "line AS other", "parity AS other_parity", turn))
     # An edit takes away two pairs of neighbouring characters and adds two, at most.
     is_close = F.expr(f"other < line AND bit_count(parity ^ other_parity) <= {4 * match.max_edits}")
 
@@ -184,6 +187,43 @@ def _near_repeats(lines: DataFrame, match: LineMatch, work: Workspace) -> DataFr
     return matched
 
 
+def _with_earlier_lines(probes: DataFrame, index: DataFrame, work: Workspace) -> tuple[DataFrame, int]:
+    """The probes whose key an earlier line is indexed under, with the ``size`` of that bucket, and the largest size."""
+    buckets = for_skewed_join(index.groupBy("key").agg(F.min("line").alias("earliest"), F.count("*").alias("size")))
+    probes = work.store(probes.join(buckets.hint("shuffle_hash"), "key").where("earliest < line").drop("earliest"))
+    return probes, probes.agg(F.max("size")).first()[0] or 0
+
+
+def _split_crowds(
+    probes: DataFrame, index: DataFrame, lines: DataFrame, max_edits: int, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the join, with every crowded key replaced by one for each of the line's rarest q-grams.
+
+    Lines made from one template share its segments, but their rarest q-grams lie where they differ. An edit changes
+    q of them at most, so two matching lines share one of the rarest ``q * max_edits + 1``.
+    """
+    crowded = work.store(probes.where(F.col("size") > hot_key_rows(probes.sparkSession)).select("key").distinct())
+    probes = probes.drop("size")
+    members = lines.join(probes.unionByName(index).join(crowded, "key").select("line"), "line", "left_semi")
+
+    def distinct_grams(texts: list[bytes]) -> list:
+        codes = (np.frombuffer(text.decode().encode("utf-32-le"), "<u4").astype(np.uint64) for text in texts)
+        # Every line also has the gram 0, for lines with so few others that edits could change them all.
+        return [[np.append(distinct(gram_hashes(own, _GRAM_LENGTH)).view(np.int64), 0) for own in codes]]
+
+    grams = describe_texts(members, distinct_grams, "grams array<long>")
+    grams = work.store(grams).selectExpr("line", "explode(grams) AS gram")
+    rarity = F.row_number().over(Window.partitionBy("line").orderBy("count", "gram"))
+    ranked = grams.join(for_skewed_join(grams.groupBy("gram").count()), "gram").withColumn("rarity", rarity)
+    rarest = work.store(ranked.where(F.col("rarity") <= _GRAM_LENGTH * max_edits + 1).select("line", "gram"))
+
+    def split(rows: DataFrame) -> DataFrame:
+        finer = rows.join(crowded, "key").join(rarest, "line").withColumn("key", F.xxhash64("key", "gram"))
+        return rows.join(crowded, "key", "left_anti").unionByName(finer.drop("gram"))
+
+    return split(probes), split(index)
+
+
 def _bigram_parities(lines: list[str]) -> np.ndarray:
     """Per line, 64 bits. Each pair of neighbouring characters flips one of them."""
     codes = np.frombuffer("\n".join(["", *lines, ""]).encode("utf-32-le"), "<u4").astype(np.uint64)

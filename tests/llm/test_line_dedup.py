@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from pitchlake.llm.edit_distance import within_edits
 from pitchlake.llm.line_dedup import LineMatch, drop_repeated_lines, find_repeated_lines, remove_repeated_lines
+from pitchlake.operators.partitioning import HOT_KEY_ROWS
 from tests.llm.texts import ODD_TEXTS, by_id, frame, numbered, prose, split
 from tests.tables import tuples
 
@@ -59,8 +60,11 @@ def test_the_banded_distance_agrees_with_the_full_table(one, other, limit):
     assert within_edits(one, other, limit) == (levenshtein(one, other) <= limit)
 
 
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(max_edits=4, min_length=12)])
-def test_equals_a_comparison_of_all_pairs(spark, match):
+@pytest.mark.parametrize(
+    ("match", "crowd_size"), [(LineMatch(), 20_000), (LineMatch(), 5), (LineMatch(max_edits=4, min_length=12), 20_000)]
+)
+def test_equals_a_comparison_of_all_pairs(spark, settings, match, crowd_size):
+    settings({HOT_KEY_ROWS: crowd_size})
     rng = random.Random(match.max_edits)
     originals = [prose(seed, 30)[:length] for seed, length in enumerate((5, 12, 29, 30, 31, 47, 90))] + ["ab" * 20]
     lines = [with_typos(rng.choice(originals), rng.randrange(7), rng) for _ in range(500)]
