@@ -4,17 +4,21 @@ One Spark row per n-gram would shuffle ten times the corpus. Instead, documents
 megabytes. A block asks once about each of its distinct keys, and all its questions to one shard of the key space
 travel as one row of packed arrays. The shard replies to each row in kind. So a key that fills the corpus is still
 only one record per block, and since blocks and shards grow in number with the corpus, neither grows in size.
+
+With millions of shards a block would have less than one question for each, and packing would gain nothing. The
+questions then change rows once on their way, at a relay that serves one group of blocks and one group of shards.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import begins_run
@@ -24,6 +28,9 @@ from pitchlake.llm.corpus import arrow_schema, texts_of
 BLOCK_BYTES = "spark.pitchlake.textBlockBytes"
 _DEFAULT_BLOCK_BYTES = 4 << 20
 _BYTES_PER_ROW = 32
+# Session setting: the number of shards beyond which records travel by way of relays.
+DIRECT_SHARDS = "spark.pitchlake.directShards"
+_DEFAULT_DIRECT_SHARDS = 1 << 15
 
 REPLIES = "block long, shard long, reply binary"
 _KEY_COUNT = np.dtype([("key", "<u4"), ("occurrences", "<u4")])
@@ -39,11 +46,75 @@ class Block:
     replies: Sequence[np.ndarray] = ()
 
 
+@dataclass(frozen=True)
+class Route:
+    """How records of one type get from blocks to the ``shards`` of their keys. A ``group`` of 1 needs no relay."""
+
+    record: np.dtype
+    shards: int
+    group: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, record: np.dtype, shards: int) -> Route:
+        """A direct route, or one on which nobody writes to more than about the root of the number of shards."""
+        is_direct = shards <= int(spark.conf.get(DIRECT_SHARDS, str(_DEFAULT_DIRECT_SHARDS)))
+        return cls(record, shards, 1 if is_direct else math.isqrt(shards) + 1)
+
+    @property
+    def ddl(self) -> str:
+        """The columns of :meth:`pack`."""
+        return packed_ddl(self._sent_record)
+
+    @property
+    def _sent_record(self) -> np.dtype:
+        return self.record if self.group == 1 else np.dtype([*self.record.descr, ("onward", "<u2")])
+
+    def pack(self, records: np.ndarray, keys: np.ndarray, block: int) -> list[pa.Array]:
+        """A block's rows for records that are sorted by their 64-bit keys. Each shard has an equal range of keys."""
+        shards = (((keys >> 32) * np.uint64(self.shards)) >> 32).astype(np.int64)
+        if self.group > 1:
+            fields = [*(records[name] for name in self.record.names), shards % self.group]
+            records = np.rec.fromarrays(fields, dtype=self._sent_record, shape=len(keys))
+        return pack(records, shards // self.group, block)
+
+    def delivered(self, sent: DataFrame) -> DataFrame:
+        """The records of rows from :meth:`pack`, in rows of :func:`packed_ddl` that name their final shards."""
+
+        def forwarded(rows: pa.Table) -> pa.Table:
+            fields = unpack(rows.sort_by("block"), self._sent_record)
+            order = np.argsort(fields["onward"], kind="stable")
+            shards = rows["shard"][0].as_py() * self.group + fields.pop("onward")[order].astype(np.int64)
+            records = np.rec.fromarrays([field[order] for field in fields.values()], self.record, len(order))
+            return pa.table(pack(records, shards, rows["relay"][0].as_py()), ["block", "shard", *fields])
+
+        if self.group == 1:
+            return sent
+        return self._by_relay(sent).applyInArrow(forwarded, packed_ddl(self.record))
+
+    def returned(self, sent: DataFrame, replies: DataFrame) -> DataFrame:
+        """Replies to the :meth:`delivered` rows as replies to the rows that were sent."""
+
+        def sorted_back(rows: pa.Table, mail: pa.Table) -> pa.Table:
+            rows = rows.sort_by("block")
+            order = np.argsort(_bytes_of(rows["onward"])[0].view("<u2"), kind="stable")
+            received = _bytes_of(mail.sort_by("shard")["reply"])[0].reshape(len(order), -1)
+            values = np.empty_like(received)
+            values[order] = received
+            return reply_to(rows, self.record, values)
+
+        if self.group == 1:
+            return replies
+        return self._by_relay(sent).cogroup(replies.groupBy("block")).applyInArrow(sorted_back, REPLIES)
+
+    def _by_relay(self, sent: DataFrame) -> GroupedData:
+        return sent.withColumn("relay", F.expr(f"shiftleft(block DIV {self.group}, 32) + shard")).groupBy("relay")
+
+
 class Blocks:
     """Documents dealt into ``count`` blocks. Which block a document joins depends on nothing but its id and text."""
 
     def __init__(self, documents: DataFrame):
-        self.count = block_count(documents)
+        self.spark, self.count = documents.sparkSession, block_count(documents)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
         self._rows = documents.select(block.alias("block"), F.col("doc_id").cast("long"), "text")
 
@@ -67,10 +138,18 @@ class Blocks:
         return grouped.cogroup(mail.groupBy("block")).applyInArrow(run_with_replies, ddl)
 
     def ask(
-        self, questions: Callable[[Block], tuple[np.ndarray, np.ndarray]], record: np.dtype, *replies: DataFrame
+        self,
+        questions: Callable[[Block], tuple[np.ndarray, np.ndarray]],
+        route: Route,
+        respond: Callable[[DataFrame], DataFrame],
+        *replies: DataFrame,
     ) -> DataFrame:
-        """Pack the records that ``questions`` returns, with their shards in ascending order, for each block."""
-        return self.map(lambda block: pack(*questions(block), block.number), packed_ddl(record), *replies)
+        """The replies to the records that ``questions`` returns for each block, beside their sorted 64-bit keys.
+
+        ``respond`` takes the packed rows as they reach their shards, and returns :func:`reply_to` for all of them.
+        """
+        sent = self.map(lambda block: route.pack(*questions(block), block.number), route.ddl, *replies)
+        return route.returned(sent, respond(route.delivered(sent)))
 
     def count_keys(self, keys_of: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
         """Replies that tell each block how often its 64-bit keys occur in all blocks. See :func:`occurrences`.
@@ -78,13 +157,13 @@ class Blocks:
         Within a shard a key is known by 32 bits. About one key in ten thousand therefore shares its count with
         another. A count is never too low, and every block learns the same count for the same key.
         """
-        shards = self.count
 
         def questions(block: Block) -> tuple[np.ndarray, np.ndarray]:
             keys, counts = np.unique(keys_of(block.texts), return_counts=True)
-            return np.rec.fromarrays([keys, counts], dtype=_KEY_COUNT), shard_of(keys, shards)
+            return np.rec.fromarrays([keys, counts], dtype=_KEY_COUNT), keys
 
-        return answer(self.ask(questions, _KEY_COUNT), _KEY_COUNT, _total_occurrences)
+        route = Route.of(self.spark, _KEY_COUNT, self.count)
+        return self.ask(questions, route, lambda rows: answer(rows, _KEY_COUNT, _total_occurrences))
 
 
 def block_count(documents: DataFrame) -> int:
@@ -100,11 +179,6 @@ def occurrences(keys: np.ndarray, reply: np.ndarray) -> np.ndarray:
     return reply.view("<u4")[np.unique(keys, return_inverse=True)[1]]
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Which of the equal ranges of 64-bit hashes each key is in. Sorted keys have sorted shards."""
-    return (((keys >> 32) * np.uint64(shards)) >> 32).astype(np.int64)
-
-
 def packed_ddl(record: np.dtype) -> str:
     """The columns of :func:`pack`. Each field has its own, because like values compress better together."""
     return ", ".join(["block long", "shard long", *(f"{name} binary" for name in record.names)])

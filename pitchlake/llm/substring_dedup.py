@@ -23,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from pitchlake.llm.arrays import as_lists, begins_run, bounds_of, covered_by, places_within, scramble, sliding
-from pitchlake.llm.blocks import Block, Blocks, answer, occurrences, shard_of
+from pitchlake.llm.blocks import Block, Blocks, Route, answer, occurrences
 from pitchlake.llm.corpus import identified
 from pitchlake.llm.suffix_array import suffix_array
 from pitchlake.operators.partitioning import hot_key_rows
@@ -52,11 +52,13 @@ def remove_repeated_substrings(documents: DataFrame, length: int = 50) -> DataFr
     if length < 8:
         raise ValueError("length must be at least 8 bytes")
     blocks = Blocks(identified(documents.select("doc_id", "text")))
-    cutter = _Cutter(length, blocks.count, hot_key_rows(documents.sparkSession))
+    cutter = _Cutter(length, hot_key_rows(blocks.spark))
+
+    def judged(pieces: DataFrame) -> DataFrame:
+        return answer(pieces, cutter.record, lambda **fields: _judge_shard(length, **fields))
 
     counts = settle(blocks.count_keys(lambda texts: cutter.anchored(*_joined(texts, cutter.width))[2]))
-    pieces = blocks.ask(cutter.questions, cutter.record, counts)
-    verdicts = answer(pieces, cutter.record, lambda **fields: _judge_shard(length, **fields))
+    verdicts = blocks.ask(cutter.questions, Route.of(blocks.spark, cutter.record, blocks.count), judged, counts)
     return blocks.map(cutter.cut, _RESULT, counts, verdicts)
 
 
@@ -65,7 +67,6 @@ class _Cutter:
     """The side of a block: choosing the pieces to ask about, and applying the verdicts on them."""
 
     length: int
-    shards: int
     hot_count: int
 
     @property
@@ -96,13 +97,13 @@ class _Cutter:
         return starts, windows, scramble(anchors[np.searchsorted(changes, starts, "right") - 1])
 
     def questions(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The block's distinct pieces that may repeat, each with the first document that has it, and their shards."""
+        """The block's distinct pieces that may repeat, each with the first document that has it, and their keys."""
         data, bounds = _joined(block.texts, self.width)
         starts, windows, routes, _ = self._contested(data, bounds, block.replies[0])
         records = np.empty(len(starts), self.record)
         records["doc_id"] = block.doc_ids.to_numpy()[np.searchsorted(bounds, starts, "right") - 1]
         records["bucket"], records["windows"], records["piece"] = routes, windows, self._bytes(data, starts, windows)
-        return records, shard_of(routes, self.shards)
+        return records, routes
 
     def cut(self, block: Block) -> list:
         """The result columns of a block."""

@@ -17,12 +17,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import begins_run, bounds_of, places_within, scramble, sums_between
-from pitchlake.llm.blocks import REPLIES, Block, Blocks, block_count, pack, packed_ddl, reply_to, shard_of, unpack
-from pitchlake.llm.corpus import in_slices, texts_of
+from pitchlake.llm.blocks import REPLIES, Block, Blocks, Route, block_count, pack, packed_ddl, reply_to, unpack
+from pitchlake.llm.corpus import arrow_schema, in_slices, texts_of
 from pitchlake.llm.words import AT_SPACES_LOWER, Words
 from pitchlake.sources.scratch import settle
 
@@ -89,13 +90,13 @@ class SuffixTree:
         Every row is scored by itself, so null or repeated ids and repeated rows pass through. A null text is empty,
         and so has the end as its only token. Texts of any length are scored whole. No rows give no rows.
         """
-        shards, settings, node_count = self.shards, self.settings, len(self.nodes.contexts)
+        settings, node_count = self.settings, len(self.nodes.contexts)
         arrays = (self.nodes.contexts[self.kept], self.kept, self.nodes.totals, self.nodes.types)
         shape = documents.sparkSession.sparkContext.broadcast(arrays)
 
         def questions(block: Block) -> tuple[np.ndarray, np.ndarray]:
             tokens, nodes, _ = _Walk(block.texts, *shape.value[:2], settings.max_depth).pairs(return_counts=True)
-            return np.rec.fromarrays([tokens, nodes], dtype=_QUESTION), shard_of(tokens, shards)
+            return np.rec.fromarrays([tokens, nodes], dtype=_QUESTION), tokens
 
         def looked_up(asked: pa.Table, stored: pa.Table) -> pa.Table:
             table = _CountTable(node_count, **unpack(stored, _COUNT))
@@ -116,9 +117,11 @@ class SuffixTree:
             scores = sums_between(np.log10(chances), walk.bounds)
             return [block.doc_ids, sizes, known, root_scores, scores, sums_between(depths, walk.bounds) / sizes]
 
+        def respond(asked: DataFrame) -> DataFrame:
+            return asked.groupBy("shard").cogroup(self.counts.groupBy("shard")).applyInArrow(looked_up, REPLIES)
+
         blocks = Blocks(documents)
-        asked = blocks.ask(questions, _QUESTION).groupBy("shard")
-        replies = asked.cogroup(self.counts.groupBy("shard")).applyInArrow(looked_up, REPLIES)
+        replies = blocks.ask(questions, Route.of(blocks.spark, _QUESTION, self.shards), respond)
         columns = "doc_id long, n_tokens long, n_known long, root_score double, score double, mean_depth double"
         return blocks.map(scored, columns, replies)
 
@@ -249,21 +252,26 @@ def _frequent_contexts(texts: DataFrame, settings: TreeSettings) -> tuple[np.nda
 def _next_token_counts(texts: DataFrame, contexts: np.ndarray, max_depth: int, shards: int) -> DataFrame:
     """Packed rows that tell exactly how often each token follows each of the contexts."""
     shared, node_count = texts.sparkSession.sparkContext.broadcast(contexts), len(contexts)
-    columns = ["block", "shard", *_COUNT.names]
+    route = Route.of(texts.sparkSession, _COUNT, shards)
+    sent_schema = arrow_schema(route.ddl)
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, _COMBINED_BYTES):
+        for number, batch in enumerate(in_slices(batches, _COMBINED_BYTES)):
             pairs = _Walk(texts_of(batch), shared.value, np.arange(node_count), max_depth).pairs(return_counts=True)
-            yield pa.record_batch(pack(np.rec.fromarrays(pairs, dtype=_COUNT), shard_of(pairs[0], shards)), columns)
+            # Nothing is sent back, so a slice may pass for any block.
+            sender = hash((TaskContext.get().partitionId(), number)) % shards
+            columns = route.pack(np.rec.fromarrays(pairs, dtype=_COUNT), pairs[0], sender)
+            yield pa.record_batch(columns, schema=sent_schema)
 
     def merged(rows: pa.Table) -> pa.Table:
         table = _CountTable(node_count, **unpack(rows, _COUNT))
         tokens = np.where((table.times == 1) & (table.nodes > 0), _SEEN_ONCE, table.tokens)
         table = _CountTable(node_count, tokens, table.nodes, table.times)
         records = np.rec.fromarrays([table.tokens, table.nodes, table.times], dtype=_COUNT)
-        return pa.table(pack(records, np.full(len(records), rows["shard"][0].as_py())), columns)
+        return pa.table(pack(records, np.full(len(records), rows["shard"][0].as_py())), rows.column_names)
 
-    return texts.mapInArrow(counted, packed_ddl(_COUNT)).groupBy("shard").applyInArrow(merged, packed_ddl(_COUNT))
+    delivered = route.delivered(texts.mapInArrow(counted, route.ddl))
+    return delivered.groupBy("shard").applyInArrow(merged, packed_ddl(_COUNT))
 
 
 def _sums_by_node(
