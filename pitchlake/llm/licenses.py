@@ -49,8 +49,10 @@ class _Matcher:
 
     def __init__(self, templates: Sequence[Template], threshold: float):
         texts = [template.text.encode() for template in templates]
-        if not 0 < threshold <= 1 or sum(map(len, texts)) > MAX_TEMPLATE_BYTES:
-            raise ValueError(f"threshold must be above 0 and at most 1, and templates {MAX_TEMPLATE_BYTES} bytes at most")
+        if not 0 < threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
+        if sum(map(len, texts)) > MAX_TEMPLATE_BYTES:
+            raise ValueError(f"the templates must not exceed {MAX_TEMPLATE_BYTES} bytes")
         words = Words(texts, AT_PUNCTUATION_LOWER)
         if not len(texts) or words.counts.min() < 2:
             raise ValueError("there must be a template, and each needs at least two words")

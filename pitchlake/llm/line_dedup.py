@@ -72,7 +72,7 @@ class LineMatch:
 
 
 def find_repeated_lines(documents: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
-    """``doc_id`` and ``line_no``, from 0, of each line that matches an earlier one, and whether it is an ``exact`` copy.
+    """``doc_id`` and ``line_no``, from 0, of each line that matches an earlier one, and whether it is ``exact``.
 
     Lines end at ``\\n`` and are ordered by document id and then place, so of equal lines the first stays, also
     within a document. They are judged on the input: a line that goes still counts against later ones.

@@ -113,7 +113,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _filled_in(text: Column, pattern: str, replacements: Column) -> Column:
     """The text with each match of the pattern replaced by the next of the replacements."""
-    return F.array_join(F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
+    gaps = F.split(text, pattern)
+    return F.array_join(F.zip_with(gaps, replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
 
 
 def _digit(value: Column, radix: Column | int) -> Column:
@@ -213,7 +214,8 @@ def _write_address(value: Column, digits: Column) -> Column:
 def _read_social_security(value: Column) -> Column:
     """No part is zero, and no area is 666 or above 899."""
     area, group, serial = (F.get(_numbers(value), place) for place in range(3))
-    return F.array(_digit(area - F.when(area > 666, 2).otherwise(1), 898), _digit(group - 1, 99), _digit(serial - 1, 9999))
+    area_rank = area - F.when(area > 666, 2).otherwise(1)
+    return F.array(_digit(area_rank, 898), _digit(group - 1, 99), _digit(serial - 1, 9999))
 
 
 def _write_social_security(_: Column, digits: Column) -> Column:

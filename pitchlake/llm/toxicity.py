@@ -194,7 +194,7 @@ def _estimated(
 
 
 def _min_count(count_frequencies: DataFrame, most: int) -> int:
-    """The lowest count, above 1, that leaves at most ``most`` n-grams. Distinct counts are few: the root of their sum."""
+    """The lowest count, above 1, that leaves at most ``most`` n-grams. Counts that sum to n have under 2√n values."""
     kept = 0
     for count, grams in sorted(count_frequencies.collect(), reverse=True):
         kept += grams

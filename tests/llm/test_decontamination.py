@@ -58,4 +58,5 @@ def test_ten_shared_words_contaminate_and_nine_do_not(spark):
 
 
 def test_the_job_matches_its_sql(spark, sample_dir):
-    assert_same_table(benchmark_overlap(spark, sample_dir).toArrow(), sql_result(plain_sql(benchmark_overlap), sample_dir))
+    expected = sql_result(plain_sql(benchmark_overlap), sample_dir)
+    assert_same_table(benchmark_overlap(spark, sample_dir).toArrow(), expected)

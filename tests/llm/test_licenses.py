@@ -57,7 +57,8 @@ def test_licences_are_found_inside_other_text(spark):
         **dict.fromkeys(ODD_TEXTS, []),
     }
     found = by_id(scan_licenses(frame(spark, dict(enumerate(expected)))))
-    assert [[match["license"] for match in found[number]["matches"]] for number in sorted(found)] == [*expected.values()]
+    names = [[match["license"] for match in found[number]["matches"]] for number in sorted(found)]
+    assert names == list(expected.values())
 
 
 def test_own_templates_give_byte_ranges(spark):

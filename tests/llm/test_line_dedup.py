@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pitchlake.llm.edit_distance import within_edits
 from pitchlake.llm.line_dedup import LineMatch, drop_repeated_lines, find_repeated_lines, remove_repeated_lines
 from pitchlake.operators.partitioning import HOT_KEY_ROWS
-from tests.llm.texts import ODD_TEXTS, by_id, frame, numbered, prose, split
+from tests.llm.texts import ODD_TEXTS, frame, numbered, prose, split
 from tests.tables import tuples
 
 

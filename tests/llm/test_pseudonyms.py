@@ -27,7 +27,7 @@ VALUES = {
     "12/31/1999": "date",
     "31.12.1999": "date",
 }
-NOT_PERSONAL = "2021-02-29 1492-10-12 256.1.1.1 1.2.3.4.5 666-12-3456 DE00370400440532013000 a4111111111111111 v2.0, 1234"
+NOT_PERSONAL = "2021-02-29 1492-10-12 256.1.1.1 1.2.3.4.5 666-12-3456 DE00370400440532013000 a4111111111111111 2.0 1234"
 
 
 def shape(text: str) -> str:
@@ -61,7 +61,7 @@ def test_each_kind_changes_but_keeps_its_shape_and_its_check(spark):
 
 
 def test_equal_values_stay_linked_however_they_are_written_but_not_across_keys(spark):
-    values = ["4111-1111-1111-1111", "4111111111111111", "+1 202 555 0147", "(202) 555-0147", "A@b.example", "a@B.example"]
+    values = ["4111-1111-1111-1111", "4111111111111111", "+1 202 555 0147", "(202) 555-0147", "A@b.test", "a@B.test"]
     bare = [re.sub(r"^\+1|\W", "", text).lower() for text in pseudonyms_of(spark, values)]
     assert bare[::2] == bare[1::2]
     assert not set(pseudonyms_of(spark, values)) & set(pseudonyms_of(spark, values, "another key"))
@@ -75,7 +75,8 @@ def test_the_key_restores_every_text_and_other_text_never_changes(spark):
         for _ in range(150)
     ]
     unchanged = [*ODD_TEXTS, NOT_PERSONAL]
-    texts = dict(enumerate([*unchanged, *VALUES, *many, "1900-01-01 to 2099-12-31", f"{prose(1, 50_000)} é.1@b.example"]))
+    changed = [*VALUES, *many, "1900-01-01 to 2099-12-31", f"{prose(1, 50_000)} é.1@b.example"]
+    texts = dict(enumerate(unchanged + changed))
     hidden = by_id(pseudonymize(frame(spark, texts), KEY))
 
     assert [text for doc_id, text in texts.items() if hidden[doc_id]["text"] == text] == unchanged

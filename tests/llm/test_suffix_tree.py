@@ -31,8 +31,8 @@ class DictionaryTree:
         for context in sorted(filter(None, self.counts), key=len, reverse=True):
             following = self.counts[context]
             if following.total() >= max(2, settings.min_share * self.counts[()].total()):
-                ratios = (self.chance(context, one, 1) / self.chance(context[1:], one, 1) for one in following.elements())
-                worth[context] += sum(map(math.log, ratios))
+                for token in following.elements():
+                    worth[context] += math.log(self.chance(context, token, 1) / self.chance(context[1:], token, 1))
                 if worth[context] >= settings.min_divergence:
                     self.kept.add(context)
                     worth[context[1:]] += worth[context]
@@ -67,7 +67,8 @@ def phrases(seed: int) -> str:
 
 @pytest.mark.parametrize("tree_settings", [TreeSettings(), TreeSettings(max_depth=2, min_share=0.01)])
 def test_equals_the_dictionary_tree(spark, tree_settings):
-    training, texts = numbered([*ODD_TEXTS, *map(phrases, range(150))]), numbered([*ODD_TEXTS, *map(phrases, range(140, 190))])
+    training = numbered([*ODD_TEXTS, *map(phrases, range(150))])
+    texts = numbered([*ODD_TEXTS, *map(phrases, range(140, 190))])
     expected = DictionaryTree(training.values(), tree_settings)
     assert max(map(len, expected.kept)) == tree_settings.max_depth and len(expected.kept) < len(expected.counts) / 10
 

@@ -21,13 +21,14 @@ def insulting(seed: int, insults: tuple[str, ...]) -> str:
 
 @pytest.fixture(scope="module")
 def training(spark):
-    texts = {seed: insulting(seed, ("zorfhead", "zorfheads", "quaxx")) if seed < 40 else prose(seed, 100) for seed in range(200)}
+    insults = ("zorfhead", "zorfheads", "quaxx")
+    texts = {seed: insulting(seed, insults) if seed < 40 else prose(seed, 100) for seed in range(200)}
     labels = [*((seed, int(seed < 40)) for seed in texts), (None, 1), (50, None), (0, 0), (999, 1)]
     return frame(spark, texts), spark.createDataFrame(labels, LABELS)
 
 
 def test_finds_insults_also_under_new_endings_and_leaves_odd_texts_alone(spark, training):
-    toxic = [insulting(1000, ("Quaxx!",)), insulting(1001, ("zorfheaded",)), " ".join([insulting(1002, ("quaxx",))] * 900)]
+    toxic = [insulting(1000, ("Quaxx!",)), insulting(1001, ("zorfheaded",)), insulting(1002, ("quaxx ",)) * 900]
     texts = dict(enumerate([*toxic, *ODD_TEXTS, *(prose(seed, 100) for seed in range(1000, 1050))]))
     found = by_id(fit_toxicity(*training).score(frame(spark, texts)))
 
