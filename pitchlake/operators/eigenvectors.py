@@ -43,7 +43,7 @@ def principal_coordinates(entries: DataFrame, count: int, steps: int = 5) -> Dat
 
 
 def _orthogonalizing(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How to mix vectors into ones that are orthogonal to each other and to the first, longest first, and their lengths."""
+    """The mixing that makes vectors orthogonal to each other and to the first, and the falling lengths it gives."""
     along = gram[0, 1:]
     squares, rotation = np.linalg.eigh(gram[1:, 1:] - np.outer(along, along))
     squares, rotation = squares[::-1], rotation[:, ::-1]

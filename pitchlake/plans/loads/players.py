@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.text import read_boolean, read_code, read_date, read_height, read_integer, read_number
 from pitchlake.operators.keyed import first_per_key
 from pitchlake.operators.partitioning import spread
-from pitchlake.plans.loads.sightings import publish_first_sightings, sift_documents
+from pitchlake.plans.loads.sightings import publish_first_sightings, sift_documents, unread_documents
 from pitchlake.schemas import GAMES, PLAYERS
 from pitchlake.sources import documents
 from pitchlake.sources.dataset import Dataset
@@ -18,6 +18,8 @@ _BATTING_SIDES = {"R": 0, "L": 1}
 _THROWING_HANDS = {"Right": 0, "Left": 1}
 _BOTH_OR_UNKNOWN = 2
 
+_READ_ROSTERS = "read_rosters"
+
 
 def first_players(rosters: DataFrame) -> DataFrame:
     """Each player as the game with the lowest id lists them. Only that one entry is typed."""
@@ -48,5 +50,6 @@ def player_dimension_load(spark: SparkSession, data_dir: str, *, warehouse_dir:
     """
     data = Dataset(spark, data_dir)
     warehouse = data.open_warehouse(warehouse_dir, GAMES)
-    rosters = sift_documents(warehouse, documents.parse_rosters(spread(data.game_docs), documents.PLAYER))
+    unread = unread_documents(warehouse, spread(data.game_docs), _READ_ROSTERS)
+    rosters = sift_documents(warehouse, documents.parse_rosters(unread, documents.PLAYER), _READ_ROSTERS)
     return publish_first_sightings(warehouse, PLAYERS, first_players(rosters))

@@ -30,7 +30,6 @@ from pitchlake.schemas import (
     TableSpec,
 )
 from pitchlake.sources.dataset import Dataset
-from pitchlake.sources.folders import Folder
 from pitchlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -13,11 +13,21 @@ from pitchlake.sources.warehouse import Warehouse
 INVALID_DOCUMENTS = "invalid_documents"
 
 
-def sift_documents(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
-    """``game_id`` and the parsed sections of each stored game. Invalid documents go, whole, to their own table."""
+def unread_documents(warehouse: Warehouse, docs: DataFrame, log_table: str) -> DataFrame:
+    """The documents that :func:`sift_documents` has not yet entered in ``log_table``."""
+    return absent_from(docs, warehouse.read(log_table), GAMES.key) if log_table in warehouse else docs
+
+
+def sift_documents(warehouse: Warehouse, parsed: DataFrame, log_table: str | None = None) -> DataFrame:
+    """``game_id`` and the parsed sections of each stored game. Invalid documents go, whole, to their own table.
+
+    The ids of the valid ones are added to ``log_table``, so that a later load need not parse them again.
+    """
     slim = parsed.selectExpr("game_id", "game_data", "is_json", "if(is_json, NULL, body) AS body")
     known = materialize(slim.join(warehouse.read(GAMES.name).select("game_id"), "game_id"))
     warehouse.replace(INVALID_DOCUMENTS, known.filter("NOT is_json").select("game_id", "body"))
+    if log_table:
+        warehouse.append(log_table, known.filter("is_json").select("game_id"))
     return known.select("game_id", "game_data.*")
 
 

@@ -49,9 +49,16 @@ class LiveTable:
     spec: TableSpec
     max_change_sets: int = 64
 
-    def upsert(self, changes: DataFrame) -> DataStreamWriter:
-        """A sink for a streaming aggregate that gives each changed key once per batch."""
-        return publish_batches(self.spec.conform(changes), self.root, self._apply).outputMode("update")
+    def upsert(self, changes: DataFrame, expand: Callable[[DataFrame], DataFrame] | None = None) -> DataStreamWriter:
+        """A sink for a streaming aggregate that gives each changed key once per batch.
+
+        ``expand`` turns a batch into the table's rows. It runs as a batch job, in which Spark splits hot join keys.
+        """
+
+        def apply(warehouse: Warehouse, batch: DataFrame) -> None:
+            self._apply(warehouse, self.spec.conform(expand(batch) if expand else batch))
+
+        return publish_batches(changes, self.root, apply).outputMode("update")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last published batch."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.numbers import finite
 from pitchlake.plans.features.weather import STATION_DAY, first_morning_readings, game_stations
 from pitchlake.schemas import OBSERVATIONS, TableSpec, columns
+from pitchlake.sources.scratch import materialize, materialize_measured
 from pitchlake.streaming.dedup import first_deliveries
 from pitchlake.streaming.runner import StreamRunner
 from pitchlake.streaming.sinks import LiveTable
@@ -63,6 +64,11 @@ def stream_game_weather(
     """
     runner = StreamRunner.of(spark, data_dir, work_dir, every)
     table = LiveTable(runner.output_dir, GAME_WEATHER)
-    games = game_stations(runner.data)
-    runner.run(OBSERVATIONS, lambda readings: table.upsert(first_morning_readings(readings).join(games, STATION_DAY)))
+    games = materialize(game_stations(runner.data).orderBy("game_date"))
+
+    def with_their_games(mornings: DataFrame) -> DataFrame:
+        mornings, days = materialize_measured(mornings, *(F.expr(f"{end}(game_date) {end}") for end in ("min", "max")))
+        return mornings.join(games.filter(games.game_date.between(days["min"], days["max"])), STATION_DAY)
+
+    runner.run(OBSERVATIONS, lambda readings: table.upsert(first_morning_readings(readings), with_their_games))
     return table.read(spark)

@@ -39,7 +39,8 @@ def document(game_id: int, **game_data) -> dict:
 
 
 def test_rest_and_travel(run):
-    assert run("team_rest_and_travel", "team_id", "game_id", "days_break", "tz_change", games=SCHEDULE, teams=TEAMS) == [
+    found = run("team_rest_and_travel", "team_id", "game_id", "days_break", "tz_change", games=SCHEDULE, teams=TEAMS)
+    assert found == [
         *[(1, 5, 183, -3), (1, 6, 0, 0), (1, 7, 4, 3), (1, 9, 999, 999)],
         *[(2, 2, 3, 1), (2, 5, 183, -3), (2, 6, 0, 0), (2, 9, 999, 999)],
         *[(3, 2, 999, 999), (3, 7, 1, 2)],
@@ -66,7 +67,8 @@ def test_the_station_is_the_closest_long_running_one_of_the_nearest_ten(run):
     near_elks = [(f"e{step}", step / 10, 90.0, *(LONG_RECORD if step > 10 else short_record)) for step in range(1, 12)]
     tables = {"teams": TEAMS, "ballparks": PARKS, "stations": records(schemas.STATIONS, *near_owls, *near_elks)}
     found = run("ballpark_station_choice", "abbrev", "station_id", "station_rank", "distance_km", **tables)
-    assert found == [("ELK", None, None, None), ("OWL", "o3", 3, pytest.approx(33.36, abs=0.01)), ("YAK", None, None, None)]
+    distance = pytest.approx(0.3 * 111.2, abs=0.01)
+    assert found == [("ELK", None, None, None), ("OWL", "o3", 3, distance), ("YAK", None, None, None)]
 
 
 def test_each_reject_gets_its_first_reason(run):
@@ -161,7 +163,8 @@ def test_the_market_with_its_margin_taken_out(run):
 
 def test_results_by_speed_band(run):
     labels = records(schemas.CODE_LABELS, (1, "play_description", "swinging_strike"), (2, "play_event", "home_run"))
-    results = {88.5: {"pitch_outcome_type": 2, "play_event_id": 2}, 89.0: {}, 90.5: {}, 92.0: {"play_description_id": 1}}
+    home_run, whiff = {"pitch_outcome_type": 2, "play_event_id": 2}, {"play_description_id": 1}
+    results = {88.5: home_run, 89.0: {}, 90.5: {}, 92.0: whiff}
     pitches = [pitch(9, 1, int(2 * speed), pitch_type_id=6, release_speed=speed, **results[speed]) for speed in results]
     assert run("batter_results_by_speed", pitches=pitches, games=SCHEDULE, code_labels=labels) == [
         (20, 6, "fast", 1, 1, 0, 0),
