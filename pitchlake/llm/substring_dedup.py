@@ -62,6 +62,21 @@ def remove_repeated_substrings(documents: DataFrame, length: int = 50) -> DataFr
     return blocks.map(cutter.cut, _RESULT, counts, verdicts)
 
 
+@dataclass(frozen=True)
+class _Copies:
+    """Pieces that are not sent, because the pieces at ``originals`` in the same block have the same bytes."""
+
+    starts: np.ndarray
+    windows: np.ndarray
+    originals: np.ndarray
+
+    def mark(self, lost: np.ndarray, bounds: np.ndarray) -> None:
+        """A copy loses all its windows if it is in a later document, and otherwise those that its original loses."""
+        is_later = np.searchsorted(bounds, self.starts, "right") > np.searchsorted(bounds, self.originals, "right")
+        own, theirs = (_split(starts, self.windows, 1)[0] for starts in (self.starts, self.originals))
+        lost[own] = np.repeat(is_later, self.windows) | lost[theirs]
+
+
 @dataclass(frozen=True)
 class _Cutter:
     """The side of a block: choosing the pieces to ask about, and applying the verdicts on them."""
@@ -108,9 +123,12 @@ class _Cutter:
     def cut(self, block: Block) -> list:
         """The result columns of a block."""
         data, bounds = _joined(block.texts, self.width)
-        starts, _, _, lost = self._contested(data, bounds, block.replies[0])
+        starts, _, _, unsent = self._contested(data, bounds, block.replies[0])
         piece, window = np.nonzero(np.unpackbits(block.replies[1]).reshape(-1, _MAX_WINDOWS))
+        lost = np.zeros(bounds[-1], bool)
         lost[starts[piece] + window] = True
+        for copies in unsent:
+            copies.mark(lost, bounds)
 
         removed = covered_by(lost, self.length)
         edges = np.flatnonzero(np.diff(removed, prepend=False))
@@ -123,33 +141,33 @@ class _Cutter:
         ]
         return [block.doc_ids, np.diff(bounds) - 1, as_lists(spans, span_bounds), kept]
 
-    def _contested(self, data: np.ndarray, bounds: np.ndarray, count_reply: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Start, windows and routing hash of the pieces to send, and a mark on windows that lose within the block."""
+    def _contested(
+        self, data: np.ndarray, bounds: np.ndarray, count_reply: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[_Copies]]:
+        """Start, windows and key of the pieces to send, and the copies whose verdicts follow, in turn, from theirs."""
         starts, windows, anchors = self.anchored(data, bounds)
         counts = occurrences(anchors, count_reply)
-        lost = np.zeros(bounds[-1], bool)
-
         shared = np.flatnonzero(counts > 1)
-        shared = shared[self._first_copies(data, bounds, starts[shared], windows[shared], lost)]
+        firsts, piece_copies = self._first_copies(data, starts[shared], windows[shared])
+        shared = shared[firsts]
+
         usual, hot = shared[counts[shared] <= self.hot_count], shared[counts[shared] > self.hot_count]
         singles, ones = _split(starts[hot], windows[hot], 1)
-        singles = singles[self._first_copies(data, bounds, singles, ones, lost)]
+        firsts, single_copies = self._first_copies(data, singles, ones)
+        singles = singles[firsts]
 
         routes = np.concatenate((anchors[usual], _window_hashes(data, singles, self.length)))
         order = np.argsort(routes, kind="stable")
         starts = np.concatenate((starts[usual], singles))
         windows = np.concatenate((windows[usual], np.ones_like(singles)))
-        return starts[order], windows[order], routes[order], lost
+        return starts[order], windows[order], routes[order], [single_copies, piece_copies]
 
-    def _first_copies(
-        self, data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, windows: np.ndarray, lost: np.ndarray
-    ) -> np.ndarray:
-        """Which of the pieces are the first with their bytes. Copies in later documents are marked in ``lost``."""
+    def _first_copies(self, data: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, _Copies]:
+        """Which of the pieces are the first with their bytes, and the others."""
         firsts, which = _distinct_rows(self._bytes(data, starts, windows), windows)
-        text_numbers = np.searchsorted(bounds, starts, "right")
-        later = text_numbers > text_numbers[firsts][which]
-        lost[_split(starts[later], windows[later], 1)[0]] = True
-        return firsts
+        originals = starts[firsts][which]
+        is_copy = starts != originals
+        return firsts, _Copies(starts[is_copy], windows[is_copy], originals[is_copy])
 
     def _bytes(self, data: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
         pieces = sliding_window_view(data, self.width)[starts]
