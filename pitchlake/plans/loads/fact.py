@@ -11,9 +11,10 @@ from pitchlake.plans.loads.checked import insert
 from pitchlake.plans.loads.dimensions import load_labels
 from pitchlake.plans.loads.receipts import fact_receipt
 from pitchlake.plans.loads.repairs import check_game_types, classify_games, is_repaired, repaired
-from pitchlake.plans.loads.screening import screen
+from pitchlake.plans.loads.screening import Screening, screen
 from pitchlake.plans.loads.staged import as_fact_rows
 from pitchlake.schemas import BATTERS, CODE_LABELS, GAMES, LABEL_SOURCES, PITCHES, RAW_PITCHES, REPAIRED_PITCHES
+from pitchlake.session import side_by_side
 from pitchlake.sources.dataset import Dataset
 from pitchlake.sources.warehouse import Warehouse
 
@@ -24,23 +25,27 @@ LOADED_DELIVERIES = "loaded_deliveries"
 _MAX_BROADCAST_LABEL_BYTES = 8 << 20
 
 
-def load_pitches(warehouse: Warehouse, staged: DataFrame, delivery: str) -> DataFrame:
-    """Append the acceptable staged rows to the fact, whose labels must be loaded first, and quarantine the others.
+def load_pitches(warehouse: Warehouse, screening: Screening, delivery: str) -> DataFrame:
+    """Append the accepted rows to the fact, whose labels must be loaded first, and quarantine the others.
 
     What the warehouse derives from the fact is kept right: its batters, and its games' types and validity.
     ``delivery`` names the staged rows, so that loading them again does not quarantine them as already stored.
     Returns the new rows with all 70 columns. A fact that has been repaired stores them in its own layout.
     """
-    fact = warehouse.read(PITCHES.name)
-    screening = screen(staged, fact)
-    if delivery not in warehouse.notes.setdefault(LOADED_DELIVERIES, []):
-        quarantine(warehouse, screening.rejected)
-        warehouse.notes[LOADED_DELIVERIES].append(delivery)
+    added, _ = side_by_side(
+        warehouse.spark,
+        lambda: _append_accepted(warehouse, screening),
+        lambda: quarantine(warehouse, screening.rejected, delivery),
+    )
+    warehouse.notes[LOADED_DELIVERIES] = sorted({*warehouse.notes.get(LOADED_DELIVERIES, ()), delivery})
+    return added
+
 
+def _append_accepted(warehouse: Warehouse, screening: Screening) -> DataFrame:
     added = as_fact_rows(screening.accepted, labels_for_lookup(warehouse.read(CODE_LABELS.name)))
     if BATTERS.name in warehouse:
         add_batters(warehouse, added)
-    if is_repaired(fact):
+    if is_repaired(warehouse.read(PITCHES.name)):
         insert(warehouse, REPAIRED_PITCHES, repaired(added), near=screening.touched_games)
         check_game_types(warehouse, added)
     else:
@@ -61,8 +66,10 @@ def labels_for_lookup(code_labels: DataFrame) -> DataFrame:
     return F.broadcast(code_labels) if size <= _MAX_BROADCAST_LABEL_BYTES else code_labels
 
 
-def quarantine(warehouse: Warehouse, rejected: DataFrame) -> None:
+def quarantine(warehouse: Warehouse, rejected: DataFrame, delivery: str) -> None:
     """Add rejected rows to those of earlier loads, unless they are there already with the same reason."""
+    if delivery in warehouse.notes.get(LOADED_DELIVERIES, ()):
+        return
     if QUARANTINE in warehouse:
         digest = row_digest([*RAW_PITCHES.columns, "reason"]).alias("digest")
         known = warehouse.read(QUARANTINE).select(digest)
@@ -77,8 +84,9 @@ def pitch_fact_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
     """
     data = Dataset(spark, data_dir)
     warehouse = data.open_warehouse(warehouse_dir, CODE_LABELS, PITCHES)
-    load_labels(warehouse, data.raw_pitches)
-    added = load_pitches(warehouse, data.raw_pitches, data.fingerprint(RAW_PITCHES))
+    staged, fact = data.raw_pitches, warehouse.read(PITCHES.name)
+    _, screening = side_by_side(spark, lambda: load_labels(warehouse, staged), lambda: screen(staged, fact))
+    added = load_pitches(warehouse, screening, data.fingerprint(RAW_PITCHES))
     warehouse.publish()
     label_ids = (f"{kind}_id" for kind in LABEL_SOURCES)
     return fact_receipt(added, "pitcher", "batter", *label_ids, "release_speed", "plate_x", "release_spin_rate")
@@ -92,7 +100,6 @@ def pitch_load_rejects(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     data = Dataset(spark, data_dir)
     warehouse = data.open_warehouse(warehouse_dir, PITCHES)
     rejected = screen(data.raw_pitches, warehouse.read(PITCHES.name)).rejected
-    if data.fingerprint(RAW_PITCHES) not in warehouse.notes.get(LOADED_DELIVERIES, ()):
-        quarantine(warehouse, rejected)
+    quarantine(warehouse, rejected, data.fingerprint(RAW_PITCHES))
     warehouse.publish()
     return rejected.select("game_pk", "at_bat_number", "pitch_number", "reason", "copies")

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from pitchlake.plans.loads.batters import add_batters, batters_of
 from pitchlake.plans.loads.dimensions import load_games, load_labels, load_pitchers, load_teams
 from pitchlake.plans.loads.fact import LOADED_DELIVERIES, load_pitches
 from pitchlake.plans.loads.repairs import classify_games, is_repaired, repair_fact
+from pitchlake.plans.loads.screening import screen
 from pitchlake.schemas import (
     BATTERS,
     CODE_LABELS,
@@ -29,6 +28,7 @@ from pitchlake.schemas import (
     WAREHOUSE_TABLES,
     TableSpec,
 )
+from pitchlake.session import side_by_side
 from pitchlake.sources.dataset import Dataset
 from pitchlake.sources.warehouse import Warehouse
 
@@ -156,12 +156,8 @@ def growth_report(before: Warehouse, after: Warehouse) -> DataFrame:
 
 
 def _load_dimensions(warehouse: Warehouse, staged: DataFrame) -> None:
-    """No dimension fills a cluster on its own, so those that do not depend on each other load side by side."""
     loads = (load_labels, _load_teams_then_games, load_pitchers, _start_batters)
-    with ThreadPoolExecutor(len(loads)) as pool:
-        running = [pool.submit(inheritable_thread_target(warehouse.spark)(load), warehouse, staged) for load in loads]
-    for outcome in running:
-        outcome.result()
+    side_by_side(warehouse.spark, *(partial(load, warehouse, staged) for load in loads))
 
 
 def _load_teams_then_games(warehouse: Warehouse, staged: DataFrame) -> None:
@@ -177,7 +173,7 @@ def _start_batters(warehouse: Warehouse, _: DataFrame) -> None:
 
 def _load_fact(warehouse: Warehouse, staged: DataFrame, delivery: str) -> None:
     """Append the pitches. Games that have no type or validity yet then get theirs from the whole fact, once."""
-    added = load_pitches(warehouse, staged, delivery)
+    added = load_pitches(warehouse, screen(staged, warehouse.read(PITCHES.name)), delivery)
     derived, fact = warehouse.read(GAMES.name).columns, warehouse.read(PITCHES.name)
     typed_pitches = added if is_repaired(fact) else fact
     classify_games(

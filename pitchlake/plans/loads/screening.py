@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.operators.partitioning import hot_key_rows
-from pitchlake.plans.loads.staged import own_fault, with_pitch_key
+from pitchlake.plans.loads.staged import own_fault, typed_values, with_pitch_key
 from pitchlake.schemas import PITCH_KEY, RAW_PITCHES
 from pitchlake.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ _MAX_RANGES = 32
 
 @dataclass(frozen=True)
 class Screening:
-    """The distinct staged rows that may be loaded, and the others with their ``reason`` and ``copies``.
+    """The distinct staged rows that may be loaded, typed, and the others as text with ``reason`` and ``copies``.
 
     ``touched_games`` is a filter on ``game_id`` that all staged games pass. The fact's files are sorted by game, so
     with it Parquet skips the rest of the history unread.
@@ -39,35 +39,51 @@ class Screening:
 def screen(staged: DataFrame, fact: DataFrame) -> Screening:
     """Sort the staged rows into those that can be appended to ``fact`` and those that cannot."""
     touched_games, flooded = _survey(with_pitch_key(staged).groupBy("pitch_key").count())
-    decided = materialize(with_reasons(staged, fact.filter(touched_games), flooded))
-    accepted = decided.filter("reason IS NULL").drop("reason", "copies")
-    return Screening(accepted, decided.filter("reason IS NOT NULL"), touched_games)
+    decided = with_reasons(staged, fact.filter(touched_games), flooded)
+    stored = materialize(typed_values(decided, "nvl2(reason, cells, NULL) AS cells", "reason", "copies"))
+
+    columns = (f"cells[{place}] AS {name}" for place, name in enumerate(RAW_PITCHES.columns))
+    rejected = stored.filter("reason IS NOT NULL").withColumn("cells", F.from_json("cells", "array<string>"))
+    return Screening(stored.filter("reason IS NULL"), rejected.selectExpr(*columns, "reason", "copies"), touched_games)
 
 
 def with_reasons(staged: DataFrame, fact: DataFrame, flooded: DataFrame | None = None) -> DataFrame:
-    """Each distinct staged row with the ``reason`` to reject it, if there is one, and its number of ``copies``.
+    """Each distinct staged row, also as a JSON array of ``cells``, with its ``copies`` and any ``reason`` against it.
 
     A row is rejected for its own fault (``unreadable``, ``required``, ``game``), because its key is
     ``stored``, or because another sound row claims the same key (``conflict``).
     """
     keyed = with_pitch_key(staged)
     stored = fact.select(F.struct(*PITCH_KEY).alias("pitch_key")).distinct().withColumn("is_stored", F.lit(True))
-    claims = F.expr("count_if(fault IS NULL)")
-
     usual = keyed if flooded is None else keyed.join(F.broadcast(flooded), "pitch_key", "left_anti")
-    rows = _distinct_rows(usual.repartition("pitch_key")).join(stored, "pitch_key", "left")
-    rows = rows.withColumn("claims", claims.over(Window.partitionBy("pitch_key")))
+    in_order = "PARTITION BY pitch_key ORDER BY cells"
+    whole_key = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    sound_cells = "nvl2(fault, NULL, cells)"
+    rows = (
+        _examined(usual.repartition("pitch_key"))
+        .join(stored, "pitch_key", "left")
+        .selectExpr(
+            "*",
+            f"lag(cells) OVER ({in_order}) <=> cells AS is_copy",
+            f"count(*) OVER ({in_order} RANGE CURRENT ROW) AS copies",
+            f"min({sound_cells}) {whole_key} != max({sound_cells}) {whole_key} AS is_contested",
+        )
+        .filter("NOT is_copy")
+        .drop("is_copy")
+    )
     if flooded is not None:
         # These rows are counted where they were read and then spread by all their columns. Their few keys come to them.
-        flood = materialize(_distinct_rows(keyed.join(F.broadcast(flooded), "pitch_key", "left_semi")))
-        keys = flood.groupBy("pitch_key").agg(claims.alias("claims")).join(stored, "pitch_key", "left")
-        rows = rows.unionByName(flood.join(F.broadcast(keys), "pitch_key"))
-    reason = "nvl(fault, CASE WHEN is_stored THEN 'stored' WHEN claims > 1 THEN 'conflict' END) AS reason"
-    return rows.selectExpr(*RAW_PITCHES.columns, reason, "copies")
+        flood = keyed.join(F.broadcast(flooded), "pitch_key", "left_semi")
+        flood = materialize(_examined(flood.groupBy(*keyed.columns).agg(F.expr("count(*) AS copies"))))
+        keys = flood.groupBy("pitch_key").agg(F.expr("count_if(fault IS NULL) > 1 AS is_contested"))
+        rows = rows.unionByName(flood.join(F.broadcast(keys.join(stored, "pitch_key", "left")), "pitch_key"))
+    reason = "nvl(fault, CASE WHEN is_stored THEN 'stored' WHEN is_contested THEN 'conflict' END) AS reason"
+    return rows.selectExpr(*RAW_PITCHES.columns, "cells", "copies", reason)
 
 
-def _distinct_rows(keyed: DataFrame) -> DataFrame:
-    return keyed.groupBy(*keyed.columns).agg(F.expr("count(*) AS copies")).withColumn("fault", own_fault())
+def _examined(rows: DataFrame) -> DataFrame:
+    cells = F.expr(f"to_json(array({', '.join(RAW_PITCHES.columns)}))")
+    return rows.withColumns({"cells": cells, "fault": own_fault()})
 
 
 def _survey(rows_per_key: DataFrame) -> tuple[Column, DataFrame | None]:

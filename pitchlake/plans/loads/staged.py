@@ -56,8 +56,11 @@ def own_fault() -> Column:
     )
 
 
-def as_fact_rows(sound: DataFrame, code_labels: DataFrame) -> DataFrame:
-    """The fact's 70 typed columns, from rows without a fault. Missing values and unknown categories are null."""
+def typed_values(staged: DataFrame, *carried: str) -> DataFrame:
+    """The fact's columns with labels still as text, and the ``carried`` expressions.
+
+    Missing values and unknown categories are null. The values of a row with a fault mean nothing.
+    """
     values = {name: _code(name) for name in CATEGORY_CODES}
     for name in _DOUBLES + _INTEGERS:
         values[name] = _unless_missing(STAGED_AS[name], f"try_cast({STAGED_AS[name]} AS {PITCHES.columns[name]})")
@@ -67,12 +70,18 @@ def as_fact_rows(sound: DataFrame, code_labels: DataFrame) -> DataFrame:
         values[f"_{kind}s"] = f"transform({_texts(names)}, x -> {_unless_missing('x', nearest_integer_sql('x', kind))})"
         unpacked.extend(f"_{kind}s[{place}] AS {name}" for place, name in enumerate(names))
 
-    rows = sound.selectExpr(*(f"{sql} AS {name}" for name, sql in values.items()), *LABEL_SOURCES.values())
+    rows = staged.selectExpr(*(f"{sql} AS {name}" for name, sql in values.items()), *LABEL_SOURCES.values(), *carried)
+    return rows.selectExpr("* EXCEPT (_ints, _bigints)", *unpacked)
+
+
+def as_fact_rows(typed: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """The fact's 70 columns, from :func:`typed_values` and the ids of their labels."""
+    rows = typed
     for name, kind in _LABEL_IDS.items():
         labels = code_labels.filter(f"kind = '{kind}' AND label != '{MISSING}'")
         ids = labels.selectExpr(f"label AS {STAGED_AS[name]}", f"label_id AS {name}")
         rows = rows.join(ids, STAGED_AS[name], "left")
-    return rows.selectExpr("*", *unpacked).selectExpr(*PITCHES.columns)
+    return rows.selectExpr(*PITCHES.columns)
 
 
 def _any_unreadable() -> str:

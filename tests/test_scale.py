@@ -21,7 +21,7 @@ from pitchlake.plans.loads.fact import labels_for_lookup
 from pitchlake.plans.loads.odds import odds_table
 from pitchlake.plans.loads.screening import screen, with_reasons
 from pitchlake.plans.loads.stadiums import season_sightings
-from pitchlake.plans.loads.staged import as_fact_rows
+from pitchlake.plans.loads.staged import as_fact_rows, typed_values
 from pitchlake.schemas import PITCHES
 from pitchlake.sources import documents
 from pitchlake.sources.dataset import Dataset
@@ -70,7 +70,7 @@ def test_lookups_push_their_keys_to_the_scan(spark, sample_dir, plan_of):
 
 
 def test_staged_rows_cross_one_shuffle_on_their_way_into_the_fact(data, no_broadcasts, plan_of):
-    accepted = with_reasons(data.raw_pitches, data.pitches).filter("reason IS NULL")
+    accepted = typed_values(with_reasons(data.raw_pitches, data.pitches).filter("reason IS NULL"))
     assert _shuffles_of(plan_of(as_fact_rows(accepted, labels_for_lookup(data.code_labels))), "plate_x") == 1
 
 
@@ -103,7 +103,7 @@ def test_rest_and_travel_take_one_shuffle_and_one_window(spark, sample_dir, plan
 
 
 def test_typing_pitches_and_reading_odds_need_no_shuffle_and_no_python(spark, data, plan_of):
-    for rows in (as_fact_rows(data.raw_pitches, data.code_labels), odds_table(spark, data.folder)):
+    for rows in (as_fact_rows(typed_values(data.raw_pitches), data.code_labels), odds_table(spark, data.folder)):
         plan = plan_of(rows)
         assert _count(plan, "Exchange") == 0 and "Python" not in plan
 
