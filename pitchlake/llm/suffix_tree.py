@@ -256,10 +256,10 @@ def _next_token_counts(texts: DataFrame, contexts: np.ndarray, max_depth: int, s
     sent_schema = arrow_schema(route.ddl)
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(in_slices(batches, _COMBINED_BYTES)):
+        # Nothing is sent back, so a task may pass for any block, as long as its retry takes the same one.
+        sender = hash((TaskContext.get().partitionId(),)) % shards
+        for batch in in_slices(batches, _COMBINED_BYTES):
             pairs = _Walk(texts_of(batch), shared.value, np.arange(node_count), max_depth).pairs(return_counts=True)
-            # Nothing is sent back, so a slice may pass for any block.
-            sender = hash((TaskContext.get().partitionId(), number)) % shards
             columns = route.pack(np.rec.fromarrays(pairs, dtype=_COUNT), pairs[0], sender)
             yield pa.record_batch(columns, schema=sent_schema)
 
