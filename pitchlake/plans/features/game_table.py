@@ -8,6 +8,7 @@ from pitchlake.plans.baseball import SEASON, game_validity
 from pitchlake.plans.features.schedule import NO_PREVIOUS_GAME, rest_by_game
 from pitchlake.plans.features.weather import morning_weather
 from pitchlake.sources.dataset import Dataset
+from pitchlake.sources.folders import Folder
 from pitchlake.sources.scratch import scratch_path
 
 _SCHEDULE = ["home_days_break", "away_days_break", "home_tz_change", "away_tz_change"]
@@ -35,10 +36,15 @@ def game_feature_table(spark: SparkSession, data_dir: str, *, table_dir: str | N
 
 
 def store_by_season(features: DataFrame, table_dir: str | None) -> DataFrame:
-    """Replace the seasons that ``features`` has rows for, and return the whole stored table."""
+    """Supersede the seasons that ``features`` has rows for, and return the whole stored table."""
     spark = features.sparkSession
-    table_dir = table_dir or scratch_path(spark, "features")
-    # Rebalancing gives a small season one file and shares a large one among tasks.
-    writer = features.hint("rebalance", "season").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table_dir, mode="overwrite", partitionBy="season")
-    return spark.read.schema(features.schema).parquet(table_dir).select(*features.columns)
+    table = Folder(spark, table_dir or scratch_path(spark, "features"))
+    with table.short_lived_child("_unfinished") as unfinished:
+        fresh = Folder(spark, f"{unfinished}/seasons")
+        # Rebalancing gives a small season one file and shares a large one among tasks.
+        features.hint("rebalance", "season").write.parquet(fresh.uri, partitionBy="season")
+        seasons = fresh.names("season=*")
+        table.supersede(filter(table.has, seasons))
+        for season in seasons:
+            fresh.move(season, table, season)
+    return spark.read.schema(features.schema).parquet(table.uri).select(*features.columns)

@@ -38,7 +38,7 @@ class Screening:
 
 def screen(staged: DataFrame, fact: DataFrame) -> Screening:
     """Sort the staged rows into those that can be appended to ``fact`` and those that cannot."""
-    touched_games, flooded = _survey(with_pitch_key(staged).groupBy("pitch_key").count())
+    touched_games, flooded = _scope_of(with_pitch_key(staged).groupBy("pitch_key").count())
     decided = with_reasons(staged, fact.filter(touched_games), flooded)
     stored = materialize(typed_values(decided, "nvl2(reason, cells, NULL) AS cells", "reason", "copies"))
 
@@ -86,7 +86,7 @@ def _examined(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"cells": cells, "fault": own_fault()})
 
 
-def _survey(rows_per_key: DataFrame) -> tuple[Column, DataFrame | None]:
+def _scope_of(rows_per_key: DataFrame) -> tuple[Column, DataFrame | None]:
     """A filter for the games of these keys, and the flooded keys if there are any."""
     summaries = (
         rows_per_key.selectExpr("pitch_key.game_id", "count", f"pitch_key.game_id DIV {_GAMES_PER_RANGE} AS block")

@@ -30,9 +30,6 @@ READ_OPTIONS = {
     "pathGlobFilter": "*.csv",
 }
 
-# Where the files of replaced days are kept. Spark's readers skip a folder whose name begins with an underscore.
-SUPERSEDED = "_superseded"
-
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Add the rows to ``folder`` as one file per partition."""
@@ -68,11 +65,7 @@ def write_daily_csv(rows: DataFrame, folder: str, after: date, through: date) ->
         parts = Counter(path.split("/")[-2] for path in written)
         _join_parts(spark, fresh, [day for day, count in parts.items() if count > 1])
 
-        archive = Folder(spark, f"{target.uri}/{SUPERSEDED}/{uuid.uuid4().hex}")
-        for day in target.names("day=*"):
-            if f"day={after}" < day <= f"day={through}":
-                archive.create()
-                target.move(day, archive, day)
+        target.supersede(day for day in target.names("day=*") if f"day={after}" < day <= f"day={through}")
         for day in parts:
             fresh.move(day if parts[day] == 1 else f"{day}.joined", target, day)
 

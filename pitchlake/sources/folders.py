@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
@@ -88,6 +88,13 @@ class Folder:
         if target.has(new_name) or not self._files.rename(self._child(name), target._child(new_name)):
             raise FileExistsError(f"cannot create {target.uri}/{new_name}")
 
+    def supersede(self, names: Iterable[str]) -> None:
+        """Make way for new entries by keeping these under ``_superseded``, which Spark's readers skip."""
+        kept = f"_superseded/{uuid.uuid4().hex}"
+        for name in names:
+            self._files.mkdirs(self._child(kept))
+            self.move(name, self, f"{kept}/{name}")
+
     def _child(self, name: str):
         return self._path_of(self._root, name)
 
