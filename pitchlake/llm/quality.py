@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 
 from pitchlake.llm.arrays import bounds_of, covered_by, sums_between
 from pitchlake.llm.corpus import describe_texts, in_slices, texts_of
-from pitchlake.llm.words import AT_SPACES, Words
+from pitchlake.llm.words import AT_PUNCTUATION_LOWER, AT_SPACES, Words
+
+Bands = tuple[tuple[int, float, float], ...]
 
 # Bytes of text, and the lowest and highest compressed size per byte that prose of that length has.
 # Short texts give the compressor little to learn from, so their band lies higher.
@@ -27,9 +29,19 @@ PROSE_BANDS = (
     (16384, 0.16, 0.62),
     (65536, 0.12, 0.60),
 )
+# The same for the spaces and marks between words, where those gaps are wide. The punctuation of code or formulas varies
+# enough to stay in this band. The bars of a menu and the rows of symbols in spam fall below it.
+WIDE_GAP_BANDS = (
+    (64, 0.75, 2.0),
+    (256, 0.50, 2.0),
+    (1024, 0.33, 2.0),
+    (4096, 0.25, 2.0),
+    (65536, 0.21, 2.0),
+)
 
 _SYMBOLS = b"#*$%&|<>"
 _SPACES_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+_LETTERS_AND_DIGITS = bytes(code for code in range(256) if code > 127 or chr(code).isalnum())
 _MEASURES = {
     "n_words": "long",
     "word_chars": "long",
@@ -53,15 +65,18 @@ class QualityRules:
     It needs ``min_words`` words, of which at most ``max_repeat_percent`` lie in a run of ``repeat_window`` words
     that it has more than once. Its Zstandard ratio must lie within ``bands``, interpolated on a log scale of
     length. At most ``max_chunk_percent`` of its chunks may be below their band, and as many above.
+    If spaces and marks take more than ``wide_gap_bytes`` per word, their own ratio must not be below ``gap_bands``.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: Bands = PROSE_BANDS
     compression_level: int = 3
     chunk_bytes: int = 2048
     max_chunk_percent: int = 25
+    wide_gap_bytes: float = 2.25
+    gap_bands: Bands = WIDE_GAP_BANDS
 
 
 def measure_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -97,11 +112,11 @@ def keep_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 def _verdicts(texts: list[bytes], rules: QualityRules) -> dict[str, object]:
     words = Words(texts, AT_SPACES)
     repeat_words = _repeat_words(words, rules.repeat_window)
-    ratios, too_low, too_high = _against_bands(texts, rules)
+    ratios, too_low, too_high = _against_bands(texts, rules.bands, rules.compression_level)
 
     chunks = [_chunks(text, rules.chunk_bytes) for text in texts]
     chunk_bounds = bounds_of([len(own) for own in chunks])
-    _, *outside = _against_bands([chunk for own in chunks for chunk in own], rules)
+    _, *outside = _against_bands([chunk for own in chunks for chunk in own], rules.bands, rules.compression_level)
     low_chunks, high_chunks = (sums_between(flags, chunk_bounds) for flags in outside)
     chunk_allowance = rules.max_chunk_percent * np.diff(chunk_bounds)
 
@@ -112,6 +127,7 @@ def _verdicts(texts: list[bytes], rules: QualityRules) -> dict[str, object]:
         "incompressible": too_high,
         "repetitive_chunks": 100 * low_chunks > chunk_allowance,
         "incompressible_chunks": 100 * high_chunks > chunk_allowance,
+        "repetitive_gaps": _has_repetitive_gaps(texts, rules),
     }
     reasons = np.select(list(faults.values()), list(faults), "")
     return {
@@ -134,12 +150,20 @@ def _chunks(text: bytes, size: int) -> list[bytes]:
     return [*(text[start : start + size] for start in range(0, len(text) - size, size)), text[-size:]]
 
 
-def _against_bands(texts: list[bytes], rules: QualityRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _has_repetitive_gaps(texts: list[bytes], rules: QualityRules) -> np.ndarray:
+    """Filler between varied words hardly moves the ratio of the whole text, so it is compressed without them."""
+    gaps = [text.translate(None, _LETTERS_AND_DIGITS) for text in texts]
+    allowances = rules.wide_gap_bytes * Words(texts, AT_PUNCTUATION_LOWER).counts
+    wide = [own if len(own) > allowance else b"" for own, allowance in zip(gaps, allowances)]
+    return _against_bands(wide, rules.gap_bands, rules.compression_level)[1]
+
+
+def _against_bands(texts: list[bytes], bands: Bands, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's compression ratio, whether that is below the band for its length, and whether it is above."""
-    compress = zstandard.ZstdCompressor(level=rules.compression_level, write_content_size=False).compress
+    compress = zstandard.ZstdCompressor(level=level, write_content_size=False).compress
     sizes = np.array([len(text) or np.nan for text in texts], float)
     ratios = np.array([len(compress(text)) for text in texts]) / sizes
-    lengths, *limits = zip(*rules.bands)
+    lengths, *limits = zip(*bands)
     lowest, highest = (np.interp(np.log(sizes), np.log(lengths), limit) for limit in limits)
     return ratios, ratios < lowest, ratios > highest
 

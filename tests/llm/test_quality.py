@@ -52,6 +52,22 @@ def test_counts_on_the_sample_and_no_good_document_is_lost(spark, sample_dir, sa
     assert_counts(found, sample_texts)
     good = by_id(spark.read.parquet(f"{sample_dir}/labels.parquet").where("quality = 1"))
     assert all(found[doc_id]["kept"] or found[doc_id]["base_failed"] for doc_id in good)
+    junk = by_id(spark.read.parquet(f"{sample_dir}/labels.parquet").where("quality = 0"))
+    assert sum(found[doc_id]["kept"] for doc_id in junk) < 0.05 * len(junk)
+
+
+def test_filler_between_words_is_junk_but_dialogue_and_formulas_are_not(spark):
+    rng, words = random.Random(0), prose(7, 600).split()
+    operators = [f"{before} {sign} {after}" for before in ")]}'" for sign in "+-*/<>=&|" for after in "([{!"]
+    reasons = {
+        " | ".join(words): "repetitive_gaps",
+        " ".join(word + 3 * rng.choice("#$%&*") for word in words): "repetitive_gaps",
+        "\r\n".join(f'"{prose(seed, 4)}," {prose(-seed, 2)}.' for seed in range(1, 100)): None,
+        "  ".join(words): None,
+        "".join(word + rng.choice(operators) for word in words): None,
+    }
+    found = by_id(measure_quality(frame(spark, dict(enumerate(reasons)))))
+    assert [row["reason"] for _, row in sorted(found.items())] == list(reasons.values())
 
 
 def test_compression_rejects_what_the_word_rules_let_through(spark):
