@@ -1,15 +1,16 @@
 """Replacing personal data by pseudonyms of the same format, in SQL expressions alone.
 
 A value that passes its format's check is read as a row of digits, each with its own radix. A keyed Feistel network
-permutes that row, and the result is written back between the value's own punctuation. So a pseudonym is as valid and
-as long as its value, different values never share one, and equal values get the same one in every document without
-any table or shuffle. With the key, the network runs backwards too.
+permutes that row, and the result is written back between the value's own punctuation. So a pseudonym is as valid as
+its value and looks like it, different values never share one, and equal values get the same one in every document
+without any table or shuffle. With the key, the network runs backwards too.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -18,7 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROUNDS = 10
-_DIGIT, _ALPHANUMERIC = "[0-9]", "[0-9A-Za-z]"
+_DIGIT, _HEX = "[0-9]", "[0-9A-Fa-f]"
+# A character is replaced by another of its own alphabet, in its own case.
+_TEXT_ALPHABETS = (string.digits, string.ascii_uppercase, "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ")
+_HEX_ALPHABETS = (string.digits, "ABCDEF")
+_MONTHS = "January February March April May June July August September October November December".split()
 # Dates of the years 1900 to 2099 are permuted among each other. Those are 17 times 4297 days.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 
@@ -26,9 +31,10 @@ _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` with personal data replaced, and the ``pseudonyms`` with their ``kind``.
 
-    The kinds are e-mail and IPv4 addresses, IBANs, phone and social security numbers, dates and card numbers. Sixteen
-    digits that fail the card check are an ``account``, and so is their pseudonym. Other values that fail their check
-    stay. So do country codes, top-level domains and letters outside ASCII.
+    The kinds are e-mail, IP and MAC addresses, IBANs, phone, card and social security numbers, dates, and hexadecimal
+    tokens that follow a word such as "key". Sixteen digits that fail the card check are an ``account``, and so is their
+    pseudonym. Other values that fail their check stay. So do country codes, top-level domains, the first group of an
+    IPv6 address, times of day, and letters that Latin-1 does not have in both cases.
 
     Every row is treated by itself, so null or repeated ids and repeated rows pass through. A null text stays null
     and has no pseudonyms. Texts of any length are scanned whole. No rows give no rows.
@@ -45,29 +51,30 @@ def reidentify(documents: DataFrame, key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Format:
-    """How a kind of value looks, is checked, is read as digits, and is written again with other digits."""
+    """How a kind of value looks, is checked, is read as digits, and is written again with other digits.
+
+    ``context`` is a pattern without width that must hold where the value begins.
+    """
 
     kind: str
     pattern: str
     read: Callable[[Column], Column]
     write: Callable[[Column, Column], Column]
     check: Callable[[Column], Column] = lambda value: F.lit(True)
+    context: str = ""
 
 
 def _replaced(documents: DataFrame, key: str, direction: int) -> DataFrame:
     if not key:
         raise ValueError("the key must not be empty")
     secret = hashlib.sha256(key.encode()).hexdigest()
-    alternatives = "|".join(dict.fromkeys(form.pattern for form in _FORMATS))
+    alternatives = "|".join(dict.fromkeys(f"{form.context}(?:{form.pattern})" for form in _FORMATS))
     pattern = rf"(?<![\p{{L}}0-9])(?:{alternatives})(?![\p{{L}}0-9])"
 
-    def first_of(cases: list[tuple[Column, Column]]) -> Column:
-        return reduce(lambda chain, case: chain.when(*case), cases[1:], F.when(*cases[0]))
-
     def replacement(value: Column) -> Column:
         def in_format(number: Column) -> Column:
             def chosen(result: Callable[[_Format], Column]) -> Column:
-                return first_of([(number == place, result(form)) for place, form in enumerate(_FORMATS)])
+                return _first_of((number == place, result(form)) for place, form in enumerate(_FORMATS))
 
             permuted = _let(chosen(lambda form: form.read(value)), lambda row: _feistel(row, secret, direction))
             written = _let(permuted, lambda digits: chosen(lambda form: form.write(value, digits)))
@@ -75,7 +82,7 @@ def _replaced(documents: DataFrame, key: str, direction: int) -> DataFrame:
             return F.struct(kind.alias("kind"), F.coalesce(written, value).alias("pseudonym"))
 
         fits = (value.rlike(f"^(?:{form.pattern})$") & form.check(value) for form in _FORMATS)
-        return _let(first_of([(fit, F.lit(place)) for place, fit in enumerate(fits)]), in_format)
+        return _let(_first_of((fit, F.lit(place)) for place, fit in enumerate(fits)), in_format)
 
     text = F.col("text")
     values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
@@ -106,6 +113,12 @@ def _feistel(row: Column, secret: str, direction: int) -> Column:
     return F.aggregate(F.lit(list(range(_ROUNDS))[::direction]), row["digit"].cast("array<long>"), one_round)
 
 
+def _first_of(cases: Iterable[tuple[Column, Column]]) -> Column:
+    """The value beside the first condition that holds, or null."""
+    first, *others = cases
+    return reduce(lambda chain, case: chain.when(*case), others, F.when(*first))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
@@ -125,30 +138,45 @@ def _numbers(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit(f"{_DIGIT}+"), 0).try_cast("array<int>")
 
 
-def _read_characters(value: Column) -> Column:
-    """Digits stay digits and letters stay letters. Case and punctuation do not count, so they do not unlink values."""
-    codes = F.transform(F.regexp_extract_all(value, F.lit(_ALPHANUMERIC), 0), lambda one: F.ascii(F.upper(one)))
-    return F.transform(codes, lambda code: F.when(code < 65, _digit(code - 48, 10)).otherwise(_digit(code - 65, 26)))
+def _any_of(alphabets: tuple[str, ...]) -> str:
+    characters = "".join(alphabets)
+    return f"[{characters}{characters.lower()}]"
+
+
+def _alphabet_of(character: Column, alphabets: tuple[str, ...]) -> Column:
+    in_both_cases = list(dict.fromkeys(form for alphabet in alphabets for form in (alphabet, alphabet.lower())))
+    return F.get(F.filter(F.lit(in_both_cases), lambda alphabet: alphabet.contains(character)), 0)
 
 
-def _write_characters(value: Column, digits: Column) -> Column:
+def _read_characters(value: Column, alphabets: tuple[str, ...] = _TEXT_ALPHABETS) -> Column:
+    """Each character's place in its alphabet. Case and punctuation do not count, so they do not unlink values."""
+
+    def digit(character: Column) -> Column:
+        return _let(_alphabet_of(character, alphabets), lambda own: _digit(F.instr(own, character) - 1, F.length(own)))
+
+    return F.transform(F.regexp_extract_all(value, F.lit(_any_of(alphabets)), 0), digit)
+
+
+def _write_characters(value: Column, digits: Column, alphabets: tuple[str, ...] = _TEXT_ALPHABETS) -> Column:
     def character(old: Column, digit: Column) -> Column:
-        return F.char(digit + F.when(old < "A", 48).when(old < "a", 65).otherwise(97))
+        return F.substring(_alphabet_of(old, alphabets), digit.cast("int") + 1, 1)
 
-    characters = F.zip_with(F.regexp_extract_all(value, F.lit(_ALPHANUMERIC), 0), digits, character)
-    return _filled_in(value, _ALPHANUMERIC, characters)
+    characters = F.zip_with(F.regexp_extract_all(value, F.lit(_any_of(alphabets)), 0), digits, character)
+    return _filled_in(value, _any_of(alphabets), characters)
 
 
-def _middle(head: str, tail: str) -> tuple[Callable[[Column], Column], Callable[[Column, Column], Column]]:
+def _middle(
+    head: str, tail: str, alphabets: tuple[str, ...] = _TEXT_ALPHABETS
+) -> tuple[Callable[[Column], Column], Callable[[Column, Column], Column]]:
     """Reading and writing the characters of a value between a head and a tail that stay."""
 
     def part(value: Column, number: int) -> Column:
         return F.regexp_extract(value, f"^({head})(.*?)({tail})$", number)
 
     def write(value: Column, digits: Column) -> Column:
-        return F.concat(part(value, 1), _write_characters(part(value, 2), digits), part(value, 3))
+        return F.concat(part(value, 1), _write_characters(part(value, 2), digits, alphabets), part(value, 3))
 
-    return lambda value: _read_characters(part(value, 2)), write
+    return lambda value: _read_characters(part(value, 2), alphabets), write
 
 
 def _luhn_residue(digits: Column) -> Column:
@@ -223,22 +251,47 @@ def _write_social_security(_: Column, digits: Column) -> Column:
     return F.format_string("%03d-%02d-%04d", F.when(area < 666, area).otherwise(area + 1), group, serial)
 
 
-def _date_format(pattern: str, to_iso: str, from_iso: str) -> _Format:
-    parts, (small, large) = r"(\d+)\D(\d+)\D(\d+)", _DAY_RADICES
+def _date_format(
+    pattern: str, to_iso: Callable[[Column], Column], spelled: Callable[[Column, Column], Column]
+) -> _Format:
+    """Dates in one spelling. ``spelled`` takes the old text and the new day. A day has one pseudonym in all of them."""
+    small, large = _DAY_RADICES
 
     def day_number(value: Column) -> Column:
-        return F.datediff(F.regexp_replace(value, parts, to_iso).try_cast("date"), F.lit(_FIRST_DAY))
+        return F.datediff(to_iso(value).try_cast("date"), F.lit(_FIRST_DAY))
 
     def read(value: Column) -> Column:
-        return F.array(_digit(day_number(value) % small, small), _digit(F.floor(day_number(value) / small), large))
+        return _let(day_number(value), lambda n: F.array(_digit(n % small, small), _digit(F.floor(n / small), large)))
 
-    def write(_: Column, digits: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), (F.get(digits, 1) * small + F.get(digits, 0)).cast("int"))
-        return F.regexp_replace(day.cast("string"), parts, from_iso)
+    def write(value: Column, digits: Column) -> Column:
+        return spelled(value, F.date_add(F.lit(_FIRST_DAY), (F.get(digits, 1) * small + F.get(digits, 0)).cast("int")))
 
     return _Format("date", pattern, read, write, lambda value: day_number(value).between(0, small * large - 1))
 
 
+def _numeric_date(pattern: str, to_iso: str, from_iso: str) -> _Format:
+    parts = r"(\d+)\D(\d+)\D(\d+)"
+
+    def spelled(value: Column, day: Column) -> Column:
+        return F.overlay(value, F.regexp_replace(day.cast("string"), parts, from_iso), 1)
+
+    return _date_format(pattern, lambda value: F.regexp_replace(value, parts, to_iso), spelled)
+
+
+def _date_with_month_name(layout: str) -> _Format:
+    pattern = layout.format(day=r"[1-9]\d?", month=f"(?:{'|'.join(_MONTHS)})", year=r"\d{4}")
+    template = layout.format(day="%1$d", month="%2$s", year="%3$d")
+
+    def to_iso(value: Column) -> Column:
+        month = F.array_position(F.lit(_MONTHS), F.regexp_extract(value, "[A-Za-z]+", 0))
+        return F.concat_ws("-", F.get(_numbers(value), 1), month, F.get(_numbers(value), 0))
+
+    def spelled(_: Column, day: Column) -> Column:
+        return F.format_string(template, F.day(day), F.element_at(F.lit(_MONTHS), F.month(day)), F.year(day))
+
+    return _date_format(pattern, to_iso, spelled)
+
+
 _FORMATS = (
     _Format(
         "email",
@@ -255,6 +308,19 @@ _FORMATS = (
         _write_address,
         lambda value: F.array_max(_numbers(value)) <= 255,
     ),
+    _Format(
+        "ip_address",
+        rf"[23Ff]{_HEX}{{3}}(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})",
+        *_middle("....", "", _HEX_ALPHABETS),
+        lambda value: F.regexp_count(value, F.lit(":")) <= 7,
+    ),
+    _Format("mac_address", rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}", *_middle("", "", _HEX_ALPHABETS)),
+    _Format(
+        "token",
+        rf"{_HEX}{{32,128}}",
+        *_middle("", "", _HEX_ALPHABETS),
+        context=rf"(?={_HEX}{{32}})(?<=(?i:token|secret|key|password|bearer)[^\p{{L}}0-9]{{1,16}})",
+    ),
     _Format(
         "social_security",
         r"\d{3}-\d{2}-\d{4}",
@@ -267,7 +333,9 @@ _FORMATS = (
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d\d(?:[ .-]?\d){7,13}",
         *_middle(r"\+1|\+\d\d|", ""),
     ),
-    _date_format(r"\d{4}-\d{2}-\d{2}", "$1-$2-$3", "$1-$2-$3"),
-    _date_format(r"\d{2}/\d{2}/\d{4}", "$3-$1-$2", "$2/$3/$1"),
-    _date_format(r"\d{2}\.\d{2}\.\d{4}", "$3-$2-$1", "$3.$2.$1"),
+    _numeric_date(r"\d{4}-\d{2}-\d{2}(?:T\d{2})?", "$1-$2-$3", "$1-$2-$3"),
+    _numeric_date(r"\d{2}/\d{2}/\d{4}", "$3-$1-$2", "$2/$3/$1"),
+    _numeric_date(r"\d{2}\.\d{2}\.\d{4}", "$3-$2-$1", "$3.$2.$1"),
+    _date_with_month_name("{month} {day}, {year}"),
+    _date_with_month_name("{day} {month} {year}"),
 )

@@ -60,6 +60,31 @@ def test_each_kind_changes_but_keeps_its_shape_and_its_check(spark):
     assert all(map(datetime.strptime, dates, ("%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y")))
 
 
+def test_hexadecimal_values_keep_their_shape_and_a_digest_without_a_label_stays(spark):
+    digits = "0123456789abcdef" * 2
+    addresses = ["2001:db8:85a3:0:0:8a2e:370:7334", "2001:DB8::AB:1", "fe80::1ff:fe23:4567:890a"]
+    values = [*addresses, "00:00:5e:00:53:af", f'api_key = "{digits}"', f"TOKEN: {digits.upper()}"]
+    harmless = [f"commit {digits}", "12:30:45", "2001:1:2:3:4::5:6:7:8", "std::face"]
+    new = pseudonyms_of(spark, values + harmless)
+
+    assert list(map(shape, new)) == list(map(shape, values + harmless))
+    assert [text for text in new if text in values + harmless] == harmless
+    assert all(map(ipaddress.IPv6Address, new[:3])) and int(new[4][-33:-1], 16) == int(new[5][-32:], 16)
+    assert dict(reidentify(frame(spark, dict(enumerate(new))), KEY).collect()) == dict(enumerate(values + harmless))
+
+
+def test_a_day_has_one_pseudonym_in_every_spelling_and_accents_are_replaced_too(spark):
+    layouts = {"1984-03-05": "%Y-%m-%d", "March 5, 1984": "%B %d, %Y", "5 March 1984": "%d %B %Y"}
+    layouts["1984-03-05T09:15:00Z"] = "%Y-%m-%dT09:15:00Z"
+    values = [*layouts, "February 30, 1984", "éüñÇ@b.test"]
+    *days, impossible, email = new = pseudonyms_of(spark, values)
+
+    (day,) = set(map(datetime.strptime, days, layouts.values()))
+    assert day != datetime(1984, 3, 5) and impossible == "February 30, 1984"
+    assert re.fullmatch(r"[à-þ]{3}[À-Þ]@[a-z]\.test", email) and not email.startswith("éüñÇ")
+    assert dict(reidentify(frame(spark, dict(enumerate(new))), KEY).collect()) == dict(enumerate(values))
+
+
 def test_equal_values_stay_linked_however_they_are_written_but_not_across_keys(spark):
     values = ["4111-1111-1111-1111", "4111111111111111", "+1 202 555 0147", "(202) 555-0147", "A@b.test", "a@B.test"]
     bare = [re.sub(r"^\+1|\W", "", text).lower() for text in pseudonyms_of(spark, values)]
@@ -88,6 +113,7 @@ def test_the_key_restores_every_text_and_other_text_never_changes(spark):
 def test_the_job_is_one_scan_without_python_and_can_be_undone(spark, sample_dir, sample_texts):
     result = pseudonymized_documents(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas|Exchange", result._jdf.queryExecution().executedPlan().toString())
-    personal = {doc_id for doc_id, text in sample_texts.items() if re.search(r"@|\d{16}|555-|(\d+\.){3}\d", text)}
+    signs = re.compile(r"@|\d{16}|555-|(\d+\.){3}\d|[0-9A-Fa-f]{40}")
+    personal = {doc_id for doc_id, text in sample_texts.items() if signs.search(text)}
     assert by_id(result.where("n_replaced > 0")).keys() == personal
     assert dict(reidentify(result, TRIAL_KEY).collect()) == sample_texts
