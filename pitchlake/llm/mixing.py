@@ -1,38 +1,28 @@
 """Mixing sources to target weights, in shards that are each a fair sample of the whole mix.
 
-The words of a source are laid end to end and cut into blocks, and its target becomes an exact quota of blocks. A
-binary tree over the shards splits the quotas: each node gives its left half a multivariate hypergeometric draw. That
-is how a shuffle of all blocks would divide them, but a shard needs only its own path from the root. It then takes
-its part of a keyed permutation of each source's blocks and shuffles them locally. No shard waits for another, and a
-retried task draws the same blocks.
+The words of a source are laid end to end and cut into blocks, and its target becomes an exact quota of blocks. The
+:mod:`splitting tree <pitchlake.llm.splitting_tree>` deals those to the shards. Sources stay a distributed table
+throughout, so every web host can be a source of its own.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.llm.arrays import places_within, scramble
 from pitchlake.llm.corpus import arrow_schema, describe_texts, identified, in_slices, texts_of
+from pitchlake.llm.splitting_tree import draw_blocks
 from pitchlake.llm.words import AT_SPACES, Words
+from pitchlake.operators.numbering import number_rows
 from pitchlake.sources.scratch import settle
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
+Weights = Mapping[str | None, float] | Column
 
-# Every shard needs the quotas of all sources, so their number is checked before they are collected.
-MAX_SOURCES = 200_000
-
-_BLOCKS_PER_SHARD = 4096
-_MIN_SHARDS = 16
-_SOURCES = "source_no long, source string, source_size long, target double, lanes long"
-_DRAWS = "shard long, position long, source_no long, epoch long, block long, block_words long"
 _PIECE = ("shard", "position", "offset", "epoch", "first_word", "n_words")
 
 
@@ -74,137 +64,61 @@ def mix_sources(
 ) -> Mix:
     """Draw ``budget`` times the corpus's words, shared among the values of ``source`` by weight.
 
-    ``weights`` maps sources to weights, with 0 for those it lacks, or computes the weights of all sources, given in
-    code point order with null last. No source is read more than ``max_epochs`` times, and what it cannot give is
-    shared among the others. Each source gives exactly its target, rounded to a word. The result depends on ``seed``
-    but not on row order or partitioning. By default a shard has a few thousand blocks.
+    ``weights`` maps sources to weights, with 0 for those it lacks. Or it is an expression of ``source``,
+    ``source_size`` and ``source_no``, the source's place from 0 in code point order with null last; for instance
+    ``pow(source_size, 0.7)`` favours small sources. No source is read more than ``max_epochs`` times, and what it
+    cannot give is shared among the others. Each source gives exactly its target, rounded to a word. The result depends
+    on ``seed`` but not on row order or partitioning. By default a shard has a few thousand blocks.
 
     A null source is a source like any other. A null or wordless text has size 0 and is never drawn, and a long text
     spans many blocks. Documents are those of :func:`identified`. No documents give an empty mix.
     """
     if budget < 0 or max_epochs <= 0 or block_words < 1:
         raise ValueError("budget must not be negative, and max_epochs and block_words must be positive")
-    spark = documents.sparkSession
     texts = identified(documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text"))
     sizes = settle(describe_texts(texts, lambda batch: [Words(batch, AT_SPACES).counts], "size long"))
 
     sources = _plan_sources(sizes, weights, budget, max_epochs)
-    known = F.broadcast(spark.createDataFrame(sources, _SOURCES).withColumnRenamed("source", "name"))
-    sized = sizes.join(known, F.col("source").eqNullSafe(F.col("name")))
-
-    tree = SplittingTree(sources["source_size"].to_numpy(), sources["target"].to_numpy(), block_words, shards, seed)
-    schema = arrow_schema(_DRAWS)
-
-    def drawn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (pa.record_batch(tree.draw(shard), schema=schema) for shard in batch["id"].to_pylist())
-
-    draws = spark.range(tree.shards).repartition("id").mapInArrow(drawn, _DRAWS)
-    pieces = _pieces(_laid_end_to_end(sized, seed), draws, block_words)
+    sized = sizes.join(sources.withColumnRenamed("source", "name"), F.expr("source <=> name"))
+    pieces = _pieces(_laid_end_to_end(sized, seed), draw_blocks(sources, block_words, shards, seed), block_words)
     return Mix(sized.select("doc_id", "source", "size", "source_size", "target"), pieces, texts)
 
 
-def capped_shares(total: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
-    """Share ``total`` by weight. Shares stop at their caps, and the excess is shared again until none is above."""
-    shares, is_open = np.zeros(len(caps)), weights > 0
-    while is_open.any():
-        shares[is_open] = (total - shares[~is_open].sum()) * weights[is_open] / weights[is_open].sum()
-        above = shares > caps
-        if not above.any():
-            break
-        shares[above], is_open[above] = caps[above], False
-    return shares
-
-
-def draw_without_replacement(random: np.random.Generator, urn: np.ndarray, wanted: int) -> np.ndarray:
-    """How many of each colour are among ``wanted`` balls from ``urn``: a multivariate hypergeometric draw.
+def capped_shares(rows: DataFrame, total: float, weight: Column, cap: Column) -> Column:
+    """Each row's share of ``total`` by weight. Shares stop at their caps, and the excess is shared among the others.
 
-    NumPy's own stops at a billion balls. Here balls are moved in or out, each with the same chance, until the
-    number is right. No ball is ever favoured, so every subset is equally likely.
+    That may lift further rows above their caps, so it is repeated, with one aggregate over the rows each time.
     """
-    drawn = np.zeros_like(urn)
-    while missing := wanted - int(drawn.sum()):
-        pool = urn - drawn if missing > 0 else drawn
-        drawn = drawn + np.sign(missing) * random.binomial(pool, abs(missing) / pool.sum())
-    return drawn
-
-
-class SplittingTree:
-    """The blocks of every shard, for sources of the given sizes and targets in words.
+    is_capped, capped_before = F.lit(False), -1
+    while True:
+        sums = (F.sum(F.when(is_capped, cap).otherwise(0)), F.sum(F.when(~is_capped, weight)))
+        capped, given, open_weight = rows.agg(F.count_if(is_capped), *sums).first()
+        if not open_weight:
+            return F.when(weight > 0, cap).otherwise(0.0)
+        share = (total - given) * weight / open_weight
+        if capped <= capped_before:
+            return F.least(share, cap)
+        is_capped, capped_before = share > cap, capped
+
+
+def _plan_sources(sizes: DataFrame, weights: Weights, budget: float, max_epochs: float) -> DataFrame:
+    sources = sizes.groupBy("source").agg(F.expr("sum(size) AS source_size"), F.expr("ceil(sqrt(count(*))) AS lanes"))
+    sources = number_rows(sources.withColumn("is_last", F.isnull("source")), ["is_last", "source"], "place")
+    sources = _with_weights(sources.withColumn("source_no", F.col("place") - 1), weights)
+
+    words, unsound = sources.selectExpr("sum(source_size)", "any(weight < 0 OR weight >= double('inf'))").first()
+    if unsound:
+        raise ValueError("weights must be finite and not negative")
+    target = capped_shares(sources, budget * (words or 0), F.col("weight"), max_epochs * F.col("source_size"))
+    return sources.select("source_no", "source", "source_size", "lanes", target.alias("target"))
 
-    A source's draws are numbered, and each epoch of them is one permutation of its blocks. The short block at the
-    end of a source comes last in its epoch, and the very last draw is trimmed to meet the target.
-    """
 
-    def __init__(self, sizes: np.ndarray, targets: np.ndarray, block_words: int, shards: int | None, seed: int):
-        self._sizes, self._words = sizes, np.rint(targets).astype(np.int64)
-        self._block_words, self._seed = block_words, seed
-        self._blocks = -(-sizes // block_words)
-        epochs, rest = np.divmod(self._words, np.maximum(sizes, 1))
-        self.quotas = epochs * self._blocks - (-rest // block_words)
-        self.shards = shards or max(math.ceil(self.quotas.sum() / _BLOCKS_PER_SHARD), _MIN_SHARDS)
-
-    def share(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each source, the number of the shard's first draw and how many draws it has."""
-        total = int(self.quotas.sum())
-        low, high, firsts, quotas = 0, self.shards, np.zeros_like(self.quotas), self.quotas
-        while high - low > 1:
-            middle = (low + high) // 2
-            room = total * middle // self.shards - total * low // self.shards
-            left = draw_without_replacement(np.random.default_rng([self._seed, low, high]), quotas, room)
-            if shard < middle:
-                high, quotas = middle, left
-            else:
-                low, firsts, quotas = middle, firsts + left, quotas - left
-        return firsts, quotas
-
-    def draw(self, shard: int) -> list[np.ndarray]:
-        """Shard, position, source, epoch, block and number of words of each of the shard's blocks."""
-        firsts, quotas = self.share(shard)
-        sources = np.repeat(np.arange(len(quotas)), quotas)
-        epochs, turns = np.divmod(firsts[sources] + places_within(quotas), self._blocks[sources])
-        sizes = self._sizes[sources]
-
-        keys = scramble(scramble((sources << 32 | epochs).view(np.uint64)) + np.uint64(self._seed))
-        blocks = _permuted(turns, sizes // self._block_words, keys)
-        left_in_epoch = np.minimum(self._words[sources] - epochs * sizes, sizes) - turns * self._block_words
-        positions = np.random.default_rng([self._seed, shard, shard + 1]).permutation(len(sources))
-        words = np.minimum(left_in_epoch, self._block_words)
-        return [np.full(len(sources), shard), positions, sources, epochs, blocks, words]
-
-
-def _permuted(values: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Each value's image in its key's permutation of 0 to size - 1. A value beyond that stays as it is.
-
-    A Feistel network permutes the next power of four, and is applied again until the value is back in range.
-    """
-    result = values.copy()
-    half_bits = ((np.frexp(sizes)[1] + 1) // 2).astype(np.uint64)
-    pending = np.flatnonzero(values < sizes)
-    while len(pending):
-        bits, current = half_bits[pending], result[pending].view(np.uint64)
-        mask = (np.uint64(1) << bits) - 1
-        left, right = current >> bits, current & mask
-        for turn in range(6):
-            left, right = right, left ^ scramble(keys[pending] + (right << 3) + turn) & mask
-        result[pending] = left << bits | right
-        pending = pending[result[pending] >= sizes[pending]]
-    return result
-
-
-def _plan_sources(sizes: DataFrame, weights: Weights, budget: float, max_epochs: float) -> pa.Table:
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("documents"))
-    totals = totals.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).toArrow()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"cannot weigh more than {MAX_SOURCES} sources; group them into fewer first")
-
-    names, words = totals["source"].to_pylist(), totals["words"].to_numpy()
-    shares = np.array(weights(names) if callable(weights) else [weights.get(name, 0) for name in names], float)
-    if not (np.isfinite(shares) & (shares >= 0)).all():
-        raise ValueError("weights must be finite and not negative")
-    targets = capped_shares(budget * words.sum(), shares, max_epochs * words)
-    lanes = np.ceil(np.sqrt(totals["documents"].to_numpy())).astype(np.int64)
-    return pa.table([np.arange(len(names)), names, words, targets, lanes], schema=arrow_schema(_SOURCES))
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    if isinstance(weights, Mapping):
+        listed = pa.table([list(weights), list(weights.values())], schema=arrow_schema("name string, weight double"))
+        sources = sources.join(sources.sparkSession.createDataFrame(listed), F.expr("source <=> name"), "left")
+        weights = F.col("weight")
+    return sources.withColumn("weight", F.coalesce(weights.cast("double"), F.lit(0.0)))
 
 
 def _laid_end_to_end(sized: DataFrame, seed: int) -> DataFrame:
@@ -223,7 +137,7 @@ def _laid_end_to_end(sized: DataFrame, seed: int) -> DataFrame:
 
 def _pieces(laid: DataFrame, draws: DataFrame, block_words: int) -> DataFrame:
     blocks = F.expr(f"explode(sequence(start DIV {block_words}, (start + size - 1) DIV {block_words}))")
-    # The draws come from a small range of shard numbers, which the planner would take for their size.
+    # The draws come from a few rows of quotas, which the planner would take for their size.
     met = laid.withColumn("block", blocks).join(draws.hint("merge"), ["source_no", "block"])
     block_start = F.col("block") * block_words
     first = F.greatest("start", block_start)

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from pitchlake.llm.decontamination import Winnowing, find_contamination
 from pitchlake.llm.jaccard import Similarity, similarity_groups
 from pitchlake.llm.licenses import scan_licenses
 from pitchlake.llm.line_dedup import LineMatch, remove_repeated_lines
-from pitchlake.llm.mixing import Mix, Source, mix_sources
+from pitchlake.llm.mixing import Mix, mix_sources
 from pitchlake.llm.pseudonyms import pseudonymize
 from pitchlake.llm.quality import measure_quality
 from pitchlake.llm.substring_dedup import remove_repeated_substrings
@@ -125,10 +123,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str, *, max_edits: int = 2
 
 def standard_mix(documents: DataFrame, seed: int = 0) -> Mix:
     """One and a half times the corpus, with sources weighing 5, 2 and 1 in turn and none read more than twice."""
-
-    def weights(sources: Sequence[Source]) -> list[int]:
-        return [weight for _, weight in zip(sources, cycle((5, 2, 1)))]
-
+    weights = F.expr("array(5, 2, 1)[int(source_no % 3)]")
     return mix_sources(documents, weights, budget=1.5, max_epochs=2, seed=seed)
 
 

@@ -6,18 +6,23 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pitchlake.llm.mixing import SplittingTree, capped_shares, draw_without_replacement, mix_sources
+from pitchlake.llm.mixing import capped_shares, mix_sources
 from pitchlake.llm.queries import source_mix, standard_mix
+from pitchlake.llm.splitting_tree import draw_blocks, draw_without_replacement
 from tests.llm.texts import ODD_TEXTS, prose, split
 from tests.tables import tuples
 
 COLUMNS = "doc_id long, source string, text string"
+SOURCES = "source_no long, source_size long, target double"
 
 
-def test_an_excess_is_shared_again_until_no_source_is_above_its_cap():
-    shares = capped_shares(160, np.array([5.0, 2, 1, 0]), np.array([20, 90, 500, 500]))
-    assert shares.tolist() == [20, 90, 50, 0]
+@pytest.mark.parametrize(("total", "expected"), [(160, [20, 90, 50, 0]), (8, [5, 2, 1, 0]), (9999, [20, 90, 500, 0])])
+def test_an_excess_is_shared_again_until_no_source_is_above_its_cap(spark, total, expected):
+    rows = spark.sql("VALUES (5, 20), (2, 90), (1, 500), (0, 500) AS sources(weight, cap)")
+    shares = rows.select(capped_shares(rows, total, F.col("weight"), F.col("cap")))
+    assert [share for (share,) in shares.collect()] == expected
 
 
 @pytest.mark.parametrize("scale", [1, 10**10])
@@ -31,17 +36,40 @@ def test_draws_have_the_hypergeometric_mean_and_variance(scale):
     assert draws.var(axis=0) == pytest.approx(variance, rel=0.1)
 
 
-def test_shards_are_even_and_draw_no_block_twice_in_an_epoch():
+@pytest.mark.parametrize(("shard_count", "group_size"), [(7, 100), (7, 1), (200, 2), (1, 2)])
+def test_shards_are_even_and_draw_no_block_twice_in_an_epoch(spark, shard_count, group_size):
     sizes, targets = np.array([10_003, 0, 7, 640, 5000]), np.array([20_006, 0, 9.6, 640, 1234.4])
-    tree = SplittingTree(sizes, targets, block_words=16, shards=7, seed=3)
-    shards, _, sources, epochs, blocks, words = np.hstack([tree.draw(shard) for shard in range(7)])
+    wanted = spark.createDataFrame(list(zip(range(5), sizes.tolist(), targets.tolist())), SOURCES).coalesce(1)
+    draws = draw_blocks(wanted, block_words=16, shards=shard_count, seed=3, group_size=group_size)
+    shards, positions, sources, epochs, blocks, words = draws.toPandas().to_numpy().T
 
-    assert np.ptp(np.bincount(shards)) <= 1
+    assert np.ptp(np.bincount(shards, minlength=shard_count)) <= 1
+    assert all(sorted(positions[shards == shard]) == list(range((shards == shard).sum())) for shard in set(shards))
     assert len(set(zip(sources, epochs, blocks))) == len(blocks)
     assert (blocks * 16 + words <= sizes[sources]).all()
     assert np.bincount(sources, words).tolist() == [20_006, 0, 10, 640, 1234]
 
 
+def test_a_source_is_spread_over_a_deep_tree_as_a_shuffle_would_spread_it(spark):
+    wanted = spark.range(10, numPartitions=1).selectExpr("id AS source_no", "10000L AS source_size", "1e4 AS target")
+    draws = draw_blocks(wanted, block_words=1, shards=5000, group_size=4).where("source_no = 5").toPandas()
+    assert sorted(draws["block"]) == list(range(10_000))
+    assert np.bincount(draws["shard"], minlength=5000).var() == pytest.approx(20 * 0.1 * 0.9, rel=0.1)
+
+
+def test_every_document_can_be_a_source_of_its_own(spark):
+    documents = spark.range(250_000).selectExpr("id AS doc_id", "id AS source", "repeat('word ', 1 + id % 3) AS text")
+    pieces = mix_sources(documents, F.col("source_size"), budget=2, max_epochs=2).pieces
+    taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    assert taken.where("taken = 2 * (1 + doc_id % 3)").count() == 250_000
+
+
+@pytest.mark.parametrize("weight", [-1, float("nan"), float("inf")])
+def test_unsound_weights_are_refused(spark, weight):
+    with pytest.raises(ValueError, match="finite"):
+        mix_sources(spark.sql("SELECT 1L AS doc_id, 'web' AS source, 'word' AS text"), {"web": weight})
+
+
 def test_targets_follow_code_point_order_with_null_last(spark):
     sizes = {"B": 100, "a": 400, "é": 500, None: 1000}
     rows = [(number, source, prose(number, size)) for number, (source, size) in enumerate(sizes.items())]
