@@ -17,13 +17,13 @@ from pitchlake.schemas import PITCH_KEY, RAW_PITCHES
 def fact_receipt(pitches: DataFrame, *shown: str) -> DataFrame:
     """The key and ``shown`` columns, all integers as text, and the count and absolute sum of the doubles."""
     integers = [name for name, kind in pitches.dtypes if kind != "double"]
-    doubles = f"array({', '.join(name for name, kind in pitches.dtypes if kind == 'double')})"
+    doubles = [name for name, kind in pitches.dtypes if kind == "double"]
     return pitches.select(
         *PITCH_KEY,
         *shown,
         joined_values(integers).alias("integer_values"),
-        F.expr(f"size(array_compact({doubles})) AS double_count"),
-        F.expr(f"aggregate({doubles}, 0D, (total, x) -> total + nvl(abs({finite_sql('x')}), 0D)) AS double_sum"),
+        F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in doubles)).alias("double_count"),
+        F.expr(" + ".join(f"nvl(abs({finite_sql(name)}), 0D)" for name in doubles)).alias("double_sum"),
     )
 
 

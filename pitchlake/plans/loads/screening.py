@@ -2,6 +2,8 @@
 
 Each wide row crosses one shuffle, which brings it to the other rows of its key and to that key in the fact. A first
 pass over the key columns finds which games the load touches, and the keys with too many rows for one task.
+
+A row travels as one array of its cells. Every step can then copy it in one move, and not column by column.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ _MAX_FLOODED_KEYS = 10_000
 _GAMES_PER_RANGE = 4096
 _MAX_RANGES = 32
 
+_AS_CELLS = f"array({', '.join(RAW_PITCHES.columns)}) AS cells"
+_FROM_CELLS = [f"cells[{place}] AS {name}" for place, name in enumerate(RAW_PITCHES.columns)]
+
 
 @dataclass(frozen=True)
 class Screening:
@@ -41,19 +46,17 @@ def screen(staged: DataFrame, fact: DataFrame) -> Screening:
     touched_games, flooded = _scope_of(with_pitch_key(staged).groupBy("pitch_key").count())
     decided = with_reasons(staged, fact.filter(touched_games), flooded)
     stored = materialize(typed_values(decided, "nvl2(reason, cells, NULL) AS cells", "reason", "copies"))
-
-    columns = (f"cells[{place}] AS {name}" for place, name in enumerate(RAW_PITCHES.columns))
-    rejected = stored.filter("reason IS NOT NULL").withColumn("cells", F.from_json("cells", "array<string>"))
-    return Screening(stored.filter("reason IS NULL"), rejected.selectExpr(*columns, "reason", "copies"), touched_games)
+    rejected = stored.filter("reason IS NOT NULL").selectExpr(*_FROM_CELLS, "reason", "copies")
+    return Screening(stored.filter("reason IS NULL"), rejected, touched_games)
 
 
 def with_reasons(staged: DataFrame, fact: DataFrame, flooded: DataFrame | None = None) -> DataFrame:
-    """Each distinct staged row, also as a JSON array of ``cells``, with its ``copies`` and any ``reason`` against it.
+    """Each distinct staged row, also as an array of ``cells``, with its ``copies`` and any ``reason`` against it.
 
     A row is rejected for its own fault (``unreadable``, ``required``, ``game``), because its key is
     ``stored``, or because another sound row claims the same key (``conflict``).
     """
-    keyed = with_pitch_key(staged)
+    keyed = with_pitch_key(staged).selectExpr("pitch_key", _AS_CELLS)
     stored = fact.select(F.struct(*PITCH_KEY).alias("pitch_key")).distinct().withColumn("is_stored", F.lit(True))
     usual = keyed if flooded is None else keyed.join(F.broadcast(flooded), "pitch_key", "left_anti")
     in_order = "PARTITION BY pitch_key ORDER BY cells"
@@ -78,12 +81,11 @@ def with_reasons(staged: DataFrame, fact: DataFrame, flooded: DataFrame | None =
         keys = flood.groupBy("pitch_key").agg(F.expr("count_if(fault IS NULL) > 1 AS is_contested"))
         rows = rows.unionByName(flood.join(F.broadcast(keys.join(stored, "pitch_key", "left")), "pitch_key"))
     reason = "nvl(fault, CASE WHEN is_stored THEN 'stored' WHEN is_contested THEN 'conflict' END) AS reason"
-    return rows.selectExpr(*RAW_PITCHES.columns, "cells", "copies", reason)
+    return rows.selectExpr(*_FROM_CELLS, "cells", "copies", reason)
 
 
 def _examined(rows: DataFrame) -> DataFrame:
-    cells = F.expr(f"to_json(array({', '.join(RAW_PITCHES.columns)}))")
-    return rows.withColumns({"cells": cells, "fault": own_fault()})
+    return rows.selectExpr("*", *_FROM_CELLS).select(*rows.columns, own_fault().alias("fault"))
 
 
 def _scope_of(rows_per_key: DataFrame) -> tuple[Column, DataFrame | None]:

@@ -71,7 +71,8 @@ def test_lookups_push_their_keys_to_the_scan(spark, sample_dir, plan_of):
 
 def test_staged_rows_cross_one_shuffle_on_their_way_into_the_fact(data, no_broadcasts, plan_of):
     accepted = typed_values(with_reasons(data.raw_pitches, data.pitches).filter("reason IS NULL"))
-    assert _shuffles_of(plan_of(as_fact_rows(accepted, labels_for_lookup(data.code_labels))), "plate_x") == 1
+    plan = plan_of(as_fact_rows(accepted, labels_for_lookup(data.code_labels)))
+    assert (_shuffles_of(plan, "cells"), _shuffles_of(plan, "plate_x")) == (1, 0)
 
 
 def test_a_load_reads_only_the_part_of_the_fact_that_it_touches(spark, tmp_path):
