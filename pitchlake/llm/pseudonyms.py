@@ -26,6 +26,26 @@ _HEX_ALPHABETS = (string.digits, "ABCDEF")
 _MONTHS = "January February March April May June July August September October November December".split()
 # Dates of the years 1900 to 2099 are permuted among each other. Those are 17 times 4297 days.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
+# The countries whose IBANs have each length (ISO 13616). The length tells where an IBAN ends if a number follows it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
 
 
 def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
@@ -85,7 +105,7 @@ def _replaced(documents: DataFrame, key: str, direction: int) -> DataFrame:
         return _let(_first_of((fit, F.lit(place)) for place, fit in enumerate(fits)), in_format)
 
     text = F.col("text")
-    values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
+    values = F.when(text.rlike("[0-9@:]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
     rows = documents.select("doc_id", "text", F.transform(values, replacement).alias("found"))
     return rows.select(
         "doc_id",
@@ -200,6 +220,16 @@ _read_card, _ = _middle("", _DIGIT)
 _read_iban, _write_iban_account = _middle("....", "")
 
 
+def _iban_pattern() -> str:
+    """An IBAN of its country's length, or failing that of any length."""
+    exact = (
+        rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    any_length = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join([*exact, any_length])})"
+
+
 def _iban_check_digits(value: Column) -> Column:
     def carried(remainder: Column, one: Column) -> Column:
         return (F.when(one["radix"] == 10, remainder * 10).otherwise(remainder * 100 + 10) + one["digit"]) % 97
@@ -295,11 +325,11 @@ def _date_with_month_name(layout: str) -> _Format:
 _FORMATS = (
     _Format(
         "email",
-        r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+        r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}+@(?:[\p{L}0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
         *_middle("", r"\.[A-Za-z]+"),
     ),
-    _Format("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?", _read_iban, _write_iban, _is_iban),
-    _Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _read_card, _write_card, _is_card),
+    _Format("iban", _iban_pattern(), _read_iban, _write_iban, _is_iban),
+    _Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _read_card, _write_card, _is_card),
     _Format("account", r"\d{16}|\d{4}(?:[ -]\d{4}){3}", _read_card, _write_card),
     _Format(
         "ip_address",
@@ -334,6 +364,7 @@ _FORMATS = (
         *_middle(r"\+1|\+\d\d|", ""),
     ),
     _numeric_date(r"\d{4}-\d{2}-\d{2}(?:T\d{2})?", "$1-$2-$3", "$1-$2-$3"),
+    _numeric_date(r"\d{4}/\d{2}/\d{2}", "$1-$2-$3", "$1/$2/$3"),
     _numeric_date(r"\d{2}/\d{2}/\d{4}", "$3-$1-$2", "$2/$3/$1"),
     _numeric_date(r"\d{2}\.\d{2}\.\d{4}", "$3-$2-$1", "$3.$2.$1"),
     _date_with_month_name("{month} {day}, {year}"),

@@ -117,3 +117,28 @@ def test_the_job_is_one_scan_without_python_and_can_be_undone(spark, sample_dir,
     personal = {doc_id for doc_id, text in sample_texts.items() if signs.search(text)}
     assert by_id(result.where("n_replaced > 0")).keys() == personal
     assert dict(reidentify(result, TRIAL_KEY).collect()) == sample_texts
+
+
+# Kind, value and the text after it. The values are published examples or made up for the test.
+EASILY_MISSED = [
+    ("iban", "BE68 5390 0754 7034", " 100 EUR"),
+    ("iban", "ES9121000418450200051332", " 2024"),
+    ("iban", "AT61 1904 3002 3457 3201", " SEPA"),
+    ("iban", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "."),
+    ("card", "3056 930902 5904", ""),
+    ("email", "jo@bücher.example", " for more"),
+    ("mac_address", "aa:bb:cc:dd:ee:ff", " has no digit"),
+    ("date", "1987/06/05", ""),
+]
+
+
+def test_values_are_told_from_what_follows_them_and_come_back(spark):
+    texts = {number: f"see {value}{after}" for number, (_, value, after) in enumerate(EASILY_MISSED)}
+    found = by_id(pseudonymize(frame(spark, texts), KEY))
+    for number, (kind, value, after) in enumerate(EASILY_MISSED):
+        (entry,) = found[number]["pseudonyms"]
+        assert entry["kind"] == kind and entry["pseudonym"] != value and len(entry["pseudonym"]) == len(value)
+        assert found[number]["text"] == f"see {entry['pseudonym']}{after}"
+
+    restored = by_id(reidentify(frame(spark, {number: row["text"] for number, row in found.items()}), KEY))
+    assert {number: row["text"] for number, row in restored.items()} == texts
