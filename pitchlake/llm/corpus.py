@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pitchlake.llm.arrays import begins_run
+from pitchlake.sources.scratch import settle
 
 # Arrays derived from this much text stay in the processor's cache.
 _SLICE_BYTES = 1 << 19
@@ -30,13 +31,29 @@ def identified(documents: DataFrame) -> DataFrame:
     Texts are shuffled for that only if some id does repeat.
     """
     named = documents.where(F.col("doc_id").isNotNull())
-    if named.select("doc_id").groupBy("doc_id").count().agg(F.max("count")).first()[0] in (None, 1):
+    if _has_unique_ids(named):
         return named
     row = F.struct("*")
     rows = named.select("doc_id", row.alias("row"), F.struct("text", F.xxhash64(F.to_json(row))).alias("rank"))
     return rows.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
 
 
+def for_every_row(rows: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that spreads its work by ``doc_id`` to every row, whether or not ids repeat.
+
+    If they do, the rows pass through it under stored numbers of their own, so that equal rows do not meet in one task.
+    """
+    if _has_unique_ids(rows):
+        return operator(rows.select("doc_id", "text"))
+    numbered = settle(rows.selectExpr("monotonically_increasing_id() AS doc_id", "text", "bigint(doc_id) AS given_id"))
+    results = operator(numbered.drop("given_id")).join(numbered.drop("text"), "doc_id")
+    return results.withColumn("doc_id", F.col("given_id")).drop("given_id")
+
+
+def _has_unique_ids(rows: DataFrame) -> bool:
+    return rows.select("doc_id").groupBy("doc_id").count().agg(F.max("count")).first()[0] in (None, 1)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema. It needs the session, so call it before a task and not inside one."""
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import begins_run, bounds_of, places_within, scramble, sums_between
 from pitchlake.llm.blocks import REPLIES, Block, Blocks, Route, block_count, pack, packed_ddl, reply_to, unpack
-from pitchlake.llm.corpus import arrow_schema, in_slices, texts_of
+from pitchlake.llm.corpus import arrow_schema, for_every_row, in_slices, texts_of
 from pitchlake.llm.words import AT_SPACES_LOWER, Words
 from pitchlake.sources.scratch import settle
 
@@ -90,6 +90,9 @@ class SuffixTree:
         Every row is scored by itself, so null or repeated ids and repeated rows pass through. A null text is empty,
         and so has the end as its only token. Texts of any length are scored whole. No rows give no rows.
         """
+        return for_every_row(documents, self._scores)
+
+    def _scores(self, documents: DataFrame) -> DataFrame:
         settings, node_count = self.settings, len(self.nodes.contexts)
         arrays = (self.nodes.contexts[self.kept], self.kept, self.nodes.totals, self.nodes.types)
         shape = documents.sparkSession.sparkContext.broadcast(arrays)

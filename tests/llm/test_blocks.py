@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
-from pitchlake.llm.blocks import BLOCK_BYTES, DIRECT_SHARDS
+from pitchlake.llm.blocks import BLOCK_BYTES, DIRECT_SHARDS, Blocks
+from pitchlake.llm.corpus import for_every_row
 from pitchlake.llm.substring_dedup import remove_repeated_substrings
 from pitchlake.llm.suffix_tree import fit_suffix_tree
 from tests.llm.texts import ODD_TEXTS, by_id, frame, numbered, prose, with_changed_words
@@ -17,3 +20,14 @@ def test_many_small_blocks_and_relays_change_nothing(spark, settings, operator):
     direct = by_id(operator(documents))
     settings({BLOCK_BYTES: 1500, DIRECT_SHARDS: 4})
     assert by_id(operator(documents)) == direct
+
+
+def test_a_flood_of_equal_rows_is_spread_over_the_blocks(spark, settings):
+    def block_sizes(rows):
+        return Blocks(rows).map(lambda own: [own.doc_ids, [len(own.texts)] * len(own.texts)], "doc_id long, n long")
+
+    settings({BLOCK_BYTES: 4000})
+    rows = spark.range(3000, numPartitions=2).selectExpr("if(id < 2000, 7, NULL) AS doc_id", "'the same' AS text")
+    found = for_every_row(rows, block_sizes).collect()
+    assert Counter(row.doc_id for row in found) == {7: 2000, None: 1000}
+    assert max(row.n for row in found) < 200

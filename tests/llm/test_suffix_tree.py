@@ -77,6 +77,17 @@ def test_equals_the_dictionary_tree(spark, tree_settings):
     assert scores == pytest.approx({doc_id: expected.score(text) for doc_id, text in texts.items()})
 
 
+def test_rows_that_share_an_id_keep_their_own_scores(spark):
+    texts = {seed: phrases(seed) for seed in range(3)}
+    tree = fit_suffix_tree(frame(spark, texts))
+    alone = by_id(tree.score(frame(spark, texts)))
+
+    ids_and_seeds = [(5, 0), (5, 0), (5, 1), (None, 2), (None, 2)]
+    rows = spark.createDataFrame([(doc_id, texts[seed]) for doc_id, seed in ids_and_seeds], "doc_id long, text string")
+    found = Counter((row.doc_id, row.score) for row in tree.score(rows.coalesce(2)).collect())
+    assert found == Counter((doc_id, alone[seed]["score"]) for doc_id, seed in ids_and_seeds)
+
+
 def test_a_tree_of_nothing_knows_nothing(spark):
     (row,) = fit_suffix_tree(frame(spark, {})).score(frame(spark, {1: "two words"})).collect()
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0)
