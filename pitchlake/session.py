@@ -21,6 +21,10 @@ SETTINGS = {
     # So only tiny tables are broadcast on an estimate, and others once a shuffle has measured them.
     "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # With a class loader per session, executors fetch classes remotely and compile the same code again for each stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A load or a fit runs many small queries that share most of their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs several JVM calls apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
