@@ -4,84 +4,74 @@ A node is a context: the last few words before a token. Its parent is the same c
 the root is the empty context. A node stays in the tree only if its next-token distribution diverges enough from its
 parent's, and a token is scored in the longest suffix of its history that has stayed.
 
-A context must precede a given share of all tokens, which bounds the number of nodes, so the shape of the tree is
-broadcast. The next-token counts have no such bound. They stay a table that is sharded by token, in which a count and
-the counts of the same token in all shorter contexts lie side by side.
+Nodes and next-token counts both grow with the corpus. A context, and a context followed by a token, are each a gram of
+consecutive tokens, so both lie in one table that is sharded by the hash of the gram, where blocks of text look them up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.llm.arrays import begins_run, bounds_of, places_within, scramble, sums_between
+from pitchlake.llm.arrays import begins_run, bounds_of, distinct, places_within, scramble, sums_between
 from pitchlake.llm.blocks import REPLIES, Block, Blocks, Route, block_count, pack, packed_ddl, reply_to, unpack
 from pitchlake.llm.corpus import arrow_schema, for_every_row, in_slices, texts_of
 from pitchlake.llm.words import AT_SPACES_LOWER, Words
-from pitchlake.sources.scratch import settle
+from pitchlake.sources.scratch import Workspace, settle, workspace
 
 # The end of a text is a token, and also stands before the first word of the next.
 _END = np.uint64(1)
-# Tokens that follow a context only once are discounted to nothing. They are stored as one sum under this token.
-_SEEN_ONCE = np.uint64(0)
+# One occurrence is left out and one is discounted, so only a token seen this often can favour a node over its parent.
+_TELLING_TIMES = 3
 
-_COUNT = np.dtype([("token", "<u8"), ("node", "<u4"), ("times", "<i8")])
-_QUESTION = np.dtype([("token", "<u8"), ("node", "<u4")])
+_COUNT = np.dtype([("context", "<u8"), ("token", "<u8"), ("times", "<u4")])
+_QUESTION = np.dtype([("gram", "<u8")])
+# ``types`` is the number of different tokens after a gram that is a node, and 0 for any other gram.
+_FACT = np.dtype([("gram", "<u8"), ("times", "<i8"), ("types", "<i8")])
 _COMBINED_BYTES = 4 << 20
+# Hashed grams take more room than their text. Work is done in turns, each of which frees its shuffle for the next.
+_LONG_GRAM_TURNS = 3
+_SCORING_TURNS = 2
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """Which contexts a tree keeps, and how its root is smoothed.
 
-    A context has up to ``max_depth`` words and must precede ``min_share`` of the training tokens. Its divergence from
-    its parent, times its count, must reach ``min_divergence`` nats, to which those of its kept descendants add.
+    A context has up to ``max_depth`` words and must occur ``min_count`` times. Its divergence from its parent, times
+    its count, must reach ``min_divergence`` nats, to which those of its kept descendants add. A context that occurs
+    once cannot diverge, so by default the divergence alone decides.
     The root adds ``pseudo_count`` to the count of every known token and of one unknown token.
     """
 
     max_depth: int = 3
-    min_share: float = 2e-5
+    min_count: int = 2
     min_divergence: float = 3.0
     pseudo_count: float = 0.1
 
     def __post_init__(self) -> None:
-        if self.max_depth < 0 or self.pseudo_count <= 0 or not 0 < self.min_share <= 1:
-            raise ValueError("max_depth must not be negative, and pseudo_count and min_share must be positive")
-
-
-@dataclass(frozen=True)
-class _Nodes:
-    """Contexts by number. The root is 0, and parents come before their children."""
-
-    contexts: np.ndarray
-    parents: np.ndarray
-    depths: np.ndarray
-    totals: np.ndarray
-    types: np.ndarray
+        if self.max_depth < 0 or min(self.min_count, self.min_divergence, self.pseudo_count) <= 0:
+            raise ValueError("max_depth must not be negative, and the other settings must be positive")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. See :func:`fit_suffix_tree`."""
+    """A model that has learned from ``train_tokens`` tokens of ``train_types`` kinds. See :func:`fit_suffix_tree`."""
 
     settings: TreeSettings
-    nodes: _Nodes
-    kept: np.ndarray
-    counts: DataFrame
+    train_tokens: int
+    train_types: int
+    facts: DataFrame
     shards: int
 
-    @property
-    def train_tokens(self) -> int:
-        """The number of tokens that the tree has learned from."""
-        return int(self.nodes.totals[0])
-
     def score(self, documents: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known`` tokens and the log10 probability of its text as ``score``.
 
@@ -93,40 +83,45 @@ class SuffixTree:
         return for_every_row(documents, self._scores)
 
     def _scores(self, documents: DataFrame) -> DataFrame:
-        settings, node_count = self.settings, len(self.nodes.contexts)
-        arrays = (self.nodes.contexts[self.kept], self.kept, self.nodes.totals, self.nodes.types)
-        shape = documents.sparkSession.sparkContext.broadcast(arrays)
+        turn_of, parts = F.pmod(F.hash("doc_id"), F.lit(_SCORING_TURNS)), []
+        for turn in range(_SCORING_TURNS):
+            with workspace(documents.sparkSession) as work:
+                parts.append(settle(self._walked(documents.where(turn_of == turn), work)))
+        return reduce(DataFrame.union, parts)
+
+    def _walked(self, documents: DataFrame, work: Workspace) -> DataFrame:
+        settings, root = self.settings, (self.train_tokens, self.train_types)
 
         def questions(block: Block) -> tuple[np.ndarray, np.ndarray]:
-            tokens, nodes, _ = _Walk(block.texts, *shape.value[:2], settings.max_depth).pairs(return_counts=True)
-            return np.rec.fromarrays([tokens, nodes], dtype=_QUESTION), tokens
+            grams = distinct(_Walk(block.texts, settings.max_depth, block.replies).wanted.ravel())
+            return np.rec.fromarrays([grams], dtype=_QUESTION), grams
 
         def looked_up(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            table = _CountTable(node_count, **unpack(stored, _COUNT))
-            return reply_to(asked, _QUESTION, table.times_of(**unpack(asked, _QUESTION)))
+            grams, *columns = unpack(stored, _FACT).values()
+            found = pd.Index(grams).get_indexer(unpack(asked, _QUESTION)["gram"])
+            return reply_to(asked, _QUESTION, np.column_stack([np.append(column, 0) for column in columns])[found])
 
         def scored(block: Block) -> list:
-            contexts, numbers, totals, types = shape.value
-            walk = _Walk(block.texts, contexts, numbers, settings.max_depth)
-            times = block.replies[0].view("<i8")[walk.pairs(return_inverse=True)[2]]
-            at_root, *deeper = np.split(times, np.cumsum([len(places) for places, _ in walk.levels[:-1]], dtype=int))
-
-            chances = _root_chance(at_root, totals[0], types[0], settings.pseudo_count)
+            walk = _Walk(block.texts, settings.max_depth, block.replies)
+            chances = _root_chance(walk.at_root, *root, settings.pseudo_count)
             root_scores, depths = sums_between(np.log10(chances), walk.bounds), np.zeros(len(chances), np.int16)
-            for (places, nodes), seen in zip(walk.levels[1:], deeper):
-                chances[places] = _smoothed_chance(seen, totals[nodes], types[nodes], chances[places])
+            for places, times, totals, types in walk.levels:
+                chances[places] = _smoothed_chance(times, totals, types, chances[places])
                 depths[places] += 1
-            sizes, known = np.diff(walk.bounds), sums_between(at_root > 0, walk.bounds)
+            sizes, known = np.diff(walk.bounds), sums_between(walk.at_root > 0, walk.bounds)
             scores = sums_between(np.log10(chances), walk.bounds)
             return [block.doc_ids, sizes, known, root_scores, scores, sums_between(depths, walk.bounds) / sizes]
 
         def respond(asked: DataFrame) -> DataFrame:
-            return asked.groupBy("shard").cogroup(self.counts.groupBy("shard")).applyInArrow(looked_up, REPLIES)
+            return asked.groupBy("shard").cogroup(self.facts.groupBy("shard")).applyInArrow(looked_up, REPLIES)
 
         blocks = Blocks(documents)
-        replies = blocks.ask(questions, Route.of(blocks.spark, _QUESTION, self.shards), respond)
+        route = Route.of(blocks.spark, _QUESTION, self.shards)
+        replies = [work.store(blocks.ask(questions, route, respond))]
+        if settings.max_depth > 1:
+            replies.append(blocks.ask(questions, route, respond, *replies))
         columns = "doc_id long, n_tokens long, n_known long, root_score double, score double, mean_depth double"
-        return blocks.map(scored, columns, replies)
+        return blocks.map(scored, columns, *replies)
 
 
 def fit_suffix_tree(training: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -136,23 +131,26 @@ def fit_suffix_tree(training: DataFrame, settings: TreeSettings = TreeSettings()
     """
     texts = training.select("text")
     shards = block_count(texts)
-    contexts, parents, depths = _frequent_contexts(texts, settings)
-    counts = settle(_next_token_counts(texts, contexts, settings.max_depth, shards))
-
-    def sizes(table: _CountTable) -> list[np.ndarray]:
-        return [table.times, np.where(table.is_sum, table.times, 1)]
-
-    nodes = _Nodes(contexts, parents, depths, *_sums_by_node(counts, len(contexts), sizes, ("totals", "types")))
-    shape = training.sparkSession.sparkContext.broadcast(vars(nodes))
-
-    def gains(table: _CountTable) -> list[np.ndarray]:
-        return [_left_out_gains(table, _Nodes(**shape.value), settings.pseudo_count)]
-
-    (divergences,) = _sums_by_node(counts, len(contexts), gains, ("divergence",))
-    return SuffixTree(settings, nodes, _pruned(nodes, divergences, settings), counts, shards)
-
-
-def _root_chance(times: np.ndarray, total: float, types: float, pseudo_count: float) -> np.ndarray:
+    with workspace(training.sparkSession) as results:
+        at_root = _next_token_counts(texts, 0, shards, results)
+        total, types = at_root.selectExpr("coalesce(sum(times), 0)", "count(*)").first()
+        chance = _root_chance(F.col("times") - 1, total - 1, types, settings.pseudo_count)
+        telling = at_root.where(F.col("times") >= _TELLING_TIMES).withColumns({"shorter": F.lit(0), "chance": chance})
+
+        with workspace(training.sparkSession) as work:
+            levels = []
+            for depth in range(1, settings.max_depth + 1):
+                counts = _next_token_counts(texts, depth, shards, work)
+                nodes = work.store(_candidates(counts, telling, settings.min_count))
+                telling = work.store(_left_out_gains(counts, nodes, telling))
+                levels.append((counts, nodes, telling))
+            deeper = [results.store(level) for level in _pruned(levels, settings.min_divergence, work)]
+
+        facts = reduce(DataFrame.union, deeper, at_root.selectExpr("gram", "times", "0L AS types"))
+        return SuffixTree(settings, total, types, settle(_sharded(facts, shards)), shards)
+
+
+def _root_chance(times: np.ndarray | Column, total: int, types: int, pseudo_count: float) -> np.ndarray | Column:
     return (times + pseudo_count) / (total + pseudo_count * (types + 1))
 
 
@@ -161,165 +159,159 @@ def _smoothed_chance(times: np.ndarray, total: np.ndarray, types: np.ndarray, in
     return (np.maximum(times - 1, 0) + 2 * types * in_parent) / (total + types)
 
 
+def _grams(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The hash of each context followed by its token."""
+    return scramble(contexts * np.uint64(3) + tokens)
+
+
 class _History:
-    """The tokens of some texts, and a way to reach back from them one word at a time."""
+    """The tokens of some texts, and the hashes of their ``contexts`` per depth, valid up to a token's ``reach``."""
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, texts: list[bytes], max_depth: int):
         words = Words(texts, AT_SPACES_LOWER)
         self.tokens = np.insert(words.hashes, words.bounds[1:], _END)
         self.bounds = bounds_of(words.counts + 1)
-        self._words_before = places_within(words.counts + 1)
-
-    def lengthened(self, places: np.ndarray, contexts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the places have a context of ``depth``, and its hash, given the hashes of one word less."""
-        possible = self._words_before[places] >= depth - 1
-        return possible, scramble(contexts * np.uint64(3) + self.tokens.take(places - depth, mode="wrap"))
+        self.reach = places_within(words.counts + 1) + 1
+        self.contexts = np.zeros((max_depth + 1, len(self.tokens)), np.uint64)
+        for depth in range(max_depth):
+            self.contexts[depth + 1] = np.roll(_grams(self.contexts[depth], self.tokens), 1)
 
 
 class _Walk(_History):
-    """Texts walked down a tree. ``levels`` has, per depth, the places of the tokens that get there and their nodes."""
-
-    def __init__(self, texts: list[bytes], contexts: np.ndarray, numbers: np.ndarray, max_depth: int):
-        super().__init__(texts)
-        index, places, hashes = pd.Index(contexts), np.arange(len(self.tokens)), np.zeros_like(self.tokens)
-        self.levels = [(places, np.zeros_like(places))]
-        for depth in range(1, max_depth + 1):
-            possible, hashes = self.lengthened(places, hashes, depth)
-            found = index.get_indexer(hashes)
-            going_on = np.flatnonzero(possible & (found >= 0))
-            places, hashes = places[going_on], hashes[going_on]
-            self.levels.append((places, numbers[found[going_on]]))
-
-    def pairs(self, **extra: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct pairs of token and node over all levels, in order, and one ``extra`` of ``np.unique``."""
-        ranks, vocabulary = pd.factorize(self.tokens, sort=True)
-        keys, more = np.unique(np.concatenate([ranks[places] << 32 | nodes for places, nodes in self.levels]), **extra)
-        return vocabulary[keys >> 32], keys.astype(np.uint32), more
-
-
-class _CountTable:
-    """The counts of one shard, with one entry per token and node."""
-
-    def __init__(self, node_count: int, token: np.ndarray, node: np.ndarray, times: np.ndarray):
-        ranks, vocabulary = pd.factorize(token)
-        keys = ranks * node_count + node
-        order = np.argsort(keys)
-        starts = np.flatnonzero(begins_run(keys[order]))
-        self.tokens, self.nodes = token[order[starts]], node[order[starts]]
-        self.times, self.is_sum = np.add.reduceat(times[order], starts), self.tokens == _SEEN_ONCE
-        self._node_count, self._vocabulary, self._keys = node_count, pd.Index(vocabulary), pd.Index(keys[order[starts]])
-
-    def entries_of(self, token: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """The number of each pair's entry, or -1."""
-        return self._keys.get_indexer(self._vocabulary.get_indexer(token) * self._node_count + node)
-
-    def times_of(self, token: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """Each pair's count, or 0."""
-        return np.append(self.times, 0)[self.entries_of(token, node)]
-
-
-def _frequent_contexts(texts: DataFrame, settings: TreeSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, parent and depth of all contexts that may have the share that they need, the root first.
-
-    A slice of text reports a context that has half that share in it. What goes unreported is under half the share
-    in all, so a context with the full share is reported for the other half. At most 2 / share per depth are.
+    """Texts walked down a tree as far as the replies allow. ``wanted`` has the grams to ask about next.
+
+    The first reply is about all grams of one and two tokens, the second about longer ones where the walk goes on.
+    ``levels`` has, per depth below the root, the places that get there, their counts and their nodes' totals and types.
     """
-    half_share = settings.min_share / 2
-
-    def reported(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, _COMBINED_BYTES):
-            history = _History(texts_of(batch))
-            places, hashes = np.arange(len(history.tokens)), np.zeros_like(history.tokens)
-            parents = hashes
-            for depth in range(settings.max_depth + 1):
-                if depth:
-                    possible, longer = history.lengthened(places, hashes, depth)
-                    places, parents, hashes = places[possible], hashes[possible], longer[possible]
-                which, _ = pd.factorize(hashes)
-                times = np.bincount(which)[which]
-                frequent = times >= half_share * len(history.tokens)
-                shown = frequent & begins_run(np.maximum.accumulate(which))
-                columns = [hashes[shown].view(np.int64), parents[shown].view(np.int64), np.full(shown.sum(), depth)]
-                yield pa.record_batch([*columns, times[shown]], ["context", "parent", "depth", "times"])
-                places, hashes = places[frequent], hashes[frequent]
-
-    reports = texts.mapInArrow(reported, "context long, parent long, depth long, times long")
-    sums = settle(reports.groupBy("depth", "context", "parent").agg(F.sum("times").alias("times")))
-    tokens = sums.where("depth = 0").agg(F.sum("times")).first()[0] or 0
-    found = sums.where((F.col("depth") > 0) & (F.col("times") >= half_share * tokens)).toArrow()
-    found = found.sort_by([("depth", "ascending"), ("context", "ascending")])
-    contexts, parents, depths = (np.append(0, found[name].to_numpy()) for name in ("context", "parent", "depth"))
-    return contexts.view(np.uint64), pd.Index(contexts).get_indexer(parents), depths
-
-
-def _next_token_counts(texts: DataFrame, contexts: np.ndarray, max_depth: int, shards: int) -> DataFrame:
-    """Packed rows that tell exactly how often each token follows each of the contexts."""
-    shared, node_count = texts.sparkSession.sparkContext.broadcast(contexts), len(contexts)
-    route = Route.of(texts.sparkSession, _COUNT, shards)
-    sent_schema = arrow_schema(route.ddl)
 
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Nothing is sent back, so a task may pass for any block, as long as its retry takes the same one.
-        sender = hash((TaskContext.get().partitionId(),)) % shards
-        for batch in in_slices(batches, _COMBINED_BYTES):
-            pairs = _Walk(texts_of(batch), shared.value, np.arange(node_count), max_depth).pairs(return_counts=True)
-            columns = route.pack(np.rec.fromarrays(pairs, dtype=_COUNT), pairs[0], sender)
-            yield pa.record_batch(columns, schema=sent_schema)
+    def __init__(self, texts: list[bytes], max_depth: int, replies: Sequence[np.ndarray]):
+        super().__init__(texts, max_depth)
+        self.wanted, self.levels = _grams(self.contexts[:2], self.tokens), []
+        if not replies:
+            return
+        # The grams that end at a place are the contexts of the next.
+        times, types = self._facts(replies[0])
+        self.at_root = times[0]
+        if max_depth > 0:
+            places = np.flatnonzero(np.roll(types[0], 1))
+            self.levels.append((places, times[1, places], times[0, places - 1], types[0, places - 1]))
+        if max_depth > 1:
+            places = places[(self.reach[places] > 1) & (types[1, places - 1] > 0)]
+            contexts = self.contexts[2:, places]
+            self.wanted = np.stack([_grams(contexts, self.tokens[places]), contexts])
+        if len(replies) > 1:
+            (times, totals), (_, types) = self._facts(replies[1])
+            going_on = np.arange(len(places))
+            for row, depth in enumerate(range(2, max_depth + 1)):
+                going_on = going_on[(self.reach[places[going_on]] >= depth) & (types[row, going_on] > 0)]
+                self.levels.append((places[going_on], *(values[row, going_on] for values in (times, totals, types))))
+
+    def _facts(self, reply: np.ndarray) -> list[np.ndarray]:
+        """The times and the types of the wanted grams."""
+        which = np.unique(self.wanted.ravel(), return_inverse=True)[1].reshape(self.wanted.shape)
+        return [column[which] for column in reply.view("<i8").reshape(-1, 2).T]
+
+
+def _summed(context: np.ndarray, token: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
+    """Hash, context, token and total count of each distinct gram, in the order of the hashes."""
+    grams = _grams(context, token)
+    order = np.argsort(grams)
+    starts = np.flatnonzero(begins_run(grams[order]))
+    firsts = order[starts]
+    return [grams[firsts], context[firsts], token[firsts], np.add.reduceat(times[order], starts, dtype=np.int64)]
+
+
+def _next_token_counts(texts: DataFrame, depth: int, shards: int, work: Workspace) -> DataFrame:
+    """Exactly how many ``times`` each ``token`` follows each ``context`` of a depth, and the ``gram`` of the two.
+
+    Below the root a count of 1 is discounted to nothing and gets no row. A context's total tells how many there are.
+    """
+    route = Route.of(texts.sparkSession, _COUNT, shards)
+    sent_schema, turns = arrow_schema(route.ddl), _LONG_GRAM_TURNS if depth > 1 else 1
 
     def merged(rows: pa.Table) -> pa.Table:
-        table = _CountTable(node_count, **unpack(rows, _COUNT))
-        tokens = np.where((table.times == 1) & (table.nodes > 0), _SEEN_ONCE, table.tokens)
-        table = _CountTable(node_count, tokens, table.nodes, table.times)
-        records = np.rec.fromarrays([table.tokens, table.nodes, table.times], dtype=_COUNT)
-        return pa.table(pack(records, np.full(len(records), rows["shard"][0].as_py())), rows.column_names)
+        columns = _summed(**unpack(rows, _COUNT))
+        stored = columns[-1] > (1 if depth else 0)
+        return pa.table([column[stored].view(np.int64) for column in columns], ["gram", "context", "token", "times"])
+
+    def counts_in(turn: int) -> DataFrame:
+        def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Nothing is sent back, so a task may pass for any block, as long as its retry takes the same one.
+            sender = hash((TaskContext.get().partitionId(),)) % shards
+            for batch in in_slices(batches, _COMBINED_BYTES):
+                history = _History(texts_of(batch), depth)
+                contexts, tokens = history.contexts[depth], history.tokens
+                places = np.flatnonzero((history.reach >= depth) & ((contexts ^ tokens) % turns == turn))
+                grams, *fields = _summed(contexts[places], tokens[places], np.ones(len(places), np.uint32))
+                columns = route.pack(np.rec.fromarrays(fields, dtype=_COUNT), grams, sender)
+                yield pa.record_batch(columns, schema=sent_schema)
 
-    delivered = route.delivered(texts.mapInArrow(counted, route.ddl))
-    return delivered.groupBy("shard").applyInArrow(merged, packed_ddl(_COUNT))
+        delivered = route.delivered(texts.mapInArrow(counted, route.ddl))
+        return delivered.groupBy("shard").applyInArrow(merged, "gram long, context long, token long, times long")
 
+    return reduce(DataFrame.union, (work.store(counts_in(turn)) for turn in range(turns)))
 
-def _sums_by_node(
-    counts: DataFrame, node_count: int, measure: Callable[[_CountTable], list[np.ndarray]], names: tuple[str, ...]
-) -> list[np.ndarray]:
-    """For each of the arrays that ``measure`` gives for a shard's entries, its sum per node over all shards."""
 
-    def partial_sums(rows: pa.Table) -> pa.Table:
-        table = _CountTable(node_count, **unpack(rows, _COUNT))
-        present = np.flatnonzero(np.bincount(table.nodes))
-        sums = (np.bincount(table.nodes, values)[present] for values in measure(table))
-        return pa.table([present, *sums], ["node", *names])
+def _candidates(counts: DataFrame, above: DataFrame, min_count: int) -> DataFrame:
+    """The contexts that can diverge, with ``parent``, ``total``, ``types`` and the ``gain`` of their rare tokens.
 
-    ddl = ", ".join(["node long", *(f"{name} double" for name in names)])
-    sums = counts.groupBy("shard").applyInArrow(partial_sums, ddl).groupBy("node").sum(*names).toArrow()
-    nodes, *columns = (column.to_numpy() for column in sums.columns)
-    return [np.bincount(nodes, column, node_count).astype(float) for column in columns]
+    A context without a telling token has no descendant with one, so none of its subtree gains on its parent.
+    ``above`` has the telling counts of the depth before, whose grams are the contexts of this one.
+    """
+    sums = counts.groupBy("context").agg(
+        F.sum("times").alias("repeated"),
+        F.count("*").alias("repeated_types"),
+        F.count_if(F.col("times") == 2).alias("twice"),
+        F.max("times").alias("most"),
+    )
+    totals = above.selectExpr("gram AS context", "bigint(shorter) AS parent", "times AS total")
+    nodes = sums.where(F.col("most") >= _TELLING_TIMES).join(totals.where(F.col("total") >= min_count), "context")
+    nodes = nodes.withColumn("once", F.expr("total - repeated")).withColumn("types", F.expr("once + repeated_types"))
+    # A token that is seen once or twice gets a fixed part of its chance in the parent, whatever that is.
+    of_once = "if(once > 0, once * ln(2 * (types - 1) / (total + types - 2)), 0)"
+    of_twice = "2 * twice * ln(2 * types / (total + types - 1))"
+    return nodes.selectExpr("context", "parent", "total", "types", f"{of_once} + {of_twice} AS gain")
+
+
+def _left_out_gains(counts: DataFrame, nodes: DataFrame, above: DataFrame) -> DataFrame:
+    """The telling counts, each with its ``chance``, its ``gain`` and the ``shorter`` gram of its token in the parent.
+
+    A node's gains add up to its count times the Kullback-Leibler divergence from the parent. Every occurrence is
+    predicted from all the others. Otherwise any context would seem to diverge, merely because it has seen only a small
+    part of the vocabulary.
+    """
+    in_parents = above.selectExpr("context AS parent", "token", "gram AS shorter", "chance AS in_parent")
+    rows = counts.where(F.col("times") >= _TELLING_TIMES).join(nodes, "context").join(in_parents, ["parent", "token"])
+    rows = rows.withColumn("chance", F.expr("(times - 2 + 2 * types * in_parent) / (total - 1 + types)"))
+    gain = "times * ln(chance / in_parent) AS gain"
+    return rows.selectExpr("gram", "context", "token", "times", "shorter", "chance", gain)
 
 
-def _left_out_gains(table: _CountTable, nodes: _Nodes, pseudo_count: float) -> np.ndarray:
-    """Each entry's part in its node's count times the Kullback-Leibler divergence from the parent.
+def _pruned(levels: list[tuple[DataFrame, ...]], min_divergence: float, work: Workspace) -> Iterator[DataFrame]:
+    """Per depth: gram, times and types of the nodes that stay, and of their counts. Decided from the leaves up.
 
-    Every occurrence is predicted from all the others. Otherwise any context would seem to diverge, merely because
-    it has seen only a small part of the vocabulary.
+    A node that goes takes its subtree with it, because no walk gets past it.
     """
-    others = np.where(table.is_sum, 0, table.times - 1)
-    chances = _root_chance(others, nodes.totals[0] - 1, nodes.types[0], pseudo_count)
-    gains = np.zeros(len(others))
-    for depth in range(1, nodes.depths[-1] + 1):
-        entries = np.flatnonzero((nodes.depths[table.nodes] == depth) & (nodes.totals[table.nodes] > 1))
-        node, seen = table.nodes[entries], others[entries]
-        # A token that no other occurrence vouches for gets a fixed part of its chance in the parent, whatever that is.
-        in_parent = np.where(seen > 0, chances[table.entries_of(table.tokens[entries], nodes.parents[node])], 1)
-        chances[entries] = _smoothed_chance(seen, nodes.totals[node] - 1, nodes.types[node] - (seen == 0), in_parent)
-        gains[entries] = table.times[entries] * np.log(chances[entries] / in_parent)
-    return gains
-
-
-def _pruned(nodes: _Nodes, divergences: np.ndarray, settings: TreeSettings) -> np.ndarray:
-    """The numbers of the nodes that stay. Decided from the leaves up; a node that goes takes its subtree with it."""
-    stays, worth = nodes.totals >= settings.min_share * nodes.totals[0], divergences.copy()
-    for depth in range(settings.max_depth, 0, -1):
-        level = nodes.depths == depth
-        stays[level] &= worth[level] >= settings.min_divergence
-        np.add.at(worth, nodes.parents[level & stays], worth[level & stays])
-    for _ in range(settings.max_depth):
-        stays &= stays[nodes.parents]
-    return np.flatnonzero(stays)
+    from_children = []
+    for counts, nodes, telling in reversed(levels):
+        gains = reduce(DataFrame.union, from_children, telling.select("context", "gain"))
+        parts = nodes.unionByName(gains, allowMissingColumns=True).groupBy("context")
+        sums = parts.agg(F.sum("gain").alias("worth"), *(F.max(own).alias(own) for own in ("parent", "total", "types")))
+        kept = work.store(sums.where(F.col("worth") >= min_divergence))
+        from_children = [kept.select("parent", "worth")]
+        following = counts.join(kept, "context", "left_semi").selectExpr("gram", "times", "0L AS types")
+        yield following.union(kept.select("context", "total", "types"))
+
+
+def _sharded(facts: DataFrame, shards: int) -> DataFrame:
+    """One packed row for each shard's range of grams. A gram that is both a node and a count is stored as the node."""
+
+    def packed(rows: pa.Table) -> pa.Table:
+        grams, times, types = (rows[name].to_numpy() for name in _FACT.names)
+        order = np.lexsort((-types, grams))
+        order = order[begins_run(grams[order])]
+        records = np.rec.fromarrays([grams[order].view(np.uint64), times[order], types[order]], dtype=_FACT)
+        return pa.table(pack(records, rows["shard"].to_numpy()[order]), ["block", "shard", *_FACT.names])
+
+    shard = F.shiftright(F.shiftrightunsigned("gram", 32) * shards, 32)
+    return facts.withColumn("shard", shard).groupBy("shard").applyInArrow(packed, packed_ddl(_FACT))

@@ -30,7 +30,7 @@ class DictionaryTree:
         worth, self.kept = Counter(), set()
         for context in sorted(filter(None, self.counts), key=len, reverse=True):
             following = self.counts[context]
-            if following.total() >= max(2, settings.min_share * self.counts[()].total()):
+            if following.total() >= max(2, settings.min_count):
                 for token in following.elements():
                     worth[context] += math.log(self.chance(context, token, 1) / self.chance(context[1:], token, 1))
                 if worth[context] >= settings.min_divergence:
@@ -65,7 +65,7 @@ def phrases(seed: int) -> str:
     return " ".join(f"{rng.choice(stock)} {prose(rng.random(), 2)}" for _ in range(rng.randrange(12)))
 
 
-@pytest.mark.parametrize("tree_settings", [TreeSettings(), TreeSettings(max_depth=2, min_share=0.01)])
+@pytest.mark.parametrize("tree_settings", [TreeSettings(), TreeSettings(max_depth=2, min_count=47)])
 def test_equals_the_dictionary_tree(spark, tree_settings):
     training = numbered([*ODD_TEXTS, *map(phrases, range(150))])
     texts = numbered([*ODD_TEXTS, *map(phrases, range(140, 190))])
@@ -77,6 +77,25 @@ def test_equals_the_dictionary_tree(spark, tree_settings):
     assert scores == pytest.approx({doc_id: expected.score(text) for doc_id, text in texts.items()})
 
 
+@pytest.mark.parametrize("max_depth", [0, 1, 4])
+def test_other_depths_equal_the_dictionary_tree(spark, max_depth):
+    texts, tree_settings = numbered([*ODD_TEXTS, *map(phrases, [*range(60), *range(5)] * 2)]), TreeSettings(max_depth)
+    expected = DictionaryTree(texts.values(), tree_settings)
+
+    found = by_id(fit_suffix_tree(frame(spark, texts), tree_settings).score(frame(spark, texts)))
+    scores = {doc_id: row["score"] for doc_id, row in found.items()}
+    assert scores == pytest.approx({doc_id: expected.score(text) for doc_id, text in texts.items()})
+
+
+def test_a_rare_context_that_diverges_stays_however_much_other_text_there_is(spark):
+    rare = {1: "over the old bridge", 2: "under the old oak"}
+    training = numbered([*rare.values()] * 8 + ["la " * 5000] * 100)
+
+    found = by_id(fit_suffix_tree(frame(spark, training)).score(frame(spark, {**rare, 3: "over the old oak"})))
+    assert all(found[doc_id]["score"] > found[doc_id]["root_score"] + 10 for doc_id in rare)
+    assert found[1]["score"] > found[3]["score"] + 0.5
+
+
 def test_rows_that_share_an_id_keep_their_own_scores(spark):
     texts = {seed: phrases(seed) for seed in range(3)}
     tree = fit_suffix_tree(frame(spark, texts))
