@@ -7,13 +7,14 @@ templates. Two sets can reach a coefficient only if their sizes are close, which
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from pitchlake.llm.arrays import distinct, places_within
+from pitchlake.llm.arrays import bounds_of, distinct, places_within
 from pitchlake.llm.corpus import describe_texts
 from pitchlake.llm.license_templates import Template, standard_templates
 from pitchlake.llm.words import AT_PUNCTUATION_LOWER, Words
@@ -25,6 +26,8 @@ MAX_TEMPLATE_BYTES = 16 << 20
 # A licence may be interrupted by this many words of its own, such as a holder's name.
 _MAX_GAP_WORDS = 12
 _ROUNDING = 1e-9
+# This closes the copyright line of many a licence, and is then no second licence.
+_RESERVATION = "LicenseRef-All-Rights-Reserved"
 
 
 def scan_licenses(
@@ -33,9 +36,10 @@ def scan_licenses(
     """Each row's ``doc_id`` and its ``matches``: ``license``, ``category``, ``dice`` and a byte range, best first.
 
     Text is normalized by dropping ASCII punctuation and the case of A-Z. Passages are sentences, lines, paragraphs,
-    the whole text, and stretches that are dense in the templates' bigrams. Each takes its most similar template if
-    that reaches ``threshold``, on a tie the first licence by name. Of overlapping matches the one that shares the most
-    bigrams with its template stays.
+    the whole text, stretches that are dense in the templates' bigrams, and within those the runs of sentences and the
+    windows of words that have a template's size. Each takes its most similar template if that reaches ``threshold``,
+    on a tie the first licence by name. Of overlapping matches the one that shares the most bigrams with its template
+    stays, unless it runs over two licences that match by themselves.
 
     Every row is scanned by itself, so null or repeated ids and repeated rows pass through. A null or empty text has
     no matches. Texts of any length are scanned whole. No rows give no rows.
@@ -58,10 +62,11 @@ class _Matcher:
             raise ValueError("there must be a template, and each needs at least two words")
 
         bigrams = words.grams(2)
-        sets = (frozenset(bigrams[start : stop - 1].tolist()) for start, stop in zip(words.bounds, words.bounds[1:]))
+        sets = [frozenset(bigrams[start : stop - 1].tolist()) for start, stop in zip(words.bounds, words.bounds[1:])]
         entries = ((own, template.license, template.category) for own, template in zip(sets, templates))
         self._templates = sorted(entries, key=lambda entry: len(entry[0]))
         self._sizes = [len(own) for own, _, _ in self._templates]
+        self._lengths = dict(zip(sets, (words.counts - 1).tolist()))
         self._known = pd.Index(distinct(bigrams[words.fits(2)]))
         self._threshold = threshold
         # The least that the smaller of two sets, and their intersection, can be of the larger set.
@@ -72,20 +77,32 @@ class _Matcher:
         words = Words(texts, AT_PUNCTUATION_LOWER)
         bigrams = words.grams(2)
         known = np.flatnonzero((self._known.get_indexer(bigrams) >= 0) & words.fits(2))
-        passages = {span for bounds in _passages(words, known) for span in self._promising(bigrams, known, *bounds)}
-        found = [
-            (*best, first, last)
-            for first, last in passages
-            if (best := self._best_template(frozenset(bigrams[first:last].tolist())))
-        ]
-
-        matches, is_taken = [[] for _ in texts], np.zeros(len(words), bool)
-        for _, dice, name, category, first, last in sorted(found, key=lambda one: (-one[0], -one[1], one[2:])):
-            if not is_taken[first : last + 1].any():
-                is_taken[first : last + 1] = True
-                origin = words.text_starts[words.owners[first]]
-                byte_range = (words.starts[first] - origin, words.ends[last] - origin)
-                matches[words.owners[first]].append((name, category, dice, *byte_range))
+        kinds = list(_passages(words, known))
+        *others, stretches = (set(self._promising(bigrams, known, *bounds)) for bounds in kinds)
+        parts = (part for stretch in stretches for part in self._parts(bigrams, kinds[0][0], *stretch))
+
+        closest, in_parts = defaultdict(lambda: np.zeros(len(words))), []
+        for shared, dice, name, category, own, first, last in self._similar(bigrams, set(parts)):
+            if not closest[own][first : last + 1].any():
+                closest[own][first : last + 1] = dice
+                in_parts.append((shared, dice, name, category, first, last))
+        grants = np.zeros(len(words), np.int64)
+        for number, (_, _, name, _, first, last) in enumerate(_disjoint(len(words), in_parts), start=1):
+            if name != _RESERVATION:
+                grants[first : last + 1] = number
+
+        # A passage that reaches into the next licence may share a bigram more by chance, and would hide that licence.
+        found = []
+        for shared, dice, name, category, own, first, last in self._similar(bigrams, stretches.union(*others)):
+            span = slice(first, last + 1)
+            if np.count_nonzero(distinct(grants[span])) < 2 or dice >= closest[own][span].max():
+                found.append((shared, dice, name, category, first, last))
+
+        matches = [[] for _ in texts]
+        for _, dice, name, category, first, last in _disjoint(len(words), found, in_parts):
+            origin = words.text_starts[words.owners[first]]
+            byte_range = (words.starts[first] - origin, words.ends[last] - origin)
+            matches[words.owners[first]].append((name, category, dice, *byte_range))
         return matches
 
     def _promising(
@@ -102,18 +119,58 @@ class _Matcher:
         possible = hits >= self._least_share * least_sizes
         return zip(firsts[possible].tolist(), lasts[possible].tolist())
 
-    def _best_template(self, bigrams: frozenset[int]) -> tuple[int, float, str, str] | None:
-        """Shared bigrams, coefficient, licence and category of the most similar template that is similar enough."""
+    def _parts(self, bigrams: np.ndarray, sentences: np.ndarray, first: int, last: int) -> Iterator[tuple[int, int]]:
+        """The runs of sentences and windows of words in a stretch that have a template's size and enough of it."""
+        stretch = bigrams[first:last].tolist()
+        present = frozenset(stretch)
+        if self._lengths.get(present) == len(stretch):
+            return
+        inner = sentences[slice(*np.searchsorted(sentences, [first, last], "right"))] - first
+        opening, closing = np.append(0, inner), np.append(inner - 1, len(stretch))
+        for own, length in self._lengths.items():
+            needed = self._least_share * len(own)
+            if len(present & own) < needed:
+                continue
+            low, high = np.searchsorted(closing, [opening + needed, opening + length / self._least_share])
+            windows = np.arange(len(stretch) - length + 1)
+            starts = np.append(np.repeat(opening, high - low), windows)
+            stops = np.append(closing[np.repeat(low, high - low) + places_within(high - low)], windows + length)
+            hits = bounds_of([bigram in own for bigram in stretch])
+            possible = hits[stops] - hits[starts] >= needed
+            yield from zip((first + starts[possible]).tolist(), (first + stops[possible]).tolist())
+
+    def _similar(self, bigrams: np.ndarray, passages: set[tuple[int, int]]) -> list[tuple]:
+        """The best template and the first and last word of each passage that has one, the closest match first."""
+        found = [
+            (*best, first, last)
+            for first, last in passages
+            if (best := self._best_template(frozenset(bigrams[first:last].tolist())))
+        ]
+        return sorted(found, key=lambda one: (-one[1], one[-2:]))
+
+    def _best_template(self, bigrams: frozenset[int]) -> tuple[int, float, str, str, frozenset[int]] | None:
+        """Shared bigrams, coefficient, licence, category and set of the most similar template, if similar enough."""
         low = bisect_left(self._sizes, len(bigrams) * self._least_share)
         high = bisect_right(self._sizes, len(bigrams) / self._least_share)
         similar = []
         for own, name, category in self._templates[low:high]:
             shared = len(bigrams & own)
             if (dice := 2 * shared / (len(bigrams) + len(own))) >= self._threshold:
-                similar.append((shared, dice, name, category))
+                similar.append((shared, dice, name, category, own))
         return min(similar, key=lambda one: (-one[1], one[2]), default=None)
 
 
+def _disjoint(word_count: int, *groups: list[tuple]) -> Iterator[tuple]:
+    """The matches that overlap no better one: by shared bigrams, then the earlier group, then the coefficient."""
+    ranked = sorted((-one[0], number, -one[1], one) for number, group in enumerate(groups) for one in group)
+    is_taken = np.zeros(word_count, bool)
+    for *_, match in ranked:
+        first, last = match[-2:]
+        if not is_taken[first : last + 1].any():
+            is_taken[first : last + 1] = True
+            yield match
+
+
 def _passages(words: Words, known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The first and last words of the passages of each kind."""
     data = np.frombuffer(words.joined, np.uint8)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import pytest
 
@@ -61,6 +62,19 @@ def test_licences_are_found_inside_other_text(spark):
     assert names == list(expected.values())
 
 
+@pytest.mark.parametrize("between", ["\n\nCopyright 2020 Owl and Elk Works\n\n", " "])
+def test_licences_that_stand_back_to_back_are_all_found(spark, between):
+    def wording(name: str) -> str:
+        return " ".join(words_of(FULL_TEXTS[name])) if between == " " else FULL_TEXTS[name].replace(".\n", ".\n\n")
+
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0", "MPL-2.0"]
+    files = dict(enumerate([*product(names, repeat=2), names * 3]))
+    texts = {doc_id: between.join(map(wording, held)) for doc_id, held in files.items()}
+    for doc_id, row in by_id(scan_licenses(frame(spark, texts))).items():
+        in_order = sorted(row["matches"], key=lambda match: match["start"])
+        assert [(match["license"], match["dice"]) for match in in_order] == [(name, 1) for name in files[doc_id]]
+
+
 def test_own_templates_give_byte_ranges(spark):
     templates = [Template("Club-1", "proprietary", "For club members only")]
     (row,) = by_id(scan_licenses(frame(spark, {1: "Café\n-- for CLUB members only!"}), templates)).values()
