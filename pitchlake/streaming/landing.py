@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,9 @@ from pitchlake.operators.keyed import absent_from, first_per_key
 from pitchlake.schemas import LOADED_DOCS, LOADED_PITCHES, RAW_PITCHES, TableSpec
 from pitchlake.sources.csv_files import READ_OPTIONS
 from pitchlake.sources.dataset import Dataset
+from pitchlake.sources.folders import Folder
+from pitchlake.sources.scratch import Workspace
+from pitchlake.sources.small_files import is_reachable, list_files, with_contents
 from pitchlake.sources.warehouse import Warehouse
 from pitchlake.streaming.runner import FILE_STREAM_OPTIONS, start
 from pitchlake.streaming.sinks import publish_batches
@@ -82,8 +85,10 @@ class FolderLoader:
 class DocumentLoader:
     """Loads the files ``<game id>.json`` of ``landing_dir`` into the ``game_docs`` table of ``data_dir``.
 
-    A file becomes one row with its bytes unchanged, valid JSON or not, and a game keeps its first document. Each
-    path is looked at once, so land a file that came empty in a new subfolder when it has been fetched again.
+    A file becomes one row with its bytes unchanged, valid JSON or not, and a game keeps its first document. The
+    executors list the folder and open only the files of games that the table lacks, so the table is its own record of
+    progress. A folder that only Hadoop can reach goes through Spark's file stream, which is far slower and looks at
+    each path once: there, land a file that came empty in a new subfolder when it has been fetched again.
     """
 
     spark: SparkSession
@@ -92,13 +97,13 @@ class DocumentLoader:
     checkpoint_dir: str
 
     def start(self, load_run: int = 1, every: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint and load the new files, tagging their rows with ``load_run``."""
-        reader = self.spark.readStream.format("binaryFile").schema(_WHOLE_FILE)
-        files = reader.options(**FILE_STREAM_OPTIONS, pathGlobFilter="*.json").load(self.landing_dir)
-        named = files.withColumn("game_id", read_integer(_ID_IN_PATH, "bigint")).filter("game_id IS NOT NULL")
-        rows = named.filter("length > 0").selectExpr("game_id", "string(content) AS body", "path")
-        writer = append_to_table(rows.withColumn("load_run", F.lit(load_run)), self.data_dir, LOADED_DOCS)
-        return start(writer, self.checkpoint_dir, every)
+        """Load the new files, tagging their rows with ``load_run``."""
+        if not is_reachable(self.spark, self.landing_dir):
+            return start(self._file_stream(load_run), self.checkpoint_dir, every)
+        clock = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = clock.writeStream.foreachBatch(lambda tick, _: replace(self, spark=tick.sparkSession)._load(load_run))
+        # The clock has nothing to resume, so its checkpoint lasts only as long as the application.
+        return start(writer, Folder(self.spark, self.checkpoint_dir).new_temporary_child("clock"), every)
 
     def stored(self) -> DataFrame:
         """The document table, with the ``load_run`` that appended each row."""
@@ -106,12 +111,37 @@ class DocumentLoader:
 
     def skipped(self) -> DataFrame:
         """The ``path`` of each landed file that has given no document, with the ``reason``: ``name`` or ``empty``."""
+        unloaded = absent_from(_with_game_ids(self._landed_paths()), self.stored(), LOADED_DOCS.key)
+        return unloaded.selectExpr("path", "nvl2(game_id, 'empty', 'name') AS reason")
+
+    def _load(self, load_run: int) -> None:
+        """Append the documents of all new games, and publish them in one step."""
+        data = Dataset(self.spark, self.data_dir)
+        warehouse = Warehouse(self.spark, data.landed_root(LOADED_DOCS))
+        warehouse.adopt(LOADED_DOCS.name, LOADED_DOCS.ddl, data.own_files(LOADED_DOCS))
+        with Folder(self.spark, self.checkpoint_dir).short_lived_child("listing") as folder:
+            work = Workspace(folder)
+            files = _document_files(list_files(self.spark, self.landing_dir, work))
+            unknown = absent_from(files, warehouse.read(LOADED_DOCS.name), LOADED_DOCS.key)
+            new = work.store(first_per_key(unknown, LOADED_DOCS.key, ["path"]))
+            if not new.isEmpty():
+                rows = _as_documents(with_contents(new, self.landing_dir), load_run)
+                warehouse.append(LOADED_DOCS.name, rows.select(*LOADED_DOCS.columns))
+                warehouse.publish()
+
+    def _file_stream(self, load_run: int) -> DataStreamWriter:
+        reader = self.spark.readStream.format("binaryFile").schema(_WHOLE_FILE)
+        files = reader.options(**FILE_STREAM_OPTIONS, pathGlobFilter="*.json").load(self.landing_dir)
+        return append_to_table(_as_documents(_document_files(files), load_run), self.data_dir, LOADED_DOCS)
+
+    def _landed_paths(self) -> DataFrame:
+        if is_reachable(self.spark, self.landing_dir):
+            work = Workspace(Folder(self.spark, self.checkpoint_dir).new_temporary_child("listing"))
+            path = F.concat(F.lit(Folder(self.spark, self.landing_dir).uri), "path")
+            return list_files(self.spark, self.landing_dir, work).select(path.alias("path"))
         # A scan passes over empty files, so the paths come from the listing behind it.
         listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.landing_dir)
-        files = self.spark.createDataFrame(pa.table({"path": pa.array(listed.inputFiles(), pa.string())}))
-        files = files.withColumn("game_id", read_integer(_ID_IN_PATH, "bigint"))
-        unloaded = absent_from(files, self.stored(), LOADED_DOCS.key)
-        return unloaded.selectExpr("path", "nvl2(game_id, 'empty', 'name') AS reason")
+        return self.spark.createDataFrame(pa.table({"path": pa.array(listed.inputFiles(), pa.string())}))
 
 
 def load_landing_folder(
@@ -152,5 +182,17 @@ def load_document_folder(
     )
 
 
+def _with_game_ids(files: DataFrame) -> DataFrame:
+    return files.withColumn("game_id", read_integer(_ID_IN_PATH, "bigint"))
+
+
+def _document_files(files: DataFrame) -> DataFrame:
+    return _with_game_ids(files).filter("game_id IS NOT NULL AND length > 0")
+
+
+def _as_documents(files: DataFrame, load_run: int) -> DataFrame:
+    return files.selectExpr("game_id", "string(content) AS body", "path").withColumn("load_run", F.lit(load_run))
+
+
 def _loaded(data: Dataset, spec: TableSpec) -> DataFrame:
     return data.read(spec) if data.has(spec) else data.spark.createDataFrame([], spec.ddl)

@@ -24,7 +24,7 @@ from pitchlake.sources.dataset import Dataset
 from pitchlake.sources.jdbc import Database
 from pitchlake.sources.mixed_csv import select_by_header
 from pitchlake.sources.warehouse import Warehouse
-from pitchlake.streaming.landing import FolderLoader, load_document_folder, load_landing_folder
+from pitchlake.streaming.landing import DocumentLoader, FolderLoader, load_document_folder, load_landing_folder
 from pitchlake.streaming.pitches import stream_game_state
 from tests.tables import staged_pitch, tuples, write_tables
 
@@ -151,6 +151,38 @@ def test_documents_load_byte_for_byte_once_and_skipped_files_are_reported(spark,
     assert "1 files were skipped (empty)" in caplog.text and "2 files were skipped (name)" in caplog.text
 
 
+def test_many_small_documents_load_in_few_tasks(spark, tmp_path):
+    landing, games = tmp_path / "landing", range(600)
+    landing.mkdir()
+    for game in games:
+        (landing / f"{game}.json").write_text(f"[{game}]")
+    loader = DocumentLoader(spark, str(landing), str(tmp_path / "tables"), str(tmp_path / "progress"))
+    query = loader.start()
+    query.awaitTermination()
+
+    assert set(tuples(loader.stored(), "game_id", "body")) == {(game, f"[{game}]") for game in games}
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 0 < sum(stage.numCompletedTasks for stage in stages if stage) < len(games) / 2
+
+
+@pytest.mark.parametrize("is_reachable", [True, False], ids=["through PyArrow", "through Hadoop"])
+def test_a_game_gets_its_first_filled_file_from_any_visible_subfolder(spark, tmp_path, monkeypatch, is_reachable):
+    monkeypatch.setattr("pitchlake.streaming.landing.is_reachable", lambda *_: is_reachable)
+    landing = tmp_path / "fetched games"
+    loader = DocumentLoader(spark, str(landing), str(tmp_path / "tables"), str(tmp_path / "progress"))
+    first = {"1.json": "", "a/2.json": "a", "b/2.json": "b", "_partial/3.json": "c", ".4.json": "d", "5.json": ""}
+    for load_run, files in enumerate((first, {"again/later/1.json": "e", "2.json": "f"}), start=1):
+        for name, body in files.items():
+            (landing / name).parent.mkdir(parents=True, exist_ok=True)
+            (landing / name).write_text(body)
+        loader.start(load_run).awaitTermination()
+
+    assert tuples(loader.stored(), "game_id", "body", "load_run") == [(1, "e", 2), (2, "a", 1)]
+    assert [(Path(path).name, reason) for path, reason in tuples(loader.skipped())] == [("5.json", "empty")]
+
+
 def test_a_replayed_batch_adds_nothing_and_an_old_file_still_loads(loader):
     landing = Path(loader.landing_dir)
     _land(landing / "new.csv", staged_pitch(1, 1, 1), staged_pitch(1, 1, 1))
