@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,12 @@ FILE_STREAM_OPTIONS = {
 _REPLAY_DELIVERIES = 3
 _SECONDS_BETWEEN_LOOKS = 5
 
+# With a file open for every delivery, a task writes its rows as they come. Otherwise it first sorts them all.
+_DEAL_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": str(_REPLAY_DELIVERIES + 1)}
+# Wide rows of text take some thirty times as much room in a task's shuffle buffer as they do in Parquet.
+_SPLIT_BYTES = 16 * 2**20
+_SCAN_DEFAULTS = {"spark.sql.files.maxPartitionBytes": str(_SPLIT_BYTES)}
+
 # Rows may come years late, so no watermark can expire state. It has to live on disk and not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -72,10 +79,11 @@ class StreamRunner:
 
     def run(self, spec: TableSpec, sink: Sink, columns: Sequence[str] = ("*",)) -> None:
         """Stream the given columns of the table into ``sink``, and return when the stream has stopped."""
-        if self.is_rehearsal:
-            self._replay(self.data.read(spec).select(*columns), sink)
-        else:
-            self._follow(spec, lambda rows: sink(rows.select(*columns)))
+        with self._unless_set(_SCAN_DEFAULTS):
+            if self.is_rehearsal:
+                self._replay(self.data.read(spec).select(*columns), sink)
+            else:
+                self._follow(spec, lambda rows: sink(rows.select(*columns)))
 
     def _follow(self, spec: TableSpec, sink: Sink) -> None:
         """A stream watches the folders that the table had at its start, so it resumes when a load publishes more."""
@@ -92,7 +100,8 @@ class StreamRunner:
         spark = self.data.spark
         waiting, arrived = Folder(spark, f"{self.work_dir}/waiting"), Folder(spark, f"{self.work_dir}/arrived")
         dealt = history.withColumn("delivery", F.floor(F.rand(seed=0) * _REPLAY_DELIVERIES))
-        dealt.write.parquet(waiting.uri, partitionBy="delivery")
+        with changed_settings(spark, _DEAL_UNSORTED):
+            dealt.write.option("parquet.block.size", _SPLIT_BYTES).parquet(waiting.uri, partitionBy="delivery")
         arrived.create()
 
         reader = spark.readStream.schema(history.schema).options(**FILE_STREAM_OPTIONS)
@@ -103,8 +112,11 @@ class StreamRunner:
             self._start(writer).awaitTermination()
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        spark = self.data.spark
-        state_settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
         # A stream copies the session's settings when it starts, so they need to hold only for that moment.
-        with changed_settings(spark, state_settings):
+        with self._unless_set(_STATE_DEFAULTS):
             return start(writer, f"{self.work_dir}/checkpoint", self.every)
+
+    def _unless_set(self, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
+        """Apply those of the settings that the user has not chosen, for the length of a block."""
+        spark = self.data.spark
+        return changed_settings(spark, {name: spark.conf.get(name, default) for name, default in defaults.items()})

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -45,6 +47,21 @@ def test_a_repeat_is_recognized_after_a_restart_but_a_correction_passes(deliver)
     assert tuples(stored, "player_name") == [("Quill, Ada",), ("Quill, Ida",)]
 
 
+def test_a_rehearsal_writes_its_deliveries_without_holding_all_rows_back(spark, tmp_path):
+    work_dir, report = tmp_path / "work", tmp_path / "files begun"
+
+    def wide_rows(_):
+        for _ in range(40):
+            yield pa.record_batch({"line": ["x" * 10_000] * 100})
+        report.write_text(str(len(list(work_dir.rglob("*.parquet")))))
+
+    history = spark.range(1, numPartitions=1).mapInArrow(wide_rows, "line string")
+    runner = StreamRunner(Mock(spark=spark, read=lambda _: history), str(work_dir), is_rehearsal=True)
+    runner.run(schemas.RAW_PITCHES, lambda rows: rows.writeStream.format("parquet").option("path", runner.output_dir))
+    assert report.read_text() == "3"
+    assert spark.read.parquet(runner.output_dir).count() == 4000
+
+
 def test_a_late_untyped_pitch_invalidates_a_game_and_leaves_its_score(deliver):
     last, first = pitch(1, 9, 1, pitch_type_id=6, post_away_score=4), pitch(1, 1, 1, post_away_score=0)
     shown = ("pitch_count", "is_valid", "post_away_score")
