@@ -48,6 +48,34 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[begins_run(ordered)]
 
 
+def hash_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts 64-bit hashes, and :func:`begins_run` of the hashes in that order.
+
+    Sorting the hashes with their places in the low bits is several times faster than ``np.argsort``. It leaves out of
+    order only those that agree in all higher bits, which a second sort then has little trouble with.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.min_scalar_type(len(hashes)))
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    return order, begins_run(ordered)
+
+
+def hash_ranks(hashes: np.ndarray) -> np.ndarray:
+    """The place of each 64-bit hash among the :func:`distinct` ones."""
+    order, begins = hash_runs(hashes)
+    begins[:1] = False
+    ranks = np.empty(len(hashes), np.min_scalar_type(len(hashes)))
+    ranks[order] = np.cumsum(begins, dtype=ranks.dtype)
+    return ranks
+
+
 def sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every ``width`` consecutive values, in a logarithmic number of passes."""
     reach = 1

@@ -10,20 +10,21 @@ consecutive tokens, so both lie in one table that is sharded by the hash of the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.llm.arrays import begins_run, bounds_of, distinct, places_within, scramble, sums_between
-from pitchlake.llm.blocks import REPLIES, Block, Blocks, Route, block_count, pack, packed_ddl, reply_to, unpack
+from pitchlake.llm.arrays import begins_run, bounds_of, distinct, hash_ranks, scramble, sums_between
+from pitchlake.llm.blocks import REPLIES, Block, Blocks, Route, block_count, packed_ddl, reply_to, unpack
 from pitchlake.llm.corpus import arrow_schema, for_every_row, in_slices, texts_of
+from pitchlake.llm.sharded import Fields, Lookup, Sharded, as_records, chosen, found_in, summed
 from pitchlake.llm.words import AT_SPACES_LOWER, Words
 from pitchlake.sources.scratch import Workspace, settle, workspace
 
@@ -32,13 +33,22 @@ _END = np.uint64(1)
 # One occurrence is left out and one is discounted, so only a token seen this often can favour a node over its parent.
 _TELLING_TIMES = 3
 
-_COUNT = np.dtype([("context", "<u8"), ("token", "<u8"), ("times", "<u4")])
+_COUNT = np.dtype([("context", "<u8"), ("token", "<u8"), ("times", "<i8")])
+_PARTIAL_COUNT = np.dtype([("context", "<u8"), ("token", "<u8"), ("times", "<u4")])
 _QUESTION = np.dtype([("gram", "<u8")])
 # ``types`` is the number of different tokens after a gram that is a node, and 0 for any other gram.
 _FACT = np.dtype([("gram", "<u8"), ("times", "<i8"), ("types", "<i8")])
+_NODE = np.dtype([("context", "<u8"), ("parent", "<u8"), ("total", "<i8"), ("types", "<i8"), ("gain", "<f8")])
+# A telling count beside its node. ``shorter`` is the gram of the same token in the node's parent.
+_TELLING = np.dtype([("gram", "<u8"), ("times", "<i8"), ("shorter", "<u8"), ("chance", "<f8"), *_NODE.descr])
+_FOLLOWERS = np.dtype([("context", "<u8"), ("repeated", "<i8"), ("twice", "<u4"), ("telling", "<u4")])
 _COMBINED_BYTES = 4 << 20
+# The arrays of this much text stay in the processor's cache while it is split into words.
+_SPLIT_BYTES = 1 << 18
+# Few grams repeat, so a shard of the counts can stand for this many blocks of text.
+_BLOCKS_PER_SHARD = 4
 # Hashed grams take more room than their text. Work is done in turns, each of which frees its shuffle for the next.
-_LONG_GRAM_TURNS = 3
+_COUNTING_TURNS_PER_DEPTH = 1.25
 _SCORING_TURNS = 2
 
 
@@ -71,6 +81,7 @@ class SuffixTree:
     train_types: int
     facts: DataFrame
     shards: int
+    count_type: str = "<i8"
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known`` tokens and the log10 probability of its text as ``score``.
@@ -91,18 +102,21 @@ class SuffixTree:
 
     def _walked(self, documents: DataFrame, work: Workspace) -> DataFrame:
         settings, root = self.settings, (self.train_tokens, self.train_types)
+        reply = np.dtype([("times", self.count_type), ("types", self.count_type)])
+
+        def walk_of(block: Block) -> _Walk:
+            return _Walk(block.texts, settings.max_depth, [received.view(reply) for received in block.replies])
 
         def questions(block: Block) -> tuple[np.ndarray, np.ndarray]:
-            grams = distinct(_Walk(block.texts, settings.max_depth, block.replies).wanted.ravel())
-            return np.rec.fromarrays([grams], dtype=_QUESTION), grams
+            grams = distinct(walk_of(block).wanted.ravel())
+            return grams.view(_QUESTION), grams
 
         def looked_up(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            grams, *columns = unpack(stored, _FACT).values()
-            found = pd.Index(grams).get_indexer(unpack(asked, _QUESTION)["gram"])
-            return reply_to(asked, _QUESTION, np.column_stack([np.append(column, 0) for column in columns])[found])
+            found = found_in(unpack(stored, _FACT), "gram", unpack(asked, _QUESTION)["gram"], *reply.names)
+            return reply_to(asked, _QUESTION, as_records(found, reply))
 
         def scored(block: Block) -> list:
-            walk = _Walk(block.texts, settings.max_depth, block.replies)
+            walk = walk_of(block)
             chances = _root_chance(walk.at_root, *root, settings.pseudo_count)
             root_scores, depths = sums_between(np.log10(chances), walk.bounds), np.zeros(len(chances), np.int16)
             for places, times, totals, types in walk.levels:
@@ -129,28 +143,38 @@ def fit_suffix_tree(training: DataFrame, settings: TreeSettings = TreeSettings()
 
     Repeated rows count each time, and a null text is empty. A tree of no rows gives every text the probability 1.
     """
-    texts = training.select("text")
-    shards = block_count(texts)
-    with workspace(training.sparkSession) as results:
-        at_root = _next_token_counts(texts, 0, shards, results)
-        total, types = at_root.selectExpr("coalesce(sum(times), 0)", "count(*)").first()
-        chance = _root_chance(F.col("times") - 1, total - 1, types, settings.pseudo_count)
-        telling = at_root.where(F.col("times") >= _TELLING_TIMES).withColumns({"shorter": F.lit(0), "chance": chance})
-
-        with workspace(training.sparkSession) as work:
-            levels = []
-            for depth in range(1, settings.max_depth + 1):
-                counts = _next_token_counts(texts, depth, shards, work)
-                nodes = work.store(_candidates(counts, telling, settings.min_count))
-                telling = work.store(_left_out_gains(counts, nodes, telling))
-                levels.append((counts, nodes, telling))
-            deeper = [results.store(level) for level in _pruned(levels, settings.min_divergence, work)]
-
-        facts = reduce(DataFrame.union, deeper, at_root.selectExpr("gram", "times", "0L AS types"))
-        return SuffixTree(settings, total, types, settle(_sharded(facts, shards)), shards)
-
-
-def _root_chance(times: np.ndarray | Column, total: int, types: int, pseudo_count: float) -> np.ndarray | Column:
+    spark, texts = training.sparkSession, training.select("text")
+    shards = math.ceil(block_count(texts) / _BLOCKS_PER_SHARD)
+    with workspace(spark) as results:
+        rows = _next_token_counts(texts, settings.max_depth, shards, results)
+        sums = rows.where("depth = 0").selectExpr("sum(total)", "sum(types)", "max(most)").first()
+        total, types, most = (value or 0 for value in sums)
+        at_root, *deeper = (
+            Sharded(rows.where(F.col("depth") == depth).select("shard", *_COUNT.names), _COUNT, shards)
+            for depth in range(settings.max_depth + 1)
+        )
+
+        def telling_at_root(counts: Fields) -> Fields:
+            telling = _by_gram(chosen(counts, counts["times"] >= _TELLING_TIMES))
+            return telling | {"chance": _root_chance(telling["times"] - 1, total - 1, types, settings.pseudo_count)}
+
+        with workspace(spark) as work:
+            levels = [at_root.map(telling_at_root, _TELLING).stored(work)]
+            for counts in deeper:
+                with workspace(spark) as step:
+                    candidates = _candidates(counts, levels[-1], settings.min_count).stored(step)
+                    levels.append(_left_out_gains(candidates, levels[-1]).stored(work))
+            kept = _pruned(levels[1:], settings.min_divergence, results)
+
+        following = [_following(counts, nodes).stored(results) for counts, nodes in zip(deeper, kept)]
+        parts = [at_root.map(_by_gram, _FACT), *following, *(nodes.map(_node_facts, _FACT) for nodes in kept)]
+        facts = reduce(Sharded.union, parts).map(_merged_facts, _FACT, shards * _BLOCKS_PER_SHARD)
+        # Counts travel to the blocks in a type that holds the sum of any two.
+        count_type = "<i4" if 2 * most <= np.iinfo(np.int32).max else "<i8"
+        return SuffixTree(settings, total, types, settle(facts.rows), facts.shards, count_type)
+
+
+def _root_chance(times: np.ndarray, total: int, types: int, pseudo_count: float) -> np.ndarray:
     return (times + pseudo_count) / (total + pseudo_count * (types + 1))
 
 
@@ -165,16 +189,42 @@ def _grams(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 
 class _History:
-    """The tokens of some texts, and the hashes of their ``contexts`` per depth, valid up to a token's ``reach``."""
-
-    def __init__(self, texts: list[bytes], max_depth: int):
-        words = Words(texts, AT_SPACES_LOWER)
-        self.tokens = np.insert(words.hashes, words.bounds[1:], _END)
-        self.bounds = bounds_of(words.counts + 1)
-        self.reach = places_within(words.counts + 1) + 1
-        self.contexts = np.zeros((max_depth + 1, len(self.tokens)), np.uint64)
-        for depth in range(max_depth):
-            self.contexts[depth + 1] = np.roll(_grams(self.contexts[depth], self.tokens), 1)
+    """The ``tokens`` of some texts. Text ``i`` has those from ``bounds[i]`` up to ``bounds[i + 1]``."""
+
+    def __init__(self, texts: list[bytes]):
+        starts = bounds_of([len(text) for text in texts])[:-1]
+        cuts, tokens, sizes = [*np.flatnonzero(begins_run(starts // _SPLIT_BYTES)), len(texts)], [], []
+        for start, stop in zip(cuts, cuts[1:]):
+            words = Words(texts[start:stop], AT_SPACES_LOWER)
+            tokens.append(np.insert(words.hashes, words.bounds[1:], _END))
+            sizes.append(words.counts + 1)
+        self.tokens, self.bounds = np.concatenate(tokens), bounds_of(np.concatenate(sizes))
+
+    def before(self, places: np.ndarray, steps: int) -> np.ndarray:
+        """The token so many steps before each place."""
+        return self.tokens.take(places - steps, mode="wrap")
+
+    def reaches(self, places: np.ndarray, depth: int) -> np.ndarray:
+        """Which places have a context of a depth above 1, given that they have one of the depth before."""
+        return self.before(places, depth - 1) != _END
+
+    def contexts(self, places: np.ndarray, depth: int) -> np.ndarray:
+        """The hash of the ``depth`` tokens before each place."""
+        earlier = (self.before(places, steps) for steps in range(depth, 0, -1))
+        return reduce(_grams, earlier, np.zeros(len(places), np.uint64))
+
+    def grams_in(self, turn: int, turns: int, max_depth: int) -> Fields:
+        """The ``context``, ``token`` and ``depth`` of each occurrence of the grams that are dealt to a turn."""
+        shares = (self.tokens >> 48).astype(np.uint16)
+        width, parts = -(-(1 << 16) // turns), []
+        for depth in range(max_depth + 1):
+            if depth < 2:
+                places = np.flatnonzero((shares + 3 * depth * np.roll(shares, 1)) // width == turn)
+            else:
+                places = places[self.reaches(places, depth)]
+            depths = np.full(len(places), depth, np.min_scalar_type(max_depth))
+            parts.append((self.contexts(places, depth), self.tokens[places], depths))
+        return dict(zip(("context", "token", "depth"), map(np.concatenate, zip(*parts))))
 
 
 class _Walk(_History):
@@ -185,133 +235,171 @@ class _Walk(_History):
     """
 
     def __init__(self, texts: list[bytes], max_depth: int, replies: Sequence[np.ndarray]):
-        super().__init__(texts, max_depth)
-        self.wanted, self.levels = _grams(self.contexts[:2], self.tokens), []
+        super().__init__(texts)
+        self.wanted, self.levels = scramble(self.tokens)[None], []
+        if max_depth > 0:
+            self.wanted = np.vstack([self.wanted, _grams(np.roll(self.wanted[0], 1), self.tokens)])
         if not replies:
             return
         # The grams that end at a place are the contexts of the next.
         times, types = self._facts(replies[0])
         self.at_root = times[0]
         if max_depth > 0:
-            places = np.flatnonzero(np.roll(types[0], 1))
-            self.levels.append((places, times[1, places], times[0, places - 1], types[0, places - 1]))
+            places = np.flatnonzero(np.roll(types[0] > 0, 1))
+            self.levels.append((places, times[1][places], times[0][places - 1], types[0][places - 1]))
         if max_depth > 1:
-            places = places[(self.reach[places] > 1) & (types[1, places - 1] > 0)]
-            contexts = self.contexts[2:, places]
+            places = places[types[1][places - 1] > 0]
+            places = places[self.reaches(places, 2)]
+            contexts = np.stack([self.contexts(places, depth) for depth in range(2, max_depth + 1)])
             self.wanted = np.stack([_grams(contexts, self.tokens[places]), contexts])
         if len(replies) > 1:
             (times, totals), (_, types) = self._facts(replies[1])
             going_on = np.arange(len(places))
             for row, depth in enumerate(range(2, max_depth + 1)):
-                going_on = going_on[(self.reach[places[going_on]] >= depth) & (types[row, going_on] > 0)]
+                going_on = going_on[self.reaches(places[going_on], depth) & (types[row, going_on] > 0)]
                 self.levels.append((places[going_on], *(values[row, going_on] for values in (times, totals, types))))
 
-    def _facts(self, reply: np.ndarray) -> list[np.ndarray]:
+    def _facts(self, reply: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The times and the types of the wanted grams."""
-        which = np.unique(self.wanted.ravel(), return_inverse=True)[1].reshape(self.wanted.shape)
-        return [column[which] for column in reply.view("<i8").reshape(-1, 2).T]
+        facts = reply.take(hash_ranks(self.wanted.ravel())).reshape(self.wanted.shape)
+        return facts["times"], facts["types"]
 
 
-def _summed(context: np.ndarray, token: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
-    """Hash, context, token and total count of each distinct gram, in the order of the hashes."""
-    grams = _grams(context, token)
-    order = np.argsort(grams)
-    starts = np.flatnonzero(begins_run(grams[order]))
-    firsts = order[starts]
-    return [grams[firsts], context[firsts], token[firsts], np.add.reduceat(times[order], starts, dtype=np.int64)]
+def _by_gram(counts: Fields) -> Fields:
+    """The counts with the hash of their ``gram``, summed per gram and in its order."""
+    return summed(counts | {"gram": _grams(counts["context"], counts["token"])}, "gram", "times")
 
 
-def _next_token_counts(texts: DataFrame, depth: int, shards: int, work: Workspace) -> DataFrame:
-    """Exactly how many ``times`` each ``token`` follows each ``context`` of a depth, and the ``gram`` of the two.
+def _next_token_counts(texts: DataFrame, max_depth: int, shards: int, work: Workspace) -> DataFrame:
+    """Exactly how many ``times`` each ``token`` follows each ``context``, packed by ``depth`` and shard of their gram.
 
-    Below the root a count of 1 is discounted to nothing and gets no row. A context's total tells how many there are.
+    Below the root a count of 1 is discounted to nothing and is left out. A context's total tells how many there are.
+    Each row also has the ``total`` of its counts, their number as ``types`` and the largest as ``most``.
     """
-    route = Route.of(texts.sparkSession, _COUNT, shards)
-    sent_schema, turns = arrow_schema(route.ddl), _LONG_GRAM_TURNS if depth > 1 else 1
+    record = np.dtype([*_PARTIAL_COUNT.descr, ("depth", np.min_scalar_type(max_depth))])
+    route = Route.of(texts.sparkSession, record, shards * _BLOCKS_PER_SHARD)
+    ddl = f"{packed_ddl(_COUNT)}, depth int, total long, types long, most long"
+    sent_schema, schema = arrow_schema(route.ddl), arrow_schema(ddl)
+    turns = math.ceil(_COUNTING_TURNS_PER_DEPTH * (max_depth + 1))
 
     def merged(rows: pa.Table) -> pa.Table:
-        columns = _summed(**unpack(rows, _COUNT))
-        stored = columns[-1] > (1 if depth else 0)
-        return pa.table([column[stored].view(np.int64) for column in columns], ["gram", "context", "token", "times"])
+        counts, block, results = _by_gram(unpack(rows, record)), rows["shard"][0].as_py(), []
+        counts = chosen(counts, (counts["times"] > 1) | (counts["depth"] == 0))
+        for depth in range(max_depth + 1):
+            level = chosen(counts, counts["depth"] == depth)
+            if len(times := level["times"]):
+                packed = (level[name].tobytes() for name in _COUNT.names)
+                sums = times.sum(), len(times), times.max()
+                results.append((block, block // _BLOCKS_PER_SHARD, *packed, depth, *sums))
+        return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in results], schema)
 
     def counts_in(turn: int) -> DataFrame:
         def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Nothing is sent back, so a task may pass for any block, as long as its retry takes the same one.
-            sender = hash((TaskContext.get().partitionId(),)) % shards
+            sender = hash((TaskContext.get().partitionId(),)) % route.shards
             for batch in in_slices(batches, _COMBINED_BYTES):
-                history = _History(texts_of(batch), depth)
-                contexts, tokens = history.contexts[depth], history.tokens
-                places = np.flatnonzero((history.reach >= depth) & ((contexts ^ tokens) % turns == turn))
-                grams, *fields = _summed(contexts[places], tokens[places], np.ones(len(places), np.uint32))
-                columns = route.pack(np.rec.fromarrays(fields, dtype=_COUNT), grams, sender)
+                grams = _History(texts_of(batch)).grams_in(turn, turns, max_depth)
+                counts = _by_gram(grams | {"times": np.ones(len(grams["token"]), np.uint8)})
+                columns = route.pack(as_records(counts, record), counts["gram"], sender)
                 yield pa.record_batch(columns, schema=sent_schema)
 
-        delivered = route.delivered(texts.mapInArrow(counted, route.ddl))
-        return delivered.groupBy("shard").applyInArrow(merged, "gram long, context long, token long, times long")
+        return route.delivered(texts.mapInArrow(counted, route.ddl)).groupBy("shard").applyInArrow(merged, ddl)
 
     return reduce(DataFrame.union, (work.store(counts_in(turn)) for turn in range(turns)))
 
 
-def _candidates(counts: DataFrame, above: DataFrame, min_count: int) -> DataFrame:
-    """The contexts that can diverge, with ``parent``, ``total``, ``types`` and the ``gain`` of their rare tokens.
+def _candidates(counts: Sharded, above: Sharded, min_count: int) -> Sharded:
+    """The telling counts of the contexts that can diverge. Those of a context share the ``gain`` of its rare tokens.
 
     A context without a telling token has no descendant with one, so none of its subtree gains on its parent.
     ``above`` has the telling counts of the depth before, whose grams are the contexts of this one.
     """
-    sums = counts.groupBy("context").agg(
-        F.sum("times").alias("repeated"),
-        F.count("*").alias("repeated_types"),
-        F.count_if(F.col("times") == 2).alias("twice"),
-        F.max("times").alias("most"),
-    )
-    totals = above.selectExpr("gram AS context", "bigint(shorter) AS parent", "times AS total")
-    nodes = sums.where(F.col("most") >= _TELLING_TIMES).join(totals.where(F.col("total") >= min_count), "context")
-    nodes = nodes.withColumn("once", F.expr("total - repeated")).withColumn("types", F.expr("once + repeated_types"))
-    # A token that is seen once or twice gets a fixed part of its chance in the parent, whatever that is.
-    of_once = "if(once > 0, once * ln(2 * (types - 1) / (total + types - 2)), 0)"
-    of_twice = "2 * twice * ln(2 * types / (total + types - 1))"
-    return nodes.selectExpr("context", "parent", "total", "types", f"{of_once} + {of_twice} AS gain")
 
+    def followers(rows: Fields) -> Fields:
+        times = rows["times"]
+        return {"context": rows["context"], "repeated": times, "twice": times == 2, "telling": times >= _TELLING_TIMES}
+
+    def nodes(asked: Fields, telling: Fields) -> Fields:
+        sums = summed(asked, *_FOLLOWERS.names)
+        sums |= found_in(telling, "gram", sums["context"], "times", "shorter")
+        sums = chosen(sums, (sums["telling"] > 0) & (sums["times"] >= min_count))
+        total, once = sums["times"], sums["times"] - sums["repeated"]
+        types = once + sums["twice"] + sums["telling"]
+        # A token that is seen once or twice gets a fixed part of its chance in the parent, whatever that is.
+        of_once = once * np.log(2 * np.maximum(types - 1, 1) / (total + types - 2))
+        of_twice = 2 * sums["twice"] * np.log(2 * types / (total + types - 1))
+        gain = (of_once + of_twice) / sums["telling"]
+        found = {"parent": sums["shorter"], "total": total, "types": types, "gain": gain}
+        return found_in(sums | found, "context", asked["context"], *found)
+
+    def with_shorter(rows: Fields) -> Fields:
+        rows = _by_gram(chosen(rows, (rows["times"] >= _TELLING_TIMES) & (rows["total"] > 0)))
+        return rows | {"shorter": _grams(rows["parent"], rows["token"])}
 
-def _left_out_gains(counts: DataFrame, nodes: DataFrame, above: DataFrame) -> DataFrame:
-    """The telling counts, each with its ``chance``, its ``gain`` and the ``shorter`` gram of its token in the parent.
+    return counts.join(above, Lookup(_FOLLOWERS, np.dtype(_NODE.descr[1:]), followers, nodes), with_shorter, _TELLING)
+
+
+def _left_out_gains(candidates: Sharded, above: Sharded) -> Sharded:
+    """The candidates, each with its ``chance`` and with its own ``gain`` added.
 
     A node's gains add up to its count times the Kullback-Leibler divergence from the parent. Every occurrence is
     predicted from all the others. Otherwise any context would seem to diverge, merely because it has seen only a small
     part of the vocabulary.
     """
-    in_parents = above.selectExpr("context AS parent", "token", "gram AS shorter", "chance AS in_parent")
-    rows = counts.where(F.col("times") >= _TELLING_TIMES).join(nodes, "context").join(in_parents, ["parent", "token"])
-    rows = rows.withColumn("chance", F.expr("(times - 2 + 2 * types * in_parent) / (total - 1 + types)"))
-    gain = "times * ln(chance / in_parent) AS gain"
-    return rows.selectExpr("gram", "context", "token", "times", "shorter", "chance", gain)
+    chance_in_parent = Lookup(
+        np.dtype([("shorter", "<u8")]),
+        np.dtype([("chance", "<f8")]),
+        ask=lambda rows: {"shorter": rows["shorter"]},
+        answer=lambda asked, telling: found_in(telling, "gram", asked["shorter"], "chance"),
+    )
+
+    def with_gains(rows: Fields) -> Fields:
+        times, types, in_parent = rows["times"], rows["types"], rows["chance"]
+        chance = (times - 2 + 2 * types * in_parent) / (rows["total"] - 1 + types)
+        return rows | {"chance": chance, "gain": rows["gain"] + times * np.log(chance / in_parent)}
+
+    return candidates.join(above, chance_in_parent, with_gains, _TELLING)
 
 
-def _pruned(levels: list[tuple[DataFrame, ...]], min_divergence: float, work: Workspace) -> Iterator[DataFrame]:
-    """Per depth: gram, times and types of the nodes that stay, and of their counts. Decided from the leaves up.
+def _pruned(levels: list[Sharded], min_divergence: float, work: Workspace) -> list[Sharded]:
+    """Per depth, the nodes that stay, whose ``gain`` includes that of their children. Decided from the leaves up.
 
     A node that goes takes its subtree with it, because no walk gets past it.
     """
-    from_children = []
-    for counts, nodes, telling in reversed(levels):
-        gains = reduce(DataFrame.union, from_children, telling.select("context", "gain"))
-        parts = nodes.unionByName(gains, allowMissingColumns=True).groupBy("context")
-        sums = parts.agg(F.sum("gain").alias("worth"), *(F.max(own).alias(own) for own in ("parent", "total", "types")))
-        kept = work.store(sums.where(F.col("worth") >= min_divergence))
-        from_children = [kept.select("parent", "worth")]
-        following = counts.join(kept, "context", "left_semi").selectExpr("gram", "times", "0L AS types")
-        yield following.union(kept.select("context", "total", "types"))
-
-
-def _sharded(facts: DataFrame, shards: int) -> DataFrame:
-    """One packed row for each shard's range of grams. A gram that is both a node and a count is stored as the node."""
-
-    def packed(rows: pa.Table) -> pa.Table:
-        grams, times, types = (rows[name].to_numpy() for name in _FACT.names)
-        order = np.lexsort((-types, grams))
-        order = order[begins_run(grams[order])]
-        records = np.rec.fromarrays([grams[order].view(np.uint64), times[order], types[order]], dtype=_FACT)
-        return pa.table(pack(records, rows["shard"].to_numpy()[order]), ["block", "shard", *_FACT.names])
-
-    shard = F.shiftright(F.shiftrightunsigned("gram", 32) * shards, 32)
-    return facts.withColumn("shard", shard).groupBy("shard").applyInArrow(packed, packed_ddl(_FACT))
+
+    def own_gains(telling: Fields) -> Fields:
+        return summed({name: telling[name] for name in _NODE.names}, "context", "gain")
+
+    def for_parents(nodes: Fields) -> Fields:
+        return summed({"context": nodes["parent"], "gain": nodes["gain"]}, "context", "gain")
+
+    def staying(parts: Fields) -> Fields:
+        # A child sends nothing but its gain, so the node's own parts must come first.
+        nodes = summed(chosen(parts, np.argsort(parts["total"] == 0, kind="stable")), "context", "gain")
+        return chosen(nodes, nodes["gain"] >= min_divergence)
+
+    kept = []
+    for telling in reversed(levels):
+        parts = [telling.map(own_gains, _NODE), *(children.map(for_parents, _NODE) for children in kept[:1])]
+        kept.insert(0, reduce(Sharded.union, parts).map(staying, _NODE).stored(work))
+    return kept
+
+
+def _following(counts: Sharded, nodes: Sharded) -> Sharded:
+    """The facts about the tokens that follow these nodes."""
+    is_node = Lookup(
+        np.dtype([("context", "<u8")]),
+        np.dtype([("total", bool)]),
+        ask=lambda rows: {"context": rows["context"]},
+        answer=lambda asked, kept: found_in(kept, "context", asked["context"], "total"),
+    )
+    return counts.join(nodes, is_node, lambda rows: _by_gram(chosen(rows, rows["total"])), _FACT)
+
+
+def _node_facts(nodes: Fields) -> Fields:
+    return summed({"gram": nodes["context"], "times": nodes["total"], "types": nodes["types"]}, "gram")
+
+
+def _merged_facts(facts: Fields) -> Fields:
+    """A gram that is both a node and a count has the same times as either, and is stored as the node."""
+    return summed(facts, "gram", "types")

@@ -96,6 +96,19 @@ def test_a_rare_context_that_diverges_stays_however_much_other_text_there_is(spa
     assert found[1]["score"] > found[3]["score"] + 0.5
 
 
+def test_all_depths_share_their_passes_over_the_text(spark):
+    texts, rows_read = numbered([*map(phrases, range(20))]), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = frame(spark, texts)
+    fit_suffix_tree(rows.mapInArrow(counted, rows.schema))
+    assert 0 < rows_read.value <= 6 * len(texts)
+
+
 def test_rows_that_share_an_id_keep_their_own_scores(spark):
     texts = {seed: phrases(seed) for seed in range(3)}
     tree = fit_suffix_tree(frame(spark, texts))
