@@ -76,6 +76,27 @@ def hash_ranks(hashes: np.ndarray) -> np.ndarray:
     return ranks
 
 
+class SortedHashes:
+    """Distinct 64-bit hashes in order. They are spread evenly, so their high bits nearly tell their places."""
+
+    def __init__(self, hashes: np.ndarray):
+        bits = len(hashes).bit_length() + 1
+        self._hashes, self._shift = np.append(hashes, ~np.uint64(0)), 64 - bits
+        sizes = np.bincount((hashes >> self._shift).view(np.int64) + 1, minlength=1 << bits)
+        self._starts = np.cumsum(sizes).astype(np.min_scalar_type(len(hashes)))
+
+    def places_of(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each wanted hash, or the place after the last where it is missing."""
+        places = self._starts.take((wanted >> self._shift).view(np.int64)).astype(np.int64)
+        found = self._hashes.take(places)
+        early = np.flatnonzero(found < wanted)
+        while len(early):
+            places[early] = onward = places[early] + 1
+            found[early] = there = self._hashes.take(onward)
+            early = early[there < wanted[early]]
+        return np.maximum(places, (found != wanted) * (len(self._hashes) - 1), out=places)
+
+
 def sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every ``width`` consecutive values, in a logarithmic number of passes."""
     reach = 1

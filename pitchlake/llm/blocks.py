@@ -71,11 +71,21 @@ class Route:
 
     def pack(self, records: np.ndarray, keys: np.ndarray, block: int) -> list[pa.Array]:
         """A block's rows for records that are sorted by their 64-bit keys. Each shard has an equal range of keys."""
-        shards = (((keys >> 32) * np.uint64(self.shards)) >> 32).astype(np.int64)
-        if self.group > 1:
-            fields = [*(records[name] for name in self.record.names), shards % self.group]
-            records = np.rec.fromarrays(fields, dtype=self._sent_record, shape=len(keys))
-        return pack(records, shards // self.group, block)
+        shards = keys >> 32
+        shards *= np.uint64(self.shards)
+        shards >>= 32
+        return self._packed(records, shards.view(np.int64), block)
+
+    def pack_for(self, records: np.ndarray, shards: np.ndarray, block: int) -> list[pa.Array]:
+        """:meth:`pack` for records in any order whose shards are given."""
+        order = np.argsort(shards, kind="stable")
+        return self._packed(records.take(order), shards[order].astype(np.int64), block)
+
+    def _packed(self, records: np.ndarray, shards: np.ndarray, block: int) -> list[pa.Array]:
+        if self.group == 1:
+            return pack(records, shards, block)
+        fields = [*(records[name] for name in self.record.names), shards % self.group]
+        return pack(np.rec.fromarrays(fields, dtype=self._sent_record, shape=len(shards)), shards // self.group, block)
 
     def delivered(self, sent: DataFrame) -> DataFrame:
         """The records of rows from :meth:`pack`, in rows of :func:`packed_ddl` that name their final shards."""
@@ -113,8 +123,8 @@ class Route:
 class Blocks:
     """Documents dealt into ``count`` blocks. Which block a document joins depends on nothing but its id and text."""
 
-    def __init__(self, documents: DataFrame):
-        self.spark, self.count = documents.sparkSession, block_count(documents)
+    def __init__(self, documents: DataFrame, count: int | None = None):
+        self.spark, self.count = documents.sparkSession, count or block_count(documents)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
         self._rows = documents.select(block.alias("block"), F.col("doc_id").cast("long"), "text")
 
@@ -166,12 +176,12 @@ class Blocks:
         return self.ask(questions, route, lambda rows: answer(rows, _KEY_COUNT, _total_occurrences))
 
 
-def block_count(documents: DataFrame) -> int:
-    """How many blocks these texts fill, and at least one per core."""
+def block_count(documents: DataFrame, parts: int = 1) -> int:
+    """How many blocks each of so many equal parts of these texts fills, and at least one per core."""
     spark = documents.sparkSession
     size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 0
     block_bytes = int(spark.conf.get(BLOCK_BYTES, str(_DEFAULT_BLOCK_BYTES)))
-    return max(size // block_bytes + 1, spark.sparkContext.defaultParallelism)
+    return max(size // (parts * block_bytes) + 1, spark.sparkContext.defaultParallelism)
 
 
 def occurrences(keys: np.ndarray, reply: np.ndarray) -> np.ndarray:
@@ -224,7 +234,7 @@ def _total_occurrences(key: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
 
 def _binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     offsets = bounds.astype(np.int64) * (values.nbytes // max(len(values), 1))
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values).tobytes())]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 

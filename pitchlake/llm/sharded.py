@@ -6,21 +6,29 @@ key before it sends them on, so a key that fills the table reaches its own shard
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from pitchlake.llm.arrays import hash_ranks, hash_runs
+from pitchlake.llm.arrays import begins_run, hash_ranks, hash_runs, places_within
 from pitchlake.llm.blocks import REPLIES, Route, reply_to, unpack
 from pitchlake.llm.corpus import arrow_schema
 from pitchlake.sources.scratch import Workspace
 
 Fields = dict[str, np.ndarray]
 
+# A Python worker collects garbage after every task, and walking the imported libraries takes as long as a short task on
+# a shard. They live as long as the worker, so they are set aside once, when its first such task imports this module.
+if TaskContext.get():
+    gc.collect()
+    gc.freeze()
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -47,6 +55,11 @@ class Sharded:
         """The same table, computed once."""
         return replace(self, rows=work.store(self.rows))
 
+    def select(self, *names: str) -> Sharded:
+        """The same records without their other fields, which are then neither read nor shuffled."""
+        record = np.dtype([(name, self.record[name]) for name in names])
+        return replace(self, rows=self.rows.select("shard", *names), record=record)
+
     def union(self, other: Sharded) -> Sharded:
         """The records of two tables with the same fields and shards."""
         return replace(self, rows=self.rows.union(other.rows))
@@ -59,7 +72,7 @@ class Sharded:
         return Sharded(route.delivered(sent), record, route.shards)
 
     def join(self, other: Sharded, lookup: Lookup, function: Callable[[Fields], Fields], record: np.dtype) -> Sharded:
-        """:meth:`map` over records that also have the fields of the reply which ``other`` gives about their key."""
+        """:meth:`map` over the records and the fields of the replies of ``other``, one to each question they ask."""
         spark, own, others, key = self.rows.sparkSession, self.record, other.record, lookup.question.names[0]
         there, onward = Route.of(spark, lookup.question, other.shards), Route.of(spark, record, self.shards)
         packed_questions, packed = _packer(there), _packer(onward)
@@ -74,7 +87,7 @@ class Sharded:
         def joined(rows: pa.Table, mail: pa.Table) -> pa.Table:
             fields = unpack(rows, own)
             (replies,) = unpack(mail.sort_by("shard"), np.dtype([("reply", lookup.reply)])).values()
-            replies = replies.take(hash_ranks(fields[key]))
+            replies = replies.take(hash_ranks(lookup.ask(fields)[key]))
             return packed(function(fields | {name: replies[name] for name in lookup.reply.names}), rows)
 
         grouped = self.rows.groupBy("shard")
@@ -99,6 +112,14 @@ def chosen(fields: Fields, which: np.ndarray) -> Fields:
     return {name: values[places] for name, values in fields.items()}
 
 
+def placed(fields: Fields, places: np.ndarray, size: int) -> Fields:
+    """``size`` records, which are these at their places and 0 elsewhere."""
+    result = {name: np.zeros(size, values.dtype) for name, values in fields.items()}
+    for name, values in fields.items():
+        result[name][places] = values
+    return result
+
+
 def summed(fields: Fields, key: str, *sums: str) -> Fields:
     """One record per hash in ``key``, in their order, with the totals of ``sums`` and the first's other fields."""
     order, begins = hash_runs(fields[key])
@@ -117,6 +138,24 @@ def found_in(stored: Fields, key: str, wanted: np.ndarray, *names: str) -> Field
     return {name: np.append(stored[name], np.zeros(1, stored[name].dtype))[places] for name in names}
 
 
+def matches(stored: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``stored`` and in ``wanted`` of every pair of equal hashes. Equal stored ones must be adjacent.
+
+    It is quick where few are found, because most of the others are ruled out by their low bits.
+    """
+    taken = np.zeros(8 << len(stored).bit_length(), bool)
+    taken[stored.astype(np.int64) & (len(taken) - 1)] = True
+    hopeful = np.flatnonzero(taken.take(wanted.astype(np.int64) & (len(taken) - 1)))
+    starts = np.flatnonzero(begins_run(stored))
+    runs = pd.Index(stored[starts]).get_indexer(wanted[hopeful])
+    found = np.flatnonzero(runs >= 0)
+    runs, places = runs[found], hopeful[found]
+    if len(starts) == len(stored):
+        return runs, places
+    lengths = np.diff(starts, append=len(stored))[runs]
+    return np.repeat(starts[runs], lengths) + places_within(lengths), np.repeat(places, lengths)
+
+
 def _packer(route: Route) -> Callable[[Fields, pa.Table], pa.Table]:
     """A function that packs the records made of one shard's rows."""
     schema = arrow_schema(route.ddl)

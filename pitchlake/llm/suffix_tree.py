@@ -11,45 +11,34 @@ consecutive tokens, so both lie in one table that is sharded by the hash of the
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.llm.arrays import begins_run, bounds_of, distinct, hash_ranks, scramble, sums_between
-from pitchlake.llm.blocks import REPLIES, Block, Blocks, Route, block_count, packed_ddl, reply_to, unpack
-from pitchlake.llm.corpus import arrow_schema, for_every_row, in_slices, texts_of
-from pitchlake.llm.sharded import Fields, Lookup, Sharded, as_records, chosen, found_in, summed
-from pitchlake.llm.words import AT_SPACES_LOWER, Words
+from pitchlake.llm.arrays import SortedHashes, distinct, sums_between
+from pitchlake.llm.blocks import Block, Blocks, Route, block_count, unpack
+from pitchlake.llm.corpus import arrow_schema, for_every_row
+from pitchlake.llm.gram_counts import BLOCKS_PER_SHARD, by_gram, count_grams, followed_by, grams_by_length, tokens_of
+from pitchlake.llm.sharded import Fields, Lookup, Sharded, as_records, chosen, found_in, matches, placed, summed
 from pitchlake.sources.scratch import Workspace, settle, workspace
 
-# The end of a text is a token, and also stands before the first word of the next.
-_END = np.uint64(1)
 # One occurrence is left out and one is discounted, so only a token seen this often can favour a node over its parent.
 _TELLING_TIMES = 3
 
-_COUNT = np.dtype([("context", "<u8"), ("token", "<u8"), ("times", "<i8")])
-_PARTIAL_COUNT = np.dtype([("context", "<u8"), ("token", "<u8"), ("times", "<u4")])
-_QUESTION = np.dtype([("gram", "<u8")])
-# ``types`` is the number of different tokens after a gram that is a node, and 0 for any other gram.
-_FACT = np.dtype([("gram", "<u8"), ("times", "<i8"), ("types", "<i8")])
 _NODE = np.dtype([("context", "<u8"), ("parent", "<u8"), ("total", "<i8"), ("types", "<i8"), ("gain", "<f8")])
-# A telling count beside its node. ``shorter`` is the gram of the same token in the node's parent.
-_TELLING = np.dtype([("gram", "<u8"), ("times", "<i8"), ("shorter", "<u8"), ("chance", "<f8"), *_NODE.descr])
+_CHANCE = np.dtype([("gram", "<u8"), ("times", "<i8"), ("chance", "<f8")])
+# A telling count beside its node.
+_TELLING = np.dtype([*_CHANCE.descr, *_NODE.descr])
 _FOLLOWERS = np.dtype([("context", "<u8"), ("repeated", "<i8"), ("twice", "<u4"), ("telling", "<u4")])
-_COMBINED_BYTES = 4 << 20
-# The arrays of this much text stay in the processor's cache while it is split into words.
-_SPLIT_BYTES = 1 << 18
-# Few grams repeat, so a shard of the counts can stand for this many blocks of text.
-_BLOCKS_PER_SHARD = 4
+# What the depth before says of one of its grams: the node that it makes as a context, and its own chance.
+_FROM_ABOVE = np.dtype([("total", "<i8"), ("types", "<i8"), ("gain", "<f8"), ("chance", "<f8")])
 # Hashed grams take more room than their text. Work is done in turns, each of which frees its shuffle for the next.
-_COUNTING_TURNS_PER_DEPTH = 1.25
-_SCORING_TURNS = 2
+_SCORING_TURNS = 3
 
 
 @dataclass(frozen=True)
@@ -79,9 +68,7 @@ class SuffixTree:
     settings: TreeSettings
     train_tokens: int
     train_types: int
-    facts: DataFrame
-    shards: int
-    count_type: str = "<i8"
+    facts: Sharded
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known`` tokens and the log10 probability of its text as ``score``.
@@ -94,48 +81,26 @@ class SuffixTree:
         return for_every_row(documents, self._scores)
 
     def _scores(self, documents: DataFrame) -> DataFrame:
-        turn_of, parts = F.pmod(F.hash("doc_id"), F.lit(_SCORING_TURNS)), []
-        for turn in range(_SCORING_TURNS):
-            with workspace(documents.sparkSession) as work:
-                parts.append(settle(self._walked(documents.where(turn_of == turn), work)))
-        return reduce(DataFrame.union, parts)
+        turn_of, count = F.pmod(F.hash("doc_id"), F.lit(_SCORING_TURNS)), block_count(documents, _SCORING_TURNS)
+        turns = (Blocks(documents.where(turn_of == turn), count) for turn in range(_SCORING_TURNS))
+        return reduce(DataFrame.union, (settle(self._walked(blocks)) for blocks in turns))
 
-    def _walked(self, documents: DataFrame, work: Workspace) -> DataFrame:
-        settings, root = self.settings, (self.train_tokens, self.train_types)
-        reply = np.dtype([("times", self.count_type), ("types", self.count_type)])
-
-        def walk_of(block: Block) -> _Walk:
-            return _Walk(block.texts, settings.max_depth, [received.view(reply) for received in block.replies])
-
-        def questions(block: Block) -> tuple[np.ndarray, np.ndarray]:
-            grams = distinct(walk_of(block).wanted.ravel())
-            return grams.view(_QUESTION), grams
-
-        def looked_up(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            found = found_in(unpack(stored, _FACT), "gram", unpack(asked, _QUESTION)["gram"], *reply.names)
-            return reply_to(asked, _QUESTION, as_records(found, reply))
+    def _walked(self, blocks: Blocks) -> DataFrame:
+        settings, root, fact = self.settings, (self.train_tokens, self.train_types), self.facts.record
 
         def scored(block: Block) -> list:
-            walk = walk_of(block)
-            chances = _root_chance(walk.at_root, *root, settings.pseudo_count)
-            root_scores, depths = sums_between(np.log10(chances), walk.bounds), np.zeros(len(chances), np.int16)
-            for places, times, totals, types in walk.levels:
+            tokens, bounds = tokens_of(block.texts)
+            at_root, levels = _walk(tokens, settings.max_depth, block.replies[0].view(fact))
+            chances = _root_chance(at_root, *root, settings.pseudo_count)
+            root_scores, depths = sums_between(np.log10(chances), bounds), np.zeros(len(block.texts), np.int64)
+            for places, times, totals, types in levels:
                 chances[places] = _smoothed_chance(times, totals, types, chances[places])
-                depths[places] += 1
-            sizes, known = np.diff(walk.bounds), sums_between(walk.at_root > 0, walk.bounds)
-            scores = sums_between(np.log10(chances), walk.bounds)
-            return [block.doc_ids, sizes, known, root_scores, scores, sums_between(depths, walk.bounds) / sizes]
-
-        def respond(asked: DataFrame) -> DataFrame:
-            return asked.groupBy("shard").cogroup(self.facts.groupBy("shard")).applyInArrow(looked_up, REPLIES)
-
-        blocks = Blocks(documents)
-        route = Route.of(blocks.spark, _QUESTION, self.shards)
-        replies = [work.store(blocks.ask(questions, route, respond))]
-        if settings.max_depth > 1:
-            replies.append(blocks.ask(questions, route, respond, *replies))
+                depths += np.diff(np.searchsorted(places, bounds))
+            sizes, known = np.diff(bounds), sums_between(at_root > 0, bounds)
+            return [block.doc_ids, sizes, known, root_scores, sums_between(np.log10(chances), bounds), depths / sizes]
+
         columns = "doc_id long, n_tokens long, n_known long, root_score double, score double, mean_depth double"
-        return blocks.map(scored, columns, *replies)
+        return blocks.map(scored, columns, _facts_for(blocks, self.facts, settings.max_depth + 1))
 
 
 def fit_suffix_tree(training: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -144,34 +109,46 @@ def fit_suffix_tree(training: DataFrame, settings: TreeSettings = TreeSettings()
     Repeated rows count each time, and a null text is empty. A tree of no rows gives every text the probability 1.
     """
     spark, texts = training.sparkSession, training.select("text")
-    shards = math.ceil(block_count(texts) / _BLOCKS_PER_SHARD)
+    shards = math.ceil(block_count(texts) / BLOCKS_PER_SHARD)
     with workspace(spark) as results:
-        rows = _next_token_counts(texts, settings.max_depth, shards, results)
-        sums = rows.where("depth = 0").selectExpr("sum(total)", "sum(types)", "max(most)").first()
-        total, types, most = (value or 0 for value in sums)
-        at_root, *deeper = (
-            Sharded(rows.where(F.col("depth") == depth).select("shard", *_COUNT.names), _COUNT, shards)
-            for depth in range(settings.max_depth + 1)
-        )
+        # Below the root a count of 1 is discounted to nothing. A context's total tells how many there are.
+        at_root, *deeper = count_grams(texts, settings.max_depth, shards, results, parents_from=_TELLING_TIMES)
+        total, types, most = _totals(at_root)
 
         def telling_at_root(counts: Fields) -> Fields:
-            telling = _by_gram(chosen(counts, counts["times"] >= _TELLING_TIMES))
+            telling = summed(chosen(counts, counts["times"] >= _TELLING_TIMES), "gram")
             return telling | {"chance": _root_chance(telling["times"] - 1, total - 1, types, settings.pseudo_count)}
 
         with workspace(spark) as work:
-            levels = [at_root.map(telling_at_root, _TELLING).stored(work)]
+            levels = [at_root.map(telling_at_root, _CHANCE)]
             for counts in deeper:
-                with workspace(spark) as step:
-                    candidates = _candidates(counts, levels[-1], settings.min_count).stored(step)
-                    levels.append(_left_out_gains(candidates, levels[-1]).stored(work))
-            kept = _pruned(levels[1:], settings.min_divergence, results)
-
-        following = [_following(counts, nodes).stored(results) for counts, nodes in zip(deeper, kept)]
-        parts = [at_root.map(_by_gram, _FACT), *following, *(nodes.map(_node_facts, _FACT) for nodes in kept)]
-        facts = reduce(Sharded.union, parts).map(_merged_facts, _FACT, shards * _BLOCKS_PER_SHARD)
+                above = levels[-1].select(*_CHANCE.names)
+                levels.append(_left_out_gains(counts, above, settings.min_count).stored(work))
+            kept = _pruned([level.select(*_NODE.names) for level in levels[1:]], settings.min_divergence, results)
+
         # Counts travel to the blocks in a type that holds the sum of any two.
         count_type = "<i4" if 2 * most <= np.iinfo(np.int32).max else "<i8"
-        return SuffixTree(settings, total, types, settle(facts.rows), facts.shards, count_type)
+        # ``types`` is the number of different tokens after a gram that is a node, and 0 for any other gram.
+        fact = np.dtype([("gram", "<u8"), ("times", count_type), ("types", count_type)])
+        parts = [
+            at_root.map(lambda counts: summed(counts, "gram"), fact),
+            *(_following(counts, nodes, fact).stored(results) for counts, nodes in zip(deeper, kept)),
+            *(nodes.select("context", "total", "types").map(_node_facts, fact) for nodes in kept),
+        ]
+        facts = reduce(Sharded.union, parts).map(_merged_facts, fact, shards * BLOCKS_PER_SHARD)
+        return SuffixTree(settings, total, types, Sharded(settle(facts.rows), fact, facts.shards))
+
+
+def _totals(counts: Sharded) -> tuple[int, ...]:
+    """The sum of the counts, their number and the largest."""
+    record = counts.record
+
+    def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for times in (unpack(batch, record)["times"] for batch in batches):
+            yield pa.record_batch({"total": [times.sum()], "types": [len(times)], "most": [times.max(initial=0)]})
+
+    parts = counts.rows.mapInArrow(of_batches, "total long, types long, most long")
+    return tuple(value or 0 for value in parts.selectExpr("sum(total)", "sum(types)", "max(most)").first())
 
 
 def _root_chance(times: np.ndarray, total: int, types: int, pseudo_count: float) -> np.ndarray:
@@ -183,182 +160,98 @@ def _smoothed_chance(times: np.ndarray, total: np.ndarray, types: np.ndarray, in
     return (np.maximum(times - 1, 0) + 2 * types * in_parent) / (total + types)
 
 
-def _grams(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The hash of each context followed by its token."""
-    return scramble(contexts * np.uint64(3) + tokens)
-
-
-class _History:
-    """The ``tokens`` of some texts. Text ``i`` has those from ``bounds[i]`` up to ``bounds[i + 1]``."""
-
-    def __init__(self, texts: list[bytes]):
-        starts = bounds_of([len(text) for text in texts])[:-1]
-        cuts, tokens, sizes = [*np.flatnonzero(begins_run(starts // _SPLIT_BYTES)), len(texts)], [], []
-        for start, stop in zip(cuts, cuts[1:]):
-            words = Words(texts[start:stop], AT_SPACES_LOWER)
-            tokens.append(np.insert(words.hashes, words.bounds[1:], _END))
-            sizes.append(words.counts + 1)
-        self.tokens, self.bounds = np.concatenate(tokens), bounds_of(np.concatenate(sizes))
-
-    def before(self, places: np.ndarray, steps: int) -> np.ndarray:
-        """The token so many steps before each place."""
-        return self.tokens.take(places - steps, mode="wrap")
-
-    def reaches(self, places: np.ndarray, depth: int) -> np.ndarray:
-        """Which places have a context of a depth above 1, given that they have one of the depth before."""
-        return self.before(places, depth - 1) != _END
-
-    def contexts(self, places: np.ndarray, depth: int) -> np.ndarray:
-        """The hash of the ``depth`` tokens before each place."""
-        earlier = (self.before(places, steps) for steps in range(depth, 0, -1))
-        return reduce(_grams, earlier, np.zeros(len(places), np.uint64))
-
-    def grams_in(self, turn: int, turns: int, max_depth: int) -> Fields:
-        """The ``context``, ``token`` and ``depth`` of each occurrence of the grams that are dealt to a turn."""
-        shares = (self.tokens >> 48).astype(np.uint16)
-        width, parts = -(-(1 << 16) // turns), []
-        for depth in range(max_depth + 1):
-            if depth < 2:
-                places = np.flatnonzero((shares + 3 * depth * np.roll(shares, 1)) // width == turn)
-            else:
-                places = places[self.reaches(places, depth)]
-            depths = np.full(len(places), depth, np.min_scalar_type(max_depth))
-            parts.append((self.contexts(places, depth), self.tokens[places], depths))
-        return dict(zip(("context", "token", "depth"), map(np.concatenate, zip(*parts))))
+def _facts_for(blocks: Blocks, facts: Sharded, longest: int) -> DataFrame:
+    """Replies that give each block every fact about its grams of up to ``longest`` tokens, once and in their order.
 
+    Most grams have no fact, so a question is only the 32 bits of a hash that follow those which its shard implies.
+    A reply names the whole hash. The rare fact about another gram with the same tag therefore does no harm.
+    """
+    fact, dropped_bits = facts.record, 33 - facts.shards.bit_length()
+    question = np.dtype([("tag", "<u4"), ("sender", np.min_scalar_type(blocks.count))])
+    there = Route.of(blocks.spark, question, facts.shards)
+    back = Route.of(blocks.spark, np.dtype([("reply", f"V{fact.itemsize}")]), blocks.count)
+    schema = arrow_schema(back.ddl)
+
+    def questions(block: Block) -> list[pa.Array]:
+        grams = np.concatenate(grams_by_length(tokens_of(block.texts)[0], longest)[1:])
+        grams >>= dropped_bits
+        grams = distinct(grams)
+        records = as_records({"tag": grams.astype(np.uint32), "sender": block.number}, question)
+        grams <<= dropped_bits
+        return there.pack(records, grams, block.number)
+
+    def looked_up(shard: tuple, asked: pa.Table, stored: pa.Table) -> pa.Table:
+        own, wanted = unpack(stored, fact), unpack(asked, question)
+        which, places = matches((own["gram"] >> dropped_bits).astype(np.uint32), wanted["tag"])
+        replies = as_records(own, fact).view(back.record).take(which)
+        return pa.table(back.pack_for(replies, wanted["sender"][places], shard[0].as_py()), schema=schema)
+
+    met = there.delivered(blocks.map(questions, there.ddl)).groupBy("shard").cogroup(facts.rows.groupBy("shard"))
+    return back.delivered(met.applyInArrow(looked_up, back.ddl)).selectExpr("shard AS block", "block AS shard", "reply")
+
+
+def _walk(tokens: np.ndarray, max_depth: int, facts: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+    """Each token's count at the root, and the levels below it.
+
+    A level has the places that get to its depth, their counts there and their nodes' totals and types.
+    """
+    grams, known = grams_by_length(tokens, max_depth + 1), SortedHashes(facts["gram"])
+    times, types = (np.pad(facts[name], (0, 1)) for name in ("times", "types"))
+    found, is_node = known.places_of(grams[1]), types > 0
+    at_root, going_on, levels = times.take(found), np.ones(len(tokens), bool), []
+    for depth in range(1, max_depth + 1):
+        # The grams that end at a place are the contexts of the next.
+        going_on &= np.roll(is_node.take(found), 1)
+        places = np.flatnonzero(going_on)
+        nodes, wanted = found.take(places - 1), np.flatnonzero(going_on | np.roll(going_on, -1))
+        found[wanted] = known.places_of(grams[depth + 1].take(wanted))
+        levels.append((places, times.take(found.take(places)), times.take(nodes), types.take(nodes)))
+    return at_root, levels
 
-class _Walk(_History):
-    """Texts walked down a tree as far as the replies allow. ``wanted`` has the grams to ask about next.
 
-    The first reply is about all grams of one and two tokens, the second about longer ones where the walk goes on.
-    ``levels`` has, per depth below the root, the places that get there, their counts and their nodes' totals and types.
-    """
+def _left_out_gains(counts: Sharded, above: Sharded, min_count: int) -> Sharded:
+    """The telling counts of the contexts that can diverge, each with its ``chance`` and its part of the ``gain``.
 
-    def __init__(self, texts: list[bytes], max_depth: int, replies: Sequence[np.ndarray]):
-        super().__init__(texts)
-        self.wanted, self.levels = scramble(self.tokens)[None], []
-        if max_depth > 0:
-            self.wanted = np.vstack([self.wanted, _grams(np.roll(self.wanted[0], 1), self.tokens)])
-        if not replies:
-            return
-        # The grams that end at a place are the contexts of the next.
-        times, types = self._facts(replies[0])
-        self.at_root = times[0]
-        if max_depth > 0:
-            places = np.flatnonzero(np.roll(types[0] > 0, 1))
-            self.levels.append((places, times[1][places], times[0][places - 1], types[0][places - 1]))
-        if max_depth > 1:
-            places = places[types[1][places - 1] > 0]
-            places = places[self.reaches(places, 2)]
-            contexts = np.stack([self.contexts(places, depth) for depth in range(2, max_depth + 1)])
-            self.wanted = np.stack([_grams(contexts, self.tokens[places]), contexts])
-        if len(replies) > 1:
-            (times, totals), (_, types) = self._facts(replies[1])
-            going_on = np.arange(len(places))
-            for row, depth in enumerate(range(2, max_depth + 1)):
-                going_on = going_on[self.reaches(places[going_on], depth) & (types[row, going_on] > 0)]
-                self.levels.append((places[going_on], *(values[row, going_on] for values in (times, totals, types))))
-
-    def _facts(self, reply: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The times and the types of the wanted grams."""
-        facts = reply.take(hash_ranks(self.wanted.ravel())).reshape(self.wanted.shape)
-        return facts["times"], facts["types"]
-
-
-def _by_gram(counts: Fields) -> Fields:
-    """The counts with the hash of their ``gram``, summed per gram and in its order."""
-    return summed(counts | {"gram": _grams(counts["context"], counts["token"])}, "gram", "times")
-
-
-def _next_token_counts(texts: DataFrame, max_depth: int, shards: int, work: Workspace) -> DataFrame:
-    """Exactly how many ``times`` each ``token`` follows each ``context``, packed by ``depth`` and shard of their gram.
-
-    Below the root a count of 1 is discounted to nothing and is left out. A context's total tells how many there are.
-    Each row also has the ``total`` of its counts, their number as ``types`` and the largest as ``most``.
-    """
-    record = np.dtype([*_PARTIAL_COUNT.descr, ("depth", np.min_scalar_type(max_depth))])
-    route = Route.of(texts.sparkSession, record, shards * _BLOCKS_PER_SHARD)
-    ddl = f"{packed_ddl(_COUNT)}, depth int, total long, types long, most long"
-    sent_schema, schema = arrow_schema(route.ddl), arrow_schema(ddl)
-    turns = math.ceil(_COUNTING_TURNS_PER_DEPTH * (max_depth + 1))
-
-    def merged(rows: pa.Table) -> pa.Table:
-        counts, block, results = _by_gram(unpack(rows, record)), rows["shard"][0].as_py(), []
-        counts = chosen(counts, (counts["times"] > 1) | (counts["depth"] == 0))
-        for depth in range(max_depth + 1):
-            level = chosen(counts, counts["depth"] == depth)
-            if len(times := level["times"]):
-                packed = (level[name].tobytes() for name in _COUNT.names)
-                sums = times.sum(), len(times), times.max()
-                results.append((block, block // _BLOCKS_PER_SHARD, *packed, depth, *sums))
-        return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in results], schema)
-
-    def counts_in(turn: int) -> DataFrame:
-        def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # Nothing is sent back, so a task may pass for any block, as long as its retry takes the same one.
-            sender = hash((TaskContext.get().partitionId(),)) % route.shards
-            for batch in in_slices(batches, _COMBINED_BYTES):
-                grams = _History(texts_of(batch)).grams_in(turn, turns, max_depth)
-                counts = _by_gram(grams | {"times": np.ones(len(grams["token"]), np.uint8)})
-                columns = route.pack(as_records(counts, record), counts["gram"], sender)
-                yield pa.record_batch(columns, schema=sent_schema)
-
-        return route.delivered(texts.mapInArrow(counted, route.ddl)).groupBy("shard").applyInArrow(merged, ddl)
-
-    return reduce(DataFrame.union, (work.store(counts_in(turn)) for turn in range(turns)))
-
-
-def _candidates(counts: Sharded, above: Sharded, min_count: int) -> Sharded:
-    """The telling counts of the contexts that can diverge. Those of a context share the ``gain`` of its rare tokens.
+    A node's gains add up to its count times the Kullback-Leibler divergence from the parent. Every occurrence is
+    predicted from all the others. Otherwise any context would seem to diverge, merely because it has seen only a small
+    part of the vocabulary. The telling counts of a context share the gain of its rare tokens.
 
     A context without a telling token has no descendant with one, so none of its subtree gains on its parent.
     ``above`` has the telling counts of the depth before, whose grams are the contexts of this one.
     """
 
-    def followers(rows: Fields) -> Fields:
-        times = rows["times"]
-        return {"context": rows["context"], "repeated": times, "twice": times == 2, "telling": times >= _TELLING_TIMES}
-
-    def nodes(asked: Fields, telling: Fields) -> Fields:
-        sums = summed(asked, *_FOLLOWERS.names)
-        sums |= found_in(telling, "gram", sums["context"], "times", "shorter")
-        sums = chosen(sums, (sums["telling"] > 0) & (sums["times"] >= min_count))
-        total, once = sums["times"], sums["times"] - sums["repeated"]
+    def questions(rows: Fields) -> Fields:
+        """Every count asks about its context. Then the telling ones ask about their token in the parent."""
+        times, telling = rows["times"], rows["times"] >= _TELLING_TIMES
+        shorter = followed_by(rows["parent"][telling], rows["token"][telling])
+        sums = {"repeated": times, "twice": times == 2, "telling": telling}
+        padded = {name: np.pad(values, (0, len(shorter))) for name, values in sums.items()}
+        return padded | {"context": np.concatenate([rows["context"], shorter])}
+
+    def answers(asked: Fields, telling: Fields) -> Fields:
+        which, places = matches(telling["gram"], asked["context"])
+        sums = {name: np.zeros(len(telling["gram"]), np.int64) for name in _FOLLOWERS.names[1:]}
+        for name, values in sums.items():
+            np.add.at(values, which, asked[name][places].astype(np.int64))
+        nodes = np.flatnonzero((sums["telling"] > 0) & (telling["times"] >= min_count))
+        sums, total = chosen(sums, nodes), telling["times"][nodes]
+        once = total - sums["repeated"]
         types = once + sums["twice"] + sums["telling"]
         # A token that is seen once or twice gets a fixed part of its chance in the parent, whatever that is.
         of_once = once * np.log(2 * np.maximum(types - 1, 1) / (total + types - 2))
         of_twice = 2 * sums["twice"] * np.log(2 * types / (total + types - 1))
-        gain = (of_once + of_twice) / sums["telling"]
-        found = {"parent": sums["shorter"], "total": total, "types": types, "gain": gain}
-        return found_in(sums | found, "context", asked["context"], *found)
-
-    def with_shorter(rows: Fields) -> Fields:
-        rows = _by_gram(chosen(rows, (rows["times"] >= _TELLING_TIMES) & (rows["total"] > 0)))
-        return rows | {"shorter": _grams(rows["parent"], rows["token"])}
-
-    return counts.join(above, Lookup(_FOLLOWERS, np.dtype(_NODE.descr[1:]), followers, nodes), with_shorter, _TELLING)
-
-
-def _left_out_gains(candidates: Sharded, above: Sharded) -> Sharded:
-    """The candidates, each with its ``chance`` and with its own ``gain`` added.
-
-    A node's gains add up to its count times the Kullback-Leibler divergence from the parent. Every occurrence is
-    predicted from all the others. Otherwise any context would seem to diverge, merely because it has seen only a small
-    part of the vocabulary.
-    """
-    chance_in_parent = Lookup(
-        np.dtype([("shorter", "<u8")]),
-        np.dtype([("chance", "<f8")]),
-        ask=lambda rows: {"shorter": rows["shorter"]},
-        answer=lambda asked, telling: found_in(telling, "gram", asked["shorter"], "chance"),
-    )
+        found = {"total": total, "types": types, "gain": (of_once + of_twice) / sums["telling"]}
+        found = placed(found, nodes, len(telling["gram"])) | {"chance": telling["chance"]}
+        return placed(chosen(found, which), places, len(asked["context"]))
 
-    def with_gains(rows: Fields) -> Fields:
+    def with_gains(fields: Fields) -> Fields:
+        rows = chosen(fields, np.flatnonzero(fields["times"] >= _TELLING_TIMES))
+        rows = chosen(rows | {"chance": fields["chance"][len(fields["times"]) :]}, rows["total"] > 0)
         times, types, in_parent = rows["times"], rows["types"], rows["chance"]
         chance = (times - 2 + 2 * types * in_parent) / (rows["total"] - 1 + types)
-        return rows | {"chance": chance, "gain": rows["gain"] + times * np.log(chance / in_parent)}
+        return by_gram(rows | {"chance": chance, "gain": rows["gain"] + times * np.log(chance / in_parent)})
 
-    return candidates.join(above, chance_in_parent, with_gains, _TELLING)
+    return counts.join(above, Lookup(_FOLLOWERS, _FROM_ABOVE, questions, answers), with_gains, _TELLING)
 
 
 def _pruned(levels: list[Sharded], min_divergence: float, work: Workspace) -> list[Sharded]:
@@ -385,7 +278,7 @@ def _pruned(levels: list[Sharded], min_divergence: float, work: Workspace) -> li
     return kept
 
 
-def _following(counts: Sharded, nodes: Sharded) -> Sharded:
+def _following(counts: Sharded, nodes: Sharded, fact: np.dtype) -> Sharded:
     """The facts about the tokens that follow these nodes."""
     is_node = Lookup(
         np.dtype([("context", "<u8")]),
@@ -393,7 +286,8 @@ def _following(counts: Sharded, nodes: Sharded) -> Sharded:
         ask=lambda rows: {"context": rows["context"]},
         answer=lambda asked, kept: found_in(kept, "context", asked["context"], "total"),
     )
-    return counts.join(nodes, is_node, lambda rows: _by_gram(chosen(rows, rows["total"])), _FACT)
+    counts, nodes = counts.select("context", "token", "times"), nodes.select("context", "total")
+    return counts.join(nodes, is_node, lambda rows: by_gram(chosen(rows, rows["total"])), fact)
 
 
 def _node_facts(nodes: Fields) -> Fields:

@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pitchlake.llm.arrays import hash_ranks, hash_runs, scramble
+from pitchlake.llm.arrays import SortedHashes, hash_ranks, hash_runs, scramble
 from pitchlake.llm.blocks import DIRECT_SHARDS, pack, packed_ddl, unpack
-from pitchlake.llm.sharded import Lookup, Sharded, as_records, found_in, summed
+from pitchlake.llm.sharded import Lookup, Sharded, as_records, found_in, matches, summed
 
 
 @pytest.mark.parametrize("size", [0, 1, 255, 256, 5000])
@@ -21,6 +21,22 @@ def test_hashes_that_differ_only_in_their_low_bits_are_sorted_too(size):
     assert hash_ranks(hashes).tolist() == np.unique(hashes, return_inverse=True)[1].tolist()
 
 
+@pytest.mark.parametrize("size", [0, 1, 255, 256, 5000])
+def test_sorted_hashes_are_found_even_where_they_crowd(size):
+    spread = scramble(np.arange(1, 3000, dtype=np.uint64))
+    wanted = np.append((spread[:, None] + np.arange(3, dtype=np.uint64)).ravel(), np.array([0, 2**64 - 1], np.uint64))
+    stored = np.sort(wanted[:size])
+    places = {key: place for place, key in enumerate(stored)}
+    assert SortedHashes(stored).places_of(wanted).tolist() == [places.get(key, size) for key in wanted]
+
+
+@pytest.mark.parametrize("stored", [[], [9, 2, 2**32 - 1], [7, 7, 0, 3, 3, 3, 9]], ids=["none", "distinct", "equal"])
+def test_a_wanted_hash_matches_every_equal_stored_one_and_no_other(stored):
+    wanted = [3, 9, 5, 3 + 2**20, 7, 2**32 - 1, 3, 0]
+    found = zip(*matches(np.array(stored, np.uint32), np.array(wanted, np.uint32)))
+    assert [*found] == [(i, j) for j, key in enumerate(wanted) for i, other in enumerate(stored) if key == other]
+
+
 @pytest.mark.parametrize("direct_shards", [100, 2], ids=["direct", "by relays"])
 def test_each_record_is_joined_with_the_sum_of_its_key_over_all_shards(spark, settings, direct_shards):
     settings({DIRECT_SHARDS: direct_shards})

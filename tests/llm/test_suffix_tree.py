@@ -109,6 +109,20 @@ def test_all_depths_share_their_passes_over_the_text(spark):
     assert 0 < rows_read.value <= 6 * len(texts)
 
 
+@pytest.mark.parametrize("max_depth", [1, 3])
+def test_training_text_is_read_once_for_its_size_and_once_for_its_words(spark, max_depth):
+    texts, rows_read = numbered([*map(phrases, range(20))]), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = frame(spark, texts)
+    fit_suffix_tree(rows.mapInArrow(counted, rows.schema), TreeSettings(max_depth))
+    assert rows_read.value == 2 * len(texts)
+
+
 def test_rows_that_share_an_id_keep_their_own_scores(spark):
     texts = {seed: phrases(seed) for seed in range(3)}
     tree = fit_suffix_tree(frame(spark, texts))
